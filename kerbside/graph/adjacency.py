@@ -4,18 +4,23 @@ import math
 from collections.abc import Callable, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import HotKeys
 from kerbside.session import SHUFFLE_PARTITIONS, derive_session, min_task_rows, shuffle_partitions
-from kerbside.sources.scratch import ScratchTable
+from kerbside.sources.scratch import ScratchTable, checkpoint
 
 # Steps are chained into one job, and the lineage is cut, this many at a time.
-STEPS_PER_JOB = 5
+STEPS_PER_JOB = 7
 _MAX_TASK_EDGES = 4_000_000
-
-Step = Callable[[DataFrame], DataFrame]
+_MAX_LIST_EDGES = 1024
+_LOOP_SETTINGS = {
+    # Adaptive execution would merge partitions and so break their alignment with the edges.
+    "spark.sql.adaptive.enabled": "false",
+    # Lets the identical steps of a job share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 class Adjacency:
@@ -38,29 +43,23 @@ class Adjacency:
         self._sender = [*scope, "src"]
 
     def __enter__(self) -> Self:
-        caller = self._source.sparkSession
-        self._table = ScratchTable(self._source)
-        tasks = _task_count(self._table.rows)
-        # Adaptive execution would merge partitions and so break their alignment with the edges.
-        self.session = derive_session(
-            caller, {SHUFFLE_PARTITIONS: str(tasks), "spark.sql.adaptive.enabled": "false"}
-        )
-        edges = self._table.read(self.session)
-        self._hubs = HotKeys.find(edges, self._sender, tasks)
+        table = ScratchTable(self._source)
+        tasks = _task_count(table.rows)
+        settings = {SHUFFLE_PARTITIONS: str(tasks), **_LOOP_SETTINGS}
+        edges = table.read(derive_session(self._source.sparkSession, settings))
 
-        ends = edges.select(*self._scope, F.explode(F.array("src", "dst")).alias("src")).distinct()
-        own = ends.withColumns({"dst": F.col("src"), "own": F.lit(True)})
-        edges = edges.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
-        self._keys = self._sender
+        self._hubs = HotKeys.find(edges, self._sender, tasks)
+        self._keys = [*self._sender, "shard"] if self._hubs else self._sender
+        edges = _with_own_edges(edges, self._scope)
         if self._hubs:
             edges = edges.withColumn("shard", self._hubs.one_shard(self._sender, F.hash("dst")))
-            self._keys = [*self._sender, "shard"]
-        self._edges = edges.repartition(tasks, *self._keys).persist()
+        # A checkpoint keeps the partitioning, and a lost cache block is read back from it.
+        self._edges = checkpoint(_pack(edges, self._keys)).persist()
+        table.discard()
         return self
 
     def __exit__(self, *_) -> None:
         self._edges.unpersist()
-        self._table.discard()
 
     def vertices(self) -> DataFrame:
         """The scope and ``id`` of every vertex that has an edge."""
@@ -71,7 +70,8 @@ class Adjacency:
         senders = state.withColumnRenamed("id", "src")
         if self._hubs:
             senders = senders.withColumn("shard", self._hubs.every_shard(self._sender))
-        return self._edges.join(senders.hint("shuffle_hash"), self._keys)
+        lists = self._edges.join(senders.hint("shuffle_hash"), self._keys)
+        return lists.selectExpr("*", "inline_outer(targets)")
 
     def gather(self, messages: DataFrame, *aggregates: str) -> DataFrame:
         """The next state: ``messages`` combined by SQL aggregates at each edge's target."""
@@ -81,11 +81,11 @@ class Adjacency:
     def iterate(
         self,
         state: DataFrame,
-        step: Step,
+        step: Callable[[DataFrame], DataFrame],
         *,
         steps: float = math.inf,
         while_any: str | None = None,
-        shortcut: Step | None = None,
+        shortcut: Callable[[ScratchTable], ScratchTable] | None = None,
     ) -> ScratchTable:
         """Apply ``step`` a number of times, or as long as any vertex meets a SQL condition.
 
@@ -99,12 +99,33 @@ class Adjacency:
             for _ in range(chained):
                 state = step(state)
             steps -= chained
-            superseded, stored = stored, ScratchTable(state)
-            if superseded:
-                superseded.discard()
+            stored = stored.replace_with(state) if stored else ScratchTable(state)
             if steps == 0 or (while_any and stored.rows.where(while_any).isEmpty()):
                 return stored
-            state = shortcut(stored.rows) if shortcut else stored.rows
+            if shortcut:
+                stored = shortcut(stored)
+            state = stored.rows
+
+
+def _with_own_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    ends = edges.select(*scope, F.explode(F.array("src", "dst")).alias("src")).distinct()
+    own = ends.selectExpr("*", "src AS dst", "true AS own")
+    return edges.selectExpr("*", "false AS own").unionByName(own, allowMissingColumns=True)
+
+
+def _pack(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition the edges by ``keys``, and gather those of a key in lists of bounded length.
+
+    A step then joins one row per list rather than per edge, and skips silent vertices at once.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("dst"))
+    target = F.struct(*(name for name in edges.columns if name not in (*keys, "own")))
+    return (
+        edges.withColumn("list", F.floor(place / _MAX_LIST_EDGES))
+        .groupBy(*keys, "own", "list")
+        .agg(F.collect_list(target).alias("targets"))
+        .drop("list")
+    )
 
 
 def _task_count(edges: DataFrame) -> int:

@@ -7,7 +7,7 @@ with xxhash64 is reversible, so no two vertices are confused.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 from kerbside.graph.adjacency import STEPS_PER_JOB, Adjacency
 from kerbside.graph.property_graph import AREA, ENDS, PropertyGraph, agree_in, both_directions
 from kerbside.operators.joins import lookup
-from kerbside.sources.scratch import materialize
+from kerbside.sources.scratch import ScratchTable, materialize
 
 
 def same_area_components(graph: PropertyGraph, attributes: Sequence[str] = AREA) -> DataFrame:
@@ -76,14 +76,6 @@ def _least_labels(
     edges: DataFrame, scope: Sequence[str] = (), steps: float = math.inf
 ) -> DataFrame:
     """Each vertex with the least id that reaches it within ``steps`` as its ``label``."""
-
-    def adopt_label_of_label(state: DataFrame) -> DataFrame:
-        """What reaches a vertex's label reaches the vertex too; this crosses long chains fast."""
-        overtaken = state.where("label < id").select(*scope, "id", "label")
-        joined = lookup(state, overtaken.toDF(*scope, "label", "less"), [*scope, "label"], "left")
-        label, changed = "coalesce(less, label) AS label", "changed OR less IS NOT NULL AS changed"
-        return joined.selectExpr(*scope, "id", label, changed)
-
     with Adjacency(edges, scope) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
@@ -94,12 +86,32 @@ def _least_labels(
             )
 
         start = adjacency.vertices().selectExpr("*", "id AS label", "true AS changed")
-        labels = adjacency.iterate(
-            start, step, steps=steps, while_any="changed", shortcut=adopt_label_of_label
-        )
+        jump = partial(_follow_labels, scope=scope)
+        labels = adjacency.iterate(start, step, steps=steps, while_any="changed", shortcut=jump)
     return labels.read(edges.sparkSession).drop("changed")
 
 
+def _follow_labels(state: ScratchTable, scope: Sequence[str]) -> ScratchTable:
+    """Replace each label by that label's own label until none moves.
+
+    What reaches a vertex's label reaches the vertex too. Every pass doubles the distance covered,
+    which crosses a long chain far sooner than steps along its edges would.
+    """
+    while True:
+        overtaken = state.rows.where("label < id").select(*scope, "id", "label")
+        overtaken = overtaken.toDF(*scope, "label", "less")
+        followed = lookup(state.rows, overtaken, [*scope, "label"], "left").selectExpr(
+            *scope,
+            "id",
+            "coalesce(less, label) AS label",
+            "changed OR less IS NOT NULL AS changed",
+            "less IS NOT NULL AS moved",
+        )
+        state = state.replace_with(followed)
+        if state.rows.where("moved").isEmpty():
+            return state
+
+
 def _hashed(name: str) -> Column:
     return F.xxhash64(F.col(name).cast("bigint"))
 

@@ -4,16 +4,19 @@ Trips with equal categories look the same to such a model. So they are first mer
 cells, and the fit, however many passes it needs, never reads the trips again.
 """
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.scratch import materialize
+from kerbside.operators.joins import lookup
+from kerbside.sources.scratch import ScratchTable
 
 # The limit of Spark's direct least-squares solver. The rarest values beyond it count as unseen.
 _MAX_CATEGORIES = 4096
@@ -21,47 +24,59 @@ _MAX_CATEGORIES = 4096
 _MIN_PENALTY = 1e-7
 
 
+@dataclass(frozen=True)
+class CategoryEffects:
+    """A fitted model, as plain values that can be read, compared and stored as JSON.
+
+    ``effects`` has keys such as ``business=Uber``; a bare ``business`` is that feature's null.
+    """
+
+    intercept: float
+    effects: dict[str, float]
+
+    def add_score(self, trips: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+        """Add ``score``: the intercept plus the effects of a trip's categories, 0 if unseen."""
+        known = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
+        table = trips.sparkSession.sql("SELECT 1").select(F.explode(known))
+        scored = trips.withColumn("score", F.lit(self.intercept))
+        for name, value in features.items():
+            scored = lookup(scored.withColumn("key", _category(name, value)), table, "key", "left")
+            scored = scored.withColumn("score", F.expr("score + zeroifnull(value)")).drop("value")
+        return scored.drop("key")
+
+
 def split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The trips before ``day`` and those from it on. Undated trips are in neither."""
     return trips.where(F.col("date") < day), trips.where(F.col("date") >= day)
 
 
-def fit_to_categories(
+def fit_effects(
     trips: DataFrame,
-    features: Mapping[str, str],
+    features: Mapping[str, Column],
     target: Column,
     regression: LinearRegression | GeneralizedLinearRegression,
-    *,
     prior_trips: float,
-    untrained: float,
-) -> PipelineModel:
-    """A model that adds ``prediction`` to trips, and that can be saved like any ``PipelineModel``.
+) -> CategoryEffects:
+    """Fit one effect per category of each feature. Without any trips, all effects are 0.
 
-    ``features`` maps names to SQL expressions. Null is a category of its own, and an unseen
-    category has no effect. A ridge penalty worth about ``prior_trips`` trips tames rare categories.
-    Without any trips the model always predicts ``untrained``.
+    A ridge penalty worth about ``prior_trips`` trips keeps rare categories from extreme effects.
     """
-    categories = [F.expr(sql).alias(name) for name, sql in features.items()]
-    cells = materialize(
-        trips.groupBy(*categories)
-        .agg(F.count("*").alias("weight"), F.avg(target).alias("label"))
-        .selectExpr(_tokens({name: name for name in features}), "weight", "label")
+    categories = F.array(*(_category(name, F.col(name)) for name in features))
+    merged = trips.groupBy(*(value.alias(name) for name, value in features.items())).agg(
+        F.count("*").alias("weight"), F.avg(target).alias("label")
     )
-    (trip_count,) = cells.agg(F.sum("weight")).first()
-    if not trip_count:
-        return PipelineModel([_adding(f"double({untrained}) AS prediction")])
-
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_CATEGORIES)
-    penalty = max(prior_trips / trip_count, _MIN_PENALTY)
-    weighted = regression.copy().setParams(weightCol="weight", regParam=penalty)
-    fitted = Pipeline(stages=[encoder, weighted]).fit(cells)
-    return PipelineModel([_adding(_tokens(features)), *fitted.stages])
-
-
-def _tokens(features: Mapping[str, str]) -> str:
-    tokens = (f"concat_ws('=', '{name}', string({sql}))" for name, sql in features.items())
-    return f"array({', '.join(tokens)}) AS tokens"
+    with ScratchTable(merged) as cells:
+        (trip_count,) = cells.agg(F.sum("weight")).first()
+        if not trip_count:
+            return CategoryEffects(0.0, {})
+        one_hot = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_CATEGORIES)
+        penalty = max(prior_trips / trip_count, _MIN_PENALTY)
+        weighted = regression.copy().setParams(weightCol="weight", regParam=penalty)
+        fitted = Pipeline(stages=[one_hot, weighted]).fit(cells.withColumn("terms", categories))
+    encoder, model = fitted.stages
+    effects = dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist()))
+    return CategoryEffects(model.intercept, effects)
 
 
-def _adding(column: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")
+def _category(name: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), value.cast("string"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.calendar import timestamp_seconds, utc_hour
-from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import materialize
 
 _QUARTERS = range(4)
@@ -26,23 +25,23 @@ def demand_profiles(spots: DataFrame, spot_trips: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 0, starts: int = 3) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     """Each spot's ``cluster_id``, below ``k``, and its ``distance`` from the cluster's mean.
 
-    k-means can settle on a poor grouping, so the best of several ``starts`` is taken.
+    Quiet spots share few different profiles, so k-means runs on those, weighted by their spots.
     """
-    points = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
-        kmeans = KMeans(k=k, maxIter=100, predictionCol="cluster_id")
-        fits = (kmeans.setSeed(seed + attempt).fit(points) for attempt in range(starts))
-        assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
-
-    profile, centre = F.col("profile"), F.col("centre")
-    means = F.array(*(F.avg(profile[quarter]) for quarter in _QUARTERS))
-    centres = materialize(assigned.groupBy("cluster_id").agg(means.alias("centre")))
+    profiles, features = materialize(profiles), array_to_vector("profile")
+    points = materialize(profiles.groupBy("profile").count()).withColumn("features", features)
+    # Spark's k-means fails when it is asked for more clusters than there are different points.
+    k = points.limit(k).count()
+    if k < 2:
+        return profiles.selectExpr("id", "trip_count", "0 AS cluster_id", "0D AS distance")
+    kmeans = KMeans(k=k, seed=seed, maxIter=100, weightCol="count", predictionCol="cluster_id")
+    assigned = kmeans.fit(points).transform(profiles.withColumn("features", features))
+
+    profile = F.col("profile")
+    mean = F.array(*(F.avg(profile[quarter]) for quarter in _QUARTERS))
+    means = dict(assigned.groupBy("cluster_id").agg(mean).collect())
+    centre = F.lit([means.get(cluster) for cluster in range(k)])[F.col("cluster_id")]
     distance = F.sqrt(sum((profile[quarter] - centre[quarter]) ** 2 for quarter in _QUARTERS))
-    return lookup(assigned, centres, "cluster_id").select(
-        "id", "trip_count", "cluster_id", distance.alias("distance")
-    )
+    return assigned.select("id", "trip_count", "cluster_id", distance.alias("distance"))

@@ -16,8 +16,10 @@ from kerbside.analytics.tallies import tally
 from kerbside.sources.scratch import materialize
 
 _WEEK = 7
-_HISTORY_DAYS = 52 * _WEEK
-_HALF_LIFE_DAYS = 120
+_HISTORY_WEEKS = 52
+_HISTORY_DAYS = _HISTORY_WEEKS * _WEEK
+# How much a week counts towards a location's share, relative to the week after it.
+_FADING = 0.96
 # At this many trips on a weekday, a location's own pattern and the city's weigh the same.
 _PATTERN_TRIPS = 400
 # Holt's damped trend: how fast level and trend follow new weeks, and how fast the trend fades.
@@ -37,14 +39,14 @@ def forecast_daily_demand(trips: DataFrame, start: date, days: int = 28) -> Data
     )
     recent = offset.between(-_HISTORY_DAYS, -1)
     city_days = dict(daily.where(recent).groupBy(offset).agg(F.sum(count)).collect())
-    history = np.array([city_days.get(day, 0) for day in range(-_HISTORY_DAYS, 0)], dtype=float)
-    faded = history * 0.5 ** (np.arange(_HISTORY_DAYS, 0, -1) / _HALF_LIFE_DAYS)
+    history = np.reshape([city_days.get(day, 0.0) for day in range(-_HISTORY_DAYS, 0)], (-1, _WEEK))
+    faded = _FADING ** np.arange(_HISTORY_WEEKS, 0, -1) @ history
     city_volume = float(faded.sum()) or 1.0
-    city_pattern = F.lit((faded.reshape(-1, _WEEK).sum(axis=0) / city_volume).tolist())
+    city_pattern = F.lit((faded / city_volume).tolist())
     city_weeks = F.lit(_extend_trend(_full_weeks(history), weeks=days // _WEEK + 1))
 
     weekday = F.pmod(offset, F.lit(_WEEK))
-    weight = F.when(recent, count * F.pow(0.5, -offset / _HALF_LIFE_DAYS)).otherwise(0.0)
+    weight = F.when(recent, count * F.pow(_FADING, -F.floor(offset / _WEEK))).otherwise(0.0)
     by_weekday = (F.sum(F.when(weekday == day, weight).otherwise(0.0)) for day in range(_WEEK))
     outcomes = F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, count)))
     locations = daily.groupBy("pickup_location").agg(
@@ -71,7 +73,7 @@ def forecast_daily_demand(trips: DataFrame, start: date, days: int = 28) -> Data
 
 def _full_weeks(history: np.ndarray) -> list[float]:
     """Weekly totals since the first trip, without the week it fell in unless that is the last."""
-    weeks = np.trim_zeros(history.reshape(-1, _WEEK).sum(axis=1), "f").tolist()
+    weeks = np.trim_zeros(history.sum(axis=1), "f").tolist()
     return weeks[1:] or weeks or [0.0]
 
 

@@ -2,37 +2,25 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import is_finite
-from kerbside.models.categorical import fit_to_categories, split_at
+from kerbside.models.categorical import CategoryEffects, fit_effects, split_at
 
-_FEATURES = {
-    "business": "business",
-    "location": "pickup_location",
-    "period": "time_of_day",
-    "weekend": "weekday(date) >= 5",
-    # Bands that widen with the length, each about 1.4 times the last.
-    "length": "rint(3 * asinh(trip_length))",
-}
 
-
-def fit_loss_model(trips: DataFrame) -> PipelineModel:
+def fit_loss_model(trips: DataFrame) -> CategoryEffects:
     """Fit a logistic regression to the enriched trips that have a finite profit."""
     regression = GeneralizedLinearRegression(family="binomial", tol=1e-4)
     target = F.col("is_loss").cast("double")
-    return fit_to_categories(
-        _labelled(trips), _FEATURES, target, regression, prior_trips=5.0, untrained=0.5
-    )
+    return fit_effects(_labelled(trips), _features(), target, regression, prior_trips=5.0)
 
 
-def predict_loss(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Add ``loss_probability``."""
-    probability = F.col("prediction").alias("loss_probability")
-    return model.transform(trips).select(*trips.columns, probability)
+def predict_loss(model: CategoryEffects, trips: DataFrame) -> DataFrame:
+    """Add ``loss_probability``. ``trips`` may be a stream."""
+    chance = 1 / (1 + F.exp(-F.col("score")))
+    return model.add_score(trips, _features()).withColumn("loss_probability", chance).drop("score")
 
 
 def score_later_losses(trips: DataFrame, cutoff: date) -> DataFrame:
@@ -42,6 +30,17 @@ def score_later_losses(trips: DataFrame, cutoff: date) -> DataFrame:
     return predict_loss(fit_loss_model(earlier), _labelled(later).select(*shown))
 
 
+def _features() -> dict[str, Column]:
+    return {
+        "business": F.col("business"),
+        "location": F.col("pickup_location"),
+        "period": F.col("time_of_day"),
+        "weekend": F.weekday("date") >= 5,
+        # Bands that widen with the length, each about 1.4 times the last.
+        "length": F.rint(3 * F.asinh("trip_length")),
+    }
+
+
 def _labelled(trips: DataFrame) -> DataFrame:
     profit = F.col("rideshare_profit")
     return trips.where(is_finite(profit)).withColumn("is_loss", profit < 0)

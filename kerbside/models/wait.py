@@ -2,23 +2,15 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import is_finite
-from kerbside.models.categorical import fit_to_categories, split_at
+from kerbside.models.categorical import CategoryEffects, fit_effects, split_at
 
-_FEATURES = {
-    "business": "business",
-    "location": "pickup_location",
-    "period": "time_of_day",
-    "weekday": "weekday(date)",
-}
 
-
-def fit_wait_model(trips: DataFrame) -> PipelineModel:
+def fit_wait_model(trips: DataFrame) -> CategoryEffects:
     """Fit to the enriched trips that have a plausible wait.
 
     The model is linear in the logarithm of the wait, so effects multiply, and it predicts the
@@ -26,15 +18,13 @@ def fit_wait_model(trips: DataFrame) -> PipelineModel:
     """
     regression = LinearRegression(solver="normal", standardization=False)
     target = F.log1p("request_to_pickup")
-    return fit_to_categories(
-        _plausible(trips), _FEATURES, target, regression, prior_trips=1.0, untrained=0.0
-    )
+    return fit_effects(_plausible(trips), _features(), target, regression, prior_trips=1.0)
 
 
-def predict_wait(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_wait``, in seconds."""
-    seconds = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return model.transform(trips).select(*trips.columns, seconds.alias("predicted_wait"))
+def predict_wait(model: CategoryEffects, trips: DataFrame) -> DataFrame:
+    """Add ``predicted_wait``, in seconds. ``trips`` may be a stream."""
+    seconds = F.greatest(F.expm1("score"), F.lit(0.0))
+    return model.add_score(trips, _features()).withColumn("predicted_wait", seconds).drop("score")
 
 
 def score_later_waits(trips: DataFrame, cutoff: date) -> DataFrame:
@@ -44,6 +34,15 @@ def score_later_waits(trips: DataFrame, cutoff: date) -> DataFrame:
     return predict_wait(fit_wait_model(earlier), _plausible(later))
 
 
+def _features() -> dict[str, Column]:
+    return {
+        "business": F.col("business"),
+        "location": F.col("pickup_location"),
+        "period": F.col("time_of_day"),
+        "weekday": F.weekday("date"),
+    }
+
+
 def _plausible(trips: DataFrame) -> DataFrame:
     wait = F.col("request_to_pickup")
     return trips.where((wait >= 0) & is_finite(wait))

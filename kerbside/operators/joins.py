@@ -2,37 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DataType,
-    MapType,
-    NumericType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import IntegralType
 
+from kerbside.operators.sizes import fits_broadcast
 from kerbside.operators.skew import HotKeys
-from kerbside.session import broadcast_bytes, shuffle_partitions
+from kerbside.session import shuffle_partitions
 
-_SLOT_BYTES = 8
-# A table this many times below the limit on disk is within it even when decompressed.
-_COMPRESSION_MARGIN = 1000
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a table is within ``spark.kerbside.broadcastBytes``.
-
-    File sizes understate compressed columns, so all but the very smallest tables are measured.
-    """
-    limit = broadcast_bytes(frame.sparkSession)
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate * _COMPRESSION_MARGIN <= limit:
-        return True
-    (measured,) = frame.agg(F.sum(_bytes_of(F.struct("*"), frame.schema))).first()
-    return (measured or 0) <= limit
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
@@ -52,22 +30,26 @@ def lookup(
     be a stored table. ``profile`` is a table with the same hot keys as ``facts`` that is cheaper to
     read, such as the one from which ``facts`` was derived.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
+    kinds = [facts.schema[key].dataType for key in keys]
     mirrors = [f"_dimension_{key}" for key in keys]
-    dimension = dimension.withColumns(
-        {
-            mirror: F.col(key).try_cast(facts.schema[key].dataType)
-            for key, mirror in zip(keys, mirrors)
-        }
-    ).drop(*keys)
-    matches = [
-        F.equal_null(key, mirror) if match_nulls else F.col(key) == F.col(mirror)
-        for key, mirror in zip(keys, mirrors)
-    ]
+    for key, kind in zip(keys, kinds):
+        if dimension.schema[key].dataType != kind:
+            dimension = dimension.withColumn(key, F.col(key).try_cast(kind))
+    dimension = dimension.withColumnsRenamed(dict(zip(keys, mirrors)))
+    if not match_nulls:
+        dimension = dimension.where(" AND ".join(f"`{name}` IS NOT NULL" for name in mirrors))
+    equals = "<=>" if match_nulls else "="
+    matching = " AND ".join(f"`{key}` {equals} `{mirror}`" for key, mirror in zip(keys, mirrors))
+
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), matches, how).drop(*mirrors)
+        if len(keys) > 1 or not isinstance(kinds[0], IntegralType):
+            # A table keyed by one number is probed several times faster than any other. The exact
+            # comparison stays, wrapped so that Spark does not make it part of the key.
+            matching = f"{_hash_of(keys)} = {_hash_of(mirrors)} AND coalesce({matching}, false)"
+        return facts.join(F.broadcast(dimension), F.expr(matching), how).drop(*mirrors)
 
     profile = facts if profile is None else profile
     tasks = shuffle_partitions(facts.sparkSession)
@@ -76,20 +58,10 @@ def lookup(
         # The input partition divides even identical rows, and a rerun task assigns the same shards.
         facts = facts.withColumn("_shard", hot.one_shard(keys, F.spark_partition_id()))
         dimension = dimension.withColumn("_dimension_shard", hot.every_shard(mirrors))
-        matches.append(F.col("_shard") == F.col("_dimension_shard"))
-    joined = facts.join(dimension.hint("merge"), matches, how)
+        matching += " AND _shard = _dimension_shard"
+    joined = facts.join(dimension.hint("merge"), F.expr(matching), how)
     return joined.drop(*mirrors, "_shard", "_dimension_shard")
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    """The memory that a value takes in a row."""
-    slot = F.lit(_SLOT_BYTES).cast("bigint")
-    if isinstance(kind, StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, (StringType, BinaryType)):
-        return slot + F.zeroifnull(F.octet_length(value))
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return slot + slot * F.zeroifnull(F.array_size(value))
-    if isinstance(kind, (ArrayType, MapType)):
-        return slot + F.zeroifnull(F.octet_length(value.cast("string")))
-    return slot
+def _hash_of(names: Sequence[str]) -> str:
+    return f"xxhash64(`{'`, `'.join(names)}`)"

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from kerbside.session import min_task_rows
 
-# With this many buckets per task, sharding the hot ones copies at most an eighth of the other side.
-_BUCKETS_PER_TASK = 16
+# A task gets several shards, so that hashing spreads them evenly. With eight times as many buckets,
+# copying the other side of a join to every shard enlarges it by about an eighth at most.
+_SHARDS_PER_TASK = 4
+_BUCKETS_PER_TASK = 8 * _SHARDS_PER_TASK
 
 
 def hash_bucket(keys: Sequence[Column | str], buckets: int) -> Column:
@@ -28,15 +30,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str], tasks: int) -> Self:
-        """Shard the keys of ``frame`` so that no shard exceeds one task's fair share of rows.
+        """Shard the keys of ``frame`` so that each shard is well below one task's share of rows.
 
         Counting hash buckets rather than keys bounds both the shuffle and the collected result by
         the number of tasks, however many keys there are.
         """
         buckets = _BUCKETS_PER_TASK * tasks
         sizes = dict(frame.groupBy(hash_bucket(keys, buckets)).count().collect())
-        share = max(sum(sizes.values()) / tasks, min_task_rows(frame.sparkSession))
-        hot = {bucket: math.ceil(rows / share) for bucket, rows in sizes.items() if rows > share}
+        fair = sum(sizes.values()) / (tasks * _SHARDS_PER_TASK)
+        limit = max(fair, min_task_rows(frame.sparkSession))
+        hot = {bucket: math.ceil(rows / limit) for bucket, rows in sizes.items() if rows > limit}
         return cls(buckets, hot)
 
     def __bool__(self) -> bool:

@@ -1,34 +1,41 @@
-"""The streaming jobs, backfilled from the stored tables. Each returns its final stored result."""
+"""The streaming jobs, backfilled from the stored tables. Each returns its final stored result.
+
+Running one again with the same ``output`` resumes it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics.enrichment import enrich_trips, with_pickup_seconds
 from kerbside.functions.calendar import dates_as_text
-from kerbside.plans.common import SECONDS_SQL, WITH_ENRICHED, enrichment_sql
+from kerbside.plans.common import SECONDS_SQL, WITH_ENRICHED, enrichment_sql, output_folder
 from kerbside.plans.files import DELIVERED_LINES_SQL
 from kerbside.plans.reports import ENRICHED_TRIPS_SQL, TOP_ROUTES_BY_BUSINESS_SQL
 from kerbside.plans.warehouse import TRIP_CORRECTIONS_MERGE_SQL
 from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
-from kerbside.sources.scratch import new_folder
 from kerbside.sources.tables import read_table, table_path
 from kerbside.streaming import feed, ingest, trips
-from kerbside.streaming.sources import replay_table
+from kerbside.streaming.sources import replay_table, small_state_session
 
 
-def stream_enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Enrich trips as they arrive and append them to a table exactly once."""
-    folder = new_folder(spark, "stream")
-    trips.start_trip_table(_enriched_stream(spark, data_dir), folder).awaitTermination()
+    folder = output_folder(spark, output)
+    trips.start_trip_table(_enriched_stream(spark, data_dir, folder), folder).awaitTermination()
     return dates_as_text(trips.trip_table(spark, folder))
 
 
 STREAM_ENRICHED_TRIPS_SQL = ENRICHED_TRIPS_SQL
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each business's monthly trips, profit and driver pay current."""
-    folder = new_folder(spark, "stream")
-    trips.start_running_totals(_enriched_stream(spark, data_dir), folder).awaitTermination()
+    folder = output_folder(spark, output)
+    stream = _enriched_stream(small_state_session(spark), data_dir, folder)
+    trips.start_running_totals(stream, folder).awaitTermination()
     return trips.running_totals(spark, folder)
 
 
@@ -38,20 +45,21 @@ SELECT business, month, count(*) AS trip_count, sum(rideshare_profit) AS profit_
 FROM enriched GROUP BY 1, 2"""
 
 
-def stream_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a leaderboard of the ten busiest zone routes."""
-    folder = new_folder(spark, "stream")
-    trips.start_leaderboard(_enriched_stream(spark, data_dir), folder).awaitTermination()
+    folder = output_folder(spark, output)
+    stream = _enriched_stream(small_state_session(spark), data_dir, folder)
+    trips.start_leaderboard(stream, folder).awaitTermination()
     return trips.leaderboard(spark, folder)
 
 
 STREAM_TOP_ROUTES_SQL = TOP_ROUTES_BY_BUSINESS_SQL
 
 
-def stream_sliding_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_wait(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep demand and mean wait per pickup borough over the last hour, every fifteen minutes."""
-    folder = new_folder(spark, "stream")
-    raw = replay_table(spark, table_path(data_dir, "trips"), TRIP_SCHEMA)
+    folder = output_folder(spark, output)
+    raw = replay_table(spark, table_path(data_dir, "trips"), TRIP_SCHEMA, folder)
     timed = enrich_trips(with_pickup_seconds(raw), read_table(spark, data_dir, "zones"))
     trips.start_wait_monitor(timed, folder).awaitTermination()
     return trips.wait_windows(spark, folder)
@@ -65,10 +73,10 @@ SELECT window_start, pickup_borough, count(*) AS trip_count, avg(request_to_pick
 FROM windows GROUP BY 1, 2"""
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load trip files as they are delivered, set broken ones aside, and return the load record."""
-    folder = new_folder(spark, "stream")
-    deliveries = replay_table(spark, table_path(data_dir, "trip_files"), DELIVERY_SCHEMA)
+    folder = output_folder(spark, output)
+    deliveries = replay_table(spark, table_path(data_dir, "trip_files"), DELIVERY_SCHEMA, folder)
     ingest.start_ingest(deliveries, read_table(spark, data_dir, "zones"), folder).awaitTermination()
     return ingest.load_record(spark, folder)
 
@@ -79,10 +87,14 @@ SELECT delivery_id, accepted, if(accepted, len(parsed) - 1, 0) AS lines_read,
 FROM checked LEFT JOIN enriched USING (delivery_id) GROUP BY 1, 2, 3"""
 
 
-def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep daily borough totals right while trips are corrected, withdrawn and repeated."""
-    folder, zones = new_folder(spark, "stream"), read_table(spark, data_dir, "zones")
-    feed.start_corrected_totals(_message_stream(spark, data_dir), zones, folder).awaitTermination()
+    folder = output_folder(spark, output)
+    messages = replay_table(spark, table_path(data_dir, "trip_feed"), MESSAGE_SCHEMA, folder)
+    zones = read_table(spark, data_dir, "zones")
+    feed.start_corrected_totals(messages, zones, folder).awaitTermination()
     return dates_as_text(feed.corrected_totals(spark, folder))
 
 
@@ -91,10 +103,13 @@ SELECT pickup_borough, date, count(*) AS trip_count, sum(driver_total_pay) AS dr
 FROM enriched GROUP BY 1, 2"""
 
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count each message once and show, hour by hour, how late each business reports."""
-    folder = new_folder(spark, "stream")
-    feed.start_lateness_monitor(_message_stream(spark, data_dir), folder).awaitTermination()
+    folder = output_folder(spark, output)
+    messages = replay_table(spark, table_path(data_dir, "trip_feed"), MESSAGE_SCHEMA, folder)
+    feed.start_lateness_monitor(messages, folder).awaitTermination()
     return feed.hourly_lateness(spark, folder)
 
 
@@ -108,10 +123,6 @@ SELECT business, sent_hour, count(*) AS messages, count(*) FILTER (delay > 3600)
 FROM delays GROUP BY 1, 2"""
 
 
-def _enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = replay_table(spark, table_path(data_dir, "trips"), TRIP_SCHEMA)
+def _enriched_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    raw = replay_table(spark, table_path(data_dir, "trips"), TRIP_SCHEMA, folder)
     return enrich_trips(raw, read_table(spark, data_dir, "zones"))
-
-
-def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, table_path(data_dir, "trip_feed"), MESSAGE_SCHEMA)

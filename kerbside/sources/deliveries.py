@@ -49,8 +49,7 @@ def with_header_status(deliveries: DataFrame) -> DataFrame:
         .otherwise(MISSING_COLUMNS)
     )
     return (
-        deliveries.withColumn("header", F.lower(header_line("content")))
-        .withColumn("header", split_fields(F.col("header")))
+        _with_header(deliveries)
         .withColumn("missing_columns", F.nullif(F.array_join(lacking, ","), F.lit("")))
         .withColumn("status", status)
     )
@@ -81,13 +80,24 @@ def scan_deliveries(deliveries: DataFrame, keep: Sequence[str] = ("delivery_id",
 
     The result has the ``keep`` columns of the delivery and the nine trip fields as text.
     """
-    positions = [F.array_position("header", name).cast("int").alias(name) for name in TRIP_COLUMNS]
+    positions = F.transform(
+        F.lit(list(TRIP_COLUMNS)), lambda name: F.array_position("header", name).cast("int")
+    )
+    lines = F.when(F.array_min("positions") > 0, lines_after_header("content"))
+    fields = (
+        field_at("fields", F.get("positions", index)).alias(name)
+        for index, name in enumerate(TRIP_COLUMNS)
+    )
     return (
-        with_header_status(deliveries)
-        .where(F.col("status") == OK)
-        .select(*keep, *positions, "content")
-        .select(*keep, *TRIP_COLUMNS, F.explode(lines_after_header("content")).alias("line"))
+        _with_header(deliveries)
+        .withColumn("positions", positions)
+        .select(*keep, "positions", F.explode(lines).alias("line"))
         .where(~is_blank("line"))
         .withColumn("fields", split_fields(F.col("line")))
-        .select(*keep, *(field_at("fields", name).alias(name) for name in TRIP_COLUMNS))
+        .select(*keep, *fields)
     )
+
+
+def _with_header(deliveries: DataFrame) -> DataFrame:
+    lowered = deliveries.withColumn("header", F.lower(header_line("content")))
+    return lowered.withColumn("header", split_fields(F.col("header")))

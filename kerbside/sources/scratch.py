@@ -80,6 +80,12 @@ class ScratchTable:
         """The rows, in the given session."""
         return spark.read.schema(self._schema).parquet(self._folder)
 
+    def replace_with(self, frame: DataFrame) -> "ScratchTable":
+        """Write a successor, which may be derived from these rows, and then discard them."""
+        successor = ScratchTable(frame)
+        self.discard()
+        return successor
+
     def discard(self) -> None:
         """Remove the folder that this object wrote."""
         filesystem, location = hadoop_path(self.rows.sparkSession, self._folder)

@@ -7,7 +7,8 @@ overwritten or deleted. A store has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from itertools import chain
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,6 +20,8 @@ from kerbside.sources.filesystem import join_path, list_names, publish_text, rea
 
 _PARTITION = "partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Beyond this many partitions, a shuffle costs less than a file per task and partition.
+_MAX_FILES_PER_TASK = 32
 
 
 class TableStore:
@@ -67,10 +70,11 @@ class TableStore:
         table: str,
         rows: DataFrame,
         partition_by: Column | str | None = None,
-        partitions: Iterable | None = None,
+        partitions: Collection | None = None,
     ) -> DataFrame:
         """Put rows in place of a table, or of the given partitions, and return them as written."""
-        written = self._write(table, rows, partition_by)
+        scattered = partitions is not None and len(partitions) > _MAX_FILES_PER_TASK
+        written = self._write(table, rows, partition_by, scattered)
         stored = self._folders.setdefault(table, {})
         for key in list(stored) if partitions is None else map(_key, partitions):
             stored.pop(key, None)
@@ -92,8 +96,22 @@ class TableStore:
         publish_text(self.spark, path, json.dumps(commit))
         self.version = version
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table uses any more, for a retention policy to expire.
+
+        Ask while no job is writing, since its uncommitted folders would be listed too.
+        """
+        unused = []
+        for table in list_names(self.spark, join_path(self.folder, "data")):
+            in_use = chain.from_iterable(self._folders.get(table, {}).values())
+            writes = {folder.split("/")[2] for folder in in_use}
+            parent = join_path(self.folder, "data", table)
+            names = list_names(self.spark, parent)
+            unused += [join_path(parent, name) for name in names if name not in writes]
+        return unused
+
     def _write(
-        self, table: str, rows: DataFrame, partition_by: Column | str | None
+        self, table: str, rows: DataFrame, partition_by: Column | str | None, scattered: bool
     ) -> dict[str, str]:
         """Write to a new folder and return the folder of each partition."""
         folder = join_path("data", table, uuid4().hex)
@@ -102,7 +120,10 @@ class TableStore:
             rows.write.parquet(path)
             return {_NULL_PARTITION: folder}
         value = F.col(partition_by) if isinstance(partition_by, str) else partition_by
-        rows.withColumn(_PARTITION, value).write.partitionBy(_PARTITION).parquet(path)
+        rows = rows.withColumn(_PARTITION, value)
+        if scattered:
+            rows = rows.hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
         return {
             unquote(name.removeprefix(prefix)): join_path(folder, name)
@@ -121,4 +142,7 @@ def partitions_of(rows: DataFrame, partition_by: Column | str) -> list:
 
 
 def _key(value: object) -> str:
-    return _NULL_PARTITION if value is None else str(value)
+    """A partition value as Spark spells it in a folder name."""
+    if value is None:
+        return _NULL_PARTITION
+    return str(value).lower() if isinstance(value, bool) else str(value)

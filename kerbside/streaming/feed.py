@@ -76,7 +76,7 @@ def start_lateness_monitor(
         if store.has(_SEEN):
             seen = store.read(_SEEN, partitions_of(batch, "sent_day"))
             new = new.join(seen, "message_id", "left_anti")
-        new = store.append(_SEEN, new.hint("rebalance", "sent_day"), "sent_day")
+        new = store.append(_SEEN, new, "sent_day")
         added = new.groupBy("business", "sent_hour").agg(
             *(count.alias(name) for name, count in counts.items()),
             F.max("delay").alias("max_delay"),

@@ -1,11 +1,28 @@
 """Streams of files: those that land in a folder, or those of a stored table."""
 
 import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.session import min_task_rows
-from kerbside.sources.scratch import new_folder
+from kerbside.operators.sizes import estimated_bytes
+from kerbside.session import SHUFFLE_PARTITIONS, derive_session, shuffle_partitions
+from kerbside.sources.filesystem import exists, join_path, publish_text, read_text
+
+_MIN_FILE_BYTES = 256 * 1024
+_MAX_STATE_PARTITIONS = 32
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session in which to read a stream whose aggregation has few groups.
+
+    Spark keeps one state store per shuffle partition and saves each after every batch, so the
+    partition count of a large cluster would mostly save empty stores.
+    """
+    enough = min(_MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if shuffle_partitions(spark) <= enough:
+        return spark
+    return derive_session(spark, {SHUFFLE_PARTITIONS: str(enough)})
 
 
 def landing_stream(
@@ -16,19 +33,28 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+def replay_table(
+    spark: SparkSession, path: str, schema: str, job_folder: str, batches: int = 3
+) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a job from history.
 
-    A batch is a set of whole files. A table with enough files is read in place; any other is first
-    copied into smaller files in the shared folder.
+    A batch is a set of whole files. A table with enough files is read in place. Any other is
+    copied, once, into smaller files in ``job_folder``, where a resumed job finds them again.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        rows = max(table.count(), 1)
-        tasks = math.ceil(rows / batches / min_task_rows(spark))
-        file_rows = math.ceil(rows / batches / min(tasks, spark.sparkContext.defaultParallelism))
-        path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", file_rows).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return landing_stream(spark, path, schema, math.ceil(files / batches))
+    pointer = join_path(job_folder, "replay", "latest")
+    if len(table.inputFiles()) < max(batches, 2) and not exists(spark, pointer):
+        name = uuid4().hex
+        _copy_in_pieces(table, join_path(job_folder, "replay", name), batches)
+        publish_text(spark, pointer, name)
+    if exists(spark, pointer):
+        path = join_path(job_folder, "replay", read_text(spark, pointer))
+        table = spark.read.schema(schema).parquet(path)
+    return landing_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+
+
+def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> None:
+    """Write enough files for every batch to occupy the executors, unless they would be tiny."""
+    worthwhile = 1 + estimated_bytes(table) // (batches * _MIN_FILE_BYTES)
+    files = batches * min(worthwhile, table.sparkSession.sparkContext.defaultParallelism)
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(path)

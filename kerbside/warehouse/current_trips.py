@@ -36,7 +36,7 @@ def merge_messages(store: TableStore, messages: DataFrame) -> list[int]:
     latest_first = [F.desc("sent_at"), F.desc("message_id")]
     candidates = store.read_with(_TABLE, messages, buckets)
     latest = top_n_per_group(candidates, ["trip_id"], latest_first, 1)
-    store.replace(_TABLE, latest.hint("rebalance", "bucket"), "bucket", buckets)
+    store.replace(_TABLE, latest, "bucket", buckets)
     return buckets
 
 

@@ -1,11 +1,12 @@
 """The enriched trips as a typed table divided by month, so that text is parsed only once."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.calendar import year_month
+from kerbside.functions.calendar import month_start, year_month
 from kerbside.sources.store import TableStore
 
 _TABLE = "enriched_trips"
@@ -14,14 +15,16 @@ _TABLE = "enriched_trips"
 def load_months(store: TableStore, trips: DataFrame, months: Sequence[str] | None = None) -> None:
     """Replace the whole table, or only the given ``yyyy-MM`` months, by those enriched trips."""
     rows = trips.withColumn("year_month", year_month(F.col("date")))
-    if months is not None:
-        rows = rows.where(F.col("year_month").isin(*months))
-    store.replace(_TABLE, rows, "year_month", months)
+    starts = _first_days(months)
+    if starts is not None:
+        rows = rows.where(month_start("date").isin(starts))
+    # Each task sorts its rows by partition, which is much faster on a date than on text.
+    store.replace(_TABLE, rows, month_start("date"), starts)
 
 
 def read_months(store: TableStore, months: Sequence[str | None] | None = None) -> DataFrame:
     """All stored trips, or those of the given months. Undated trips lie under ``None``."""
-    return store.read(_TABLE, months)
+    return store.read(_TABLE, _first_days(months))
 
 
 def month_inventory(store: TableStore) -> DataFrame:
@@ -35,3 +38,9 @@ def month_inventory(store: TableStore) -> DataFrame:
             F.sum("driver_total_pay").alias("driver_pay_sum"),
         )
     )
+
+
+def _first_days(months: Sequence[str | None] | None) -> list[date | None] | None:
+    if months is None:
+        return None
+    return [None if month is None else date.fromisoformat(f"{month}-01") for month in months]

@@ -43,7 +43,7 @@ def apply_deliveries(store: TableStore, deliveries: DataFrame, zones: DataFrame)
     if store.has(_SHARES):
         kept = lookup(store.read(_SHARES, months), names, "file_name", "left_anti")
         shares = shares.unionByName(kept)
-    shares = store.replace(_SHARES, shares.hint("rebalance", "year_month"), "year_month", months)
+    shares = store.replace(_SHARES, shares, "year_month", months)
     totals = shares.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in MONEY_TOTALS))
     store.replace(_TOTALS, totals, "year_month", months)
 

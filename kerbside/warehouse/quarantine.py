@@ -7,21 +7,18 @@ from kerbside.analytics.quality import with_faults
 from kerbside.sources.store import TableStore
 
 _TABLE = "checked_trips"
-_VALID = "valid"
-_QUARANTINE = "quarantine"
 
 
 def validate_trips(store: TableStore, trips: DataFrame, zones: DataFrame) -> None:
     """Write both tables in one pass, so that every trip lands in exactly one of them."""
-    verdict = F.when(F.isnull("faults"), _VALID).otherwise(_QUARANTINE)
-    store.replace(_TABLE, with_faults(trips, zones), verdict)
+    store.replace(_TABLE, with_faults(trips, zones), partition_by=F.isnull("faults"))
 
 
 def valid_trips(store: TableStore) -> DataFrame:
     """The trips without faults, as unchanged text."""
-    return store.read(_TABLE, [_VALID]).drop("faults")
+    return store.read(_TABLE, [True]).drop("faults")
 
 
 def quarantined_trips(store: TableStore) -> DataFrame:
     """The faulty trips, as unchanged text, with their ``faults``."""
-    return store.read(_TABLE, [_QUARANTINE])
+    return store.read(_TABLE, [False])
