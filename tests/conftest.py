@@ -3,6 +3,7 @@ import os
 import pytest
 
 from kerbside.session import BROADCAST_BYTES, MIN_TASK_ROWS, build_session, derive_session
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import ZONE_SCHEMA, ZONES, table
 
 
@@ -54,3 +55,8 @@ def data_dir():
 @pytest.fixture(scope="session")
 def zones(spark):
     return table(spark, ZONES, ZONE_SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
