@@ -13,10 +13,10 @@ from kerbside.jobs.display import show
 from kerbside.jobs.inputs import CsvInputs
 from kerbside.plans.catalog import Query, all_queries
 from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA, MissingColumnsError
-from kerbside.session import build_session
+from kerbside.session import build_session, small_state_session
 from kerbside.sources.object_store import ObjectStore
 from kerbside.streaming import feed, ingest, trips
-from kerbside.streaming.sources import landing_stream, small_state_session
+from kerbside.streaming.sources import landing_stream
 
 _STREAM_SCHEMAS = {
     "trips": TRIP_SCHEMA,

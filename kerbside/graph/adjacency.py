@@ -1,20 +1,20 @@
 """Edges laid out for an algorithm that joins them to a vertex table again and again."""
 
 import math
-from collections.abc import Callable, Sequence
-from typing import Self
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import HotKeys
 from kerbside.session import SHUFFLE_PARTITIONS, derive_session, min_task_rows, shuffle_partitions
-from kerbside.sources.scratch import ScratchTable, checkpoint
+from kerbside.sources.scratch import ScratchTable
 
 # Steps are chained into one job, and the lineage is cut, this many at a time.
 STEPS_PER_JOB = 7
 _MAX_TASK_EDGES = 4_000_000
-_MAX_LIST_EDGES = 1024
 _LOOP_SETTINGS = {
     # Adaptive execution would merge partitions and so break their alignment with the edges.
     "spark.sql.adaptive.enabled": "false",
@@ -24,112 +24,94 @@ _LOOP_SETTINGS = {
 
 
 class Adjacency:
-    """Edges cached and partitioned by ``src``, for use as a context manager.
+    """Edges cached and partitioned by ``src``. Get one from ``open_adjacency``.
 
     A step joins the vertex state to the edges with ``spread`` and groups the result with
     ``gather``. The grouped rows are already partitioned like the edges, so a step costs one shuffle
     of pre-aggregated messages, and the edges never move.
 
-    Every vertex gets an edge to itself marked ``own``, along which it keeps its state. A step then
+    Every vertex has an edge to itself marked ``own``, along which it keeps its state. A step then
     uses the previous state only once, and a chain of steps has a plan of linear size.
 
-    A hub's outgoing edges are divided among several tasks, and its state is copied to each.
-    ``scope`` names edge columns that divide the edges into independent graphs.
+    A hub's outgoing edges are divided among several tasks. Copying its state to each of them costs
+    a second shuffle, of the vertices alone.
     """
 
-    def __init__(self, edges: DataFrame, scope: Sequence[str] = ()):
-        self._source = edges
-        self._scope = list(scope)
-        self._sender = [*scope, "src"]
+    def __init__(self, edges: DataFrame, scope: Sequence[str], hubs: HotKeys | None):
+        self._scope, self._sender, self._hubs = list(scope), [*scope, "src"], hubs
+        self._keys = [*self._sender, "shard"] if hubs else self._sender
+        if hubs:
+            edges = edges.withColumn("shard", hubs.one_shard(self._sender, F.hash("dst")))
+        self._edges = edges.repartition(*self._keys).sortWithinPartitions("src").persist()
 
-    def __enter__(self) -> Self:
-        table = ScratchTable(self._source)
-        tasks = _task_count(table.rows)
-        settings = {SHUFFLE_PARTITIONS: str(tasks), **_LOOP_SETTINGS}
-        edges = table.read(derive_session(self._source.sparkSession, settings))
-
-        self._hubs = HotKeys.find(edges, self._sender, tasks)
-        self._keys = [*self._sender, "shard"] if self._hubs else self._sender
-        edges = _with_own_edges(edges, self._scope)
-        if self._hubs:
-            edges = edges.withColumn("shard", self._hubs.one_shard(self._sender, F.hash("dst")))
-        # A checkpoint keeps the partitioning, and a lost cache block is read back from it.
-        self._edges = checkpoint(_pack(edges, self._keys)).persist()
-        table.discard()
-        return self
-
-    def __exit__(self, *_) -> None:
+    def close(self) -> None:
+        """Release the cached edges."""
         self._edges.unpersist()
 
     def vertices(self) -> DataFrame:
         """The scope and ``id`` of every vertex that has an edge."""
-        return self._edges.where("own").select(*self._scope, F.col("src").alias("id"))
+        return self._edges.where("own").selectExpr(*self._scope, "src AS id")
 
     def spread(self, state: DataFrame) -> DataFrame:
         """Every edge whose source has a row in ``state``, with that row's columns."""
         senders = state.withColumnRenamed("id", "src")
         if self._hubs:
             senders = senders.withColumn("shard", self._hubs.every_shard(self._sender))
-        lists = self._edges.join(senders.hint("shuffle_hash"), self._keys)
-        return lists.selectExpr("*", "inline_outer(targets)")
+        return self._edges.join(senders.hint("shuffle_hash"), self._keys)
 
     def gather(self, messages: DataFrame, *aggregates: str) -> DataFrame:
         """The next state: ``messages`` combined by SQL aggregates at each edge's target."""
         arrived = messages.withColumnRenamed("dst", "id").groupBy(*self._scope, "id")
         return arrived.agg(*map(F.expr, aggregates))
 
-    def iterate(
-        self,
-        state: DataFrame,
-        step: Callable[[DataFrame], DataFrame],
-        *,
-        steps: float = math.inf,
-        while_any: str | None = None,
-        shortcut: Callable[[ScratchTable], ScratchTable] | None = None,
-    ) -> ScratchTable:
-        """Apply ``step`` a number of times, or as long as any vertex meets a SQL condition.
-
-        The condition is tested between jobs only, so further steps must leave a finished state as
-        it is. ``shortcut`` may improve the stored state between jobs. Each job's result is written
-        to the shared folder, so a lost executor costs at most one job's work.
-        """
-        stored = None
-        while True:
-            chained = min(steps, STEPS_PER_JOB)
-            for _ in range(chained):
-                state = step(state)
-            steps -= chained
-            stored = stored.replace_with(state) if stored else ScratchTable(state)
-            if steps == 0 or (while_any and stored.rows.where(while_any).isEmpty()):
-                return stored
-            if shortcut:
-                stored = shortcut(stored)
-            state = stored.rows
+
+@contextmanager
+def open_adjacency(edges: DataFrame, scope: Sequence[str] = ()) -> Iterator[Adjacency]:
+    """Lay out ``edges`` for a loop. ``scope`` names columns that divide them into separate graphs.
+
+    The loop runs in a session of its own, with a number of tasks that suits the graph's size.
+    """
+    spark = edges.sparkSession
+    table = ScratchTable(_with_own_edges(edges, scope))
+    with table:
+        size = table.rows.count()
+        shares = math.ceil(size / min_task_rows(spark))
+        tasks = max(min(shuffle_partitions(spark), shares + 1), math.ceil(size / _MAX_TASK_EDGES))
+        rows = table.read(derive_session(spark, {SHUFFLE_PARTITIONS: str(tasks), **_LOOP_SETTINGS}))
+        hubs = HotKeys.find(rows, [*scope, "src"], tasks) if shares > 1 else None
+        with closing(Adjacency(rows, scope, hubs)) as adjacency:
+            yield adjacency
+
+
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    *,
+    steps: float = math.inf,
+    while_any: str | None = None,
+    shortcut: Callable[[ScratchTable], ScratchTable] | None = None,
+) -> ScratchTable:
+    """Apply ``step`` a number of times, or as long as any row meets a SQL condition.
+
+    The condition is tested between jobs only, so further steps must leave a finished state as it
+    is. From the second job on, ``shortcut`` may improve the state between jobs. Each job's result
+    is written to the shared folder, so a lost executor costs at most one job's work.
+    """
+    stored = None
+    for job in count(1):
+        chained = min(steps, STEPS_PER_JOB)
+        for _ in range(chained):
+            state = step(state)
+        steps -= chained
+        stored = stored.replace_with(state) if stored else ScratchTable(state)
+        if steps == 0 or (while_any and stored.rows.where(while_any).isEmpty()):
+            return stored
+        if shortcut and job > 1:
+            stored = shortcut(stored)
+        state = stored.rows
 
 
 def _with_own_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    ends = edges.select(*scope, F.explode(F.array("src", "dst")).alias("src")).distinct()
+    ends = edges.selectExpr(*scope, "explode(array(src, dst)) AS src").distinct()
     own = ends.selectExpr("*", "src AS dst", "true AS own")
     return edges.selectExpr("*", "false AS own").unionByName(own, allowMissingColumns=True)
-
-
-def _pack(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition the edges by ``keys``, and gather those of a key in lists of bounded length.
-
-    A step then joins one row per list rather than per edge, and skips silent vertices at once.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("dst"))
-    target = F.struct(*(name for name in edges.columns if name not in (*keys, "own")))
-    return (
-        edges.withColumn("list", F.floor(place / _MAX_LIST_EDGES))
-        .groupBy(*keys, "own", "list")
-        .agg(F.collect_list(target).alias("targets"))
-        .drop("list")
-    )
-
-
-def _task_count(edges: DataFrame) -> int:
-    """The session's parallelism, less for a small graph and more for a very large one."""
-    spark, count = edges.sparkSession, edges.count()
-    worthwhile = min(shuffle_partitions(spark), 1 + math.ceil(count / min_task_rows(spark)))
-    return max(worthwhile, math.ceil(count / _MAX_TASK_EDGES))

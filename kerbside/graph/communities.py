@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.graph.adjacency import Adjacency
-from kerbside.graph.property_graph import ENDS, PropertyGraph, both_directions
+from kerbside.graph.adjacency import iterate, open_adjacency
+from kerbside.graph.property_graph import PropertyGraph, both_directions
 from kerbside.operators.joins import lookup
+from kerbside.sources.scratch import materialize
 
 
 def label_propagation(graph: PropertyGraph, steps: int = 5) -> DataFrame:
@@ -14,20 +15,16 @@ def label_propagation(graph: PropertyGraph, steps: int = 5) -> DataFrame:
     Every vertex starts with its id as its label. In each step all vertices at once take the label
     that most of their trips, in either direction, lead to; ties go to the smallest label.
     """
-    ties = (
-        both_directions(graph.links().where("src != dst"))
-        .groupBy(*ENDS)
-        .agg(F.sum("trip_count").alias("weight"))
-    )
-    with Adjacency(ties) as adjacency:
+    ties = both_directions(materialize(graph.ties())).drop("forward")
+    with open_adjacency(ties) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             offers = adjacency.spread(state).where("NOT own")
-            votes = offers.groupBy("dst", "label").agg(F.sum("weight").alias("votes"))
+            votes = offers.groupBy("dst", "label").agg(F.sum("trip_count").alias("votes"))
             return adjacency.gather(votes, "min(struct(-votes, label)).label AS label")
 
         start = adjacency.vertices().withColumn("label", F.col("id"))
-        labels = adjacency.iterate(start, step, steps=steps).read(ties.sparkSession)
+        labels = iterate(start, step, steps=steps).read(ties.sparkSession)
 
     sized = lookup(labels, labels.groupBy("label").count(), "label")
     return (

@@ -13,8 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kerbside.graph.adjacency import STEPS_PER_JOB, Adjacency
-from kerbside.graph.property_graph import AREA, ENDS, PropertyGraph, agree_in, both_directions
+from kerbside.graph.adjacency import STEPS_PER_JOB, iterate, open_adjacency
+from kerbside.graph.property_graph import (
+    AREA,
+    ENDS,
+    PropertyGraph,
+    agree_in,
+    both_directions,
+    undirected,
+)
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import ScratchTable, materialize
 
@@ -33,9 +40,8 @@ def same_area_components(graph: PropertyGraph, attributes: Sequence[str] = AREA)
     while not edges.isEmpty():
         labels = _least_labels(both_directions(edges).drop("forward"), steps=STEPS_PER_JOB)
         merges.append(labels.withColumn("label", _hashed("label")))
-        ends = _at_both_ends(edges, merges[-1]).where("src_label != dst_label")
-        pair = F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label")
-        edges = materialize(ends.select(*pair).toDF(*ENDS).distinct())
+        merged = _at_both_ends(edges, merges[-1]).select("src_label", "dst_label").toDF(*ENDS)
+        edges = materialize(undirected(merged).distinct())
 
     labels = merges.pop() if merges else edges.toDF("id", "label")
     for earlier in reversed(merges):
@@ -52,8 +58,13 @@ def strong_components(graph: PropertyGraph) -> DataFrame:
     Each vertex learns the least vertex that reaches it and the least that it reaches. If they are
     the same, it lies in that vertex's component. Vertices of one component agree in both, so edges
     between vertices that differ are removed, and the remainder is treated alike.
+
+    The best-connected vertex is made the least of all, so the first pass settles its component,
+    usually most of the graph, in few steps.
     """
-    edges = _trim(_hashed_edges(graph.links()))
+    edges = _hashed_edges(graph.links())
+    mask = _mask_that_makes_least(_best_connected(edges))
+    edges = edges.withColumns({end: F.col(end).bitwiseXOR(mask) for end in ENDS})
     found = [edges.toDF("id", "label").limit(0)]
     while not edges.isEmpty():
         reach = materialize(
@@ -65,7 +76,7 @@ def strong_components(graph: PropertyGraph) -> DataFrame:
             )
         )
         settled = F.col("upstream") == F.col("downstream")
-        found.append(reach.where(settled).select("id", "upstream"))
+        found.append(reach.where(settled).select(F.col("id").bitwiseXOR(mask), "upstream"))
         alike = "src_upstream = dst_upstream AND src_downstream = dst_downstream"
         remaining = _at_both_ends(edges, reach.where(~settled)).where(alike)
         edges = _trim(materialize(remaining.select(*ENDS)))
@@ -76,7 +87,7 @@ def _least_labels(
     edges: DataFrame, scope: Sequence[str] = (), steps: float = math.inf
 ) -> DataFrame:
     """Each vertex with the least id that reaches it within ``steps`` as its ``label``."""
-    with Adjacency(edges, scope) as adjacency:
+    with open_adjacency(edges, scope) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             return adjacency.gather(
@@ -87,7 +98,7 @@ def _least_labels(
 
         start = adjacency.vertices().selectExpr("*", "id AS label", "true AS changed")
         jump = partial(_follow_labels, scope=scope)
-        labels = adjacency.iterate(start, step, steps=steps, while_any="changed", shortcut=jump)
+        labels = iterate(start, step, steps=steps, while_any="changed", shortcut=jump)
     return labels.read(edges.sparkSession).drop("changed")
 
 
@@ -122,6 +133,22 @@ def _hashed_edges(links: DataFrame) -> DataFrame:
     return materialize(links.where("src != dst").select(*map(_hashed, ENDS)).toDF(*ENDS))
 
 
+def _paths_through(edges: DataFrame) -> DataFrame:
+    """Each vertex with ``paths``: its number of incoming edges times that of its outgoing ones."""
+    paths = F.expr("double(count_if(forward)) * count_if(NOT forward) AS paths")
+    return both_directions(edges).groupBy(F.col("src").alias("id")).agg(paths)
+
+
+def _best_connected(edges: DataFrame) -> int:
+    best = _paths_through(edges).orderBy(F.desc("paths"), "id").first()
+    return best.id if best else 0
+
+
+def _mask_that_makes_least(vertex: int) -> Column:
+    """Flipping these bits keeps all ids distinct and gives ``vertex`` the least possible one."""
+    return F.lit(vertex ^ -(2**63)).cast("bigint")
+
+
 def _at_both_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """The edges between ``vertices``, whose columns are added as ``src_...`` and ``dst_...``."""
     joined = edges
@@ -133,13 +160,8 @@ def _at_both_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def _trim(edges: DataFrame) -> DataFrame:
     """Drop the edges of vertices that are only entered or only left; they lie on no cycle."""
-    passed_through = (
-        both_directions(edges)
-        .groupBy(F.col("src").alias("id"))
-        .agg((F.min("forward") != F.max("forward")).alias("both_ways"))
-        .where("both_ways")
-    )
-    return materialize(_at_both_ends(edges, materialize(passed_through.select("id"))))
+    passed_through = materialize(_paths_through(edges).where("paths > 0").select("id"))
+    return materialize(_at_both_ends(edges, passed_through))
 
 
 def _name_components(graph: PropertyGraph, labels: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.graph.adjacency import Adjacency
+from kerbside.graph.adjacency import iterate, open_adjacency
 from kerbside.graph.paths import busiest_origin
 from kerbside.graph.property_graph import PropertyGraph
 from kerbside.operators.joins import lookup
@@ -78,14 +78,14 @@ def personalized_pagerank(
     restart = F.when(F.col("id") == home, reset).otherwise(0.0)
     score = (F.zeroifnull("received") + restart).alias("score")
 
-    with Adjacency(_shares(links, [], reset).unionByName(returns)) as adjacency:
+    with open_adjacency(_shares(links, [], reset).unionByName(returns)) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             received = adjacency.gather(adjacency.spread(state), "sum(score * share) AS received")
             return received.select("id", score)
 
         start = adjacency.vertices().where(F.col("id") == home).withColumn("score", F.lit(1.0))
-        scores = adjacency.iterate(start, step, steps=steps).read(ids.sparkSession)
+        scores = iterate(start, step, steps=steps).read(ids.sparkSession)
     return ids.join(scores, "id", "left").fillna({"score": 0.0})
 
 
@@ -96,7 +96,7 @@ def _gains(links: DataFrame, scope: Sequence[str], reset: float, threshold: floa
         raise ValueError("threshold must be positive, or the ranks never settle")
     sending = f"delta > double({threshold!r})"
 
-    with Adjacency(_shares(materialize(links), scope, reset), scope) as adjacency:
+    with open_adjacency(_shares(materialize(links), scope, reset), scope) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             return adjacency.gather(
@@ -106,7 +106,7 @@ def _gains(links: DataFrame, scope: Sequence[str], reset: float, threshold: floa
             )
 
         start = adjacency.vertices().withColumns({"gain": F.lit(0.0), "delta": F.lit(reset)})
-        settled = adjacency.iterate(start, step, while_any=sending)
+        settled = iterate(start, step, while_any=sending)
     return settled.read(links.sparkSession).drop("delta")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import is_finite
-from kerbside.graph.adjacency import Adjacency
+from kerbside.graph.adjacency import iterate, open_adjacency
 from kerbside.graph.property_graph import PropertyGraph
 from kerbside.operators.ranking import greatest_first
 from kerbside.sources.scratch import materialize
@@ -32,7 +32,7 @@ def shortest_paths(
         source = busiest_origin(graph, links)
     at_source = F.col("id") == F.lit(source)
 
-    with Adjacency(links.dropna().drop("trip_count")) as adjacency:
+    with open_adjacency(links.dropna().drop("trip_count")) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
             return adjacency.gather(
@@ -44,7 +44,7 @@ def shortest_paths(
 
         origin = adjacency.vertices().where(at_source)
         start = origin.selectExpr("id", "0D AS miles", "0 AS hops", "true AS improved")
-        reached = adjacency.iterate(start, step, while_any="improved").read(links.sparkSession)
+        reached = iterate(start, step, while_any="improved").read(links.sparkSession)
 
     distances = {name: F.when(at_source, 0).otherwise(F.col(name)) for name in ("miles", "hops")}
     return graph.vertex_ids().join(reached.drop("improved"), "id", "left").withColumns(distances)

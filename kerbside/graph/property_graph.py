@@ -33,6 +33,11 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(twice.alias("forward", *ENDS), *rest)
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """The edges between two different ids, each pointing from the smaller to the greater."""
+    return edges.where("src != dst").withColumns({"src": F.least(*ENDS), "dst": F.greatest(*ENDS)})
+
+
 class PropertyGraph:
     """Vertices with an ``id``, and edges from ``src`` to ``dst``. Both may have more columns.
 
@@ -43,6 +48,7 @@ class PropertyGraph:
     def __init__(self, vertices: DataFrame, edges: DataFrame, weight: str | None = None):
         self.vertices = require_columns(vertices, ["id"], "vertices")
         self.edges = require_columns(edges, ENDS, "edges")
+        self._weight_column = weight
         self._weight = F.col(weight) if weight else F.lit(1)
 
     @classmethod
@@ -70,6 +76,10 @@ class PropertyGraph:
             links = lookup(links, ids, end, "left_semi", profile=self.edges)
         return links
 
+    def ties(self) -> DataFrame:
+        """``links`` with directions and self-loops ignored; ``src`` is the smaller id."""
+        return PropertyGraph(self.vertices, undirected(self.edges), self._weight_column).links()
+
     def summary(self) -> DataFrame:
         """One row: the numbers of vertices, of edges, and of edges that lack an endpoint."""
         edges = self.edges.select(*ENDS, self._weight.alias("trips"))

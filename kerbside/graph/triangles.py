@@ -15,8 +15,7 @@ def triangle_counts(graph: PropertyGraph) -> DataFrame:
     ``sqrt(2 * edges)`` successors, and each triangle is found once, as a successor that both ends
     of an edge share. Pairs of neighbours are never listed (Schank and Wagner, 2005).
     """
-    pair = F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")
-    edges = materialize(graph.links().where("src != dst").select(*pair).distinct())
+    edges = materialize(graph.ties().select(*ENDS))
     ends = edges.select(F.explode(F.array(*ENDS)).alias("id"))
     degrees = materialize(ends.groupBy("id").agg(F.count("*").alias("neighbours")))
 

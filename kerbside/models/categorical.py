@@ -37,12 +37,13 @@ class CategoryEffects:
     def add_score(self, trips: DataFrame, features: Mapping[str, Column]) -> DataFrame:
         """Add ``score``: the intercept plus the effects of a trip's categories, 0 if unseen."""
         known = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
-        table = trips.sparkSession.sql("SELECT 1").select(F.explode(known))
+        table = trips.sparkSession.sql("SELECT 1").select(F.explode(known)).toDF("_term", "_effect")
+        total = F.col("score") + F.zeroifnull("_effect")
         scored = trips.withColumn("score", F.lit(self.intercept))
         for name, value in features.items():
-            scored = lookup(scored.withColumn("key", _category(name, value)), table, "key", "left")
-            scored = scored.withColumn("score", F.expr("score + zeroifnull(value)")).drop("value")
-        return scored.drop("key")
+            scored = lookup(scored.withColumn("_term", _term(name, value)), table, "_term", "left")
+            scored = scored.withColumn("score", total).drop("_term", "_effect")
+        return scored
 
 
 def split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +62,7 @@ def fit_effects(
 
     A ridge penalty worth about ``prior_trips`` trips keeps rare categories from extreme effects.
     """
-    categories = F.array(*(_category(name, F.col(name)) for name in features))
+    categories = F.array(*(_term(name, F.col(name)) for name in features))
     merged = trips.groupBy(*(value.alias(name) for name, value in features.items())).agg(
         F.count("*").alias("weight"), F.avg(target).alias("label")
     )
@@ -78,5 +79,5 @@ def fit_effects(
     return CategoryEffects(model.intercept, effects)
 
 
-def _category(name: str, value: Column) -> Column:
+def _term(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))

@@ -9,6 +9,7 @@ from kerbside.plans.common import (
     output_store,
     read_trips_and_zones,
 )
+from kerbside.session import bulk_load_session
 from kerbside.sources.tables import read_table
 from kerbside.warehouse.quarantine import quarantined_trips, validate_trips
 
@@ -16,7 +17,7 @@ from kerbside.warehouse.quarantine import quarantined_trips, validate_trips
 def trip_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store valid and faulty trips apart, and return the faulty ones with their faults."""
     store = output_store(spark, output)
-    validate_trips(store, *read_trips_and_zones(spark, data_dir))
+    validate_trips(store, *read_trips_and_zones(bulk_load_session(spark), data_dir))
     store.commit()
     return quarantined_trips(store)
 

@@ -12,9 +12,10 @@ from kerbside.plans.files import DELIVERED_LINES_SQL
 from kerbside.plans.reports import ENRICHED_TRIPS_SQL, TOP_ROUTES_BY_BUSINESS_SQL
 from kerbside.plans.warehouse import TRIP_CORRECTIONS_MERGE_SQL
 from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
+from kerbside.session import small_state_session
 from kerbside.sources.tables import read_table, table_path
 from kerbside.streaming import feed, ingest, trips
-from kerbside.streaming.sources import replay_table, small_state_session
+from kerbside.streaming.sources import replay_table
 
 
 def stream_enriched_trips(

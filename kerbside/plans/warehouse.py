@@ -12,6 +12,7 @@ from kerbside.plans.common import (
     read_enriched,
 )
 from kerbside.plans.files import DELIVERED_LINES_SQL
+from kerbside.session import bulk_load_session
 from kerbside.sources.tables import read_table
 from kerbside.warehouse.backlog import catch_up
 from kerbside.warehouse.current_trips import current_trips, merge_messages
@@ -24,7 +25,7 @@ def enriched_table_load(
     spark: SparkSession, data_dir: str, output: str | None = None, backfill: str = "2023-01"
 ) -> DataFrame:
     """Store the enriched trips by month, load one month again, and take stock of the table."""
-    store, trips = output_store(spark, output), read_enriched(spark, data_dir)
+    store, trips = output_store(spark, output), read_enriched(bulk_load_session(spark), data_dir)
     for months in (None, [backfill]):
         load_months(store, trips, months)
         store.commit()

@@ -39,9 +39,9 @@ def read_csv(
     return require_columns(frame, required, path)
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a table of any size to a new folder, one headed file per task."""
-    frame.write.options(**_DIALECT).csv(path, lineSep="\n")
+def write_csv(frame: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write a table of any size to a new folder of headed files, by default one per task."""
+    frame.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, lineSep="\n")
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:

@@ -6,23 +6,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.sizes import estimated_bytes
-from kerbside.session import SHUFFLE_PARTITIONS, derive_session, shuffle_partitions
 from kerbside.sources.filesystem import exists, join_path, publish_text, read_text
 
 _MIN_FILE_BYTES = 256 * 1024
-_MAX_STATE_PARTITIONS = 32
-
-
-def small_state_session(spark: SparkSession) -> SparkSession:
-    """A session in which to read a stream whose aggregation has few groups.
-
-    Spark keeps one state store per shuffle partition and saves each after every batch, so the
-    partition count of a large cluster would mostly save empty stores.
-    """
-    enough = min(_MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    if shuffle_partitions(spark) <= enough:
-        return spark
-    return derive_session(spark, {SHUFFLE_PARTITIONS: str(enough)})
 
 
 def landing_stream(

@@ -3,8 +3,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.graph import adjacency as adjacency_module
-from kerbside.graph.adjacency import Adjacency
+from kerbside.graph.adjacency import Adjacency, open_adjacency
 from kerbside.graph.components import same_area_components, strong_components
 from kerbside.graph.pagerank import pagerank, personalized_pagerank, top_ranked
 from kerbside.graph.paths import shortest_paths
@@ -56,10 +55,7 @@ def test_city_graph(spark, data_dir, query):
 
 
 @each_algorithm
-def test_awkward_graph_with_split_hubs_and_no_broadcast(
-    spark_at_scale, awkward_dir, query, monkeypatch
-):
-    monkeypatch.setattr(adjacency_module, "_MAX_LIST_EDGES", 2)
+def test_awkward_graph_with_split_hubs_and_no_broadcast(spark_at_scale, awkward_dir, query):
     assert_as_by_hand(query, spark_at_scale, awkward_dir)
 
 
@@ -115,7 +111,7 @@ def test_components_refuse_text_ids(spark):
 
 
 def test_a_step_is_one_shuffle(spark):
-    with Adjacency(spark.range(100).selectExpr("id AS src", "id + 1 AS dst")) as adjacency:
+    with open_adjacency(spark.range(100).selectExpr("id AS src", "id + 1 AS dst")) as adjacency:
         state = adjacency.vertices().withColumn("paths", F.lit(1))
         for _ in range(3):
             state = adjacency.gather(adjacency.spread(state), "sum(paths) AS paths")
@@ -123,7 +119,7 @@ def test_a_step_is_one_shuffle(spark):
 
 
 def test_a_hub_is_shared_among_tasks(spark_at_scale):
-    with Adjacency(spark_at_scale.range(1, 5001).selectExpr("0L AS src", "id AS dst")) as star:
+    with open_adjacency(spark_at_scale.range(1, 5001).selectExpr("0L AS src", "id AS dst")) as star:
         sent = star.spread(star.vertices()).where("NOT own")
         loads = dict(rows_of(sent.groupBy(F.spark_partition_id()).count()))
     assert sum(loads.values()) == 5000
