@@ -12,21 +12,14 @@ from kerbside.jobs import bucket_reports, trip_reports, zone_graph
 from kerbside.jobs.display import show
 from kerbside.jobs.inputs import CsvInputs
 from kerbside.plans.catalog import Query, all_queries
-from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA, MissingColumnsError
+from kerbside.schema import MESSAGE_SCHEMA, TRIP_SCHEMA, MissingColumnsError
 from kerbside.session import build_session, small_state_session
 from kerbside.sources.object_store import ObjectStore
 from kerbside.streaming import feed, ingest, trips
-from kerbside.streaming.sources import landing_stream
-
-_STREAM_SCHEMAS = {
-    "trips": TRIP_SCHEMA,
-    "totals": TRIP_SCHEMA,
-    "leaderboard": TRIP_SCHEMA,
-    "waits": TRIP_SCHEMA,
-    "ingest": DELIVERY_SCHEMA,
-    "corrections": MESSAGE_SCHEMA,
-    "lateness": MESSAGE_SCHEMA,
-}
+from kerbside.streaming.sources import delivery_stream, landing_stream
+
+_TRIP_STREAMS = ("trips", "totals", "leaderboard", "waits")
+_FEED_STREAMS = ("corrections", "lateness")
 _OPTION_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
@@ -86,13 +79,17 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Run or resume a streaming job on the Parquet files that land in a folder."""
+    """Run or resume a streaming job on the files that land in a folder."""
     if options.job != "lateness" and not options.zones:
         raise SystemExit(f"kerbside: the {options.job} job needs --zones")
     spark = build_session(f"kerbside stream {options.job}")
     if options.job in ("totals", "leaderboard"):
         spark = small_state_session(spark)
-    rows = landing_stream(spark, options.landing, _STREAM_SCHEMAS[options.job], options.files)
+    if options.job == "ingest":
+        rows = delivery_stream(spark, options.landing, options.files)
+    else:
+        schema = TRIP_SCHEMA if options.job in _TRIP_STREAMS else MESSAGE_SCHEMA
+        rows = landing_stream(spark, options.landing, schema, options.files)
     zones = spark.read.parquet(options.zones) if options.zones else None
     target = options.output, options.interval
     match options.job:
@@ -165,8 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=_STREAM_SCHEMAS)
-    stream.add_argument("landing", help="the folder in which files arrive")
+    stream.add_argument("job", choices=["ingest", *_TRIP_STREAMS, *_FEED_STREAMS])
+    stream.add_argument("landing", help="where files arrive: CSV for ingest, else Parquet")
     stream.add_argument("output", help="the folder for the job's tables and checkpoint")
     stream.add_argument("--zones", help="the zone lookup, as Parquet")
     stream.add_argument("--interval", help='keep running, with a batch every, say, "1 minute"')

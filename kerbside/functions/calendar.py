@@ -47,6 +47,7 @@ def timestamp_seconds(frame: DataFrame, name: str) -> Column:
 
 
 def dates_as_text(frame: DataFrame) -> DataFrame:
-    """Spell every date column as ``yyyy-MM-dd``, the form in which results are published."""
-    days = [name for name, kind in frame.dtypes if kind == "date"]
-    return frame.withColumns({name: F.col(name).cast("string") for name in days})
+    """Spell the ``date`` column, if any, as ``yyyy-MM-dd``: the form in which it is published."""
+    if "date" not in frame.columns:
+        return frame
+    return frame.withColumn("date", F.col("date").cast("string"))

@@ -1,11 +1,11 @@
 """PageRank: how much of the traffic that wanders along trips ends up at each vertex."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.literals import constant
 from kerbside.graph.adjacency import iterate, open_adjacency
 from kerbside.graph.paths import busiest_origin
 from kerbside.graph.property_graph import PropertyGraph
@@ -37,7 +37,8 @@ def pagerank_by_period(
 ) -> DataFrame:
     """``pagerank`` of all vertices on the edges of each period, a text column of the edges.
 
-    All periods advance together in one loop. Edges without a period are left out.
+    All periods advance together in one loop. Edges without a period are left out. One total per
+    period is collected, so periods must be few, as calendar months are.
     """
     ids = graph.vertex_ids()
     links = graph.links(by=[period]).where(F.isnotnull(period))
@@ -45,7 +46,7 @@ def pagerank_by_period(
     vertex_count = ids.count()
     totals = gains.groupBy(period).agg(F.sum("gain")).collect()
     scales = {name: _scale(vertex_count, gained, reset) for name, gained in totals}
-    periods = F.explode(F.from_json(F.lit(json.dumps(scales)), "map<string, double>"))
+    periods = F.explode(constant(scales, "map<string, double>"))
     return (
         ids.select("id", periods.alias(period, "scale"))
         .join(gains, [period, "id"], "left")

@@ -4,7 +4,6 @@ Trips with equal categories look the same to such a model. So they are first mer
 cells, and the fit, however many passes it needs, never reads the trips again.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.literals import constant
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import ScratchTable
 
@@ -36,7 +36,7 @@ class CategoryEffects:
 
     def add_score(self, trips: DataFrame, features: Mapping[str, Column]) -> DataFrame:
         """Add ``score``: the intercept plus the effects of a trip's categories, 0 if unseen."""
-        known = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
+        known = constant(self.effects, "map<string, double>")
         table = trips.sparkSession.sql("SELECT 1").select(F.explode(known)).toDF("_term", "_effect")
         total = F.col("score") + F.zeroifnull("_effect")
         scored = trips.withColumn("score", F.lit(self.intercept))

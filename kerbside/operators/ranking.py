@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.literals import constant
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import checkpoint, materialize
 
@@ -45,8 +46,7 @@ def number_in_order(frame: DataFrame, order: Sequence[Column], name: str) -> Dat
     ranges = _sort_in_ranges(frame, order)
     sizes = dict(ranges.groupBy("_range").count().collect())
     in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
-    starts = ",".join(map(str, accumulate(in_order, initial=1)))
-    start = F.split(F.lit(starts), ",").cast("array<bigint>")[F.col("_range")]
+    start = constant(list(accumulate(in_order, initial=1)), "array<bigint>")[F.col("_range")]
     return ranges.withColumn(name, start + F.col("_index")).drop("_range", "_index")
 
 

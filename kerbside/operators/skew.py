@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.literals import constant
 from kerbside.session import min_task_rows
 
 # A task gets several shards, so that hashing spreads them evenly. With eight times as many buckets,
@@ -54,5 +55,6 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self._shard_count(keys) - 1))
 
     def _shard_count(self, keys: Sequence[str]) -> Column:
-        counts = F.map_from_arrays(F.lit(list(self.shards)), F.lit(list(self.shards.values())))
-        return F.coalesce(F.try_element_at(counts, hash_bucket(keys, self.buckets)), F.lit(1))
+        hot, counts = (constant(list(side), "array<int>") for side in zip(*self.shards.items()))
+        count = F.try_element_at(F.map_from_arrays(hot, counts), hash_bucket(keys, self.buckets))
+        return F.coalesce(count, F.lit(1))

@@ -1,7 +1,7 @@
 """Delivered trip files: many small CSV files, each with its own column order and its own faults.
 
 A table of deliveries has one row per file: ``delivery_id``, ``file_name``, ``received_at`` and the
-text as ``content``.
+text as ``content``. Every file is handled within its own row, so nothing here shuffles.
 """
 
 from collections.abc import Sequence
@@ -16,20 +16,26 @@ from kerbside.functions.csv_text import (
     lines_after_header,
     split_fields,
 )
+from kerbside.functions.literals import constant
 from kerbside.schema import TRIP_COLUMNS
 
 OK = "ok"
 EMPTY = "empty"
 MISSING_COLUMNS = "missing_columns"
+FINDINGS = ("status", "missing_columns", "data_lines", "ragged_lines")
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as a table of deliveries. Spark skips files of zero bytes.
+    """The files of a folder as a table of deliveries. Spark skips files of zero bytes."""
+    return as_deliveries(spark.read.format("binaryFile").load(folder))
+
+
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Turn the rows of Spark's ``binaryFile`` source, stored or streamed, into deliveries.
 
     A file in a subfolder ``delivery_id=<n>`` has that id. In a flat folder the id is a hash of
     path and modification time, so a file that is sent again is a new delivery.
     """
-    files = spark.read.format("binaryFile").load(folder)
     if "delivery_id" not in files.columns:
         files = files.withColumn("delivery_id", F.xxhash64("path", "modificationTime"))
     return files.select(
@@ -40,39 +46,34 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_header_status(deliveries: DataFrame) -> DataFrame:
-    """Add each file's lower-case ``header`` fields, its ``status`` and its ``missing_columns``."""
-    lacking = F.array_except(F.lit(sorted(TRIP_COLUMNS)), "header")
-    status = (
-        F.when(F.isnull("header"), EMPTY)
-        .when(F.isnull("missing_columns"), OK)
-        .otherwise(MISSING_COLUMNS)
+def with_findings(deliveries: DataFrame) -> DataFrame:
+    """Add what a check of each file finds. Spark computes only the findings that are used.
+
+    ``status`` is ``ok``, ``empty`` or ``missing_columns``, and the column of that name lists them.
+    ``ragged_lines`` are those ``data_lines`` whose number of fields differs from the header's.
+    """
+    lacking = F.array_except(constant(sorted(TRIP_COLUMNS), "array<string>"), "_header")
+    lines = F.filter(lines_after_header("content"), lambda line: ~is_blank(line))
+    ragged = F.filter("_lines", lambda line: F.size(split_fields(line)) != F.size("_header"))
+    status = F.when(F.isnull("_header"), EMPTY).when(F.isnull("_lacking"), OK)
+    findings = (
+        status.otherwise(MISSING_COLUMNS),
+        F.col("_lacking"),
+        F.zeroifnull(F.array_size("_lines")).cast("bigint"),
+        F.zeroifnull(F.array_size(ragged)).cast("bigint"),
     )
     return (
         _with_header(deliveries)
-        .withColumn("missing_columns", F.nullif(F.array_join(lacking, ","), F.lit("")))
-        .withColumn("status", status)
+        .withColumn("_lacking", F.nullif(F.array_join(lacking, ","), F.lit("")))
+        .withColumn("_lines", lines)
+        .withColumns(dict(zip(FINDINGS, findings)))
+        .drop("_header", "_lacking", "_lines")
     )
 
 
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per file: its status, its data lines, and how many differ in width from the header.
-
-    Every figure is computed within the file's own row, so nothing is shuffled.
-    """
-    lines = F.filter(lines_after_header("content"), lambda line: ~is_blank(line))
-    ragged = F.filter("lines", lambda line: F.size(split_fields(line)) != F.size("header"))
-    return (
-        with_header_status(deliveries)
-        .withColumn("lines", F.coalesce(lines, F.array()))
-        .select(
-            "delivery_id",
-            "status",
-            "missing_columns",
-            F.size("lines").cast("bigint").alias("data_lines"),
-            F.size(ragged).cast("bigint").alias("ragged_lines"),
-        )
-    )
+    """One row per file: its ``delivery_id`` and the columns of ``with_findings``."""
+    return with_findings(deliveries).select("delivery_id", *FINDINGS)
 
 
 def scan_deliveries(deliveries: DataFrame, keep: Sequence[str] = ("delivery_id",)) -> DataFrame:
@@ -80,9 +81,8 @@ def scan_deliveries(deliveries: DataFrame, keep: Sequence[str] = ("delivery_id",
 
     The result has the ``keep`` columns of the delivery and the nine trip fields as text.
     """
-    positions = F.transform(
-        F.lit(list(TRIP_COLUMNS)), lambda name: F.array_position("header", name).cast("int")
-    )
+    names = constant(list(TRIP_COLUMNS), "array<string>")
+    positions = F.transform(names, lambda name: F.array_position("_header", name).cast("int"))
     lines = F.when(F.array_min("positions") > 0, lines_after_header("content"))
     fields = (
         field_at("fields", F.get("positions", index)).alias(name)
@@ -99,5 +99,6 @@ def scan_deliveries(deliveries: DataFrame, keep: Sequence[str] = ("delivery_id",
 
 
 def _with_header(deliveries: DataFrame) -> DataFrame:
-    lowered = deliveries.withColumn("header", F.lower(header_line("content")))
-    return lowered.withColumn("header", split_fields(F.col("header")))
+    """Add ``_header``: the lower-case column names of a file, or null if it has no line."""
+    lowered = deliveries.withColumn("_header", F.lower(header_line("content")))
+    return lowered.withColumn("_header", split_fields(F.col("_header")))

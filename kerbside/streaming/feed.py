@@ -6,7 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.analytics.enrichment import enrich_trips
 from kerbside.analytics.tallies import tally
-from kerbside.functions.calendar import HOUR_SECONDS, interval_start, timestamp_seconds, utc_day
+from kerbside.functions.calendar import (
+    HOUR_SECONDS,
+    interval_start,
+    timestamp_seconds,
+    utc_day,
+    year_month,
+)
 from kerbside.functions.parsing import read_epoch_seconds
 from kerbside.sources.store import TableStore, partitions_of
 from kerbside.streaming.sinks import start_updating
@@ -16,6 +22,8 @@ _BUCKET_TOTALS = "bucket_totals"
 _DAILY_TOTALS = "daily_totals"
 _SEEN = "seen_messages"
 _LATENESS = "hourly_lateness"
+# Every batch adds small files to the days it touches; this often they are rewritten as larger ones.
+_BATCHES_PER_COMPACTION = 30
 
 
 def start_corrected_totals(
@@ -72,18 +80,17 @@ def start_lateness_monitor(
     }
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        new = batch.distinct()
-        if store.has(_SEEN):
-            seen = store.read(_SEEN, partitions_of(batch, "sent_day"))
-            new = new.join(seen, "message_id", "left_anti")
-        new = store.append(_SEEN, new, "sent_day")
+        days = partitions_of(batch, "sent_day")
+        months = {day[:7] for day in days}
+        new = _remember_new(store, batch, days)
         added = new.groupBy("business", "sent_hour").agg(
             *(count.alias(name) for name, count in counts.items()),
             F.max("delay").alias("max_delay"),
         )
-        hours = store.read_with(_LATENESS, added).groupBy("business", "sent_hour")
+        hours = store.read_with(_LATENESS, added, months).groupBy("business", "sent_hour")
         sums = (F.sum(name).alias(name) for name in counts)
-        store.replace(_LATENESS, hours.agg(*sums, F.max("max_delay").alias("max_delay")))
+        merged = hours.agg(*sums, F.max("max_delay").alias("max_delay"))
+        store.replace(_LATENESS, merged, year_month(utc_day(F.col("sent_hour"))), months)
 
     return start_updating(timed, folder, update, interval)
 
@@ -91,3 +98,14 @@ def start_lateness_monitor(
 def hourly_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """The figures per business and hour of sending; ``sent_hour`` is in Unix seconds."""
     return TableStore(spark, folder).read(_LATENESS)
+
+
+def _remember_new(store: TableStore, messages: DataFrame, days: list[str]) -> DataFrame:
+    """Add the messages not seen before to those seen on their days, and return one copy of each."""
+    new = messages.distinct()
+    if store.has(_SEEN):
+        seen = store.read(_SEEN, days)
+        if store.version % _BATCHES_PER_COMPACTION == 0:
+            seen = store.replace(_SEEN, seen, "sent_day", days)
+        new = new.join(seen, "message_id", "left_anti")
+    return store.append(_SEEN, new, "sent_day")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.analytics.enrichment import enrich_trips
 from kerbside.analytics.tallies import tally
-from kerbside.sources.deliveries import OK, check_deliveries, scan_deliveries, with_header_status
+from kerbside.sources.deliveries import OK, scan_deliveries, with_findings
 from kerbside.sources.store import TableStore
 from kerbside.streaming.sinks import start_updating
 
@@ -22,18 +22,17 @@ def start_ingest(
 
     def update(store: TableStore, batch: DataFrame) -> None:
         stored = store.append(_TRIPS, enrich_trips(scan_deliveries(batch), zones))
-        refused = with_header_status(batch).where(F.col("status") != OK)
-        store.append(_QUARANTINE, refused.drop("header"))
-        loads = check_deliveries(batch).join(tally(stored, "delivery_id"), "delivery_id", "left")
-        accepted = F.col("status") == OK
-        record = loads.select(
+        checked, accepted = with_findings(batch), F.col("status") == OK
+        store.append(_QUARANTINE, checked.where(~accepted))
+        read = checked.select(
             "delivery_id",
             accepted.alias("accepted"),
             F.when(accepted, F.col("data_lines")).otherwise(0).alias("lines_read"),
-            F.zeroifnull("trip_count").alias("rows_stored"),
-            "driver_pay_sum",
         )
-        store.append(_LOADS, record)
+        loaded = tally(stored, "delivery_id").selectExpr(
+            "delivery_id", "trip_count AS rows_stored", "driver_pay_sum"
+        )
+        store.append(_LOADS, read.join(loaded, "delivery_id", "left").fillna({"rows_stored": 0}))
 
     return start_updating(deliveries, folder, update, interval)
 

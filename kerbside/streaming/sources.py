@@ -6,8 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.sizes import estimated_bytes
+from kerbside.sources.deliveries import as_deliveries
 from kerbside.sources.filesystem import exists, join_path, publish_text, read_text
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _MIN_FILE_BYTES = 256 * 1024
 
 
@@ -19,6 +21,12 @@ def landing_stream(
     return reader.parquet(folder)
 
 
+def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The CSV files that appear in a folder, as deliveries. Each path is read only once."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+
+
 def replay_table(
     spark: SparkSession, path: str, schema: str, job_folder: str, batches: int = 3
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbside.analytics.tallies import MONEY_TOTALS, monthly_tally
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import top_n_per_group
 from kerbside.schema import DELIVERY_COLUMNS, require_columns
-from kerbside.sources.deliveries import OK, scan_deliveries, with_header_status
+from kerbside.sources.deliveries import OK, scan_deliveries, with_findings
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import TableStore, partitions_of
 
@@ -21,6 +21,7 @@ _LEDGER = "deliveries"
 _SHARES = "file_shares"
 _TOTALS = "monthly_totals"
 _KEYS = ("business", "year_month")
+_LEDGER_COLUMNS = ("delivery_id", "file_name", "received_at", "status", "missing_columns")
 
 
 def apply_deliveries(store: TableStore, deliveries: DataFrame, zones: DataFrame) -> None:
@@ -30,7 +31,7 @@ def apply_deliveries(store: TableStore, deliveries: DataFrame, zones: DataFrame)
     file name counts, in whichever run it came.
     """
     deliveries = require_columns(deliveries, DELIVERY_COLUMNS, "deliveries")
-    winners = _new_versions(store, _record(store, deliveries))
+    winners = _record(store, deliveries)
 
     files = lookup(deliveries, winners.select("delivery_id"), "delivery_id", "left_semi")
     trips = enrich_trips(scan_deliveries(files, keep=["file_name"]), zones)
@@ -59,19 +60,19 @@ def delivery_ledger(store: TableStore) -> DataFrame:
 
 
 def _record(store: TableStore, deliveries: DataFrame) -> DataFrame:
-    """Add the new deliveries to the ledger and return their entries."""
-    entries = with_header_status(deliveries).select(
-        "delivery_id", "file_name", "received_at", "status", "missing_columns"
-    )
-    if store.has(_LEDGER):
-        entries = entries.join(delivery_ledger(store), "delivery_id", "left_anti")
-    return store.append(_LEDGER, entries)
+    """Add the new deliveries to the ledger, and return those that are now their file's latest.
 
+    Of the old entries, only those with one of this run's file names are shuffled.
+    """
+    entries = with_findings(deliveries).select(*_LEDGER_COLUMNS)
+    earlier = entries.limit(0)
+    if store.has(_LEDGER):
+        names = deliveries.select("file_name").distinct()
+        earlier = lookup(delivery_ledger(store), names, "file_name", "left_semi")
+        entries = entries.join(earlier, "delivery_id", "left_anti")
+    added = store.append(_LEDGER, entries).withColumn("new", F.lit(True))
 
-def _new_versions(store: TableStore, entries: DataFrame) -> DataFrame:
-    """Those of the new entries that are now the latest accepted version of their file."""
-    accepted = delivery_ledger(store).where(F.col("status") == OK)
+    versions = added.unionByName(earlier, allowMissingColumns=True).where(F.col("status") == OK)
     latest_first = [F.desc("received_at"), F.desc("delivery_id")]
-    latest = top_n_per_group(accepted, ["file_name"], latest_first, 1)
-    winners = latest.join(entries, "delivery_id", "left_semi")
-    return materialize(winners.select("delivery_id", "file_name"))
+    latest = top_n_per_group(versions, ["file_name"], latest_first, 1)
+    return materialize(latest.where("new").select("delivery_id", "file_name"))

@@ -64,9 +64,10 @@ def test_interval_start_goes_down_before_1970_too(spark):
     assert_rows(starts, zip([-900, 0, 0, 900]))
 
 
-def test_dates_as_text_pads_the_year(spark):
-    frame = table(spark, [(date(33, 2, 1), 1), (None, 2)], "day date, number int")
-    assert_rows(calendar.dates_as_text(frame), [("0033-02-01", 1), (None, 2)])
+def test_dates_as_text_pads_the_year_and_leaves_other_columns(spark):
+    day = date(33, 2, 1)
+    frame = table(spark, [(day, None), (None, day)], "date date, booked_on date")
+    assert_rows(calendar.dates_as_text(frame), [("0033-02-01", None), (None, day)])
 
 
 def test_division_is_exact_beyond_the_precision_of_floats(spark):

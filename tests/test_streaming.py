@@ -14,7 +14,7 @@ from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
 from kerbside.sources.store import TableStore
 from kerbside.streaming import feed, ingest, trips
 from kerbside.streaming.sinks import start_updating
-from kerbside.streaming.sources import landing_stream, replay_table
+from kerbside.streaming.sources import delivery_stream, landing_stream, replay_table
 from tests.support import (
     DAY,
     HEADER,
@@ -126,7 +126,8 @@ def test_a_correction_moves_a_trip_and_leaves_no_infinity_behind(spark, zones, l
     )
 
 
-def test_a_copy_counts_once_however_late_it_comes(spark, land, output):
+def test_a_copy_counts_once_however_late_it_comes(spark, land, output, monkeypatch):
+    monkeypatch.setattr(feed, "_BATCHES_PER_COMPACTION", 2)
     sent = datetime(2023, 1, 1, 1)
     on_time, late = (1, 1, sent, False, *trip()), (2, 1, sent, True, *trip(date=NEW_YEAR_2023 - 1))
     land(MESSAGE_SCHEMA, on_time, on_time)
@@ -150,6 +151,16 @@ def test_a_broken_file_is_set_aside_whole(spark, zones, land, output):
     assert_rows(refused, [("a;b\n1;2", "missing_columns")])
 
 
+def test_csv_files_are_loaded_as_they_land(spark, zones, tmp_path, output):
+    (tmp_path / "csv").mkdir()
+    for lines in (1, 2):
+        text = "\n".join([HEADER, *[",".join(trip())] * lines])
+        (tmp_path / "csv" / f"{lines}.csv").write_text(text)
+        stream = delivery_stream(spark, str(tmp_path / "csv"))
+        ingest.start_ingest(stream, zones, output).awaitTermination()
+    assert_rows(ingest.load_record(spark, output).select("rows_stored"), [(1,), (2,)])
+
+
 def test_tables_are_protected_from_a_lost_checkpoint(spark, land, output):
     store = TableStore(spark, output)
     store.notes["last_batch"] = 7
