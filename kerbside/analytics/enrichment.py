@@ -1,11 +1,11 @@
 """Attaching zones to trips and typing their text: the base of all reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from kerbside.functions.calendar import utc_day
-from kerbside.functions.parsing import read_epoch_seconds, read_measure
+from kerbside.functions.calendar import DAY_SECONDS, timestamp_seconds, utc_day
+from kerbside.functions.parsing import read_epoch_seconds, read_measure, within_calendar
 from kerbside.operators.joins import lookup
 from kerbside.schema import MEASURES, TRIP_COLUMNS, ZONE_ATTRIBUTES, ZONE_COLUMNS, require_columns
 
@@ -36,14 +36,24 @@ def type_trips(trips: DataFrame, measure_type: str = "float") -> DataFrame:
     Columns that are already typed are accepted too.
     """
     typed = {name: read_measure(name, measure_type) for name in MEASURES}
-    date_type = trips.schema["date"].dataType
-    if isinstance(date_type, NumericType):
-        trips = trips.withColumn("date", F.col("date").try_cast("bigint"))
-    if not isinstance(date_type, DateType):
-        typed["date"] = utc_day(read_epoch_seconds("date"))
+    typed["date"] = utc_day(pickup_seconds(trips))
     return trips.withColumns(typed).withColumn("month", F.month("date"))
 
 
 def with_pickup_seconds(trips: DataFrame) -> DataFrame:
     """Keep the raw trips' exact time as ``pickup_seconds``; enrichment reduces it to a day."""
-    return trips.withColumn("pickup_seconds", read_epoch_seconds("date"))
+    return trips.withColumn("pickup_seconds", pickup_seconds(trips))
+
+
+def pickup_seconds(trips: DataFrame) -> Column:
+    """The raw trips' ``date`` as whole Unix seconds, whichever type it has."""
+    trips = require_columns(trips, ["date"], "trips")
+    match trips.schema["date"].dataType:
+        case DateType():
+            return F.unix_date("date").cast("bigint") * DAY_SECONDS
+        case TimestampType() | TimestampNTZType():
+            return timestamp_seconds(trips, "date")
+        case NumericType():
+            return within_calendar(F.col("date").try_cast("bigint"))
+        case _:
+            return read_epoch_seconds("date")

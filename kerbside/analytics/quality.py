@@ -1,13 +1,18 @@
 """What the reports would silently drop, multiply or read as null. These take the raw trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.enrichment import zones_as
-from kerbside.functions.parsing import is_finite, read_epoch_seconds, read_measure
+from kerbside.analytics.enrichment import pickup_seconds, zones_as
+from kerbside.functions.parsing import is_finite, read_measure
 from kerbside.operators.joins import lookup
+from kerbside.operators.ranking import greatest_first
 from kerbside.schema import MEASURES, ROUTE, TRIP_COLUMNS, ZONE_COLUMNS, require_columns
 
+_LABELS = ("business", "time_of_day", *ROUTE)
+_OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+_WHOLE_NUMBER = r"^0*([0-9]+)(\.0*)?$"
+
 
 def with_faults(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``faults``: the sorted, comma-separated names of a trip's faulty columns, or null.
@@ -19,7 +24,7 @@ def with_faults(trips: DataFrame, zones: DataFrame) -> DataFrame:
     sound = {
         "business": F.isnotnull("business"),
         "time_of_day": F.isnotnull("time_of_day"),
-        "date": F.isnotnull(read_epoch_seconds("date")),
+        "date": F.isnotnull(pickup_seconds(trips)),
         **{name: is_finite(read_measure(name)) for name in MEASURES},
     }
     checked = trips
@@ -61,3 +66,23 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def spelling_variants(trips: DataFrame) -> DataFrame:
+    """The labels that look like misspellings of a commoner one, and how many trips carry each.
+
+    Reports compare text exactly, so ``uber`` is a business of its own and ``07`` is no zone. Two
+    labels count as alike if they differ only in case, outer white space, Unicode form, leading
+    zeros or a trailing ``.0``.
+    """
+    plain = F.regexp_replace(F.regexp_replace("spelling", _OUTER_SPACE, ""), _WHOLE_NUMBER, "$1")
+    alike = Window.partitionBy("field", F.collate(plain, "UNICODE_CI"))
+    commonest = F.first("spelling").over(alike.orderBy(*greatest_first("trip_count", "spelling")))
+    return (
+        require_columns(trips, _LABELS, "trips")
+        .unpivot([], list(_LABELS), "field", "spelling")
+        .groupBy("field", "spelling")
+        .agg(F.count("*").alias("trip_count"))
+        .withColumn("usual_spelling", commonest)
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )

@@ -1,8 +1,9 @@
 """How long passengers wait for a pickup. Only finite waits count."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.tallies import mean_of, tally
@@ -28,6 +29,45 @@ def rolling_wait_time(trips: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def disrupted_days(
+    trips: DataFrame, factor: float = 1.25, days: int = 28, certainty: float = 4.0
+) -> DataFrame:
+    """The days on which a borough's waits were at least ``factor`` times those of the days before.
+
+    Typical waits are geometric means of the positive waits, which a few wild values barely move. A
+    day must also stand out by ``certainty`` standard errors, so quiet days raise no false alarms.
+    """
+    level, count = F.col("level"), F.col("wait_count")
+    before = Window.partitionBy("pickup_borough").orderBy(F.unix_date("date"))
+    before = before.rangeBetween(-days, -1)
+
+    def usual(daily_mean: str) -> Column:
+        return F.sum(count * F.col(daily_mean)).over(before) / F.sum(count).over(before)
+
+    rise = level - F.col("usual_level")
+    variance = usual("square") - usual("level") ** 2
+    return (
+        trips.where(F.isnotnull("date") & (F.col(_WAIT) > 0) & is_finite(_WAIT))
+        .withColumn("level", F.log(_WAIT))
+        .groupBy("pickup_borough", "date")
+        .agg(
+            F.count("*").alias("wait_count"),
+            F.avg(level).alias("level"),
+            F.avg(level * level).alias("square"),
+        )
+        .withColumn("usual_level", usual("level"))
+        .withColumn("noise", variance * (1 / count + 1 / F.sum(count).over(before)))
+        .where((rise >= math.log(factor)) & (rise**2 >= certainty**2 * F.col("noise")))
+        .select(
+            "pickup_borough",
+            "date",
+            count,
+            F.exp(level).alias("typical_wait"),
+            F.exp("usual_level").alias("usual_wait"),
+        )
+    )
+
+
 def wait_time_percentiles(trips: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Exact percentiles of the wait per pickup borough and period.
 

@@ -18,14 +18,15 @@ def read_measure(name: str, measure_type: str = "float") -> Column:
 
 
 def read_epoch_seconds(name: str) -> Column:
-    """The named column as whole Unix seconds; a fraction is dropped.
-
-    Times outside the years 1 to 9999 are null, which also rejects times given in milliseconds.
-    """
+    """The named column as whole Unix seconds; a fraction is dropped."""
     text = F.col(name).cast("string")
     # Fractions are rare, so most rows skip the regular expression.
     whole = F.when(text.contains("."), F.regexp_extract(text, _SECONDS_WITH_FRACTION, 1))
-    seconds = whole.otherwise(text).try_cast("bigint")
+    return within_calendar(whole.otherwise(text).try_cast("bigint"))
+
+
+def within_calendar(seconds: Column) -> Column:
+    """Null for Unix times outside the years 1 to 9999, such as those given in milliseconds."""
     return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 

@@ -21,6 +21,7 @@ from kerbside.graph.property_graph import (
     agree_in,
     both_directions,
     undirected,
+    ways_through,
 )
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import ScratchTable, materialize
@@ -39,8 +40,8 @@ def same_area_components(graph: PropertyGraph, attributes: Sequence[str] = AREA)
     merges = []
     while not edges.isEmpty():
         labels = _least_labels(both_directions(edges).drop("forward"), steps=STEPS_PER_JOB)
-        merges.append(labels.withColumn("label", _hashed("label")))
-        merged = _at_both_ends(edges, merges[-1]).select("src_label", "dst_label").toDF(*ENDS)
+        merges.append(labels)
+        merged = _at_both_ends(edges, labels).select("src_label", "dst_label").toDF(*ENDS)
         edges = materialize(undirected(merged).distinct())
 
     labels = merges.pop() if merges else edges.toDF("id", "label")
@@ -133,14 +134,8 @@ def _hashed_edges(links: DataFrame) -> DataFrame:
     return materialize(links.where("src != dst").select(*map(_hashed, ENDS)).toDF(*ENDS))
 
 
-def _paths_through(edges: DataFrame) -> DataFrame:
-    """Each vertex with ``paths``: its number of incoming edges times that of its outgoing ones."""
-    paths = F.expr("double(count_if(forward)) * count_if(NOT forward) AS paths")
-    return both_directions(edges).groupBy(F.col("src").alias("id")).agg(paths)
-
-
 def _best_connected(edges: DataFrame) -> int:
-    best = _paths_through(edges).orderBy(F.desc("paths"), "id").first()
+    best = ways_through(edges).orderBy(F.desc("ways"), "id").first()
     return best.id if best else 0
 
 
@@ -160,7 +155,7 @@ def _at_both_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def _trim(edges: DataFrame) -> DataFrame:
     """Drop the edges of vertices that are only entered or only left; they lie on no cycle."""
-    passed_through = materialize(_paths_through(edges).where("paths > 0").select("id"))
+    passed_through = materialize(ways_through(edges).where("ways > 0").select("id"))
     return materialize(_at_both_ends(edges, passed_through))
 
 

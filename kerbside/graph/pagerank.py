@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.literals import constant
 from kerbside.graph.adjacency import iterate, open_adjacency
-from kerbside.graph.paths import busiest_origin
+from kerbside.graph.paths import VertexId, choose_source
 from kerbside.graph.property_graph import PropertyGraph
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import greatest_first, top_k
@@ -60,7 +60,7 @@ def top_ranked(ranks: DataFrame, k: int = 5) -> DataFrame:
 
 
 def personalized_pagerank(
-    graph: PropertyGraph, source: int | str | None = None, reset: float = RESET, steps: int = 20
+    graph: PropertyGraph, source: VertexId = None, reset: float = RESET, steps: int = 20
 ) -> DataFrame:
     """Each vertex's ``score``: its share of the traffic that keeps starting at ``source``.
 
@@ -70,9 +70,7 @@ def personalized_pagerank(
     _check_reset(reset)
     ids = graph.vertex_ids()
     links = materialize(graph.links())
-    if source is None:
-        source = busiest_origin(graph, links)
-    home = F.lit(source).cast(links.schema["dst"].dataType)
+    home = F.lit(choose_source(graph, links, source)).cast(links.schema["dst"].dataType)
     dead_ends = ids.toDF("src").join(links.select("src").distinct(), "src", "left_anti")
     returns = dead_ends.withColumns({"dst": home, "share": F.lit(1 - reset)})
     # The scores add up to 1, so what all vertices hand back is always exactly `reset`.

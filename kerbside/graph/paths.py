@@ -1,50 +1,99 @@
 """Distances from one vertex along directed trips."""
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import is_finite
-from kerbside.graph.adjacency import iterate, open_adjacency
-from kerbside.graph.property_graph import PropertyGraph
+from kerbside.graph.adjacency import STEPS_PER_JOB, iterate, open_adjacency
+from kerbside.graph.property_graph import ENDS, PropertyGraph, ways_through
+from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import greatest_first
 from kerbside.sources.scratch import materialize
 
+VertexId = int | str | None
+
+_STEPS_BEFORE_SHORTCUTS = 5 * STEPS_PER_JOB
+# A vertex of a two-way chain has two edges in and two out.
+_MAX_WAYS_IN_CHAIN = 4
+
 
-def busiest_origin(graph: PropertyGraph, links: DataFrame) -> int | str | None:
-    """The id of the vertex that most trips of ``links`` leave; ties go to the smallest id."""
+def choose_source(graph: PropertyGraph, links: DataFrame, wanted: VertexId) -> VertexId:
+    """The wanted vertex, or else the one most trips of ``links`` leave; ties go to the least id."""
+    if wanted is not None:
+        if graph.vertices.where(F.col("id") == wanted).isEmpty():
+            raise ValueError(f"there is no vertex with the id {wanted!r}")
+        return wanted
     leaving = links.groupBy("src").agg(F.sum("trip_count").alias("trips"))
     busiest = leaving.orderBy(*greatest_first("trips", "src")).first()
     return (busiest or graph.vertices.agg(F.min("id")).first())[0]
 
 
 def shortest_paths(
-    graph: PropertyGraph, source: int | str | None = None, length: str = "trip_length"
+    graph: PropertyGraph, source: VertexId = None, length: str = "trip_length"
 ) -> DataFrame:
     """The least ``miles`` and the fewest ``hops`` from ``source`` to every vertex, or null.
 
     The source is the busiest origin unless given. Only edges with a finite, positive ``length`` are
-    used. Both distances are relaxed in one Bellman-Ford loop in which only improved vertices send.
-    A vertex is first reached by its fewest hops, so only its miles can improve later.
+    used. Distances advance by one edge per step, which settles a graph with hubs quickly. A graph
+    that does not settle is given shortcuts along its chains and is then solved to the end.
     """
     usable = F.when((F.col(length) > 0) & is_finite(length), F.col(length).cast("double"))
     links = materialize(graph.links(F.min(usable).alias("length")))
-    if source is None:
-        source = busiest_origin(graph, links)
-    at_source = F.col("id") == F.lit(source)
+    at_source = F.col("id") == F.lit(choose_source(graph, links, source))
+    edges = links.dropna().selectExpr(*ENDS, "length", "1L AS legs")
+
+    reached = _relax(edges, at_source, _STEPS_BEFORE_SHORTCUTS)
+    if not reached.where("improved").isEmpty():
+        reached = _relax(_with_shortcuts(edges), at_source)
+
+    reached = reached.selectExpr("id", "miles", "int(hops) AS hops")
+    distances = {name: F.when(at_source, 0).otherwise(F.col(name)) for name in ("miles", "hops")}
+    return graph.vertex_ids().join(reached, "id", "left").withColumns(distances)
 
-    with open_adjacency(links.dropna().drop("trip_count")) as adjacency:
+
+def _relax(edges: DataFrame, at_source: Column, steps: float = math.inf) -> DataFrame:
+    """Bellman-Ford for both distances at once; only vertices that have just ``improved`` send."""
+    with open_adjacency(edges) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
-            return adjacency.gather(
+            arrived = adjacency.gather(
                 adjacency.spread(state).where("own OR improved"),
                 "min(if(own, miles, miles + length)) AS miles",
-                "min(if(own, hops, hops + 1)) AS hops",
-                "min(if(own, miles, NULL)) AS before",
-            ).selectExpr("id", "miles", "hops", "miles IS DISTINCT FROM before AS improved")
+                "min(if(own, hops, hops + legs)) AS hops",
+                "min(if(own, miles, NULL)) AS old_miles",
+                "min(if(own, hops, NULL)) AS old_hops",
+            )
+            improved = "NOT (miles <=> old_miles AND hops <=> old_hops) AS improved"
+            return arrived.selectExpr("id", "miles", "hops", improved)
 
         origin = adjacency.vertices().where(at_source)
-        start = origin.selectExpr("id", "0D AS miles", "0 AS hops", "true AS improved")
-        reached = iterate(start, step, while_any="improved").read(links.sparkSession)
+        start = origin.selectExpr("id", "0D AS miles", "0L AS hops", "true AS improved")
+        return iterate(start, step, steps=steps, while_any="improved").read(edges.sparkSession)
 
-    distances = {name: F.when(at_source, 0).otherwise(F.col(name)) for name in ("miles", "hops")}
-    return graph.vertex_ids().join(reached.drop("improved"), "id", "left").withColumns(distances)
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    """Add edges that span 2, 4, 8 and more legs of a chain. Real paths change no distance.
+
+    Only vertices with very few ways through them are bridged, so a level has at most a few edges
+    per vertex.
+    """
+    levels = [edges]
+    for _ in range(edges.count().bit_length()):
+        level = levels[-1]
+        in_chain = ways_through(level).where(F.col("ways").between(1, _MAX_WAYS_IN_CHAIN))
+        middles = materialize(in_chain.selectExpr("id AS via"))
+        if middles.isEmpty():
+            break
+        into = lookup(level.toDF("src", "via", "length", "legs"), middles, "via")
+        onward = lookup(level.toDF("via", "dst", "next_length", "next_legs"), middles, "via")
+        spans = (
+            into.join(onward, "via")
+            .where("src != dst")
+            .groupBy(*ENDS)
+            .agg(F.expr("min(length + next_length)"), F.expr("min(legs + next_legs)"))
+        )
+        levels.append(materialize(spans.toDF(*edges.columns)))
+    return reduce(DataFrame.union, levels)

@@ -38,6 +38,12 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").withColumns({"src": F.least(*ENDS), "dst": F.greatest(*ENDS)})
 
 
+def ways_through(edges: DataFrame) -> DataFrame:
+    """Each vertex's ``id`` and ``ways``: its incoming edges times its outgoing ones."""
+    ways = F.expr("double(count_if(forward)) * count_if(NOT forward) AS ways")
+    return both_directions(edges).groupBy(F.col("src").alias("id")).agg(ways)
+
+
 class PropertyGraph:
     """Vertices with an ``id``, and edges from ``src`` to ``dst``. Both may have more columns.
 
@@ -48,8 +54,7 @@ class PropertyGraph:
     def __init__(self, vertices: DataFrame, edges: DataFrame, weight: str | None = None):
         self.vertices = require_columns(vertices, ["id"], "vertices")
         self.edges = require_columns(edges, ENDS, "edges")
-        self._weight_column = weight
-        self._weight = F.col(weight) if weight else F.lit(1)
+        self.weight = weight
 
     @classmethod
     def of_zones(cls, trips: DataFrame, zones: DataFrame) -> Self:
@@ -78,11 +83,11 @@ class PropertyGraph:
 
     def ties(self) -> DataFrame:
         """``links`` with directions and self-loops ignored; ``src`` is the smaller id."""
-        return PropertyGraph(self.vertices, undirected(self.edges), self._weight_column).links()
+        return PropertyGraph(self.vertices, undirected(self.edges), self.weight).links()
 
     def summary(self) -> DataFrame:
         """One row: the numbers of vertices, of edges, and of edges that lack an endpoint."""
-        edges = self.edges.select(*ENDS, self._weight.alias("trips"))
+        edges = self.edges.select(*ENDS, self._trips_per_edge().alias("trips"))
         for end in ENDS:
             known = self.vertex_ids().select(F.col("id").alias(end), F.col("id").alias(f"_{end}"))
             edges = lookup(edges, known, end, "left", profile=self.edges)
@@ -143,8 +148,11 @@ class PropertyGraph:
         )
         return self.vertex_ids().join(counts, "id", "left").fillna(0)
 
+    def _trips_per_edge(self) -> Column:
+        return F.col(self.weight) if self.weight else F.lit(1)
+
     def _merge(self, *figures: Column, by: Sequence[str] = ()) -> DataFrame:
-        trip_count = F.sum(self._weight).alias("trip_count")
+        trip_count = F.sum(self._trips_per_edge()).alias("trip_count")
         return self.edges.groupBy(*by, *ENDS).agg(trip_count, *figures)
 
     def _triplets_of(self, edges: DataFrame) -> DataFrame:

@@ -120,6 +120,28 @@ SELECT pickup_location, date, count(*) AS wait_count, avg(request_to_pickup) AS
 FROM spans GROUP BY 1, 2"""
 
 
+def disrupted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a borough's waits were clearly longer than in the four weeks before."""
+    return dates_as_text(waits.disrupted_days(read_enriched(spark, data_dir)))
+
+
+DISRUPTED_DAYS_SQL = f"""{WITH_ENRICHED},
+waits AS (
+  SELECT pickup_borough, date, moment::DATE AS day, ln(request_to_pickup::DOUBLE) AS level
+  FROM enriched WHERE date IS NOT NULL AND request_to_pickup > 0 AND isfinite(request_to_pickup)),
+compared AS (
+  SELECT DISTINCT ON (pickup_borough, date) pickup_borough, date,
+         count(*) OVER today AS wait_count, exp(avg(level) OVER today) AS typical_wait,
+         exp(avg(level) OVER earlier) AS usual_wait,
+         sqrt(var_pop(level) OVER earlier * (1 / wait_count + 1 / count(*) OVER earlier)) AS error
+  FROM waits
+  WINDOW today AS (PARTITION BY pickup_borough, day),
+         earlier AS (PARTITION BY pickup_borough ORDER BY day
+                     RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT * EXCLUDE (error) FROM compared
+WHERE typical_wait >= 1.25 * usual_wait AND ln(typical_wait / usual_wait) >= 4 * error"""
+
+
 def wait_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail waits per pickup borough and period."""
     return waits.wait_time_percentiles(read_enriched(spark, data_dir))

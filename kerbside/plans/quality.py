@@ -1,8 +1,9 @@
-"""Checks on the raw trips."""
+"""Checks on the raw trips and the trip feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import quality
+from kerbside.analytics.revisions import revisions_by_business
 from kerbside.plans.common import (
     TRIP_FIELDS_SQL,
     enrichment_sql,
@@ -56,3 +57,42 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_TRIPS_SQL = f"""
 SELECT {TRIP_FIELDS_SQL}, count(*) AS copies FROM trips GROUP BY ALL HAVING copies > 1"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The businesses, periods and locations that look like misspellings of commoner ones."""
+    return quality.spelling_variants(read_table(spark, data_dir, "trips"))
+
+
+SPELLING_VARIANTS_SQL = r"""
+WITH labels AS (
+  SELECT field, spelling, count(*) AS trip_count,
+         regexp_replace(regexp_replace(spelling, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'),
+                        '^0*([0-9]+)(\.0*)?$', '\1') AS plain
+  FROM trips UNPIVOT (
+    spelling FOR field IN (business, time_of_day, pickup_location, dropoff_location))
+  GROUP BY 1, 2)
+SELECT field, spelling, trip_count,
+       first(spelling) OVER (PARTITION BY field, lower(nfc_normalize(plain))
+                             ORDER BY trip_count DESC, spelling) AS usual_spelling
+FROM labels QUALIFY spelling <> usual_spelling"""
+
+
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each business's trips were corrected or withdrawn, and what that did to pay."""
+    return revisions_by_business(read_table(spark, data_dir, "trip_feed"))
+
+
+FEED_REVISIONS_SQL = f"""WITH
+{enrichment_sql(f"(SELECT *, [{TRIP_FIELDS_SQL}] AS text FROM trip_feed)")},
+latest AS (
+  SELECT business, voided IS TRUE AS withdrawn,
+         text IS DISTINCT FROM first(text) OVER history AS changed,
+         driver_total_pay::DOUBLE - first(driver_total_pay::DOUBLE) OVER history AS raise
+  FROM typed WINDOW history AS (PARTITION BY trip_id ORDER BY sent_at, message_id)
+  QUALIFY lead(message_id) OVER history IS NULL)
+SELECT business, count(*) AS trip_count,
+       count(*) FILTER (changed AND NOT withdrawn) AS corrected_trips,
+       count(*) FILTER (withdrawn) AS withdrawn_trips,
+       coalesce(sum(raise) FILTER (isfinite(raise) AND NOT withdrawn), 0) AS pay_change
+FROM latest GROUP BY 1"""

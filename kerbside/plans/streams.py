@@ -12,7 +12,6 @@ from kerbside.plans.files import DELIVERED_LINES_SQL
 from kerbside.plans.reports import ENRICHED_TRIPS_SQL, TOP_ROUTES_BY_BUSINESS_SQL
 from kerbside.plans.warehouse import TRIP_CORRECTIONS_MERGE_SQL
 from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
-from kerbside.session import small_state_session
 from kerbside.sources.tables import read_table, table_path
 from kerbside.streaming import feed, ingest, trips
 from kerbside.streaming.sources import replay_table
@@ -35,8 +34,7 @@ def stream_monthly_totals(
 ) -> DataFrame:
     """Keep each business's monthly trips, profit and driver pay current."""
     folder = output_folder(spark, output)
-    stream = _enriched_stream(small_state_session(spark), data_dir, folder)
-    trips.start_running_totals(stream, folder).awaitTermination()
+    trips.start_running_totals(_enriched_stream(spark, data_dir, folder), folder).awaitTermination()
     return trips.running_totals(spark, folder)
 
 
@@ -49,8 +47,7 @@ FROM enriched GROUP BY 1, 2"""
 def stream_top_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a leaderboard of the ten busiest zone routes."""
     folder = output_folder(spark, output)
-    stream = _enriched_stream(small_state_session(spark), data_dir, folder)
-    trips.start_leaderboard(stream, folder).awaitTermination()
+    trips.start_leaderboard(_enriched_stream(spark, data_dir, folder), folder).awaitTermination()
     return trips.leaderboard(spark, folder)
 
 

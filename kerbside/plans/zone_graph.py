@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.analytics.enrichment import pickup_seconds
 from kerbside.functions.calendar import utc_day, year_month
-from kerbside.functions.parsing import read_epoch_seconds
 from kerbside.graph.pagerank import pagerank, pagerank_by_period, top_ranked
 from kerbside.graph.property_graph import PropertyGraph, trip_edges, zone_vertices
 from kerbside.plans.common import enrichment_sql, read_trips_and_zones
@@ -122,7 +122,7 @@ TOP_RANKED_ZONES_SQL = f"{ZONE_PAGERANK_SQL} ORDER BY round(pagerank, 6) DESC, i
 def pagerank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every zone on the trips of each calendar month."""
     trips, zones = read_trips_and_zones(spark, data_dir)
-    month = year_month(utc_day(read_epoch_seconds("date"))).alias("year_month")
+    month = year_month(utc_day(pickup_seconds(trips))).alias("year_month")
     graph = PropertyGraph(zone_vertices(zones), trip_edges(trips, month))
     return pagerank_by_period(graph, "year_month")
 

@@ -8,7 +8,6 @@ BROADCAST_BYTES = "spark.kerbside.broadcastBytes"
 MIN_TASK_ROWS = "spark.kerbside.minTaskRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_MAX_STATE_PARTITIONS = 32
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan much slower.
@@ -40,18 +39,6 @@ def bulk_load_session(spark: SparkSession) -> SparkSession:
     return derive_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": "24"})
 
 
-def small_state_session(spark: SparkSession) -> SparkSession:
-    """A session in which to read a stream whose aggregation has few groups.
-
-    Spark keeps one state store per shuffle partition and saves each after every batch, so the
-    partition count of a large cluster would mostly save empty stores.
-    """
-    enough = min(_MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    if shuffle_partitions(spark) <= enough:
-        return spark
-    return derive_session(spark, {SHUFFLE_PARTITIONS: str(enough)})
-
-
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest uncompressed size of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

@@ -21,7 +21,7 @@ from kerbside.sources.filesystem import join_path, list_names, publish_text, rea
 _PARTITION = "partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Beyond this many partitions, a shuffle costs less than a file per task and partition.
-_MAX_FILES_PER_TASK = 32
+_MAX_FILES_PER_TASK = 8
 
 
 class TableStore:

@@ -10,7 +10,7 @@ from kerbside.functions.calendar import interval_start, utc_day, year_month
 from kerbside.sources.filesystem import join_path
 from kerbside.sources.scratch import ScratchTable
 from kerbside.sources.store import TableStore, partitions_of
-from kerbside.streaming.sinks import start, start_updating
+from kerbside.streaming.sinks import start, start_publishing, start_updating
 
 _TRIPS = "enriched_trips"
 _TOTALS = "running_totals"
@@ -36,11 +36,8 @@ def start_running_totals(
 
     The state is one row per business and month number, however long the job runs.
     """
-    totals = trips.groupBy("business", "month").agg(
-        F.count("*"), F.sum("rideshare_profit"), F.sum("driver_total_pay")
-    )
-    totals = totals.toDF("business", "month", *MONEY_TOTALS)
-    return _start_publishing(totals, folder, _TOTALS, interval)
+    totals = tally(trips, "business", "month").select("business", "month", *MONEY_TOTALS)
+    return start_publishing(totals, folder, _TOTALS, interval)
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +47,7 @@ def running_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_leaderboard(trips: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Publish the ten busiest zone routes after each batch. The state is one row per route."""
-    return _start_publishing(top_routes_by_business(trips), folder, _LEADERBOARD, interval)
+    return start_publishing(top_routes_by_business(trips), folder, _LEADERBOARD, interval)
 
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +86,7 @@ def start_wait_monitor(
                 .groupBy("month", "window_start", "pickup_borough")
                 .agg(*(F.sum(name).alias(name) for name in figures))
             )
-            store.replace(_WINDOWS, windows.hint("rebalance", "month"), "month", months)
+            store.replace(_WINDOWS, windows, "month", months)
 
     return start_updating(trips.where(F.isnotnull("pickup_seconds")), folder, update, interval)
 
@@ -99,12 +96,3 @@ def wait_windows(spark: SparkSession, folder: str) -> DataFrame:
     windows = TableStore(spark, folder).read(_WINDOWS)
     mean = mean_of("wait").alias("average_wait")
     return windows.select("window_start", "pickup_borough", "trip_count", mean)
-
-
-def _start_publishing(
-    aggregate: DataFrame, folder: str, table: str, interval: str | None
-) -> StreamingQuery:
-    def update(store: TableStore, rows: DataFrame) -> None:
-        store.replace(table, rows)
-
-    return start_updating(aggregate, folder, update, interval, output_mode="complete")

@@ -78,6 +78,14 @@ def test_a_long_cycle_is_found_in_few_steps(spark, steps_taken):
     assert len(steps_taken) < 100
 
 
+def test_distances_along_long_chains_are_found_in_few_steps(spark, steps_taken):
+    outward = [(a, b, 0.25 + a % 3) for a, b in pairwise(range(600))]
+    back = [(b, a, 1.0) for a, b, _ in outward[:300]]
+    graph, small = graphs_of(spark, [*outward, *back, (10, 200, 5.0), (10, 500, 9000.0)])
+    assert_rows(shortest_paths(graph), small.shortest_paths())
+    assert len(steps_taken) < 75
+
+
 def test_cycles_joined_one_way_stay_apart(spark):
     pairs = [*pairwise(range(24)), *((first + 2, first) for first in range(0, 24, 3))]
     graph, small = graphs_of(spark, pairs)
@@ -90,6 +98,12 @@ def test_fewest_hops_and_least_miles_may_take_different_paths(spark):
     assert (distances[0], distances[10], distances[11]) == ([0.0, 0], [10.0, 1], [11.0, 2])
 
 
+def test_an_unknown_source_is_refused(spark):
+    graph, _ = graphs_of(spark, [(1, 2)])
+    with pytest.raises(ValueError, match="no vertex"):
+        shortest_paths(graph, source=3)
+
+
 def test_pagerank_parameters(spark):
     graph, small = graphs(spark, *awkward_spot_graph(seed=8))
     assert_rows(pagerank(graph, reset=0.5, threshold=0.03), small.pagerank(0.5, 0.03))
@@ -110,12 +124,15 @@ def test_components_refuse_text_ids(spark):
         strong_components(graph)
 
 
-def test_a_step_is_one_shuffle(spark):
+def test_a_step_is_one_shuffle_over_cached_edges(spark):
     with open_adjacency(spark.range(100).selectExpr("id AS src", "id + 1 AS dst")) as adjacency:
         state = adjacency.vertices().withColumn("paths", F.lit(1))
         for _ in range(3):
             state = adjacency.gather(adjacency.spread(state), "sum(paths) AS paths")
-        assert physical_plan(state).count("Exchange") == 3
+        plan = physical_plan(state)
+    assert plan.count("ENSURE_REQUIREMENTS") == 3
+    # The only other shuffle is the one that filled the cache, printed under each use of it.
+    assert plan.count("InMemoryRelation") == plan.count("Exchange") - 3 == 4
 
 
 def test_a_hub_is_shared_among_tasks(spark_at_scale):

@@ -54,10 +54,13 @@ def test_enrichment_types_a_trip_and_passes_further_columns_through(spark, zones
     )
 
 
-def test_enrichment_accepts_typed_input_and_other_measure_types(spark, zones):
+@pytest.mark.parametrize(
+    "time",
+    ["1672531200.5D", "timestamp(1672531200)", "TIMESTAMP_NTZ '2023-01-01'", "DATE '2023-01-01'"],
+)
+def test_enrichment_accepts_typed_input_and_other_measure_types(spark, zones, time):
     raw = table(spark, [trip(driver_total_pay=0.1)], TRIP_SCHEMA)
-    casts = {"date": "double", "pickup_location": "int"}
-    typed = raw.withColumns({name: F.col(name).cast(kind) for name, kind in casts.items()})
+    typed = raw.withColumns({"date": F.expr(time), "pickup_location": F.lit(1)})
     enriched = enrich_trips(typed, zones, measure_type="double")
     assert rows_of(enriched.select("date", "driver_total_pay")) == [(date(2023, 1, 1), 0.1)]
 

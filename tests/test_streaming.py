@@ -11,6 +11,7 @@ from kerbside.analytics.enrichment import enrich_trips, with_pickup_seconds
 from kerbside.plans import streams
 from kerbside.plans.catalog import sql_of
 from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
+from kerbside.session import SHUFFLE_PARTITIONS, derive_session
 from kerbside.sources.store import TableStore
 from kerbside.streaming import feed, ingest, trips
 from kerbside.streaming.sinks import start_updating
@@ -93,6 +94,13 @@ def test_the_leaderboard_follows_each_batch(spark, zones, land, output):
     assert leader_after(ferry, ferry) == ("Docks to Ferry", 0, 3, 3)
 
 
+def test_small_aggregates_keep_few_state_stores_in_a_wide_session(spark, awkward_dir, tmp_path):
+    wide = derive_session(spark, {SHUFFLE_PARTITIONS: "2000"})
+    streams.stream_monthly_totals(wide, awkward_dir, str(tmp_path))
+    assert 0 < len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) <= 32
+    assert wide.conf.get(SHUFFLE_PARTITIONS) == "2000"
+
+
 def test_a_very_late_trip_reopens_its_windows(spark, zones, land, output):
     land(TRIP_SCHEMA, trip(date=899, request_to_pickup=10))
     land(TRIP_SCHEMA, trip(date=4102444800), trip(date="never"))
