@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from kerbside.analytics.enrichment import enrich_trips, with_pickup_seconds
@@ -14,7 +15,7 @@ from kerbside.jobs.inputs import CsvInputs
 from kerbside.plans.catalog import Query, all_queries
 from kerbside.schema import MESSAGE_SCHEMA, TRIP_SCHEMA, MissingColumnsError
 from kerbside.session import build_session
-from kerbside.sources.object_store import ObjectStore
+from kerbside.sources.object_store import BucketSettingsError, ObjectStore
 from kerbside.streaming import feed, ingest, trips
 from kerbside.streaming.sources import delivery_stream, landing_stream
 
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (MissingColumnsError, FileExistsError) as error:
+    except (AnalysisException, BucketSettingsError, FileExistsError, MissingColumnsError) as error:
         raise SystemExit(f"kerbside: {error}") from error
 
 

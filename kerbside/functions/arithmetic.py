@@ -1,4 +1,4 @@
-"""Whole-number division, exact where a 64-bit float would not be."""
+"""Arithmetic that stays right for very large numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,11 @@ def divide_down(dividend: Column, divisor: Column | int) -> Column:
 def divide_up(dividend: Column, divisor: Column | int) -> Column:
     """The least integer that is not below the quotient of two non-negative integers."""
     return divide_down(dividend + divisor - 1, divisor)
+
+
+def signed_log(number: Column | str) -> Column:
+    """A logarithmic scale that also takes zero and negative numbers.
+
+    Spark's ``asinh`` would do, but it gives minus infinity for large negative numbers.
+    """
+    return F.signum(number) * F.log1p(F.abs(number))

@@ -8,6 +8,7 @@ its values do not fit together even if each is common by itself.
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from kerbside.functions.arithmetic import signed_log
 from kerbside.functions.parsing import is_finite
 from kerbside.operators.grouping import aggregate_sets
 from kerbside.operators.joins import lookup
@@ -35,7 +36,7 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     measure that is missing or not finite adds nothing; ``quality.with_faults`` reports those.
     """
     scaled = trips.withColumns(
-        {f"{name}_log": F.when(is_finite(name), F.asinh(name)) for name in MEASURES}
+        {f"{name}_log": F.when(is_finite(name), signed_log(name)) for name in MEASURES}
     ).withColumns(
         {
             "length_band": F.floor(F.col("trip_length_log") * _BANDS_PER_UNIT),

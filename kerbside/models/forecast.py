@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.analytics.tallies import tally
@@ -32,45 +32,62 @@ def forecast_daily_demand(trips: DataFrame, start: date, days: int = 28) -> Data
     ``forecast_trips`` is learned only from the trips before ``start``; ``actual_trips`` is what
     happened.
     """
-    offset, count = F.col("offset"), F.col("trip_count")
-    daily = materialize(
-        tally(trips, "pickup_location", F.datediff("date", F.lit(start)).alias("offset"))
-        .select("pickup_location", offset, count)
-    )
-    recent = offset.between(-_HISTORY_DAYS, -1)
-    city_days = dict(daily.where(recent).groupBy(offset).agg(F.sum(count)).collect())
-    history = np.reshape([city_days.get(day, 0.0) for day in range(-_HISTORY_DAYS, 0)], (-1, _WEEK))
-    faded = _FADING ** np.arange(_HISTORY_WEEKS, 0, -1) @ history
-    city_volume = float(faded.sum()) or 1.0
-    city_pattern = F.lit((faded / city_volume).tolist())
-    city_weeks = F.lit(_extend_trend(_full_weeks(history), weeks=days // _WEEK + 1))
-
-    weekday = F.pmod(offset, F.lit(_WEEK))
-    weight = F.when(recent, count * F.pow(_FADING, -F.floor(offset / _WEEK))).otherwise(0.0)
-    by_weekday = (F.sum(F.when(weekday == day, weight).otherwise(0.0)) for day in range(_WEEK))
-    outcomes = F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, count)))
-    locations = daily.groupBy("pickup_location").agg(
-        F.min(offset).alias("first_offset"),
-        F.sum(weight).alias("volume"),
-        F.array(*by_weekday).alias("pattern"),
-        F.map_from_entries(outcomes).alias("actual"),
-    )
-
-    usual = F.col("volume") * city_pattern[weekday]
-    correction = (F.col("pattern")[weekday] + _PATTERN_TRIPS) / (usual + _PATTERN_TRIPS)
-    forecast = city_weeks[(offset / _WEEK).cast("int")] * usual / city_volume * correction
+    # Days are counted from `start`, so the history has negative offsets.
+    daily = tally(trips, "pickup_location", F.datediff("date", F.lit(start)).alias("offset"))
+    daily = materialize(daily.select("pickup_location", "offset", "trip_count"))
     return (
-        locations.where(F.col("first_offset") < 0)
+        _location_histories(daily, days)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(
             "pickup_location",
-            F.date_add(F.lit(start), offset).alias("date"),
-            F.zeroifnull(F.try_element_at("actual", offset)).alias("actual_trips"),
-            forecast.alias("forecast_trips"),
+            F.date_add(F.lit(start), "offset").alias("date"),
+            F.zeroifnull(F.try_element_at("actual", "offset")).alias("actual_trips"),
+            _forecast(_city_history(daily), days).alias("forecast_trips"),
         )
     )
 
 
+def _city_history(daily: DataFrame) -> np.ndarray:
+    """The whole city's trips on the days of the past year, one row per week."""
+    offsets = range(-_HISTORY_DAYS, 0)
+    recent = daily.where(F.col("offset").between(offsets[0], offsets[-1]))
+    counts = dict(recent.groupBy("offset").sum("trip_count").collect())
+    return np.array([counts.get(offset, 0) for offset in offsets], float).reshape(-1, _WEEK)
+
+
+def _location_histories(daily: DataFrame, days: int) -> DataFrame:
+    """Each location's faded ``volume``, its ``pattern`` by weekday, and its ``actual`` counts."""
+    offset, count = F.col("offset"), F.col("trip_count")
+    weeks_ago = -F.floor(offset / _WEEK)
+    faded = F.when(weeks_ago.between(1, _HISTORY_WEEKS), count * F.pow(_FADING, weeks_ago))
+    pattern = (F.zeroifnull(F.sum(F.when(_weekday() == day, faded))) for day in range(_WEEK))
+    outcomes = F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, count)))
+    return (
+        daily.groupBy("pickup_location")
+        .agg(
+            F.bool_or(offset < 0).alias("has_history"),
+            F.zeroifnull(F.sum(faded)).alias("volume"),
+            F.array(*pattern).alias("pattern"),
+            F.map_from_entries(outcomes).alias("actual"),
+        )
+        .where("has_history")
+    )
+
+
+def _forecast(city: np.ndarray, days: int) -> Column:
+    """The city's forecast for the week, times the location's share of it on that weekday."""
+    faded = _FADING ** np.arange(_HISTORY_WEEKS, 0, -1) @ city
+    city_volume = float(faded.sum()) or 1.0
+    city_weeks = F.lit(_extend_trend(_full_weeks(city), weeks=days // _WEEK + 1))
+    expected = F.col("volume") * F.lit((faded / city_volume).tolist())[_weekday()]
+    correction = (F.col("pattern")[_weekday()] + _PATTERN_TRIPS) / (expected + _PATTERN_TRIPS)
+    return city_weeks[(F.col("offset") / _WEEK).cast("int")] * expected / city_volume * correction
+
+
+def _weekday() -> Column:
+    return F.pmod("offset", F.lit(_WEEK))
+
+
 def _full_weeks(history: np.ndarray) -> list[float]:
     """Weekly totals since the first trip, without the week it fell in unless that is the last."""
     weeks = np.trim_zeros(history.sum(axis=1), "f").tolist()

@@ -6,6 +6,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.arithmetic import signed_log
 from kerbside.functions.parsing import is_finite
 from kerbside.models.categorical import CategoryEffects, fit_effects, split_at
 
@@ -37,7 +38,7 @@ def _features() -> dict[str, Column]:
         "period": F.col("time_of_day"),
         "weekend": F.weekday("date") >= 5,
         # Bands that widen with the length, each about 1.4 times the last.
-        "length": F.rint(3 * F.asinh("trip_length")),
+        "length": F.rint(3 * signed_log("trip_length")),
     }
 
 

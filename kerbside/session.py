@@ -23,11 +23,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 def derive_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``overrides``, so that the caller's settings stay put."""
-    derived = spark.newSession()
-    inherited = derived.conf.getAll
-    for key, value in {**spark.conf.getAll, **overrides}.items():
-        if inherited.get(key) != value:
-            derived.conf.set(key, value)
+    # newSession() would forget whatever was set after the start, such as a bucket's credentials.
+    derived = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in overrides.items():
+        derived.conf.set(key, value)
     return derived
 
 
@@ -41,7 +40,7 @@ def bulk_load_session(spark: SparkSession) -> SparkSession:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest uncompressed size of a table that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def min_task_rows(spark: SparkSession) -> int:

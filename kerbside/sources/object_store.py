@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 from kerbside.sources.filesystem import join_path
 
 
+class BucketSettingsError(ValueError):
+    """The buckets or the credentials are missing or unusable."""
+
+
 @dataclass(frozen=True)
 class ObjectStore:
     """Two buckets and the way to reach them.
@@ -27,9 +31,9 @@ class ObjectStore:
 
     def __post_init__(self) -> None:
         if self.input_location() == self.output_location():
-            raise ValueError("the input bucket is read-only; name another bucket for output")
+            raise BucketSettingsError("the input bucket is read-only; name another for output")
         if bool(self.access_key) != bool(self.secret_key):
-            raise ValueError("give both the access key and the secret key, or neither")
+            raise BucketSettingsError("give both the access key and the secret key, or neither")
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Self:
@@ -37,7 +41,7 @@ class ObjectStore:
         buckets = ("DATA_REPOSITORY_BUCKET", "BUCKET_NAME")
         unset = [name for name in buckets if not environment.get(name)]
         if unset:
-            raise ValueError(f"set the environment variable(s) {', '.join(unset)}")
+            raise BucketSettingsError(f"set the environment variable(s) {', '.join(unset)}")
         endpoint = environment.get("S3_ENDPOINT_URL")
         if endpoint and environment.get("BUCKET_PORT"):
             endpoint = f"{endpoint.rstrip('/')}:{environment['BUCKET_PORT']}"

@@ -62,3 +62,9 @@ def zones(spark):
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def folder(request):
+    """The ordinary tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)

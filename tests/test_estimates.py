@@ -19,11 +19,6 @@ from tests.support import assert_rows, rows_of, table
 SCHEMA = "stratum string, value int"
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("one_in", [1, 2, 7, 100])
 def test_sample_has_exactly_the_quota_of_every_stratum(spark, one_in):
     sizes = {"one": 1, "few": 3, None: 100, "more": 101, "many": 1234}

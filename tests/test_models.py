@@ -18,8 +18,9 @@ from kerbside.models.wait import score_later_waits
 from kerbside.plans import models
 from kerbside.plans.common import read_enriched
 from kerbside.plans.reports import enriched_trips
-from kerbside.schema import TRIP_SCHEMA
+from kerbside.schema import MEASURES, TRIP_SCHEMA
 from kerbside.sources.tables import read_table
+from tests.awkward_tables import AWKWARD_ZONES, awkward_trips, write_tables
 from tests.support import DAY, NEW_YEAR_2023, assert_rows, rows_of, table, trip
 
 CUTOFF = date(2024, 1, 1)
@@ -122,11 +123,11 @@ def test_pay_lines_recover_a_formula_and_skip_groups_without_one(enriched):
     assert line == pytest.approx(("Uber", "morning", 30, 3, 2, 0), abs=1e-5)
 
 
-def test_clusters_are_tight_and_every_spot_is_near_its_own_centre(spark, data_dir):
-    trips = pandas_of(read_table(spark, data_dir, "spot_trips").dropna(subset=["src", "pickup_at"]))
-    trips = trips[trips.src.isin(pandas_of(read_table(spark, data_dir, "spots")).id)]
+def test_clusters_are_tight_and_every_spot_is_near_its_own_centre(spark, folder):
+    trips = pandas_of(read_table(spark, folder, "spot_trips").dropna(subset=["src", "pickup_at"]))
+    trips = trips[trips.src.isin(pandas_of(read_table(spark, folder, "spots")).id)]
     counts = trips.groupby(["src", trips.pickup_at.dt.hour // 6]).size().unstack(fill_value=0)
-    found = pandas_of(models.spot_demand_clusters(spark, data_dir)).set_index("id").sort_index()
+    found = pandas_of(models.spot_demand_clusters(spark, folder)).set_index("id").sort_index()
     assert found.trip_count.to_dict() == counts.sum(axis=1).to_dict()
 
     profiles = counts.div(found.trip_count, axis=0)
@@ -170,7 +171,9 @@ def test_values_that_do_not_fit_together_score_highest(enriched):
     assert max(rows_of(top))[0] == date(1970, 1, 5)
 
 
-def test_every_odd_trip_gets_a_finite_score(spark, awkward_dir):
-    scored = pandas_of(models.trip_anomaly_scores(spark, awkward_dir))
-    assert len(scored) == read_enriched(spark, awkward_dir).count()
+def test_every_odd_trip_gets_a_finite_score(spark, tmp_path):
+    extremes = [trip(**dict.fromkeys(MEASURES, value)) for value in ("3e38", "-3e38", "-2e9")]
+    folder = write_tables(tmp_path, trips=awkward_trips(200) + extremes, zones=AWKWARD_ZONES)
+    scored = pandas_of(models.trip_anomaly_scores(spark, folder))
+    assert len(scored) == read_enriched(spark, folder).count()
     assert np.isfinite(scored.anomaly_score).all() and scored.main_reason.notna().all()
