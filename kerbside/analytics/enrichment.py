@@ -26,8 +26,9 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, measure_type: str = "float"
 
 def zones_as(zones: DataFrame, role: str) -> DataFrame:
     """The zone lookup with its columns named for one end of a trip, ``pickup`` or ``dropoff``."""
-    zones = require_columns(zones, ZONE_COLUMNS, "zones").select(*ZONE_COLUMNS)
-    return zones.toDF(*(f"{role}_{name}" for name in ("location", *ZONE_ATTRIBUTES)))
+    return require_columns(zones, ZONE_COLUMNS, "zones").selectExpr(
+        f"locationid AS {role}_location", *(f"{name} AS {role}_{name}" for name in ZONE_ATTRIBUTES)
+    )
 
 
 def type_trips(trips: DataFrame, measure_type: str = "float") -> DataFrame:

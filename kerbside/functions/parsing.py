@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
-_SECONDS_WITH_FRACTION = r"^ *([+-]?[0-9]+)\.[0-9]* *\z"
+_WHOLE_PART = r"^ *([+-]?[0-9]+)\.[0-9]* *\z"
 
 
 def read_measure(name: str, measure_type: str = "float") -> Column:
     """The named column as a number: decimal text, ``NaN`` or ``Infinity``, spaces ignored."""
-    return F.col(name).try_cast(measure_type)
+    return F.expr(f"try_cast(`{name}` AS {measure_type})")
 
 
 def read_epoch_seconds(name: str) -> Column:
     """The named column as whole Unix seconds; a fraction is dropped."""
-    text = F.col(name).cast("string")
+    text = f"string(`{name}`)"
     # Fractions are rare, so most rows skip the regular expression.
-    whole = F.when(text.contains("."), F.regexp_extract(text, _SECONDS_WITH_FRACTION, 1))
-    return within_calendar(whole.otherwise(text).try_cast("bigint"))
+    whole = f"if(contains({text}, '.'), regexp_extract({text}, r'{_WHOLE_PART}'), {text})"
+    return within_calendar(F.expr(f"try_cast({whole} AS bigint)"))
 
 
 def within_calendar(seconds: Column) -> Column:

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.literals import constant
 from kerbside.operators.joins import lookup
+from kerbside.operators.sizes import input_bytes
+from kerbside.session import shuffle_partitions
 from kerbside.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+_MIN_RANGE_BYTES = 2**20
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -75,13 +78,17 @@ def number_within_groups(
 def _sort_in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort in parallel and add each row's ``_range`` (its task) and ``_index`` within it.
 
-    The input partition is a last sort key, so that a mass of equal rows can span ranges. Spark
-    samples the range bounds anew in every run, so the result is checkpointed to fix them.
+    The input partition is a last sort key, so that a mass of equal rows can span ranges. Their
+    number is stated, or adaptive execution would merge those ranges again, since equal rows
+    compress to almost nothing. Spark samples the range bounds anew in every run, so the result is
+    checkpointed to fix them.
     """
+    spark = frame.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, input_bytes(frame) // _MIN_RANGE_BYTES)
     index = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     return checkpoint(
         frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(min(worthwhile, shuffle_partitions(spark)), *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_index": index})

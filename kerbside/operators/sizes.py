@@ -22,6 +22,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that a frame reads; a source of unknown size counts as huge."""
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """The uncompressed size of all rows, found by reading them."""
     row = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)

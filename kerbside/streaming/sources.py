@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators.sizes import estimated_bytes
+from kerbside.operators.sizes import input_bytes
 from kerbside.sources.deliveries import as_deliveries
 from kerbside.sources.filesystem import exists, join_path, publish_text, read_text
 
@@ -49,6 +49,6 @@ def replay_table(
 
 def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> None:
     """Write enough files for every batch to occupy the executors, unless they would be tiny."""
-    worthwhile = 1 + estimated_bytes(table) // (batches * _MIN_FILE_BYTES)
+    worthwhile = 1 + input_bytes(table) // (batches * _MIN_FILE_BYTES)
     files = batches * min(worthwhile, table.sparkSession.sparkContext.defaultParallelism)
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(path)

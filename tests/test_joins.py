@@ -54,6 +54,17 @@ def test_a_mass_of_identical_rows_is_joined_by_several_tasks(spark_at_scale):
     assert max(loads.values()) < 1300
 
 
+def test_recomputed_shuffle_output_sends_every_row_to_the_same_task(spark_at_scale):
+    """Otherwise losing an executor in mid-join would lose some rows and double others."""
+    facts = spark_at_scale.range(0, 300, 1, 10).selectExpr("if(id % 3 = 0, id, 0) AS key", "id")
+    joined = lookup(facts, spark_at_scale.range(300).toDF("key"), "key")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = placed.collect()
+    environment = spark_at_scale.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(placed.collect(), before)
+
+
 def test_even_keys_are_not_sharded(spark_at_scale):
     assert not HotKeys.find(spark_at_scale.range(10_000), ["id"], tasks=5)
 

@@ -44,11 +44,14 @@ def test_numbering_a_whole_table_returns_it_in_order(any_spark):
     assert_rows(numbered, by_window(frame).orderBy("place"), ordered=True)
 
 
-def test_identical_rows_are_numbered_by_several_tasks(spark_at_scale):
-    copies = spark_at_scale.range(0, 1000, 1, 10).selectExpr("least(id, 0) AS value")
+def test_identical_rows_are_numbered_by_several_tasks(any_spark):
+    count = 1_000_000
+    copies = any_spark.range(0, count, 1, 10).selectExpr("least(id, 0) AS value")
     numbered = number_in_order(copies, [F.col("value")], "place")
-    assert_rows(numbered, [(0, place) for place in range(1, 1001)], ordered=True)
-    assert max(dict(rows_of(numbered.groupBy(F.spark_partition_id()).count())).values()) <= 400
+    places = numbered.selectExpr("min(place)", "max(place)", "count(DISTINCT place)", "count(*)")
+    assert rows_of(places) == [(1, count, count, count)]
+    loads = dict(rows_of(numbered.groupBy(F.spark_partition_id()).count()))
+    assert max(loads.values()) <= 0.4 * count
 
 
 @pytest.mark.parametrize("threshold", ["1000", "1"], ids=["cut_early", "numbered"])
