@@ -12,6 +12,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -6,6 +6,9 @@ from kerbside.session import BROADCAST_BYTES, MIN_TASK_ROWS, build_session, deri
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import ZONE_SCHEMA, ZONES, table
 
+# Tests run many short plans, which the quick compiler and a small young generation serve best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn700m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run many short plans, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
