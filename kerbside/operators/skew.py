@@ -1,4 +1,4 @@
-"""Finding the join keys that are too frequent for one task, and dividing them into shards."""
+"""Dividing work that would otherwise fall to one task: hot join keys, and undividable files."""
 
 import math
 from collections.abc import Sequence
@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.literals import constant
+from kerbside.operators.sizes import input_bytes
 from kerbside.session import min_task_rows
 
 # A task gets several shards, so that hashing spreads them evenly. With eight times as many buckets,
 # copying the other side of a join to every shard enlarges it by about an eighth at most.
 _SHARDS_PER_TASK = 4
 _BUCKETS_PER_TASK = 8 * _SHARDS_PER_TASK
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_SPREAD_BYTES = 256 * 2**10
 
 
 def hash_bucket(keys: Sequence[Column | str], buckets: int) -> Column:
@@ -22,6 +25,18 @@ def hash_bucket(keys: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Before costly work on each row, shuffle an input that is too small to occupy every core.
+
+    One task reads a whole Parquet row group. An input with a row group per core is left as it is.
+    """
+    if frame.isStreaming:
+        return frame
+    size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_SPREAD_BYTES)
+    return frame.repartition(tasks, key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else frame
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The number of shards for each overfull hash bucket of a key. All other keys have one."""

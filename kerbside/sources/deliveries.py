@@ -1,7 +1,7 @@
 """Delivered trip files: many small CSV files, each with its own column order and its own faults.
 
 A table of deliveries has one row per file: ``delivery_id``, ``file_name``, ``received_at`` and the
-text as ``content``. Every file is handled within its own row, so nothing here shuffles.
+text as ``content``. Every file is handled within its own row, so large inputs are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from kerbside.functions.csv_text import (
     split_fields,
 )
 from kerbside.functions.literals import constant
+from kerbside.operators.skew import use_all_cores
 from kerbside.schema import TRIP_COLUMNS
 
 OK = "ok"
@@ -73,7 +74,7 @@ def with_findings(deliveries: DataFrame) -> DataFrame:
 
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per file: its ``delivery_id`` and the columns of ``with_findings``."""
-    return with_findings(deliveries).select("delivery_id", *FINDINGS)
+    return with_findings(use_all_cores(deliveries, "delivery_id")).select("delivery_id", *FINDINGS)
 
 
 def scan_deliveries(deliveries: DataFrame, keep: Sequence[str] = ("delivery_id",)) -> DataFrame:
@@ -89,7 +90,7 @@ def scan_deliveries(deliveries: DataFrame, keep: Sequence[str] = ("delivery_id",
         for index, name in enumerate(TRIP_COLUMNS)
     )
     return (
-        _with_header(deliveries)
+        _with_header(use_all_cores(deliveries, "delivery_id"))
         .withColumn("positions", positions)
         .select(*keep, "positions", F.explode(lines).alias("line"))
         .where(~is_blank("line"))

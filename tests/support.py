@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -55,10 +56,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, ordered=False):
     """Equal rows, equally often. Floats may differ by rounding, and NaN equals NaN."""
-    sides = [rows_of(x) if isinstance(x, DataFrame) else list(x) for x in (actual, expected)]
-    found, wanted = sides if ordered else (sorted(side, key=_sort_key) for side in sides)
+    found, wanted = (
+        rows_of(side) if isinstance(side, DataFrame) else list(side) for side in (actual, expected)
+    )
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}: {found[:20]}"
-    for left, right in zip(found, wanted):
+    if not ordered:
+        found, wanted = _unmatched(found, wanted), _unmatched(wanted, found)
+    for left, right in zip(found, wanted, strict=True):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
@@ -85,6 +89,11 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def _unmatched(rows: list[tuple], others: list[tuple]) -> list[tuple]:
+    """The rows that have no exact counterpart, in an order that pairs up near matches."""
+    return sorted((Counter(rows) - Counter(others)).elements(), key=_sort_key)
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -3,13 +3,15 @@
 import csv
 import io
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbside.schema import DELIVERY_SCHEMA, TRIP_COLUMNS
 from kerbside.sources.deliveries import check_deliveries, read_delivery_folder, scan_deliveries
 from tests.awkward_tables import awkward_deliveries
-from tests.support import HEADER, assert_rows, rows_of, table
+from tests.support import HEADER, arrow_table, assert_rows, rows_of, table
 
 LINE = "1,2,3,4,5,6,7,8,9"
 FIELDS = tuple(LINE.split(","))
@@ -75,6 +77,16 @@ def test_check_reports_status_and_ragged_lines(spark):
     )
 
 
+def test_one_row_group_of_many_files_is_parsed_by_several_tasks(spark, tmp_path):
+    contents = enumerate(["\n".join([HEADER, *[LINE] * 500])] * 100)
+    stored = arrow_table(contents, "delivery_id bigint, content string")
+    pq.write_table(stored, tmp_path / "files.parquet", compression="none", use_dictionary=False)
+    scanned = scan_deliveries(spark.read.parquet(str(tmp_path)))
+    loads = dict(rows_of(scanned.groupBy(F.spark_partition_id()).count()))
+    assert sum(loads.values()) == 50_000
+    assert len(loads) == min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_a_folder_gives_the_same_trips_as_the_table(spark, tmp_path):
     deliveries = awkward_deliveries()
     for number, name, _, content in deliveries:

@@ -6,7 +6,7 @@ import pytest
 
 from kerbside.plans.catalog import all_queries, sql_of
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 QUERIES = all_queries()
 ORDERED = {
@@ -27,26 +27,41 @@ COUNTS_OF_NOTHING = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def check_empty(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    assert not [slow for slow in SLOW_OPERATORS if slow in physical_plan(result)]
+    assert rows_of(result) == COUNTS_OF_NOTHING.get(name, [])
+
+
+def check_against_sql(spark, name, folder):
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, folder), sql_of(query), folder, ordered=name in ORDERED)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def checks(request, spark, data_dir, awkward_dir, tmp_path_factory):
+    """The running checks of the selected queries. One small query leaves most cores idle."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    selected = [item for item in request.session.items if item.function is test_query]
+    pool, running = ThreadPoolExecutor(6), {}
+    for name in (item.callspec.params["name"] for item in selected):
+        folders = (data_dir, awkward_dir) if sql_of(QUERIES[name]) else ()
+        running[name] = [pool.submit(check_against_sql, spark, name, folder) for folder in folders]
+        running[name].append(pool.submit(check_empty, spark, name, empty_dir))
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, data_dir, awkward_dir, empty_dir, name):
-    query, sql = QUERIES[name], sql_of(QUERIES[name])
-
-    def check_empty():
-        result = query(spark, empty_dir)
-        assert not [slow for slow in SLOW_OPERATORS if slow in physical_plan(result)]
-        assert rows_of(result) == COUNTS_OF_NOTHING.get(name, [])
-
-    def check_against_sql(folder):
-        assert_matches_sql(query(spark, folder), sql, folder, ordered=name in ORDERED)
-
-    with ThreadPoolExecutor() as pool:
-        checks = [pool.submit(check_empty)]
-        if sql:
-            checks += [pool.submit(check_against_sql, folder) for folder in (data_dir, awkward_dir)]
-    for check in checks:
+def test_query(checks, name):
+    for check in checks[name]:
         check.result()
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    [[("a", 1.0)], [("a", 1.0), ("a", 1.0)], [("a", 1.0), ("b", 2.001)], [("a", 1.0), ("b", None)]],
+)
+def test_the_comparison_notices_small_differences(wrong):
+    with pytest.raises(AssertionError):
+        assert_rows(wrong, [("a", 1.0), ("b", 2.0)])
