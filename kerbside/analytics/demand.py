@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.tallies import MONEY_TOTALS, mean_of, monthly_tally, tally
-from kerbside.functions.calendar import month_start, utc_day, utc_hour, year_month
+from kerbside.functions.calendar import DAY_HOURS, hour_of_week, month_start, year_month
 
-_HOURS_PER_DAY = 24
-_HOURS_PER_WEEK = 7 * _HOURS_PER_DAY
+_WEEK_HOURS = 7 * DAY_HOURS
 
 
 def monthly_business_trend(trips: DataFrame) -> DataFrame:
@@ -45,19 +44,19 @@ def hourly_demand_profile(trips: DataFrame) -> DataFrame:
     The trips need ``pickup_seconds``; see ``enrichment.with_pickup_seconds``.
     """
     seconds = F.col("pickup_seconds")
-    slot = F.weekday(utc_day(seconds)) * _HOURS_PER_DAY + utc_hour(seconds)
+    slot = hour_of_week(seconds)
     figures = F.struct("trip_count", mean_of("wait").alias("average_wait"))
     week = F.map_from_entries(F.collect_list(F.struct("slot", figures)))
     return (
         tally(trips.where(seconds.isNotNull()), "pickup_location", slot.alias("slot"))
         .groupBy("pickup_location")
         .agg(week.alias("week"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
         .withColumn("hour", F.try_element_at("week", "slot"))
         .select(
             "pickup_location",
-            (F.col("slot") / _HOURS_PER_DAY + 1).cast("int").alias("weekday"),
-            (F.col("slot") % _HOURS_PER_DAY).alias("hour_of_day"),
+            (F.col("slot") / DAY_HOURS + 1).cast("int").alias("weekday"),
+            (F.col("slot") % DAY_HOURS).alias("hour_of_day"),
             F.zeroifnull("hour.trip_count").alias("trip_count"),
             "hour.average_wait",
         )

@@ -36,6 +36,7 @@ def type_trips(trips: DataFrame, measure_type: str = "float") -> DataFrame:
 
     Columns that are already typed are accepted too.
     """
+    trips = require_columns(trips, ("date", *MEASURES), "trips")
     typed = {name: read_measure(name, measure_type) for name in MEASURES}
     typed["date"] = utc_day(pickup_seconds(trips))
     return trips.withColumns(typed).withColumn("month", F.month("date"))

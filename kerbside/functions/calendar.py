@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+DAY_HOURS = 24
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
@@ -23,9 +24,9 @@ def interval_start(seconds: Column, length: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(length))
 
 
-def iso_weekday(day: Column | str) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(day) + 1
+def hour_of_week(seconds: Column) -> Column:
+    """The hour in which a Unix time falls, from 0 at the start of Monday to 167."""
+    return F.weekday(utc_day(seconds)) * DAY_HOURS + utc_hour(seconds)
 
 
 def month_start(day: Column | str) -> Column:

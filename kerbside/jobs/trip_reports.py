@@ -1,5 +1,6 @@
 """The report job: read both CSV inputs, answer every standard report, export the monthly ones."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +76,12 @@ def answer_all(trips: DataFrame) -> dict[str, DataFrame]:
     )
 
 
-def refuse_existing_exports(spark: SparkSession, output: str) -> None:
-    """Raise ``FileExistsError`` if any of the ``EXPORTS`` is already under ``output``."""
-    for folder in EXPORTS.values():
-        refuse_existing(spark, join_path(output, folder))
+def refuse_existing_exports(
+    spark: SparkSession, output: str, names: Iterable[str] = tuple(EXPORTS)
+) -> None:
+    """Raise ``FileExistsError`` if any of the named ``EXPORTS`` is already under ``output``."""
+    for name in names:
+        refuse_existing(spark, join_path(output, EXPORTS[name]))
 
 
 def export_monthly(name: str, report: DataFrame, output: str) -> str:

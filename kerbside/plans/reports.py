@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import reports
 from kerbside.functions.calendar import dates_as_text
-from kerbside.jobs.trip_reports import export_monthly
+from kerbside.jobs.trip_reports import export_monthly, refuse_existing_exports
 from kerbside.plans.common import TRIP_FIELDS_SQL, WITH_ENRICHED, output_folder, read_enriched
 from kerbside.sources.scratch import checkpoint
 
@@ -194,6 +194,8 @@ def _exported(
     report: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str, output: str | None
 ) -> DataFrame:
     """Compute a monthly report once, for both its export and the caller."""
+    folder = output_folder(spark, output)
+    refuse_existing_exports(spark, folder, [report.__name__])
     rows = checkpoint(report(read_enriched(spark, data_dir)))
-    export_monthly(report.__name__, rows, output_folder(spark, output))
+    export_monthly(report.__name__, rows, folder)
     return rows

@@ -46,9 +46,10 @@ def test_calendar_agrees_with_python_in_utc(spark):
     column = F.col("second")
     day = calendar.utc_day(column)
     result = table(spark, zip(seconds), "second bigint").select(
-        day, calendar.year_month(day), calendar.iso_weekday(day), calendar.utc_hour(column)
+        day, calendar.year_month(day), calendar.hour_of_week(column), calendar.utc_hour(column)
     )
-    assert_rows(result, [(m.date(), m.isoformat()[:7], m.isoweekday(), m.hour) for m in moments])
+    expected = [(m.date(), m.isoformat()[:7], m.weekday() * 24 + m.hour, m.hour) for m in moments]
+    assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("kind, zone", [("timestamp_ntz", None), ("timestamp", UTC)])

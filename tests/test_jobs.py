@@ -107,6 +107,8 @@ def test_queries_run_by_name_with_typed_parameters(spark, awkward_dir, tmp_path,
 
     main(["query", "monthly_profit", awkward_dir, "--set", f"output={tmp_path}"])
     assert exported_lines(tmp_path / "profits.csv")[0] == ["business", "profit_sum"]
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["query", "monthly_profit", f"{tmp_path}/never_read", "--set", f"output={tmp_path}"])
 
     with pytest.raises(SystemExit, match="no parameter colour"):
         main(["query", "trip_preview", awkward_dir, "--set", "colour=red"])
