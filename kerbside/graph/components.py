@@ -7,6 +7,7 @@ with xxhash64 is reversible, so no two vertices are confused.
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,23 +33,34 @@ def same_area_components(graph: PropertyGraph, attributes: Sequence[str] = AREA)
 
     Returns ``id``, ``component`` (the group's smallest id) and ``component_size``. Without
     attributes these are the graph's weakly connected components.
+    """
+    edges = graph.links_where(agree_in(attributes)).select("edge.*")
+    return _name_components(label_components(graph.vertex_ids(), edges))
+
+
+def label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``label``, a number that two vertices share if edges link them, in any direction.
 
     Labels spread for a few steps, then all vertices of one label are merged into one, and the much
     smaller graph is treated alike. The number of passes is logarithmic even for a long chain.
     """
-    edges = _hashed_edges(graph.links_where(agree_in(attributes)).select("edge.*"))
+    remaining = _hashed_edges(edges)
     merges = []
-    while not edges.isEmpty():
-        labels = _least_labels(both_directions(edges).drop("forward"), steps=STEPS_PER_JOB)
-        merges.append(labels)
-        merged = _at_both_ends(edges, labels).select("src_label", "dst_label").toDF(*ENDS)
-        edges = materialize(undirected(merged).distinct())
-
-    labels = merges.pop() if merges else edges.toDF("id", "label")
-    for earlier in reversed(merges):
-        followed = lookup(earlier, labels.toDF("label", "final"), "label", "left")
-        labels = materialize(followed.select("id", F.coalesce("final", "label").alias("label")))
-    return _name_components(graph, labels)
+    while not remaining.rows.isEmpty():
+        both_ways = both_directions(remaining.rows).drop("forward")
+        merges.append(_least_labels(both_ways, steps=STEPS_PER_JOB))
+        merged = _at_both_ends(remaining.rows, merges[-1].rows).select("src_label", "dst_label")
+        remaining = remaining.replace_with(undirected(merged.toDF(*ENDS)).distinct())
+
+    with remaining as no_edges:
+        labels = merges.pop() if merges else ScratchTable(no_edges.toDF("id", "label"))
+    for merge in reversed(merges):
+        with merge as earlier:
+            followed = lookup(earlier, labels.rows.toDF("label", "final"), "label", "left")
+            final = F.coalesce("final", "label").alias("label")
+            labels = labels.replace_with(followed.select("id", final))
+    with labels:
+        return _with_labels(vertices, labels.rows)
 
 
 def strong_components(graph: PropertyGraph) -> DataFrame:
@@ -63,30 +75,37 @@ def strong_components(graph: PropertyGraph) -> DataFrame:
     The best-connected vertex is made the least of all, so the first pass settles its component,
     usually most of the graph, in few steps.
     """
-    edges = _hashed_edges(graph.links())
-    mask = _mask_that_makes_least(_best_connected(edges))
-    edges = edges.withColumns({end: F.col(end).bitwiseXOR(mask) for end in ENDS})
-    found = [edges.toDF("id", "label").limit(0)]
-    while not edges.isEmpty():
-        reach = materialize(
-            _least_labels(both_directions(edges), ["forward"])
-            .groupBy("id")
-            .agg(
+    stored = _hashed_edges(graph.links())
+    mask = _mask_that_makes_least(_best_connected(stored.rows))
+    edges = stored.rows.withColumns({end: F.col(end).bitwiseXOR(mask) for end in ENDS})
+    found = [edges.sparkSession.range(0).selectExpr("id", "id AS label")]
+    with ExitStack() as passes:
+        while not edges.isEmpty():
+            reach = passes.enter_context(_least_reach(edges))
+            settled = F.col("upstream") == F.col("downstream")
+            found.append(reach.where(settled).select(F.col("id").bitwiseXOR(mask), "upstream"))
+            alike = "src_upstream = dst_upstream AND src_downstream = dst_downstream"
+            remaining = _at_both_ends(edges, reach.where(~settled)).where(alike)
+            stored = _trim(stored.replace_with(remaining.select(*ENDS)))
+            edges = stored.rows
+        stored.discard()
+        return _name_components(_with_labels(graph.vertex_ids(), reduce(DataFrame.union, found)))
+
+
+def _least_reach(edges: DataFrame) -> ScratchTable:
+    """Each vertex with the least id ``upstream`` and the least ``downstream`` of it."""
+    with _least_labels(both_directions(edges), ["forward"]) as labels:
+        return ScratchTable(
+            labels.groupBy("id").agg(
                 F.expr("min(label) FILTER (WHERE forward) AS upstream"),
                 F.expr("min(label) FILTER (WHERE NOT forward) AS downstream"),
             )
         )
-        settled = F.col("upstream") == F.col("downstream")
-        found.append(reach.where(settled).select(F.col("id").bitwiseXOR(mask), "upstream"))
-        alike = "src_upstream = dst_upstream AND src_downstream = dst_downstream"
-        remaining = _at_both_ends(edges, reach.where(~settled)).where(alike)
-        edges = _trim(materialize(remaining.select(*ENDS)))
-    return _name_components(graph, reduce(DataFrame.union, found))
 
 
 def _least_labels(
     edges: DataFrame, scope: Sequence[str] = (), steps: float = math.inf
-) -> DataFrame:
+) -> ScratchTable:
     """Each vertex with the least id that reaches it within ``steps`` as its ``label``."""
     with open_adjacency(edges, scope) as adjacency:
 
@@ -100,7 +119,7 @@ def _least_labels(
         start = adjacency.vertices().selectExpr("*", "id AS label", "true AS changed")
         jump = partial(_follow_labels, scope=scope)
         labels = iterate(start, step, steps=steps, while_any="changed", shortcut=jump)
-    return labels.read(edges.sparkSession).drop("changed")
+    return labels.view(edges.sparkSession, [*scope, "id", "label"])
 
 
 def _follow_labels(state: ScratchTable, scope: Sequence[str]) -> ScratchTable:
@@ -128,10 +147,10 @@ def _hashed(name: str) -> Column:
     return F.xxhash64(F.col(name).cast("bigint"))
 
 
-def _hashed_edges(links: DataFrame) -> DataFrame:
+def _hashed_edges(links: DataFrame) -> ScratchTable:
     if not all(isinstance(links.schema[end].dataType, IntegralType) for end in ENDS):
         raise TypeError("components need vertex ids that are whole numbers")
-    return materialize(links.where("src != dst").select(*map(_hashed, ENDS)).toDF(*ENDS))
+    return ScratchTable(links.where("src != dst").select(*map(_hashed, ENDS)).toDF(*ENDS))
 
 
 def _best_connected(edges: DataFrame) -> int:
@@ -153,19 +172,20 @@ def _at_both_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return joined
 
 
-def _trim(edges: DataFrame) -> DataFrame:
+def _trim(edges: ScratchTable) -> ScratchTable:
     """Drop the edges of vertices that are only entered or only left; they lie on no cycle."""
-    passed_through = materialize(ways_through(edges).where("ways > 0").select("id"))
-    return materialize(_at_both_ends(edges, passed_through))
-
-
-def _name_components(graph: PropertyGraph, labels: DataFrame) -> DataFrame:
-    """Turn the labels of hashed ids into components. A vertex without a label is alone."""
-    vertices = graph.vertex_ids().withColumn("hashed", _hashed("id"))
-    members = materialize(vertices.join(labels.toDF("hashed", "label"), "hashed", "left"))
-    groups = members.dropna().groupBy("label").agg(F.min("id"), F.count("*"))
-    return lookup(members, groups.toDF("label", "least", "size"), "label", "left").select(
-        "id",
-        F.coalesce("least", "id").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("component_size"),
-    )
+    with ScratchTable(ways_through(edges.rows).where("ways > 0").select("id")) as passed_through:
+        return edges.replace_with(_at_both_ends(edges.rows, passed_through))
+
+
+def _with_labels(vertices: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store the vertices with the labels of their hashed ids. A vertex without one is alone."""
+    hashed = vertices.withColumn("_hashed", _hashed("id"))
+    members = hashed.join(labels.toDF("_hashed", "label"), "_hashed", "left")
+    return materialize(members.withColumn("label", F.coalesce("label", "_hashed")).drop("_hashed"))
+
+
+def _name_components(members: DataFrame) -> DataFrame:
+    groups = members.groupBy("label").agg(F.min("id"), F.count("*"))
+    named = materialize(groups.toDF("label", "component", "component_size"))
+    return lookup(members, named, "label").drop("label")

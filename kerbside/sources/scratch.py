@@ -4,8 +4,9 @@ Whatever is stored here outlives the executors that computed it.
 """
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -80,6 +81,12 @@ class ScratchTable:
         """The rows, in the given session."""
         return spark.read.schema(self._schema).parquet(self._folder)
 
+    def view(self, spark: SparkSession, columns: Sequence[str]) -> "ScratchTable":
+        """The same table, with only some columns as its ``rows``, in the given session."""
+        narrowed = copy(self)
+        narrowed.rows = self.read(spark).select(*columns)
+        return narrowed
+
     def replace_with(self, frame: DataFrame) -> "ScratchTable":
         """Write a successor, which may be derived from these rows, and then discard them."""
         successor = ScratchTable(frame)
