@@ -1,4 +1,4 @@
-"""Ranking and numbering rows without sorting any group in a single task."""
+"""Ranking, numbering and running sums without sorting any group in a single task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -75,6 +75,31 @@ def number_within_groups(
     )
 
 
+def sum_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each row's group, as the column ``name``.
+
+    A large group is sorted and added up by many tasks. Without keys the whole table is one group.
+    """
+    ranges = _sort_in_ranges(frame, [*keys, *order])
+    piece = ["_range", *keys]
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_pieces = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*piece).orderBy("_index").rowsBetween(*earlier)
+    carried = (
+        ranges.groupBy(*piece)
+        .agg(F.sum(value).alias("_sum"))
+        .select(*piece, F.zeroifnull(F.sum("_sum").over(earlier_pieces)).alias("_carried"))
+    )
+    summed = ranges.withColumn(name, F.zeroifnull(F.sum(value).over(earlier_rows)))
+    return (
+        lookup(summed, materialize(carried), piece, match_nulls=True, profile=ranges)
+        .withColumn(name, F.col("_carried") + F.col(name))
+        .drop("_range", "_index", "_carried")
+    )
+
+
 def _sort_in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort in parallel and add each row's ``_range`` (its task) and ``_index`` within it.
 

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from kerbside.schema import TRIP_COLUMNS
 
-TABLES = ("trips", "zones", "trip_files", "trip_feed", "spots", "spot_trips")
 HEADER = ",".join(TRIP_COLUMNS)
 NEW_YEAR_2023 = 1_672_531_200
 DAY = 86_400
@@ -69,10 +68,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, or
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view of each input table."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
