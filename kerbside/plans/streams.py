@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from the stored tables. Each returns its final stored result.
 
-Running one again with the same ``output`` resumes it.
+Running one again with the same ``output`` resumes it, and takes in the files added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +57,7 @@ STREAM_TOP_ROUTES_SQL = TOP_ROUTES_BY_BUSINESS_SQL
 def stream_sliding_wait(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep demand and mean wait per pickup borough over the last hour, every fifteen minutes."""
     folder = output_folder(spark, output)
-    raw = replay_table(spark, table_path(data_dir, "trips"), TRIP_SCHEMA, folder)
+    raw = _replay(spark, data_dir, "trips", TRIP_SCHEMA, folder)
     timed = enrich_trips(with_pickup_seconds(raw), read_table(spark, data_dir, "zones"))
     trips.start_wait_monitor(timed, folder).awaitTermination()
     return trips.wait_windows(spark, folder)
@@ -74,7 +74,7 @@ FROM windows GROUP BY 1, 2"""
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load trip files as they are delivered, set broken ones aside, and return the load record."""
     folder = output_folder(spark, output)
-    deliveries = replay_table(spark, table_path(data_dir, "trip_files"), DELIVERY_SCHEMA, folder)
+    deliveries = _replay(spark, data_dir, "trip_files", DELIVERY_SCHEMA, folder)
     ingest.start_ingest(deliveries, read_table(spark, data_dir, "zones"), folder).awaitTermination()
     return ingest.load_record(spark, folder)
 
@@ -90,7 +90,7 @@ def stream_corrected_totals(
 ) -> DataFrame:
     """Keep daily borough totals right while trips are corrected, withdrawn and repeated."""
     folder = output_folder(spark, output)
-    messages = replay_table(spark, table_path(data_dir, "trip_feed"), MESSAGE_SCHEMA, folder)
+    messages = _replay(spark, data_dir, "trip_feed", MESSAGE_SCHEMA, folder)
     zones = read_table(spark, data_dir, "zones")
     feed.start_corrected_totals(messages, zones, folder).awaitTermination()
     return dates_as_text(feed.corrected_totals(spark, folder))
@@ -106,7 +106,7 @@ def stream_late_messages(
 ) -> DataFrame:
     """Count each message once and show, hour by hour, how late each business reports."""
     folder = output_folder(spark, output)
-    messages = replay_table(spark, table_path(data_dir, "trip_feed"), MESSAGE_SCHEMA, folder)
+    messages = _replay(spark, data_dir, "trip_feed", MESSAGE_SCHEMA, folder)
     feed.start_lateness_monitor(messages, folder).awaitTermination()
     return feed.hourly_lateness(spark, folder)
 
@@ -121,6 +121,10 @@ SELECT business, sent_hour, count(*) AS messages, count(*) FILTER (delay > 3600)
 FROM delays GROUP BY 1, 2"""
 
 
+def _replay(spark: SparkSession, data_dir: str, table: str, schema: str, folder: str) -> DataFrame:
+    return replay_table(spark, table_path(spark, data_dir, table), schema, folder)
+
+
 def _enriched_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    raw = replay_table(spark, table_path(data_dir, "trips"), TRIP_SCHEMA, folder)
+    raw = _replay(spark, data_dir, "trips", TRIP_SCHEMA, folder)
     return enrich_trips(raw, read_table(spark, data_dir, "zones"))

@@ -1,15 +1,40 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_READS = 16
+
+
+class FileEntry(NamedTuple):
+    """A file as a listing finds it; ``modified`` is in Unix milliseconds."""
+
+    path: str
+    modified: int
+    length: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
 
 def join_path(folder: str, *names: str) -> str:
     """Extend a local path or a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take some characters as patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a location, under the session's settings."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,6 +48,55 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.isFile(location)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def list_files(spark: SparkSession, path: str) -> Iterator[FileEntry]:
+    """Every file under ``path``, including the empty and hidden ones that Spark's readers skip."""
+    filesystem, location = hadoop_path(spark, path)
+    folders = [location]
+    while folders:
+        for status in filesystem.listStatus(folders.pop()):
+            found = status.getPath()
+            if status.isDirectory():
+                folders.append(found)
+            else:
+                yield FileEntry(found.toString(), status.getModificationTime(), status.getLen())
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> FileEntry:
+    """Copy a small file to a path that does not exist yet."""
+    source, target = hadoop_path(spark, path), hadoop_path(spark, new_path)
+    settings = source[0].getConf()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*source, *target, False, False, settings)
+    return next(list_files(spark, new_path))
+
+
+def first_lines(spark: SparkSession, uris: list[str]) -> dict[str, str]:
+    """The first line that is not blank, by path, of those files of one store that have any."""
+    if not uris:
+        return {}
+    filesystem, jvm, io = hadoop_path(spark, uris[0])[0], spark._jvm, spark._jvm.java.io
+
+    def first_line(uri: str) -> tuple[str, str | None]:
+        location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        lines = io.BufferedReader(io.InputStreamReader(filesystem.open(location), "UTF-8"))
+        with closing(lines):
+            return location.toString(), next(filter(str.strip, iter(lines.readLine, None)), None)
+
+    with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
+        return {path: line for path, line in pool.map(first_line, uris) if line}
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     filesystem, location = hadoop_path(spark, folder)

@@ -4,7 +4,7 @@ Whatever is stored here outlives the executors that computed it.
 """
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from uuid import uuid4
@@ -44,14 +44,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checkpoint frames side by side; for those too small to keep the executors busy alone."""
+    """Checkpoint frames of one session side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    shared_folder(spark)
+    return dict(zip(frames, side_by_side(spark, [frame.checkpoint for frame in frames.values()])))
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
+    """The results of actions that are each too small to keep the executors busy alone."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = {}
-        for name, frame in frames.items():
-            shared_folder(frame.sparkSession)
-            in_callers_job_group = inheritable_thread_target(frame.sparkSession)
-            running[name] = pool.submit(in_callers_job_group(frame.checkpoint))
-        return {name: job.result() for name, job in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [job.result() for job in running]
 
 
 def materialize(frame: DataFrame) -> DataFrame:

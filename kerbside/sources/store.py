@@ -7,8 +7,8 @@ overwritten or deleted. A store has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable
-from itertools import chain
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -16,12 +16,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.sources.filesystem import join_path, list_names, publish_text, read_text
+from kerbside.sources.filesystem import (
+    exists,
+    join_path,
+    list_names,
+    publish_text,
+    read_text,
+    stored_bytes,
+)
 
 _PARTITION = "partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Beyond this many partitions, a shuffle costs less than a file per task and partition.
 _MAX_FILES_PER_TASK = 8
+_MAX_FOLDERS_PER_PARTITION = 8
 
 
 class TableStore:
@@ -30,11 +38,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        names = list_names(spark, join_path(folder, "commits"))
-        latest = max((name for name in names if name.endswith(".json")), default=None)
         commit = {"version": 0, "notes": {}, "schemas": {}, "folders": {}}
-        if latest:
-            commit = json.loads(read_text(spark, join_path(folder, "commits", latest)))
+        if latest := self._latest_version():
+            commit = json.loads(read_text(spark, self._commit_path(latest)))
         self.version: int = commit["version"]
         # Small values that are committed with the tables, such as a stream's last batch.
         self.notes: dict[str, object] = commit["notes"]
@@ -59,11 +65,34 @@ class TableStore:
         """``rows`` together with what is stored, if anything: the input of a merge."""
         return rows.unionByName(self.read(table, partitions)) if self.has(table) else rows
 
+    def locations(self, table: str, partitions: Iterable | None = None) -> list[str]:
+        """The folders that hold a table, or the given partitions of it."""
+        stored = self._folders.get(table, {})
+        keys = stored if partitions is None else {_key(value) for value in partitions}
+        return [join_path(self.folder, folder) for key in keys for folder in stored.get(key, [])]
+
+    def size(self, table: str, partitions: Iterable | None = None) -> int:
+        """The bytes that a table, or the given partitions of it, take on disk."""
+        return sum(stored_bytes(self.spark, path) for path in self.locations(table, partitions))
+
     def append(
-        self, table: str, rows: DataFrame, partition_by: Column | str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Column | str | None = None,
+        order: Sequence[str] = (),
     ) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        return self.replace(table, rows, partition_by, partitions=())
+        """Add rows to a table and return them as written.
+
+        A partition keeps only a few folders, however often it is added to. Files are sorted by
+        ``order``, so that a filter on those columns skips most of each.
+        """
+        written = self.replace(table, rows, partition_by, partitions=(), order=order)
+        stored = self._folders[table].values()
+        crowded = (folders for folders in stored if len(folders) > _MAX_FOLDERS_PER_PARTITION)
+        if small := [folder for folders in crowded for folder in self._take_newest(folders)]:
+            self.replace(table, self._read(table, small), partition_by, (), order)
+        return written
 
     def replace(
         self,
@@ -71,10 +100,11 @@ class TableStore:
         rows: DataFrame,
         partition_by: Column | str | None = None,
         partitions: Collection | None = None,
+        order: Sequence[str] = (),
     ) -> DataFrame:
         """Put rows in place of a table, or of the given partitions, and return them as written."""
         scattered = partitions is not None and len(partitions) > _MAX_FILES_PER_TASK
-        written = self._write(table, rows, partition_by, scattered)
+        written = self._write(table, rows, partition_by, scattered or bool(order), order)
         stored = self._folders.setdefault(table, {})
         for key in list(stored) if partitions is None else map(_key, partitions):
             stored.pop(key, None)
@@ -83,6 +113,11 @@ class TableStore:
         self._schemas[table] = rows.schema.jsonValue()
         return self._read(table, written.values())
 
+    def split_off(self, table: str, partition: object, new_table: str) -> None:
+        """Make one partition a table of its own, without touching its files."""
+        self._schemas[new_table] = self._schemas[table]
+        self._folders[new_table] = {_NULL_PARTITION: self._folders[table].pop(_key(partition), [])}
+
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
         version = self.version + 1
@@ -92,8 +127,7 @@ class TableStore:
             "schemas": self._schemas,
             "folders": self._folders,
         }
-        path = join_path(self.folder, "commits", f"{version:012d}.json")
-        publish_text(self.spark, path, json.dumps(commit))
+        publish_text(self.spark, self._commit_path(version), json.dumps(commit))
         self.version = version
 
     def unused_folders(self) -> list[str]:
@@ -102,27 +136,62 @@ class TableStore:
         Ask while no job is writing, since its uncommitted folders would be listed too.
         """
         unused = []
-        for table in list_names(self.spark, join_path(self.folder, "data")):
-            in_use = chain.from_iterable(self._folders.get(table, {}).values())
-            writes = {folder.split("/")[2] for folder in in_use}
-            parent = join_path(self.folder, "data", table)
-            names = list_names(self.spark, parent)
-            unused += [join_path(parent, name) for name in names if name not in writes]
+        in_use = {path for table in self._folders for path in self.locations(table)}
+        partly_used = {path.rpartition("/")[0] for path in in_use}
+        for table in self._inside(join_path(self.folder, "data")):
+            for write in self._inside(table):
+                parts = self._inside(write, f"{_PARTITION}=") if write in partly_used else [write]
+                unused += [path for path in parts if path not in in_use]
         return unused
 
+    def _inside(self, path: str, prefix: str = "") -> list[str]:
+        names = list_names(self.spark, path)
+        return [join_path(path, name) for name in names if name.startswith(prefix)]
+
+    def _commit_path(self, version: int) -> str:
+        return join_path(self.folder, "commits", f"{version:012d}.json")
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _take_newest(self, folders: list[str]) -> list[str]:
+        """Remove and return the folders worth merging: none that outweighs all newer ones."""
+        sizes = [stored_bytes(self.spark, join_path(self.folder, folder)) for folder in folders]
+        first = 0
+        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        newest = folders[first:]
+        del folders[first:]
+        return newest
+
     def _write(
-        self, table: str, rows: DataFrame, partition_by: Column | str | None, scattered: bool
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Column | str | None,
+        scattered: bool,
+        order: Sequence[str],
     ) -> dict[str, str]:
         """Write to a new folder and return the folder of each partition."""
         folder = join_path("data", table, uuid4().hex)
         path = join_path(self.folder, folder)
         if partition_by is None:
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
             return {_NULL_PARTITION: folder}
         value = F.col(partition_by) if isinstance(partition_by, str) else partition_by
         rows = rows.withColumn(_PARTITION, value)
         if scattered:
             rows = rows.hint("rebalance", _PARTITION)
+        if order:
+            rows = rows.sortWithinPartitions(_PARTITION, *order)
         rows.write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
         return {

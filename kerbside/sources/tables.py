@@ -1,15 +1,26 @@
-"""Input tables, kept as ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
+"""Input tables.
+
+A data folder holds each as ``<name>.parquet``, a file or a folder of files. It may also be the
+store that a load or a repair has written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources.filesystem import join_path
+from kerbside.sources.store import TableStore
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the named table lies."""
-    return join_path(data_dir, f"{name}.parquet")
+    (path,) = TableStore(spark, data_dir).locations(name) or [_plain_path(data_dir, name)]
+    return path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table with the columns that it really has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    store = TableStore(spark, data_dir)
+    return store.read(name) if store.has(name) else spark.read.parquet(_plain_path(data_dir, name))
+
+
+def _plain_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")

@@ -58,15 +58,31 @@ def test_a_second_writer_is_noticed(store):
     assert reopened(store).version == store.version
 
 
-def test_only_wholly_superseded_folders_are_listed_as_unused(spark, store):
+def test_exactly_the_superseded_folders_are_listed_as_unused(spark, store):
+    superseded = store.locations("t", ["a"])
     store.replace("t", table(spark, [("a", 9)], SCHEMA), "part", ["a"])
-    assert store.unused_folders() == []
-    store.replace("t", store.read("t"), "part")
+    store.split_off("t", None, "unnamed")
+    assert store.unused_folders() == superseded
+    for name in ("t", "unnamed"):
+        store.replace(name, store.read(name), "part")
     unused = store.unused_folders()
     assert len(unused) == 2
     assert not [file for file in store.read("t").inputFiles() for old in unused if old in file]
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_appending_keeps_few_folders_and_leaves_a_large_one_alone(spark, tmp_path, partition_by):
+    store, rows = TableStore(spark, str(tmp_path)), spark.range(50_000).selectExpr("*", "1 AS part")
+    store.append("log", rows, partition_by)
+    (large,) = store.locations("log")
+    for version in range(1, 19):
+        store.append("log", rows.limit(1), partition_by)
+        store.commit()
+        assert len(store.locations("log")) <= 8 and reopened(store).version == version
+    assert large in store.locations("log")
+    assert reopened(store).read("log").count() == 50_018
+
+
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(FileNotFoundError, match="nothing"):
         store.read("nothing")
