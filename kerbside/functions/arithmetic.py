@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.parsing import is_finite
+
+_FLOAT_BITS = 24
+_BAND_BITS = 16
+
 
 def divide_down(dividend: Column, divisor: Column | int) -> Column:
     """The quotient of two non-negative integers, without its remainder."""
@@ -20,3 +25,17 @@ def signed_log(number: Column | str) -> Column:
     Spark's ``asinh`` would do, but it gives minus infinity for large negative numbers.
     """
     return F.signum(number) * F.log1p(F.abs(number))
+
+
+def exact_parts(measure: str) -> tuple[Column, Column]:
+    """A 32-bit float as a ``unit`` and a whole number of ``units``.
+
+    Sums of units per unit are exact, so a value can be taken out of them again without a trace. A
+    unit serves a wide band of sizes. Zero, NaN and the infinities are their own units.
+    """
+    value = F.col(measure).cast("double")
+    band = F.floor(F.log2(F.abs(value)) / _BAND_BITS) * _BAND_BITS
+    ordinary = is_finite(value) & (value != 0)
+    unit = F.when(ordinary, F.pow(2, band - _FLOAT_BITS - 1)).otherwise(value)
+    units = F.when(ordinary, value / unit).otherwise(1).cast("bigint").cast("decimal(20, 0)")
+    return unit.alias("unit"), units.alias("units")

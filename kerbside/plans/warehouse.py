@@ -15,10 +15,12 @@ from kerbside.plans.files import DELIVERED_LINES_SQL
 from kerbside.session import bulk_load_session
 from kerbside.sources.tables import read_table
 from kerbside.warehouse.backlog import catch_up
+from kerbside.warehouse.cube import DIMENSIONS, read_cube, store_cube
 from kerbside.warehouse.current_trips import current_trips, merge_messages
 from kerbside.warehouse.daily_counts import monthly_pickup_counts, store_daily_counts
 from kerbside.warehouse.enriched_table import load_months, month_inventory
 from kerbside.warehouse.monthly_totals import apply_deliveries, monthly_totals
+from kerbside.warehouse.trip_history import record_versions, trip_versions
 
 
 def enriched_table_load(
@@ -52,6 +54,24 @@ SELECT year_month, business, pickup_location, count(*) AS trip_count,
 FROM enriched GROUP BY 1, 2, 3"""
 
 
+def trip_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the totals of every combination of business, month, boroughs and period."""
+    store = output_store(spark, output)
+    store_cube(store, read_enriched(spark, data_dir))
+    store.commit()
+    return read_cube(store)
+
+
+_GROUPED_SQL = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in DIMENSIONS)
+TRIP_CUBE_SQL = f"""{WITH_ENRICHED}
+SELECT coalesce(nullif(concat_ws(',', {_GROUPED_SQL}), ''), 'all') AS grouped_by,
+       {", ".join(DIMENSIONS)}, count(*) AS trip_count,
+       count(DISTINCT [pickup_location, dropoff_location]) AS route_count,
+       sum(rideshare_profit) AS profit_sum, sum(driver_total_pay) AS driver_pay_sum,
+       avg(request_to_pickup) AS average_wait
+FROM enriched GROUP BY CUBE ({", ".join(DIMENSIONS)}) HAVING count(*) > 0"""
+
+
 def incremental_monthly_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2
 ) -> DataFrame:
@@ -85,3 +105,20 @@ TRIP_CORRECTIONS_MERGE_SQL = f"""
 SELECT trip_id, message_id, {TRIP_FIELDS_SQL} FROM trip_feed
 QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY sent_at DESC, message_id DESC) = 1
         AND voided IS NOT TRUE"""
+
+
+def trip_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Apply the trip feed, in several runs, to a stored table of every version of every trip."""
+    messages = read_table(spark, data_dir, "trip_feed")
+    store = catch_up(output_store(spark, output), messages, "sent_at", record_versions, runs)
+    return trip_versions(store)
+
+
+TRIP_VERSION_HISTORY_SQL = f"""
+SELECT trip_id, row_number() OVER history AS version, message_id,
+       floor(epoch(sent_at))::BIGINT AS valid_from, lead(valid_from) OVER history AS valid_to,
+       voided IS TRUE AS voided, {TRIP_FIELDS_SQL}
+FROM (SELECT DISTINCT * FROM trip_feed)
+WINDOW history AS (PARTITION BY trip_id ORDER BY sent_at, message_id)"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.analytics.enrichment import enrich_trips
-from kerbside.analytics.tallies import tally
+from kerbside.functions.arithmetic import exact_parts
 from kerbside.functions.calendar import (
     HOUR_SECONDS,
     interval_start,
@@ -14,16 +14,16 @@ from kerbside.functions.calendar import (
     year_month,
 )
 from kerbside.functions.parsing import read_epoch_seconds
+from kerbside.operators.joins import lookup
 from kerbside.sources.store import TableStore, partitions_of
 from kerbside.streaming.sinks import start_updating
-from kerbside.warehouse.current_trips import choose_layout, current_trips, merge_messages
+from kerbside.warehouse.current_trips import merge_messages
 
-_BUCKET_TOTALS = "bucket_totals"
+_ZONES = "zones_in_use"
+_PAY_PARTS = "pay_parts"
 _DAILY_TOTALS = "daily_totals"
 _SEEN = "seen_messages"
 _LATENESS = "hourly_lateness"
-# Every batch adds small files to the days it touches; this often they are rewritten as larger ones.
-_BATCHES_PER_COMPACTION = 30
 
 
 def start_corrected_totals(
@@ -31,22 +31,28 @@ def start_corrected_totals(
 ) -> StreamingQuery:
     """Keep trips and driver pay per pickup borough and day right while trips are corrected.
 
-    Each batch is merged into the table of current trips. The totals of the buckets that changed
-    are then counted afresh, which takes back the share of every corrected or withdrawn trip without
-    subtracting: an infinite or NaN payment leaves nothing behind.
+    Each batch is merged into the table of current trips, and only the trips that changed are added
+    to or taken from the totals of their months. Pay is kept in exact parts, so a corrected payment
+    leaves nothing behind, even if it was huge, infinite or NaN. The job keeps the zones that it
+    began with, since a trip must be taken from the borough to which it was added.
     """
-    keys, figures = ("pickup_borough", "date"), ("trip_count", "driver_pay_sum")
+    keys, month = ("pickup_borough", "date"), year_month(F.col("date"))
+    unit, units = exact_parts("driver_total_pay")
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        buckets = merge_messages(store, batch)
-        trips = enrich_trips(current_trips(store, buckets), zones)
-        shares = tally(trips, choose_layout(store), *keys).select("bucket", *keys, *figures)
-        if store.has(_BUCKET_TOTALS):
-            unchanged = store.read(_BUCKET_TOTALS).where(~F.col("bucket").isin(buckets))
-            shares = shares.unionByName(unchanged)
-        shares = store.replace(_BUCKET_TOTALS, shares)
-        totals = shares.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
-        store.replace(_DAILY_TOTALS, totals)
+        first_zones = store.read(_ZONES) if store.has(_ZONES) else store.replace(_ZONES, zones)
+        changes = enrich_trips(merge_messages(store, batch), first_zones)
+        months = partitions_of(changes, month)
+        added = changes.select(*keys, unit, "change", units * F.col("change"))
+        parts = (
+            store.read_with(_PAY_PARTS, added.toDF(*keys, "unit", "trips", "units"), months)
+            .groupBy(*keys, "unit")
+            .agg(F.sum("trips").alias("trips"), F.sum("units").cast("decimal(38)").alias("units"))
+            .where("trips > 0")
+        )
+        totals = store.replace(_PAY_PARTS, parts, month, months).groupBy(*keys)
+        figures = ("sum(trips) AS trip_count", "sum(unit * units) AS driver_pay_sum")
+        store.replace(_DAILY_TOTALS, totals.agg(*map(F.expr, figures)), month, months)
 
     return start_updating(messages, folder, update, interval)
 
@@ -62,8 +68,8 @@ def start_lateness_monitor(
     """Count messages, and those sent over ``late_after`` seconds after their trip, hour by hour.
 
     Each message counts once, however far apart its copies arrive. Copies share their ``sent_at``,
-    so the messages seen are stored by day, and a batch is compared only with its own days rather
-    than with a state that grows for ever.
+    so the messages seen are stored by day and sorted by hour, and a batch is compared only with its
+    own hours rather than with a state that grows for ever.
     """
     sent = timestamp_seconds(messages, "sent_at")
     timed = messages.select(
@@ -80,9 +86,9 @@ def start_lateness_monitor(
     }
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        days = partitions_of(batch, "sent_day")
-        months = {day[:7] for day in days}
-        new = _remember_new(store, batch, days)
+        day_of_hour = dict(partitions_of(batch, F.struct("sent_hour", "sent_day")))
+        months = {day[:7] for day in day_of_hour.values()}
+        new = _remember_new(store, batch, day_of_hour)
         added = new.groupBy("business", "sent_hour").agg(
             *(count.alias(name) for name, count in counts.items()),
             F.max("delay").alias("max_delay"),
@@ -100,12 +106,15 @@ def hourly_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark, folder).read(_LATENESS)
 
 
-def _remember_new(store: TableStore, messages: DataFrame, days: list[str]) -> DataFrame:
-    """Add the messages not seen before to those seen on their days, and return one copy of each."""
+def _remember_new(store: TableStore, messages: DataFrame, day_of_hour: dict[int, str]) -> DataFrame:
+    """Store the messages not seen before, and return one copy of each.
+
+    The ids seen are first cut down to those of the batch, so a small batch shuffles none of them.
+    """
     new = messages.distinct()
     if store.has(_SEEN):
-        seen = store.read(_SEEN, days)
-        if store.version % _BATCHES_PER_COMPACTION == 0:
-            seen = store.replace(_SEEN, seen, "sent_day", days)
-        new = new.join(seen, "message_id", "left_anti")
-    return store.append(_SEEN, new, "sent_day")
+        seen = store.read(_SEEN, day_of_hour.values()).where(F.col("sent_hour").isin(*day_of_hour))
+        ids = messages.select("message_id").distinct()
+        repeats = lookup(seen.select("message_id"), ids, "message_id", "left_semi")
+        new = new.join(repeats, "message_id", "left_anti")
+    return store.append(_SEEN, new, "sent_day", order=["sent_hour"])

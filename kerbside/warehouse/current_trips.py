@@ -2,45 +2,43 @@
 
 The table keeps each trip's latest message. A withdrawal is kept as well, hidden from readers, so
 that an older message which arrives after it cannot bring the trip back.
-
-Runs of consecutive trip ids share a bucket, and a merge rewrites only the buckets it touches. Where
-ids are issued in order, a batch of recent trips touches few of them.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.ranking import top_n_per_group
 from kerbside.schema import MESSAGE_COLUMNS, TRIP_COLUMNS, require_columns
-from kerbside.sources.store import TableStore, partitions_of
+from kerbside.sources.scratch import ScratchTable
+from kerbside.sources.store import TableStore
+from kerbside.warehouse.message_table import MessageTable
 
 _TABLE = "latest_messages"
 
 
-def choose_layout(store: TableStore, run_bits: int = 20, buckets: int = 1024) -> Column:
-    """Fix the bucket layout of a new store, and return the bucket of a ``trip_id``.
+def merge_messages(store: TableStore, messages: DataFrame) -> DataFrame:
+    """Merge messages, in any order and with any repeats, and return how the current trips changed.
 
-    Runs of ``2 ** run_bits`` ids go to the buckets in turn. A store keeps the layout it began with.
+    A trip as newly stated has the ``change`` 1, and a trip as it no longer stands has -1.
     """
-    run_bits, buckets = store.notes.setdefault("trip_buckets", [run_bits, buckets])
-    return F.pmod(F.shiftright("trip_id", run_bits), F.lit(buckets)).cast("int").alias("bucket")
-
-
-def merge_messages(store: TableStore, messages: DataFrame) -> list[int]:
-    """Merge messages, in any order and with any repeats, and return the buckets that changed."""
-    messages = require_columns(messages, MESSAGE_COLUMNS, "messages")
-    messages = messages.select(*MESSAGE_COLUMNS, choose_layout(store))
-    buckets = partitions_of(messages, "bucket")
-    latest_first = [F.desc("sent_at"), F.desc("message_id")]
-    candidates = store.read_with(_TABLE, messages, buckets)
-    latest = top_n_per_group(candidates, ["trip_id"], latest_first, 1)
-    store.replace(_TABLE, latest, "bucket", buckets)
-    return buckets
+    messages = require_columns(messages, MESSAGE_COLUMNS, "messages").select(*MESSAGE_COLUMNS)
+    table, latest_first = MessageTable(store, _TABLE), [F.desc("sent_at"), F.desc("message_id")]
+    # Of two copies of a message the stored one wins, so that a repeat changes nothing.
+    contest = Window.partitionBy("trip_id").orderBy(*latest_first, F.isnull("revision"))
+    with ScratchTable(top_n_per_group(messages, ["trip_id"], latest_first, 1)) as batch:
+        judged = table.with_stored_rows(batch).withColumn("wins", F.row_number().over(contest) == 1)
+        changed = ScratchTable(judged.where("wins = isnull(revision)").drop("wins"))
+    with changed as rows:
+        added, replaced = table.revise(rows.where("isnull(revision)"), rows.where("revision > 0"))
+    signed = added.selectExpr("*", "1 AS change").union(replaced.selectExpr("*", "-1"))
+    return _standing(signed, "change")
+
+
+def current_trips(store: TableStore) -> DataFrame:
+    """The trips that are not withdrawn, each as its latest message states it."""
+    return _standing(MessageTable(store, _TABLE).read())
 
 
-def current_trips(store: TableStore, buckets: Iterable[int] | None = None) -> DataFrame:
-    """The trips that are not withdrawn, each as its latest message states it."""
-    live = store.read(_TABLE, buckets).where("voided IS NOT TRUE")
-    return live.select("trip_id", "message_id", *TRIP_COLUMNS)
+def _standing(messages: DataFrame, *extra: str) -> DataFrame:
+    live = messages.where("voided IS NOT TRUE")
+    return live.select("trip_id", "message_id", *TRIP_COLUMNS, *extra)

@@ -4,14 +4,21 @@ from datetime import datetime
 import pytest
 
 from kerbside.analytics.enrichment import enrich_trips
-from kerbside.plans.warehouse import INCREMENTAL_MONTHLY_TOTALS_SQL, TRIP_CORRECTIONS_MERGE_SQL
+from kerbside.plans.warehouse import (
+    INCREMENTAL_MONTHLY_TOTALS_SQL,
+    TRIP_CORRECTIONS_MERGE_SQL,
+    TRIP_VERSION_HISTORY_SQL,
+)
 from kerbside.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import read_table
-from kerbside.warehouse.current_trips import choose_layout, current_trips, merge_messages
+from kerbside.warehouse.cube import read_cube, store_cube, totals_by
+from kerbside.warehouse.current_trips import current_trips, merge_messages
 from kerbside.warehouse.enriched_table import load_months, read_months
+from kerbside.warehouse.message_table import choose_layout
 from kerbside.warehouse.monthly_totals import apply_deliveries, delivery_ledger, monthly_totals
 from kerbside.warehouse.quarantine import quarantined_trips, valid_trips, validate_trips
+from kerbside.warehouse.trip_history import record_versions, trip_versions, trips_as_of
 from tests.awkward_tables import awkward_deliveries, awkward_messages, awkward_trips
 from tests.support import HEADER, assert_matches_sql, assert_rows, rows_of, table, trip
 
@@ -105,13 +112,53 @@ def test_only_a_later_message_brings_a_withdrawn_trip_back(spark, run):
     assert send(6, 3, None, business=None) == [(1, 6, *trip(business=None))]
 
 
-def test_merging_ignores_order_and_repeats_and_rewrites_only_its_buckets(spark, awkward_dir, run):
+@pytest.mark.parametrize(
+    "apply, read, sql",
+    [
+        (merge_messages, current_trips, TRIP_CORRECTIONS_MERGE_SQL),
+        (record_versions, trip_versions, TRIP_VERSION_HISTORY_SQL),
+    ],
+    ids=["current", "history"],
+)
+def test_messages_apply_in_any_order_and_repeats_write_nothing(
+    spark, awkward_dir, run, apply, read, sql
+):
     run(choose_layout, 2, 40)
     for part in overlapping_parts(awkward_messages()):
-        store = run(merge_messages, table(spark, part, MESSAGE_SCHEMA))
-    before = set(current_trips(store).inputFiles())
-
-    store = run(merge_messages, table(spark, awkward_messages()[:1], MESSAGE_SCHEMA))
-    assert_matches_sql(current_trips(store), TRIP_CORRECTIONS_MERGE_SQL, awkward_dir)
-    assert len(before) > 10
-    assert len(set(current_trips(store).inputFiles()) - before) == 1
+        store = run(apply, table(spark, part, MESSAGE_SCHEMA))
+    before = set(read(store).inputFiles())
+
+    store = run(apply, table(spark, awkward_messages(), MESSAGE_SCHEMA))
+    assert_matches_sql(read(store), sql, awkward_dir)
+    assert len(before) > 10 and set(read(store).inputFiles()) == before
+
+
+def test_one_correction_writes_two_rows_under_the_default_layout(spark, data_dir, run):
+    store = run(merge_messages, read_table(spark, data_dir, "trip_feed"))
+    before = current_trips(store)
+    old = before.first()
+    correction = (-1, old.trip_id, datetime(2030, 1, 1), False, *trip())
+    after = current_trips(run(merge_messages, table(spark, [correction], MESSAGE_SCHEMA)))
+    assert_rows(before.subtract(after), [tuple(old)])
+    assert_rows(after.subtract(before), [(old.trip_id, -1, *trip())])
+    assert spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() == 2
+
+
+def test_a_late_message_takes_its_place_among_the_versions(spark, run):
+    for number, second, voided in [(7, 10, None), (8, 30, True), (9, 20, False), (1, 20, False)]:
+        message = (number, 1, datetime(1970, 1, 1, 0, 0, second), voided, *trip())
+        store = run(record_versions, table(spark, [message], MESSAGE_SCHEMA))
+    spans = trip_versions(store).select("version", "message_id", "valid_from", "valid_to")
+    assert_rows(spans, [(1, 7, 10, 20), (2, 1, 20, 20), (3, 9, 20, 30), (4, 8, 30, None)])
+    stood = [rows_of(trips_as_of(store, at).select("message_id")) for at in (9, 10, 19, 20, 30)]
+    assert stood == [[], [(7,)], [(7,)], [(9,)], []]
+
+
+def test_the_cube_tells_subtotals_from_nulls_and_counts_a_route_once(spark, zones, run):
+    trips = [trip(), trip(business=None, request_to_pickup=0), trip(dropoff_location=3)]
+    store = run(store_cube, enrich_trips(table(spark, trips, TRIP_SCHEMA), zones))
+    assert_rows(totals_by(store), [(3, 2, 3.0, 30.0, 40.0)])
+    by_business = [("Uber", 2, 2, 2.0, 20.0, 60.0), (None, 1, 1, 1.0, 10.0, 0.0)]
+    assert_rows(totals_by(store, "business"), by_business)
+    sums = read_cube(store).groupBy("grouped_by").sum("trip_count")
+    assert [total for _, total in rows_of(sums)] == [3] * 32
