@@ -2,22 +2,27 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import re
+import time
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 
 from kerbside.analytics.enrichment import enrich_trips, with_pickup_seconds
-from kerbside.jobs import bucket_reports, trip_reports, zone_graph
-from kerbside.jobs.display import show
+from kerbside.jobs import bucket_reports, report_exports, table_load, trip_reports, zone_graph
+from kerbside.jobs.display import preview, show
 from kerbside.jobs.inputs import CsvInputs
 from kerbside.plans.catalog import Query, all_queries
 from kerbside.schema import MESSAGE_SCHEMA, TRIP_SCHEMA, MissingColumnsError
 from kerbside.session import build_session
+from kerbside.sources.csv_files import SPLIT_ROW
 from kerbside.sources.object_store import BucketSettingsError, ObjectStore
+from kerbside.sources.scratch import checkpoint, new_folder
 from kerbside.streaming import feed, ingest, trips
-from kerbside.streaming.sources import delivery_stream, landing_stream
+from kerbside.streaming.sources import landing_stream
 
 _TRIP_STREAMS = ("trips", "totals", "leaderboard", "waits")
 _FEED_STREAMS = ("corrections", "lateness")
@@ -31,21 +36,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except (AnalysisException, BucketSettingsError, FileExistsError, MissingColumnsError) as error:
         raise SystemExit(f"kerbside: {error}") from error
+    except (Py4JJavaError, PySparkException) as error:
+        if complaint := re.search(f"{re.escape(SPLIT_ROW)} [(].*[)]", str(error)):
+            raise SystemExit(f"kerbside: {complaint[0]}") from error
+        raise
 
 
 def _reports(options: argparse.Namespace) -> None:
     """Answer every standard report from the CSV inputs, and export the monthly ones."""
-    spark = build_session("kerbside reports")
-    output = options.output
-    if options.buckets:
-        output = ObjectStore.from_environment().output_location(output)
-    trip_reports.run(spark, _csv_inputs(spark, options), output)
+    spark = _session(options, "reports")
+    trip_reports.run(spark, _csv_inputs(options), _own(options, options.output))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Save every standard report of the CSV inputs as a CSV file."""
+    spark = _session(options, "export")
+    show("saved", report_exports.run(spark, _csv_inputs(options), _own(options, options.output)))
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Store the CSV inputs as a data folder for queries, and profile their columns."""
+    spark = _session(options, "load")
+    profile = table_load.run(spark, _csv_inputs(options), _own(options, options.output))
+    show("stored", checkpoint(profile.orderBy("table_name", "column_name")))
 
 
 def _graph(options: argparse.Namespace) -> None:
     """Build the zone graph from the CSV inputs, describe it, and rank the zones."""
-    spark = build_session("kerbside graph")
-    show("summary", zone_graph.run(spark, _csv_inputs(spark, options)))
+    show("summary", checkpoint(zone_graph.run(_session(options, "graph"), _csv_inputs(options))))
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -69,28 +87,35 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables."""
+    """Run a ready-made query on a data folder, or on the CSV inputs."""
     query = all_queries()[options.name]
     parameters = dict(_parameter(query, setting) for setting in options.set)
-    result = query(build_session(f"kerbside {options.name}"), options.data_dir, **parameters)
+    if "output" in parameters:
+        parameters["output"] = _own(options, parameters["output"])
+    spark, data_dir = _session(options, options.name), _shared(options, options.input)
+    if options.csv:
+        data_dir = new_folder(spark, "tables")
+        table_load.load_tables(spark, _csv_inputs(options), data_dir)
+    result = query(spark, data_dir, **parameters)
     if options.save:
-        result.write.parquet(options.save)
+        result.write.parquet(_own(options, options.save))
     else:
-        show(options.name, result, options.rows)
+        preview(options.name, result, options.rows)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Run or resume a streaming job on the files that land in a folder."""
     if options.job != "lateness" and not options.zones:
         raise SystemExit(f"kerbside: the {options.job} job needs --zones")
-    spark = build_session(f"kerbside stream {options.job}")
+    spark = _session(options, f"stream {options.job}")
+    landing, output = _shared(options, options.landing), _own(options, options.output)
+    zones = spark.read.parquet(_shared(options, options.zones)) if options.zones else None
     if options.job == "ingest":
-        rows = delivery_stream(spark, options.landing, options.files)
-    else:
-        schema = TRIP_SCHEMA if options.job in _TRIP_STREAMS else MESSAGE_SCHEMA
-        rows = landing_stream(spark, options.landing, schema, options.files)
-    zones = spark.read.parquet(options.zones) if options.zones else None
-    target = options.output, options.interval
+        for _ in _every(spark, options.interval):
+            ingest.ingest_folder(landing, zones, output, options.files)
+        return
+    schema = TRIP_SCHEMA if options.job in _TRIP_STREAMS else MESSAGE_SCHEMA
+    rows, target = landing_stream(spark, landing, schema, options.files), (output, options.interval)
     match options.job:
         case "trips":
             running = trips.start_trip_table(enrich_trips(rows, zones), *target)
@@ -101,8 +126,6 @@ def _stream(options: argparse.Namespace) -> None:
         case "waits":
             timed = enrich_trips(with_pickup_seconds(rows), zones)
             running = trips.start_wait_monitor(timed, *target)
-        case "ingest":
-            running = ingest.start_ingest(rows, zones, *target)
         case "corrections":
             running = feed.start_corrected_totals(rows, zones, *target)
         case "lateness":
@@ -110,12 +133,33 @@ def _stream(options: argparse.Namespace) -> None:
     running.awaitTermination()
 
 
-def _csv_inputs(spark: SparkSession, options: argparse.Namespace) -> CsvInputs:
-    location = options.input
+def _every(spark: SparkSession, interval: str | None) -> Iterator[None]:
+    """Yield at once, and then after every ``interval`` if there is one."""
+    yield
+    while interval:
+        time.sleep(spark.sql(f"SELECT INTERVAL '{interval}'").first()[0].total_seconds())
+        yield
+
+
+def _session(options: argparse.Namespace, name: str) -> SparkSession:
+    spark = build_session(f"kerbside {name}")
     if options.buckets:
-        store = ObjectStore.from_environment()
-        store.connect(spark)
-        location = store.input_location(location)
+        ObjectStore.from_environment().connect(spark)
+    return spark
+
+
+def _shared(options: argparse.Namespace, path: str) -> str:
+    """Where an input lies."""
+    return ObjectStore.from_environment().input_location(path) if options.buckets else path
+
+
+def _own(options: argparse.Namespace, path: str) -> str:
+    """Where an output goes."""
+    return ObjectStore.from_environment().output_location(path) if options.buckets else path
+
+
+def _csv_inputs(options: argparse.Namespace) -> CsvInputs:
+    location = _shared(options, options.input)
     return CsvInputs(location, options.trips, options.zones, options.multi_line)
 
 
@@ -138,29 +182,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    reports, graph = command("reports", _reports), command("graph", _graph)
+    reports, export = command("reports", _reports), command("export", _export)
+    graph, load = command("graph", _graph), command("load", _load)
     publish = command("publish", _publish)
-    for job in (reports, graph, publish):
-        job.add_argument("input", help="the folder that holds the two CSV inputs")
-        job.add_argument("--trips", default=CsvInputs.trips_name, help="the trips' name in it")
-        job.add_argument("--zones", default=CsvInputs.zones_name, help="the zones' name in it")
+    command("list", _list)
+    query, stream = command("query", _query), command("stream", _stream)
+
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    for job in (reports, export, graph, load, publish, query):
+        job.add_argument("input", help="the folder that holds the inputs")
+        job.add_argument("--trips", default=CsvInputs.trips_name, help="the trips' CSV name in it")
+        job.add_argument("--zones", default=CsvInputs.zones_name, help="the zones' CSV name in it")
         job.add_argument("--multi-line", action="store_true", help="allow line breaks in fields")
-    for job in (reports, publish):
-        job.add_argument("output", help="the folder to export to")
-    for job in (reports, graph):
+    for job in (reports, export, load, publish):
+        job.add_argument("output", help="the folder to write to")
+    for job in (reports, export, graph, load, query, stream):
         job.add_argument(
             "--buckets", action="store_true", help="folders lie in the environment's buckets"
         )
 
-    command("list", _list)
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("data_dir", help="the folder that holds trips.parquet and the other tables")
+    query.add_argument("--csv", action="store_true", help="start from the two CSV inputs")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     query.add_argument("--save", help="write the whole result to this new Parquet folder")
     query.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
-    stream = command("stream", _stream)
     stream.add_argument("job", choices=["ingest", *_TRIP_STREAMS, *_FEED_STREAMS])
     stream.add_argument("landing", help="where files arrive: CSV for ingest, else Parquet")
     stream.add_argument("output", help="the folder for the job's tables and checkpoint")

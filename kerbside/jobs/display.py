@@ -1,12 +1,16 @@
-"""Printing results for the person who runs a job."""
+"""Printing results for the person who runs a job. No value is ever shortened."""
 
 from pyspark.sql import DataFrame
 
 PREVIEW_ROWS = 10
-_CELL_WIDTH = 80
 
 
-def show(title: str, frame: DataFrame, rows: int = PREVIEW_ROWS) -> None:
-    """Print a title and the first rows of a table."""
+def preview(title: str, frame: DataFrame, rows: int = PREVIEW_ROWS) -> None:
+    """Print a title and the first rows of a table of any size."""
     print(title)
-    frame.show(rows, truncate=_CELL_WIDTH)
+    frame.show(rows, truncate=False)
+
+
+def show(title: str, report: DataFrame) -> None:
+    """Print a title and every row of a report that has already been computed."""
+    preview(title, report, report.count())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics import reports
 from kerbside.analytics.enrichment import enrich_trips
 from kerbside.analytics.tallies import tally_figures
-from kerbside.jobs.display import show
+from kerbside.jobs.display import PREVIEW_ROWS, preview, show
 from kerbside.jobs.inputs import CsvInputs
 from kerbside.operators.grouping import aggregate_sets
 from kerbside.sources.csv_files import export_csv, refuse_existing
@@ -44,7 +44,7 @@ _TALLY_OF_REPORT = {
     reports.corridor_trip_count: "boroughs",
     reports.top_routes_by_business: "zones",
 }
-_SHOWN_ROWS = 100
+REPORT_NAMES = tuple(report.__name__ for report in _TALLY_OF_REPORT)
 _FIELDS = 3
 
 
@@ -63,8 +63,10 @@ def run(spark: SparkSession, inputs: CsvInputs, output: str) -> dict[str, DataFr
     print("enriched trips")
     trips.printSchema()
     for name, report in answers.items():
-        show(name, report, _SHOWN_ROWS)
-    show("corridor_trips", reports.corridor_trips(trips))
+        show(name, report)
+    # Asking for no more trips than there are lets the search stop at the last one.
+    (on_corridor,) = answers["corridor_trip_count"].first()
+    preview("corridor_trips", reports.corridor_trips(trips).limit(min(on_corridor, PREVIEW_ROWS)))
     return answers
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.graph.pagerank import pagerank, top_ranked
 from kerbside.graph.property_graph import PropertyGraph
-from kerbside.jobs.display import show
+from kerbside.jobs.display import preview, show
 from kerbside.jobs.inputs import CsvInputs
 from kerbside.schema import ROUTE
 from kerbside.sources.scratch import checkpoint
@@ -20,14 +20,14 @@ def run(spark: SparkSession, inputs: CsvInputs) -> DataFrame:
     triplets and same-area pairs, and under ``pagerank`` the five highest ranks.
     """
     graph = PropertyGraph.of_zones(inputs.trips(spark, required=ROUTE), inputs.zones(spark))
-    show("vertices", graph.vertices)
-    show("edges", graph.edges)
-    show("triplets", graph.triplets())
+    preview("vertices", graph.vertices)
+    preview("edges", graph.edges)
+    preview("triplets", graph.triplets())
 
     # The only full pass over the trips. All that follows works on one row per route.
     routes = graph.merged()
     pairs = checkpoint(routes.same_attribute_pairs())
-    show("same_attribute_pairs", pairs)
+    preview("same_attribute_pairs", pairs)
     top = checkpoint(top_ranked(pagerank(routes)))
     show("pagerank", top)
 

@@ -1,14 +1,19 @@
 """Headed CSV files: the inputs of the batch jobs and their exported reports."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.csv_text import BYTE_ORDER_MARK
 from kerbside.schema import require_columns
 from kerbside.sources import filesystem
 
+SPLIT_ROW = "a quoted field runs over the end of a line; allow that with --multi-line"
+_RAGGED = "_ragged_line"
 # RFC 4180 quoting. Spark's own defaults escape with a backslash and trim what they write.
 _DIALECT = {
     "header": True,
@@ -26,17 +31,24 @@ def read_csv(
     delimiter: str = ",",
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a file, or a folder of files with one header, as text columns found by name.
+    """Read a file, or a folder of files, as text columns found by name in each file's own header.
 
-    A file whose header differs from the others fails the read rather than being misread;
-    ``sources.deliveries`` handles mixed layouts. ``multi_line`` allows line breaks inside quoted
-    fields, at the price that one file is no longer divided among tasks.
+    ``multi_line`` allows line breaks inside quoted fields, at the price that one file is no longer
+    divided among tasks. Without it, such a field fails the read rather than making two rows.
     """
-    frame = spark.read.options(**_DIALECT).csv(
-        path, sep=delimiter, multiLine=multi_line, enforceSchema=False
-    )
-    frame = frame.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in frame.columns))
-    return require_columns(frame, required, path)
+    options = {**_DIALECT, "sep": delimiter, "enforceSchema": False}
+    parts = []
+    for paths in _grouped_by_header(spark, path):
+        header = spark.read.options(**options).csv(paths)
+        names = (name.removeprefix(BYTE_ORDER_MARK) for name in header.columns)
+        columns = require_columns(header.toDF(*names), required, paths[0]).columns
+        reader = spark.read.options(**options)
+        if multi_line:
+            rows = reader.csv(paths, header.schema, multiLine=True)
+        else:
+            rows = _refuse_split_rows(reader, paths, header.schema)
+        parts.append(rows.toDF(*columns))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = 0) -> None:
@@ -53,12 +65,12 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 def export_csv(report: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
     """Write an aggregated report to a new folder as exactly one headed file.
 
-    The rows are shuffled to the one writing task; ``coalesce`` would also run the report's last
-    aggregation in that task.
+    Without an ``order`` the rows keep theirs. They are shuffled to the one writing task;
+    ``coalesce`` would also run the report's last aggregation in that task.
     """
     refuse_existing(report.sparkSession, path)
-    single = report.repartition(1)
-    write_csv(single.sortWithinPartitions(*order) if order else single, path)
+    single = report.withColumn("_place", F.monotonically_increasing_id()).repartition(1)
+    write_csv(single.sortWithinPartitions(*order, "_place").drop("_place"), path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -66,3 +78,23 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.options(**_DIALECT).csv(
         path, schema=schema, multiLine=True, lineSep="\n", mode="FAILFAST"
     )
+
+
+def _grouped_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The paths to read together, since one read of Spark's assumes one layout."""
+    groups = defaultdict(list)
+    files = sorted(spark.read.text(path).inputFiles())
+    for file, header in filesystem.first_lines(spark, files).items():
+        groups[header].append(filesystem.literal_path(file))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
+def _refuse_split_rows(reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
+    """Read line by line, and fail at one with an unpaired quote and the wrong number of fields."""
+    # Only a parser that splits whole lines notices the ragged ones.
+    checked = reader.options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
+    lines = checked.csv(paths, StructType([*schema]).add(_RAGGED, "string"))
+    unpaired = F.regexp_count(_RAGGED, F.lit('"')) % 2 == 1
+    # Naming the file also keeps Spark from moving later filters ahead of this one.
+    message = F.format_string(f"{SPLIT_ROW} (in %s, near '%s')", F.input_file_name(), lines[0])
+    return lines.where(F.when(unpaired, F.raise_error(message)).otherwise(True)).drop(_RAGGED)

@@ -4,7 +4,9 @@ A table of deliveries has one row per file: ``delivery_id``, ``file_name``, ``re
 text as ``content``. Every file is handled within its own row, so large inputs are never shuffled.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,34 +19,58 @@ from kerbside.functions.csv_text import (
     split_fields,
 )
 from kerbside.functions.literals import constant
+from kerbside.operators.joins import lookup
 from kerbside.operators.skew import use_all_cores
-from kerbside.schema import TRIP_COLUMNS
+from kerbside.schema import DELIVERY_COLUMNS, TRIP_COLUMNS
+from kerbside.sources.filesystem import FileEntry, copy_file, list_files, literal_path
+from kerbside.sources.scratch import new_folder
 
 OK = "ok"
 EMPTY = "empty"
 MISSING_COLUMNS = "missing_columns"
 FINDINGS = ("status", "missing_columns", "data_lines", "ragged_lines")
 
+_HIDDEN = (".", "_")
+_ENTRIES_TYPE = (
+    "array<struct<id bigint, name string, received bigint,"
+    " path string, modified bigint, length bigint>>"
+)
+
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as a table of deliveries. Spark skips files of zero bytes."""
-    return as_deliveries(spark.read.format("binaryFile").load(folder))
+def list_deliveries(spark: SparkSession, folder: str) -> dict[int, FileEntry]:
+    """The files under a folder by ``delivery_id``, oldest first.
 
+    The id is a hash of path, time and length, so a file that is sent again is a new delivery. A
+    name that begins with ``.`` or ``_`` is a marker or an unfinished upload, unless it ends in
+    ``.csv``.
+    """
+    files = sorted(list_files(spark, folder), key=lambda file: file.modified)
+    return {
+        _delivery_id(file): file
+        for file in files
+        if not file.name.startswith(_HIDDEN) or file.name.lower().endswith(".csv")
+    }
 
-def as_deliveries(files: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's ``binaryFile`` source, stored or streamed, into deliveries.
 
-    A file in a subfolder ``delivery_id=<n>`` has that id. In a flat folder the id is a hash of
-    path and modification time, so a file that is sent again is a new delivery.
+def read_deliveries(spark: SparkSession, files: Mapping[int, FileEntry]) -> DataFrame:
+    """Listed files as a table of deliveries.
+
+    A file that has changed since is left out; the next listing finds it under a new id.
     """
-    if "delivery_id" not in files.columns:
-        files = files.withColumn("delivery_id", F.xxhash64("path", "modificationTime"))
-    return files.select(
-        F.col("delivery_id").cast("bigint"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").cast("string"),
-    )
+    entries = [
+        {"id": number, "name": file.name, "received": file.modified}
+        | _visible(spark, file)._asdict()
+        for number, file in files.items()
+    ]
+    listed = spark.sql("SELECT 1").select(F.inline(constant(entries, _ENTRIES_TYPE)))
+    deliveries = listed.where("length = 0").withColumn("content", F.lit(b""))
+    if paths := [literal_path(entry["path"]) for entry in entries if entry["length"]]:
+        read = spark.read.format("binaryFile").load(paths)
+        read = read.withColumn("modified", F.unix_millis("modificationTime"))
+        read = read.select(*FileEntry._fields, "content")
+        deliveries = deliveries.unionByName(lookup(read, listed, FileEntry._fields))
+    columns = ("id", "name", "timestamp_millis(received)", "string(content)")
+    return deliveries.selectExpr(*columns).toDF(*DELIVERY_COLUMNS)
 
 
 def with_findings(deliveries: DataFrame) -> DataFrame:
@@ -99,6 +125,17 @@ def scan_deliveries(deliveries: DataFrame, keep: Sequence[str] = ("delivery_id",
     )
 
 
+def _delivery_id(file: FileEntry) -> int:
+    return int.from_bytes(blake2b(json.dumps(file).encode(), digest_size=8).digest(), signed=True)
+
+
+def _visible(spark: SparkSession, file: FileEntry) -> FileEntry:
+    """The file, or a copy of it if Spark's readers would skip it for its name."""
+    if file.name.startswith(_HIDDEN):
+        return copy_file(spark, file.path, new_folder(spark, "delivery"))
+    return file
+
+
 def _with_header(deliveries: DataFrame) -> DataFrame:
     """Add ``_header``: the lower-case column names of a file, or null if it has no line."""
     lowered = deliveries.withColumn("_header", F.lower(header_line("content")))

@@ -82,6 +82,8 @@ class ObjectStore:
         """Let the session, and through it the executors, reach both buckets."""
         for key, value in self.hadoop_settings().items():
             spark.conf.set(key, value)
+            # Checkpoints are written with the application's settings rather than the session's.
+            spark.sparkContext._jsc.hadoopConfiguration().set(key, value)
 
 
 def _location(bucket: str, prefix: str) -> str:

@@ -1,12 +1,25 @@
 """Loading trip files as they are delivered."""
 
+from functools import partial
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.analytics.enrichment import enrich_trips
 from kerbside.analytics.tallies import tally
-from kerbside.sources.deliveries import OK, scan_deliveries, with_findings
+from kerbside.functions.calendar import year_month
+from kerbside.functions.literals import constant
+from kerbside.operators.joins import lookup
+from kerbside.operators.skew import use_all_cores
+from kerbside.sources.deliveries import (
+    OK,
+    list_deliveries,
+    read_deliveries,
+    scan_deliveries,
+    with_findings,
+)
 from kerbside.sources.store import TableStore
 from kerbside.streaming.sinks import start_updating
 
@@ -19,22 +32,28 @@ def start_ingest(
     deliveries: DataFrame, zones: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Store the enriched trips of sound files, set the other files aside, and record both."""
+    return start_updating(deliveries, folder, partial(_load, zones=zones), interval)
 
-    def update(store: TableStore, batch: DataFrame) -> None:
-        stored = store.append(_TRIPS, enrich_trips(scan_deliveries(batch), zones))
-        checked, accepted = with_findings(batch), F.col("status") == OK
-        store.append(_QUARANTINE, checked.where(~accepted))
-        read = checked.select(
-            "delivery_id",
-            accepted.alias("accepted"),
-            F.when(accepted, F.col("data_lines")).otherwise(0).alias("lines_read"),
-        )
-        loaded = tally(stored, "delivery_id").selectExpr(
-            "delivery_id", "trip_count AS rows_stored", "driver_pay_sum"
-        )
-        store.append(_LOADS, read.join(loaded, "delivery_id", "left").fillna({"rows_stored": 0}))
 
-    return start_updating(deliveries, folder, update, interval)
+def ingest_folder(landing: str, zones: DataFrame, folder: str, files_per_batch: int = 1000) -> None:
+    """Do as ``start_ingest`` with every CSV file in ``landing`` that the load record lacks.
+
+    Spark's file streams read a path only once and skip empty files, which would lose deliveries.
+    So the folder is listed on each call; move loaded files out of it now and then. Every batch is
+    committed with its part of the record, so a stopped call is resumed by calling again.
+    """
+    spark = zones.sparkSession
+    store, files = TableStore(spark, folder), list_deliveries(spark, landing)
+    if store.has(_LOADS):
+        ids = F.explode(constant(list(files), "array<bigint>")).alias("delivery_id")
+        listed = spark.sql("SELECT 1").select(ids)
+        recorded = store.read(_LOADS).select("delivery_id")
+        for (loaded,) in lookup(recorded, listed, "delivery_id", "left_semi").collect():
+            del files[loaded]
+    waiting = iter(files.items())
+    while batch := dict(islice(waiting, files_per_batch)):
+        _load(store, read_deliveries(spark, batch), zones)
+        store.commit()
 
 
 def delivered_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +69,24 @@ def refused_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_record(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivery: whether it was accepted, and what was read and stored of it."""
     return TableStore(spark, folder).read(_LOADS)
+
+
+def _load(store: TableStore, deliveries: DataFrame, zones: DataFrame) -> None:
+    """Read and check each file once, and add to all three tables. Trips are stored by month."""
+    checked = with_findings(use_all_cores(deliveries, "delivery_id")).persist()
+    accepted = F.col("status") == OK
+    try:
+        store.append(_QUARANTINE, checked.where(~accepted))
+        trips = enrich_trips(scan_deliveries(checked), zones)
+        stored = store.append(_TRIPS, trips, year_month(F.col("date")))
+        read = checked.select(
+            "delivery_id",
+            accepted.alias("accepted"),
+            F.when(accepted, F.col("data_lines")).otherwise(0).alias("lines_read"),
+        )
+        loaded = tally(stored, "delivery_id").selectExpr(
+            "delivery_id", "trip_count AS rows_stored", "driver_pay_sum"
+        )
+        store.append(_LOADS, read.join(loaded, "delivery_id", "left").fillna({"rows_stored": 0}))
+    finally:
+        checked.unpersist()

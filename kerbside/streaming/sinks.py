@@ -1,18 +1,17 @@
 """Writing a stream so that every batch takes effect exactly once."""
 
 from collections.abc import Callable
-from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbside.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from kerbside.session import SHUFFLE_PARTITIONS, derive_session, shuffle_partitions
 from kerbside.sources.filesystem import join_path
 from kerbside.sources.store import TableStore
 
 _LAST_BATCH = "last_batch"
 _MAX_STATE_PARTITIONS = 32
-_STARTING = Lock()
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
@@ -58,19 +57,18 @@ def start_publishing(
     """After each batch, replace a table by the whole of a streaming aggregate with few groups.
 
     Spark saves one state store per shuffle partition after every batch, so the partition count of
-    a large cluster would mostly save empty stores. A query copies its session's settings as it
-    starts, so the count is lowered for just that moment.
+    a large cluster would mostly save empty stores. The query therefore runs in a session of its
+    own, with fewer.
     """
     spark = aggregate.sparkSession
 
     def publish(store: TableStore, rows: DataFrame) -> None:
         store.replace(table, rows)
 
-    with _STARTING:
-        usual = shuffle_partitions(spark)
-        enough = min(usual, spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, enough)
-        try:
-            return start_updating(aggregate, folder, publish, interval, output_mode="complete")
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    enough = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    narrow = derive_session(spark, {SHUFFLE_PARTITIONS: str(min(enough, _MAX_STATE_PARTITIONS))})
+    view = f"aggregate_{uuid4().hex}"
+    aggregate.createGlobalTempView(view)
+    moved = narrow.table(f"global_temp.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return start_updating(moved, folder, publish, interval, output_mode="complete")

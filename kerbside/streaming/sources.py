@@ -1,54 +1,46 @@
-"""Streams of files: those that land in a folder, or those of a stored table."""
+"""Streams of Parquet files: those that land in a folder, or those of a stored table."""
 
 import math
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.sizes import input_bytes
-from kerbside.sources.deliveries import as_deliveries
-from kerbside.sources.filesystem import exists, join_path, publish_text, read_text
+from kerbside.sources.filesystem import is_file, join_path
+from kerbside.streaming.sinks import start
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark silently skips a file that is stamped over a week before the newest one.
+_ANY_FILE_AGE = "3650000d"
 _MIN_FILE_BYTES = 256 * 1024
+_FILES_PER_COPY = 100_000
 
 
 def landing_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, under a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The CSV files that appear in a folder, as deliveries. Each path is read only once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    """The rows of the files that appear in a folder, however old, under a declared schema."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def replay_table(
     spark: SparkSession, path: str, schema: str, job_folder: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a job from history.
+    """A stored table as a stream of about ``batches`` batches, however few files it has.
 
-    A batch is a set of whole files. A table with enough files is read in place. Any other is
-    copied, once, into smaller files in ``job_folder``, where a resumed job finds them again.
+    A batch is a set of whole files, so the table is first copied into smaller ones in
+    ``job_folder``. The copy is itself a stream, whose checkpoint records the files that it has
+    taken; each call copies those added since. ``landing_stream`` reads a table without a copy.
     """
     table = spark.read.schema(schema).parquet(path)
-    pointer = join_path(job_folder, "replay", "latest")
-    if len(table.inputFiles()) < max(batches, 2) and not exists(spark, pointer):
-        name = uuid4().hex
-        _copy_in_pieces(table, join_path(job_folder, "replay", name), batches)
-        publish_text(spark, pointer, name)
-    if exists(spark, pointer):
-        path = join_path(job_folder, "replay", read_text(spark, pointer))
-        table = spark.read.schema(schema).parquet(path)
-    return landing_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
-
-
-def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> None:
-    """Write enough files for every batch to occupy the executors, unless they would be tiny."""
+    # Enough files for every batch to occupy the executors, unless they would be tiny.
     worthwhile = 1 + input_bytes(table) // (batches * _MIN_FILE_BYTES)
-    files = batches * min(worthwhile, table.sparkSession.sparkContext.defaultParallelism)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(path)
+    files = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
+    # A stream cannot read a single file by its name, but it can by a pattern.
+    source = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
+    replay = join_path(job_folder, "replay")
+    pieces = join_path(replay, "pieces")
+    copy = landing_stream(spark, source, schema, _FILES_PER_COPY).writeStream.format("parquet")
+    copy = copy.options(path=pieces, maxRecordsPerFile=math.ceil(table.count() / files))
+    start(copy, replay, interval=None).awaitTermination()
+    copied = len(spark.read.schema(schema).parquet(pieces).inputFiles())
+    return landing_stream(spark, pieces, schema, max(math.ceil(copied / batches), 1))

@@ -64,8 +64,27 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["a", "c", "d"])
 
 
-def test_files_with_different_headers_are_not_misread(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multi_line):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), ["a", "b"]).collect()
+    (tmp_path / "two [2].csv").write_text("B,extra,A\n4,x,3\n")
+    (tmp_path / "three.csv").write_text("a,b\nb,a\n")
+    (tmp_path / "nothing.csv").touch()
+    read = read_csv(spark, str(tmp_path), ["a", "b"], multi_line=multi_line)
+    assert_rows(read, [("1", "2", None), ("3", "4", "x"), ("b", "a", None)])
+    with pytest.raises(MissingColumnsError, match="one.csv lacks"):
+        read_csv(spark, str(tmp_path), ["extra"], multi_line=multi_line)
+
+
+@pytest.mark.parametrize("line", ['"x\ny",2,3', '1,"x\ny",3', '1,2,"x\ny"'])
+def test_a_quoted_line_break_never_makes_two_rows(spark, tmp_path, line):
+    (tmp_path / "in.csv").write_text(f"a,b,c\n{line}\n")
+    read = read_csv(spark, str(tmp_path), ["a"])
+    for action in (read.count, read.where("a = 'none' AND c = 'such'").select("b").collect):
+        with pytest.raises(Exception, match="--multi-line"):
+            action()
+
+
+def test_lines_that_are_merely_ragged_are_kept(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n"short"\n1,2,long\n')
+    assert_rows(read_csv(spark, str(tmp_path), ["a"]), [("short", None), ("1", "2")])

@@ -9,7 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbside.schema import DELIVERY_SCHEMA, TRIP_COLUMNS
-from kerbside.sources.deliveries import check_deliveries, read_delivery_folder, scan_deliveries
+from kerbside.sources.deliveries import (
+    check_deliveries,
+    list_deliveries,
+    read_deliveries,
+    scan_deliveries,
+)
 from tests.awkward_tables import awkward_deliveries
 from tests.support import HEADER, arrow_table, assert_rows, rows_of, table
 
@@ -21,6 +26,10 @@ def files(spark, *contents):
     return table(spark, enumerate(contents), "delivery_id bigint, content string")
 
 
+def read_folder(spark, folder):
+    return read_deliveries(spark, list_deliveries(spark, str(folder)))
+
+
 def test_each_file_is_read_by_its_own_header(spark):
     backwards = ",".join(reversed(TRIP_COLUMNS))
     scanned = scan_deliveries(
@@ -90,14 +99,15 @@ def test_one_row_group_of_many_files_is_parsed_by_several_tasks(spark, tmp_path)
 def test_a_folder_gives_the_same_trips_as_the_table(spark, tmp_path):
     deliveries = awkward_deliveries()
     for number, name, _, content in deliveries:
-        (tmp_path / f"delivery_id={number}").mkdir()
-        (tmp_path / f"delivery_id={number}" / name).write_bytes((content or "").encode())
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / str(number)).write_bytes((content or "").encode())
     expected = scan_deliveries(table(spark, deliveries, DELIVERY_SCHEMA))
-    assert_rows(scan_deliveries(read_delivery_folder(spark, str(tmp_path))), expected)
+    named_ids = read_folder(spark, tmp_path).withColumn("delivery_id", F.expr("bigint(file_name)"))
+    assert_rows(scan_deliveries(named_ids), expected)
 
 
 def test_files_of_a_flat_folder_get_ids_of_their_own(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text(HEADER)
-    found = rows_of(read_delivery_folder(spark, str(tmp_path)).select("delivery_id", "file_name"))
+    found = rows_of(read_folder(spark, tmp_path).select("delivery_id", "file_name"))
     assert sorted(dict(found).values()) == ["a.csv", "b.csv"]

@@ -1,20 +1,23 @@
 """The whole jobs and the command line, from CSV files written by Python's own csv module."""
 
 import csv
+from unittest.mock import patch
 
 import pytest
 
 from kerbside.cli import main
 from kerbside.functions.calendar import dates_as_text
-from kerbside.jobs import trip_reports, zone_graph
+from kerbside.jobs import report_exports, table_load, trip_reports, zone_graph
 from kerbside.jobs.inputs import CsvInputs
 from kerbside.plans import zone_graph as graph_plans
 from kerbside.plans.catalog import all_queries, sql_of
 from kerbside.plans.streams import STREAM_MONTHLY_TOTALS_SQL
 from kerbside.schema import TRIP_COLUMNS
+from kerbside.sources.store import TableStore
+from kerbside.sources.tables import read_table
 from kerbside.streaming.trips import running_totals
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, rows_of
+from tests.support import HEADER, assert_matches_sql, assert_rows, duckdb_over, rows_of, trip
 
 
 @pytest.fixture
@@ -67,6 +70,59 @@ def test_report_job(spark, inputs, same_tables, tmp_path, capsys):
         main(["reports", inputs, str(tmp_path)])
 
 
+def test_long_reports_and_names_are_shown_whole(spark, tmp_path, capsys):
+    name, businesses = "Quay " * 100 + "End", [f"Firm{number}" for number in range(130)]
+    trips = (",".join(trip(business=business, dropoff_location=1)) for business in businesses)
+    (tmp_path / "trips.csv").write_text("\n".join([HEADER, *trips]))
+    (tmp_path / "zones.csv").write_text(f"locationid,borough,zone,service_zone\n1,B,{name},Core")
+    main(["reports", str(tmp_path), str(tmp_path / "out")])
+    printed = capsys.readouterr().out
+    assert all(printed.count(f"|{business}-1") == 3 for business in businesses)
+    assert f"{name} to {name}" in printed and "only showing" not in printed
+
+
+def test_every_report_is_exported_whole_and_in_order(spark, inputs, same_tables, tmp_path):
+    manifest = report_exports.run(spark, CsvInputs(inputs), str(tmp_path / "out")).collect()
+    assert len(manifest) == len(list((tmp_path / "out").iterdir())) == 15
+    for entry in manifest:
+        header, *lines = exported_lines(tmp_path / "out" / entry.export_name)
+        assert (entry.header, entry.row_count) == (",".join(header), len(lines))
+        report = all_queries()[entry.report](spark, same_tables)
+        labels = [["" if v is None else str(v) for v in row[:-1]] for row in rows_of(report)]
+        is_sorted = entry.report.startswith(("top", "monthly", "daily"))
+        assert header == report.columns
+        assert_rows((tuple(line[:-1]) for line in lines), map(tuple, labels), ordered=is_sorted)
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["export", inputs, str(tmp_path / "out")])
+
+
+def test_a_load_is_whole_after_a_stop_or_a_rerun(spark, inputs, same_tables, tmp_path):
+    tables = str(tmp_path / "tables")
+    with patch.object(TableStore, "commit", side_effect=OSError), pytest.raises(OSError):
+        main(["load", inputs, tables])
+    assert not TableStore(spark, tables).has("trips")
+    main(["load", inputs, tables])
+    profile = table_load.run(spark, CsvInputs(inputs), tables)
+    assert ("zones", "locationid", 12, 1, 9, 12) in rows_of(profile)
+    for name in ("trips", "zones"):
+        stored, expected = read_table(spark, tables, name), read_table(spark, same_tables, name)
+        assert_rows(stored.select(expected.columns), expected)
+
+
+def test_a_query_runs_from_csv_files_in_a_bucket(spark, inputs, same_tables, tmp_path, monkeypatch):
+    monkeypatch.setenv("DATA_REPOSITORY_BUCKET", f"file://{inputs}")
+    monkeypatch.setenv("BUCKET_NAME", f"file://{tmp_path}/mine")
+    main(["query", "route_summary", "", "--csv", "--buckets", "--save", "routes"])
+    saved = spark.read.parquet(f"{tmp_path}/mine/routes")
+    assert_matches_sql(saved, sql_of(all_queries()["route_summary"]), same_tables)
+
+
+def test_a_quoted_line_break_stops_a_job_with_advice(spark, inputs, tmp_path):
+    (tmp_path / "in" / "trips.csv").write_text(HEADER + "\n" + ",".join(trip(date='"1\n2"')))
+    with pytest.raises(SystemExit, match="--multi-line.*trips.csv"):
+        main(["reports", inputs, str(tmp_path / "out")])
+
+
 def test_graph_job(spark, inputs, same_tables):
     summary = zone_graph.run(spark, CsvInputs(inputs))
     counted = {

@@ -28,6 +28,8 @@ def test_settings_reach_hadoop_for_these_buckets_only(spark):
     assert hadoop.get("fs.s3a.bucket.shared.endpoint") == "storage.example:9000"
     assert hadoop.get("fs.s3a.bucket.mine.secret.key") == "made-up-secret"
     assert hadoop.get("fs.s3a.secret.key") is None
+    for_checkpoints = spark.sparkContext._jsc.hadoopConfiguration()
+    assert for_checkpoints.get("fs.s3a.bucket.mine.secret.key") == "made-up-secret"
 
 
 @pytest.mark.parametrize("scheme, encrypted", [("", "true"), ("http://", "false")])

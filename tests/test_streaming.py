@@ -1,5 +1,7 @@
 """Each streaming job is stopped at its most awkward moments and must still end up right."""
 
+import os
+import time
 from datetime import date, datetime
 from itertools import count
 
@@ -15,7 +17,7 @@ from kerbside.session import SHUFFLE_PARTITIONS, derive_session
 from kerbside.sources.store import TableStore
 from kerbside.streaming import feed, ingest, trips
 from kerbside.streaming.sinks import start_updating
-from kerbside.streaming.sources import delivery_stream, landing_stream, replay_table
+from kerbside.streaming.sources import landing_stream, replay_table
 from tests.support import (
     DAY,
     HEADER,
@@ -28,6 +30,10 @@ from tests.support import (
 )
 
 
+def backdate(file, days):
+    os.utime(file, (time.time() - days * DAY,) * 2)
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
@@ -39,8 +45,10 @@ def land(spark, tmp_path):
     folder, numbers = tmp_path / "landing", count()
     folder.mkdir()
 
-    def land_rows(schema, *rows):
-        pq.write_table(arrow_table(rows, schema), folder / f"{next(numbers)}.parquet")
+    def land_rows(schema, *rows, days_old=0):
+        file = folder / f"{next(numbers)}.parquet"
+        pq.write_table(arrow_table(rows, schema), file)
+        backdate(file, days_old)
         return landing_stream(spark, str(folder), schema, files_per_batch=1)
 
     return land_rows
@@ -96,6 +104,7 @@ def test_the_leaderboard_follows_each_batch(spark, zones, land, output):
 
 def test_small_aggregates_keep_few_state_stores_in_a_wide_session(spark, awkward_dir, tmp_path):
     wide = derive_session(spark, {SHUFFLE_PARTITIONS: "2000"})
+    wide.conf.set = lambda *setting: pytest.fail(f"the caller's session was given {setting}")
     streams.stream_monthly_totals(wide, awkward_dir, str(tmp_path))
     assert 0 < len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) <= 32
     assert wide.conf.get(SHUFFLE_PARTITIONS) == "2000"
@@ -134,8 +143,18 @@ def test_a_correction_moves_a_trip_and_leaves_no_infinity_behind(spark, zones, l
     )
 
 
+def test_a_huge_payment_is_taken_back_exactly_though_the_zones_change(spark, zones, land, output):
+    sent, payments = datetime(2024, 1, 1), ["0.1", "3e38", "1e-45", "0", None]
+    rows = [(n, n, sent, False, *trip(driver_total_pay=pay)) for n, pay in enumerate(payments)]
+    feed.start_corrected_totals(land(MESSAGE_SCHEMA, *rows), zones, output).awaitTermination()
+    withdrawal, renamed = land(MESSAGE_SCHEMA, (9, 1, sent, True, *trip())), {"Brooklyn": "Kings"}
+    feed.start_corrected_totals(withdrawal, zones.replace(renamed), output).awaitTermination()
+    (total,) = rows_of(feed.corrected_totals(spark, output))
+    assert total == ("Brooklyn", date(2023, 1, 1), 4, 0.10000000149011612)
+
+
 def test_a_copy_counts_once_however_late_it_comes(spark, land, output, monkeypatch):
-    monkeypatch.setattr(feed, "_BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("kerbside.sources.store._MAX_FOLDERS_PER_PARTITION", 1)
     sent = datetime(2023, 1, 1, 1)
     on_time, late = (1, 1, sent, False, *trip()), (2, 1, sent, True, *trip(date=NEW_YEAR_2023 - 1))
     land(MESSAGE_SCHEMA, on_time, on_time)
@@ -159,14 +178,27 @@ def test_a_broken_file_is_set_aside_whole(spark, zones, land, output):
     assert_rows(refused, [("a;b\n1;2", "missing_columns")])
 
 
-def test_csv_files_are_loaded_as_they_land(spark, zones, tmp_path, output):
-    (tmp_path / "csv").mkdir()
-    for lines in (1, 2):
-        text = "\n".join([HEADER, *[",".join(trip())] * lines])
-        (tmp_path / "csv" / f"{lines}.csv").write_text(text)
-        stream = delivery_stream(spark, str(tmp_path / "csv"))
-        ingest.start_ingest(stream, zones, output).awaitTermination()
-    assert_rows(ingest.load_record(spark, output).select("rows_stored"), [(1,), (2,)])
+def test_every_csv_file_that_lands_is_recorded_once(spark, zones, tmp_path, output):
+    landing = tmp_path / "csv files"
+    landing.mkdir()
+
+    def deliver(name, lines, days_old=0):
+        (landing / name).write_text("\n".join([HEADER, *[",".join(trip())] * lines]))
+        backdate(landing / name, days_old)
+
+    deliver("x.csv", 1)
+    ingest.ingest_folder(str(landing), zones, output)
+    deliver("x.csv", 5)
+    deliver("_u.csv", 3)
+    deliver("old [1] 100%.csv", 2, days_old=60)
+    (landing / "empty.csv").touch()
+    (landing / "_SUCCESS").touch()
+    for _ in range(2):
+        ingest.ingest_folder(str(landing), zones, output, files_per_batch=3)
+    record = ingest.load_record(spark, output).select("accepted", "rows_stored")
+    assert_rows(record, [(True, 1), (True, 5), (True, 3), (True, 2), (False, 0)])
+    refused = ingest.refused_files(spark, output).select("file_name", "status")
+    assert_rows(refused, [("empty.csv", "empty")])
 
 
 def test_tables_are_protected_from_a_lost_checkpoint(spark, land, output):
@@ -177,10 +209,25 @@ def test_tables_are_protected_from_a_lost_checkpoint(spark, land, output):
         start_updating(land(TRIP_SCHEMA, trip()), output, print).awaitTermination()
 
 
-def test_a_table_with_enough_files_is_replayed_in_place(spark, land, output, tmp_path):
-    for _ in range(6):
-        land(TRIP_SCHEMA, trip())
-    stream, sizes = replay_table(spark, str(tmp_path / "landing"), TRIP_SCHEMA, output), []
-    start_updating(stream, output, lambda _, batch: sizes.append(batch.count())).awaitTermination()
-    assert sizes == [2, 2, 2]
-    assert not (tmp_path / "output" / "replay").exists()
+def test_a_file_stamped_long_ago_is_still_read(spark, zones, land, output):
+    for days_old in (0, 0, 60):
+        stream = enrich_trips(land(TRIP_SCHEMA, trip(), days_old=days_old), zones)
+        trips.start_running_totals(stream, output).awaitTermination()
+    assert trips.running_totals(spark, output).first().trip_count == 3
+
+
+@pytest.mark.parametrize("files", [1, 2, 6])
+def test_a_resumed_replay_takes_in_the_files_added_since(spark, land, output, tmp_path, files):
+    def batch_sizes():
+        stream, sizes = replay_table(spark, str(tmp_path / "landing"), TRIP_SCHEMA, output), []
+        start_updating(stream, output, lambda _, new: sizes.append(new.count())).awaitTermination()
+        return sizes
+
+    for _ in range(files):
+        land(TRIP_SCHEMA, *[trip()] * (6 // files))
+    first_run = batch_sizes()
+    assert sum(first_run) == 6 and len(first_run) > 1
+    for days_old in (0, 0, 0, 60):
+        land(TRIP_SCHEMA, trip(), days_old=days_old)
+    assert sum(batch_sizes()) == 4
+    assert batch_sizes() == []
