@@ -38,6 +38,7 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, scope: Sequence[str], hubs: HotKeys | None):
+        self.spark = edges.sparkSession
         self._scope, self._sender, self._hubs = list(scope), [*scope, "src"], hubs
         self._keys = [*self._sender, "shard"] if hubs else self._sender
         if hubs:

@@ -1,21 +1,25 @@
 """Distances from one vertex along directed trips."""
 
-import math
+from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import is_finite
-from kerbside.graph.adjacency import STEPS_PER_JOB, iterate, open_adjacency
+from kerbside.graph.adjacency import STEPS_PER_JOB, Adjacency, open_adjacency
 from kerbside.graph.property_graph import ENDS, PropertyGraph, ways_through
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import greatest_first
-from kerbside.sources.scratch import materialize
+from kerbside.sources.scratch import ScratchTable
 
 VertexId = int | str | None
 
-_STEPS_BEFORE_SHORTCUTS = 5 * STEPS_PER_JOB
+# Laying out the edges costs a shuffle of them all, so shortcuts are added several levels at a time.
+_JOBS_PER_LAYOUT = 4
+_LEVELS_PER_LAYOUT = 5
 # A vertex of a two-way chain has two edges in and two out.
 _MAX_WAYS_IN_CHAIN = 4
 
@@ -37,63 +41,89 @@ def shortest_paths(
     """The least ``miles`` and the fewest ``hops`` from ``source`` to every vertex, or null.
 
     The source is the busiest origin unless given. Only edges with a finite, positive ``length`` are
-    used. Distances advance by one edge per step, which settles a graph with hubs quickly. A graph
-    that does not settle is given shortcuts along its chains and is then solved to the end.
+    used. Distances advance by one edge per step, which settles a graph with hubs quickly. The
+    longer they keep moving, the longer the shortcuts that are added along the graph's chains.
     """
     usable = F.when((F.col(length) > 0) & is_finite(length), F.col(length).cast("double"))
-    links = materialize(graph.links(F.min(usable).alias("length")))
-    at_source = F.col("id") == F.lit(choose_source(graph, links, source))
-    edges = links.dropna().selectExpr(*ENDS, "length", "1L AS legs")
+    with ExitStack() as scratch:
+        links = scratch.enter_context(ScratchTable(graph.links(F.min(usable).alias("length"))))
+        origin = graph.vertex_ids().where(F.col("id") == F.lit(choose_source(graph, links, source)))
+        known = ScratchTable(origin.selectExpr("id", "0D AS miles", "0L AS hops", "true AS sends"))
+        edges = links.dropna().selectExpr(*ENDS, "length", "1L AS legs")
+        shortcuts = map(scratch.enter_context, _shortcut_levels(edges))
+        while not _has_settled(known := _relax(edges, known)):
+            edges = reduce(DataFrame.union, islice(shortcuts, _LEVELS_PER_LAYOUT), edges)
+    reached = known.read(graph.vertices.sparkSession).selectExpr("id", "miles", "int(hops) AS hops")
+    return graph.vertex_ids().join(reached, "id", "left")
 
-    reached = _relax(edges, at_source, _STEPS_BEFORE_SHORTCUTS)
-    if not reached.where("improved").isEmpty():
-        reached = _relax(_with_shortcuts(edges), at_source)
 
-    reached = reached.selectExpr("id", "miles", "int(hops) AS hops")
-    distances = {name: F.when(at_source, 0).otherwise(F.col(name)) for name in ("miles", "hops")}
-    return graph.vertex_ids().join(reached, "id", "left").withColumns(distances)
+def _has_settled(known: ScratchTable) -> bool:
+    return known.rows.where("sends").isEmpty()
 
 
-def _relax(edges: DataFrame, at_source: Column, steps: float = math.inf) -> DataFrame:
-    """Bellman-Ford for both distances at once; only vertices that have just ``improved`` send."""
+def _relax(edges: DataFrame, known: ScratchTable) -> ScratchTable:
+    """Carry Bellman-Ford on from the ``known`` distances, for a few jobs or until it settles."""
     with open_adjacency(edges) as adjacency:
+        for _ in range(_JOBS_PER_LAYOUT):
+            known = known.replace_with(_advance(adjacency, known.read(adjacency.spark)))
+            if _has_settled(known):
+                break
+    return known
 
-        def step(state: DataFrame) -> DataFrame:
-            arrived = adjacency.gather(
-                adjacency.spread(state).where("own OR improved"),
-                "min(if(own, miles, miles + length)) AS miles",
-                "min(if(own, hops, hops + legs)) AS hops",
-                "min(if(own, miles, NULL)) AS old_miles",
-                "min(if(own, hops, NULL)) AS old_hops",
-            )
-            improved = "NOT (miles <=> old_miles AND hops <=> old_hops) AS improved"
-            return arrived.selectExpr("id", "miles", "hops", improved)
 
-        origin = adjacency.vertices().where(at_source)
-        start = origin.selectExpr("id", "0D AS miles", "0L AS hops", "true AS improved")
-        return iterate(start, step, steps=steps, while_any="improved").read(edges.sparkSession)
+def _advance(adjacency: Adjacency, known: DataFrame) -> DataFrame:
+    """The distances after one job's steps. A vertex ``sends`` if it has just come nearer.
+
+    Only vertices that come nearer in this job pass through its steps. The known distances are
+    shuffled once, to tell which those are, and are merged with them at the end.
+    """
+    nearer = known.where("sends")
+    before = known.drop("sends").toDF("id", "known_miles", "known_hops").hint("shuffle_hash")
+    for _ in range(STEPS_PER_JOB):
+        arrived = adjacency.gather(
+            adjacency.spread(nearer).where("own OR sends"),
+            "min(miles + length) AS new_miles",
+            "min(hops + legs) AS new_hops",
+            "min(if(own, miles, NULL)) AS own_miles",
+            "min(if(own, hops, NULL)) AS own_hops",
+        )
+        old_miles, old_hops = "least(own_miles, known_miles)", "least(own_hops, known_hops)"
+        nearer = (
+            arrived.join(before, "id", "left")
+            .selectExpr(
+                "id",
+                f"least(new_miles, {old_miles}) AS miles",
+                f"least(new_hops, {old_hops}) AS hops",
+                f"NOT (miles <=> {old_miles} AND hops <=> {old_hops}) AS sends",
+                "own_miles",
+            )
+            .where("sends OR own_miles IS NOT NULL")
+            .drop("own_miles")
+        )
+    merged = nearer.union(known.withColumn("sends", F.lit(False))).groupBy("id")
+    return merged.agg(F.min("miles"), F.min("hops"), F.max("sends")).toDF(*known.columns)
 
 
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    """Add edges that span 2, 4, 8 and more legs of a chain. Real paths change no distance.
+def _shortcut_levels(edges: DataFrame) -> Iterator[ScratchTable]:
+    """Edges that span 2, then 4, 8 and more legs of a chain. Real paths change no distance.
 
     Only vertices with very few ways through them are bridged, so a level has at most a few edges
     per vertex.
     """
-    levels = [edges]
+    level = edges
     for _ in range(edges.count().bit_length()):
-        level = levels[-1]
         in_chain = ways_through(level).where(F.col("ways").between(1, _MAX_WAYS_IN_CHAIN))
-        middles = materialize(in_chain.selectExpr("id AS via"))
-        if middles.isEmpty():
-            break
-        into = lookup(level.toDF("src", "via", "length", "legs"), middles, "via")
-        onward = lookup(level.toDF("via", "dst", "next_length", "next_legs"), middles, "via")
-        spans = (
-            into.join(onward, "via")
-            .where("src != dst")
-            .groupBy(*ENDS)
-            .agg(F.expr("min(length + next_length)"), F.expr("min(legs + next_legs)"))
-        )
-        levels.append(materialize(spans.toDF(*edges.columns)))
-    return reduce(DataFrame.union, levels)
+        with ScratchTable(in_chain.selectExpr("id AS via")) as middles:
+            if middles.isEmpty():
+                return
+            into = lookup(level.toDF("src", "via", "length", "legs"), middles, "via")
+            onward = lookup(level.toDF("via", "dst", "next_length", "next_legs"), middles, "via")
+            spans = ScratchTable(
+                into.join(onward, "via")
+                .where("src != dst")
+                .groupBy(*ENDS)
+                .agg(F.expr("min(length + next_length)"), F.expr("min(legs + next_legs)"))
+                .toDF(*edges.columns)
+            )
+        yield spans
+        level = spans.rows

@@ -73,12 +73,12 @@ class PropertyGraph:
         """Parallel edges merged: one row per directed pair of vertices, with its ``trip_count``.
 
         ``figures`` are further aggregates, and ``by`` names edge columns that keep edges apart.
-        Merging comes before any join, so a busy route costs one row from then on.
+        Merging comes first, so the edges are read once and a busy route costs one row from then on.
         """
-        links = self._merge(*figures, by=by)
+        links = merged = materialize(self._merge(*figures, by=by))
         for end in ENDS:
             ids = self.vertices.select(F.col("id").alias(end))
-            links = lookup(links, ids, end, "left_semi", profile=self.edges)
+            links = lookup(links, ids, end, "left_semi", profile=merged)
         return links
 
     def ties(self) -> DataFrame:
@@ -118,7 +118,7 @@ class PropertyGraph:
 
         The condition sees the records ``src`` and ``dst``, and ``edge`` with its ``trip_count``.
         """
-        return self._triplets_of(self._merge()).where(condition)
+        return self._triplets_of(materialize(self._merge())).where(condition)
 
     def pairs_where(self, condition: Column | str, attributes: Sequence[str] = AREA) -> DataFrame:
         """``links_where`` as both ids, the source's ``attributes`` and the ``trip_count``."""
@@ -159,7 +159,7 @@ class PropertyGraph:
         rows = edges.select(*ENDS, F.struct("*").alias("edge"))
         for end in ENDS:
             records = self.vertices.select(F.col("id").alias(end), F.struct("*").alias(f"_{end}"))
-            rows = lookup(rows, records, end, profile=self.edges)
+            rows = lookup(rows, records, end, profile=edges)
         return rows.select("_src", "edge", "_dst").toDF("src", "edge", "dst")
 
 

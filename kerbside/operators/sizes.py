@@ -15,6 +15,8 @@ from kerbside.session import broadcast_bytes
 
 # A table this many times below a limit on disk is within it even when decompressed.
 _COMPRESSION_MARGIN = 1000
+# The size of a few columns is only guessed from that of the files, and may be this far too high.
+_PRUNING_MARGIN = 16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -37,12 +39,24 @@ def measured_bytes(frame: DataFrame) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a table is within ``spark.kerbside.broadcastBytes``.
 
-    File sizes understate compressed columns, so all but the very smallest tables are measured.
+    File sizes understate compressed columns, so a table is measured unless it is plainly tiny, or
+    is read whole from files that are plainly too large.
     """
     limit = broadcast_bytes(frame.sparkSession)
     if limit <= 0:
         return False
-    return estimated_bytes(frame) * _COMPRESSION_MARGIN <= limit or measured_bytes(frame) <= limit
+    estimate = estimated_bytes(frame)
+    if estimate > limit * _PRUNING_MARGIN and _is_plain_scan(frame):
+        return False
+    return estimate * _COMPRESSION_MARGIN <= limit or measured_bytes(frame) <= limit
+
+
+def _is_plain_scan(frame: DataFrame) -> bool:
+    """Whether a frame has every row of some files. Estimates ignore filters and grouping."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -1,4 +1,5 @@
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from kerbside.graph.components import same_area_components, strong_components
 from kerbside.graph.pagerank import pagerank, personalized_pagerank, top_ranked
 from kerbside.graph.paths import shortest_paths
 from kerbside.graph.property_graph import PropertyGraph
+from kerbside.graph.triangles import triangle_counts
 from kerbside.plans import spot_graph
+from kerbside.sources.scratch import shared_folder
 from kerbside.sources.tables import read_table
 from tests.awkward_tables import SPOT_SCHEMA, SPOT_TRIP_SCHEMA, awkward_spot_graph, write_tables
 from tests.graph_by_hand import SmallGraph
@@ -86,6 +89,36 @@ def test_distances_along_long_chains_are_found_in_few_steps(spark, steps_taken):
     assert len(steps_taken) < 75
 
 
+def test_distances_carry_on_where_no_chain_can_be_bridged(spark, steps_taken):
+    layers = [range(first, first + 3) for first in range(0, 120, 3)]
+    graph, small = graphs_of(spark, [(a, b) for x, y in pairwise(layers) for a in x for b in y])
+    assert_rows(shortest_paths(graph), small.shortest_paths())
+    assert len(steps_taken) < 50
+
+
+@pytest.mark.parametrize("analysis", [PropertyGraph.degrees, triangle_counts])
+def test_raw_edges_are_read_once_without_broadcasts(spark_at_scale, analysis):
+    graph, _ = graphs_of(spark_at_scale, [(1, 2), (2, 3), (3, 1), (3, 1)])
+    reads = spark_at_scale.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    edges = graph.edges.mapInArrow(counted, graph.edges.schema)
+    assert len(rows_of(analysis(PropertyGraph(graph.vertices, edges)))) == 3
+    assert reads.value == 4
+
+
+@pytest.mark.parametrize("analysis", [strong_components, same_area_components])
+def test_superseded_scratch_tables_are_discarded(spark, analysis):
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("table-*"))
+    assert analysis(graphs(spark, *awkward_spot_graph())[0]).count() == 30
+    assert len(set(folder.glob("table-*")) - before) <= 3
+
+
 def test_cycles_joined_one_way_stay_apart(spark):
     pairs = [*pairwise(range(24)), *((first + 2, first) for first in range(0, 24, 3))]
     graph, small = graphs_of(spark, pairs)

@@ -77,6 +77,13 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
     assert fits_broadcast(repetitive.limit(100))
 
 
+def test_a_plainly_large_table_is_not_even_measured(spark, monkeypatch):
+    large = materialize(derive_session(spark, {BROADCAST_BYTES: "1000"}).range(50_000))
+    assert fits_broadcast(large.where("id < 5"))
+    monkeypatch.delattr("kerbside.operators.sizes.measured_bytes")
+    assert not fits_broadcast(large.selectExpr("id AS key"))
+
+
 def test_nested_values_are_measured(spark):
     nested = spark.sql(
         "SELECT struct(repeat('x', 1000) AS text) AS record, sequence(1L, 1000L) AS numbers,"

@@ -8,6 +8,7 @@ from kerbside.operators.ranking import (
     greatest_first,
     number_in_order,
     number_within_groups,
+    sum_before,
     top_k,
     top_n_per_group,
 )
@@ -71,3 +72,11 @@ def test_nan_ranks_first_and_null_last(spark):
     rows = [(NAN, "z"), (2.0, "B"), (2.0, "a"), (2.0, None), (None, "a")]
     frame = table(spark, rows[::-1], "score double, tie string")
     assert_rows(top_k(frame, greatest_first("score", "tie"), 9), rows, ordered=True)
+
+
+def test_running_sums_cross_tasks_and_keep_groups_apart(any_spark):
+    sizes = {"hot": 200, "cold": 2, None: 3}
+    rows = [(key, n, n * n) for key, size in sizes.items() for n in range(size)]
+    frame = table(any_spark, rows, "key string, n int, value bigint")
+    expected = [(key, n, value, sum(m * m for m in range(n))) for key, n, value in rows]
+    assert_rows(sum_before(frame, ["key"], ["n"], "value", "before"), expected)
