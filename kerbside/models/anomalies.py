@@ -5,6 +5,8 @@ length and profit by the pay, so the deviations are nearly independent, and a tr
 its values do not fit together even if each is common by itself.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,18 +16,21 @@ from kerbside.operators.grouping import aggregate_sets
 from kerbside.operators.joins import lookup
 from kerbside.schema import MEASURES, ROUTE
 
+# Each measure's peer groups, widest first. A trip of a rare business is judged by the wider one.
 _PEERS = {
-    "trip_length": ROUTE,
-    "request_to_pickup": ("pickup_location", "time_of_day"),
-    "driver_total_pay": ("business", "time_of_day", "length_band"),
-    "rideshare_profit": ("business", "time_of_day", "pay_band"),
+    "trip_length": [ROUTE],
+    "request_to_pickup": [("pickup_location", "time_of_day")],
+    "driver_total_pay": [("length_band",), ("business", "time_of_day", "length_band")],
+    "rideshare_profit": [("business", "time_of_day", "pay_band")],
 }
 # Bands about 10% wide on the logarithmic scale.
 _BANDS_PER_UNIT = 10
-# Every peer group is padded with this many average trips, so that tiny groups can be judged too.
+# A peer group is padded with this many average trips of the next wider one, or of the whole city.
 _PRIOR_TRIPS = 2
 # Differences of under about 2% never count as unusual, however alike the peers are.
 _MIN_SPREAD = 0.02
+# About the deviation of a tenfold value among the most alike peers.
+_NOT_FINITE_DEVIATION = 100.0
 
 
 def anomaly_scores(trips: DataFrame) -> DataFrame:
@@ -33,7 +38,8 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
 
     The score is the length of the vector of five deviations, in standard deviations: those of the
     four measures, and how much rarer than usual the route is. Ordinary trips score about 2. A
-    measure that is missing or not finite adds nothing; ``quality.with_faults`` reports those.
+    measure that is infinite or NaN deviates very far. A missing one adds nothing;
+    ``quality.with_faults`` reports those.
     """
     scaled = trips.withColumns(
         {f"{name}_log": F.when(is_finite(name), signed_log(name)) for name in MEASURES}
@@ -44,17 +50,20 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
         }
     )
     moments = [moment for name in MEASURES for moment in _moments(name)]
-    groups = aggregate_sets(
-        scaled, {**_PEERS, "city": ()}, [F.count("*").alias("route_trips"), *moments]
-    )
-    city = groups["city"].fillna(0).first()
-
-    deviations = {"route": _route_rarity(groups["trip_length"])}
-    for name, keys in _PEERS.items():
-        extra = ["route_trips"] if keys == ROUTE else []
-        peers = groups[name].select(*keys, *_moment_names(name), *extra)
-        scaled = lookup(scaled, peers, keys, match_nulls=True)
-        deviations[name] = F.zeroifnull(F.abs(_deviation(name, city)))
+    key_sets = {",".join(keys): keys for keys in chain([()], *_PEERS.values())}
+    groups = aggregate_sets(scaled, key_sets, [F.count("*").alias("route_trips"), *moments])
+    city = groups[""].fillna(0).first()
+
+    deviations = {"route": _route_rarity(groups[",".join(ROUTE)])}
+    for name, levels in _PEERS.items():
+        scaled = scaled.withColumns(_usual_in_city(name, city))
+        for keys in levels:
+            extra = ["route_trips"] if keys == ROUTE else []
+            peers = groups[",".join(keys)].select(*keys, *_moment_names(name), *extra)
+            scaled = lookup(scaled, peers, keys, match_nulls=True)
+            scaled = scaled.withColumns(_usual_among_peers(name)).drop(*_moment_names(name))
+        impossible = F.when(~is_finite(name), _NOT_FINITE_DEVIATION)
+        deviations[name] = impossible.otherwise(F.zeroifnull(F.abs(_deviation(name))))
 
     sizes = {reason: F.col(f"{reason}_deviation") for reason in deviations}
     largest = F.greatest(*sizes.values())
@@ -78,16 +87,26 @@ def _moments(measure: str) -> list[Column]:
     return [moment.alias(name) for moment, name in zip(moments, _moment_names(measure))]
 
 
-def _deviation(measure: str, city: Row | None) -> Column:
-    """The z-score among the peers without the trip itself, so that an outlier cannot hide."""
+def _usual_in_city(measure: str, city: Row | None) -> dict[str, Column]:
+    """The measure's ``_mean`` and ``_mean_square`` over all trips."""
+    count, total, squares = (city[name] if city else 0 for name in _moment_names(measure))
+    sums = {f"{measure}_mean": total, f"{measure}_mean_square": squares}
+    return {name: F.lit(summed / max(count, 1)) for name, summed in sums.items()}
+
+
+def _usual_among_peers(measure: str) -> dict[str, Column]:
+    """Both refined by the peers without the trip itself, so that an outlier cannot hide."""
     value = F.col(f"{measure}_log")
     count, total, squares = map(F.col, _moment_names(measure))
-    all_count, all_total, all_squares = (city[n] if city else 0 for n in _moment_names(measure))
-    prior = _PRIOR_TRIPS / max(all_count, 1)
+    sums = {f"{measure}_mean": total - value, f"{measure}_mean_square": squares - value * value}
     others = count - 1 + _PRIOR_TRIPS
-    mean = (total - value + prior * all_total) / others
-    variance = (squares - value * value + prior * all_squares) / others - mean * mean
-    return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))
+    return {name: (summed + _PRIOR_TRIPS * F.col(name)) / others for name, summed in sums.items()}
+
+
+def _deviation(measure: str) -> Column:
+    mean = F.col(f"{measure}_mean")
+    variance = F.col(f"{measure}_mean_square") - mean * mean
+    return (F.col(f"{measure}_log") - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))
 
 
 def _route_rarity(routes: DataFrame) -> Column:

@@ -4,22 +4,25 @@ Trips with equal categories look the same to such a model. So they are first mer
 cells, and the fit, however many passes it needs, never reads the trips again.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.literals import constant
+from kerbside.models.convergence import check_convergence
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import ScratchTable
 
-# The limit of Spark's direct least-squares solver. The rarest values beyond it count as unseen.
-_MAX_CATEGORIES = 4096
+_MAX_ITERATIONS = 500
+_CELLS_PER_TASK = 250_000
 # Keeps the equations solvable: the categories of one feature add up to the intercept.
 _MIN_PENALTY = 1e-7
 
@@ -55,26 +58,37 @@ def fit_effects(
     trips: DataFrame,
     features: Mapping[str, Column],
     target: Column,
-    regression: LinearRegression | GeneralizedLinearRegression,
+    regression: LinearRegression | LogisticRegression,
     prior_trips: float,
 ) -> CategoryEffects:
-    """Fit one effect per category of each feature. Without any trips, all effects are 0.
+    """Fit one effect for every category of each feature. Without any trips, all effects are 0.
 
     A ridge penalty worth about ``prior_trips`` trips keeps rare categories from extreme effects.
+    The solver is iterative, so there may be any number of them.
     """
-    categories = F.array(*(_term(name, F.col(name)) for name in features))
-    merged = trips.groupBy(*(value.alias(name) for name, value in features.items())).agg(
+    keys = [value.alias(name) for name, value in features.items()]
+    # A classifier needs each outcome in a cell of its own.
+    outcome = [target] if isinstance(regression, LogisticRegression) else []
+    merged = trips.groupBy(*keys, *outcome).agg(
         F.count("*").alias("weight"), F.avg(target).alias("label")
     )
-    with ScratchTable(merged) as cells:
-        (trip_count,) = cells.agg(F.sum("weight")).first()
+    terms = F.array(*(_term(name, F.col(name)) for name in features)).alias("terms")
+    with ScratchTable(merged.select(terms, "weight", "label")) as cells:
+        cell_count, trip_count = cells.agg(F.count("*"), F.sum("weight")).first()
         if not trip_count:
             return CategoryEffects(0.0, {})
-        one_hot = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_CATEGORIES)
-        penalty = max(prior_trips / trip_count, _MIN_PENALTY)
-        weighted = regression.copy().setParams(weightCol="weight", regParam=penalty)
-        fitted = Pipeline(stages=[one_hot, weighted]).fit(cells.withColumn("terms", categories))
-    encoder, model = fitted.stages
+        # A fixed layout makes the solver's sums, and so its path, repeatable.
+        laid_out = cells.repartition(math.ceil(cell_count / _CELLS_PER_TASK), "terms")
+        one_hot = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
+        weighted = regression.copy().setParams(
+            weightCol="weight",
+            regParam=max(prior_trips / trip_count, _MIN_PENALTY),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+        )
+        pipeline = Pipeline(stages=[one_hot, weighted])
+        encoder, model = pipeline.fit(laid_out.sortWithinPartitions("terms", "label")).stages
+        check_convergence("the regression", model.summary.totalIterations, _MAX_ITERATIONS)
     effects = dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist()))
     return CategoryEffects(model.intercept, effects)
 

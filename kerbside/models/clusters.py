@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.calendar import timestamp_seconds, utc_hour
+from kerbside.models.convergence import check_convergence
 from kerbside.sources.scratch import materialize
 
 _QUARTERS = range(4)
 _QUARTER_HOURS = 6
+_MAX_ITERATIONS = 300
 
 
 def demand_profiles(spots: DataFrame, spot_trips: DataFrame) -> DataFrame:
@@ -36,8 +38,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 0) -> DataFram
     k = points.limit(k).count()
     if k < 2:
         return profiles.selectExpr("id", "trip_count", "0 AS cluster_id", "0D AS distance")
-    kmeans = KMeans(k=k, seed=seed, maxIter=100, weightCol="count", predictionCol="cluster_id")
-    assigned = kmeans.fit(points).transform(profiles.withColumn("features", features))
+    kmeans = KMeans(k=k, seed=seed, weightCol="count", predictionCol="cluster_id")
+    model = kmeans.setMaxIter(_MAX_ITERATIONS).fit(points)
+    check_convergence("k-means", model.summary.numIter, _MAX_ITERATIONS)
+    assigned = model.transform(profiles.withColumn("features", features))
 
     profile = F.col("profile")
     mean = F.array(*(F.avg(profile[quarter]) for quarter in _QUARTERS))

@@ -16,8 +16,6 @@ from kerbside.analytics.tallies import tally
 from kerbside.sources.scratch import materialize
 
 _WEEK = 7
-_HISTORY_WEEKS = 52
-_HISTORY_DAYS = _HISTORY_WEEKS * _WEEK
 # How much a week counts towards a location's share, relative to the week after it.
 _FADING = 0.96
 # At this many trips on a weekday, a location's own pattern and the city's weigh the same.
@@ -48,18 +46,18 @@ def forecast_daily_demand(trips: DataFrame, start: date, days: int = 28) -> Data
 
 
 def _city_history(daily: DataFrame) -> np.ndarray:
-    """The whole city's trips on the days of the past year, one row per week."""
-    offsets = range(-_HISTORY_DAYS, 0)
-    recent = daily.where(F.col("offset").between(offsets[0], offsets[-1]))
-    counts = dict(recent.groupBy("offset").sum("trip_count").collect())
-    return np.array([counts.get(offset, 0) for offset in offsets], float).reshape(-1, _WEEK)
+    """The whole city's trips on every day since its first, one row per week."""
+    counts = dict(daily.where("offset < 0").groupBy("offset").sum("trip_count").collect())
+    days = np.zeros(-(min(counts, default=-1) // _WEEK) * _WEEK)
+    days[list(counts)] = list(counts.values())
+    return days.reshape(-1, _WEEK)
 
 
 def _location_histories(daily: DataFrame, days: int) -> DataFrame:
     """Each location's faded ``volume``, its ``pattern`` by weekday, and its ``actual`` counts."""
     offset, count = F.col("offset"), F.col("trip_count")
     weeks_ago = -F.floor(offset / _WEEK)
-    faded = F.when(weeks_ago.between(1, _HISTORY_WEEKS), count * F.pow(_FADING, weeks_ago))
+    faded = F.when(offset < 0, count * F.pow(_FADING, weeks_ago))
     pattern = (F.zeroifnull(F.sum(F.when(_weekday() == day, faded))) for day in range(_WEEK))
     outcomes = F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, count)))
     return (
@@ -76,7 +74,7 @@ def _location_histories(daily: DataFrame, days: int) -> DataFrame:
 
 def _forecast(city: np.ndarray, days: int) -> Column:
     """The city's forecast for the week, times the location's share of it on that weekday."""
-    faded = _FADING ** np.arange(_HISTORY_WEEKS, 0, -1) @ city
+    faded = _FADING ** np.arange(len(city), 0, -1) @ city
     city_volume = float(faded.sum()) or 1.0
     city_weeks = F.lit(_extend_trend(_full_weeks(city), weeks=days // _WEEK + 1))
     expected = F.col("volume") * F.lit((faded / city_volume).tolist())[_weekday()]
@@ -89,9 +87,9 @@ def _weekday() -> Column:
 
 
 def _full_weeks(history: np.ndarray) -> list[float]:
-    """Weekly totals since the first trip, without the week it fell in unless that is the last."""
-    weeks = np.trim_zeros(history.sum(axis=1), "f").tolist()
-    return weeks[1:] or weeks or [0.0]
+    """Weekly totals, without the first if the trips began part-way through it and others follow."""
+    began_late = history[0, 0] == 0 and len(history) > 1
+    return history[int(began_late) :].sum(axis=1).tolist()
 
 
 def _extend_trend(totals: Sequence[float], weeks: int) -> list[float]:

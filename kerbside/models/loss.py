@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from kerbside.models.categorical import CategoryEffects, fit_effects, split_at
 
 def fit_loss_model(trips: DataFrame) -> CategoryEffects:
     """Fit a logistic regression to the enriched trips that have a finite profit."""
-    regression = GeneralizedLinearRegression(family="binomial", tol=1e-4)
+    regression = LogisticRegression(family="binomial")
     target = F.col("is_loss").cast("double")
     return fit_effects(_labelled(trips), _features(), target, regression, prior_trips=5.0)
 

@@ -16,7 +16,7 @@ def fit_wait_model(trips: DataFrame) -> CategoryEffects:
     The model is linear in the logarithm of the wait, so effects multiply, and it predicts the
     typical wait rather than a mean that a few very long ones pull up.
     """
-    regression = LinearRegression(solver="normal", standardization=False)
+    regression = LinearRegression(solver="l-bfgs")
     target = F.log1p("request_to_pickup")
     return fit_effects(_plausible(trips), _features(), target, regression, prior_trips=1.0)
 

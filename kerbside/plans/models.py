@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.calendar import dates_as_text
-from kerbside.models import anomalies, clusters, forecast, loss, pay, wait
+from kerbside.graph.property_graph import PropertyGraph
+from kerbside.models import anomalies, clusters, forecast, loss, new_routes, pay, wait
 from kerbside.plans.common import WITH_ENRICHED, read_enriched
 from kerbside.schema import TRIP_COLUMNS
 from kerbside.sources.tables import read_table
@@ -56,6 +57,14 @@ def spot_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_profiles(clusters.demand_profiles(spots, trips))
 
 
+def new_route_prediction(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END
+) -> DataFrame:
+    """Each spot's ten likeliest new destinations, and whether a trip went there after a cutoff."""
+    graph = PropertyGraph(*(read_table(spark, data_dir, name) for name in ("spots", "spot_trips")))
+    return new_routes.score_later_routes(graph, cutoff)
+
+
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with a score for how unusual it is, and the main reason."""
     trips = read_enriched(spark, data_dir).select(*TRIP_COLUMNS)

@@ -2,17 +2,21 @@
 
 import math
 import random
-from datetime import date
+from collections import defaultdict
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.analytics.enrichment import enrich_trips
+from kerbside.graph.property_graph import PropertyGraph
 from kerbside.models.anomalies import anomaly_scores
 from kerbside.models.clusters import cluster_profiles
+from kerbside.models.convergence import ConvergenceWarning
 from kerbside.models.forecast import forecast_daily_demand
 from kerbside.models.loss import score_later_losses
+from kerbside.models.new_routes import score_later_routes
 from kerbside.models.pay import fit_pay_lines
 from kerbside.models.wait import score_later_waits
 from kerbside.plans import models
@@ -25,6 +29,8 @@ from tests.support import DAY, NEW_YEAR_2023, assert_rows, rows_of, table, trip
 
 CUTOFF = date(2024, 1, 1)
 
+pytestmark = pytest.mark.filterwarnings("error::kerbside.models.convergence.ConvergenceWarning")
+
 
 def pandas_of(frame):
     return frame.toArrow().to_pandas()
@@ -89,6 +95,25 @@ def test_models_cope_with_no_history_or_no_variety(enriched, earlier, wait, loss
     assert chance == pytest.approx(loss, abs=1e-3)
 
 
+def test_a_busy_category_keeps_its_effect_among_thousands_of_rare_ones(enriched):
+    def rare(day):
+        return [trip(time_of_day=n, date=NEW_YEAR_2023 + day * DAY) for n in range(4200)]
+
+    slow = {"business": "Slow", "request_to_pickup": 900, "rideshare_profit": -1}
+    later = [trip(date=NEW_YEAR_2023 + 371 * DAY, **fields) for fields in (slow, {})]
+    trips = enriched([*rare(0), *rare(1), *[trip(**slow), trip()] * 2000, *later])
+    waits = dict(rows_of(score_later_waits(trips, CUTOFF).select("business", "predicted_wait")))
+    assert waits == pytest.approx({"Slow": 900, "Uber": 60}, rel=0.02)
+    losses = dict(rows_of(score_later_losses(trips, CUTOFF).select("business", "loss_probability")))
+    assert losses == pytest.approx({"Slow": 1, "Uber": 0}, abs=0.05)
+
+
+def test_a_fit_that_is_cut_off_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("kerbside.models.categorical._MAX_ITERATIONS", 2)
+    with pytest.warns(ConvergenceWarning):
+        models.wait_time_model(spark, awkward_dir)
+
+
 def test_forecast_beats_repeating_last_week(spark, data_dir, history):
     counts = history.groupby(["pickup_location", "date"]).size().to_dict()
     forecast = rows_of(models.daily_demand_forecast(spark, data_dir))
@@ -110,6 +135,13 @@ def test_forecast_continues_a_weekly_pattern_and_ignores_the_future(enriched):
     assert_rows(forecast, expected)
 
 
+def test_a_trip_of_over_a_year_ago_moves_the_forecast(enriched):
+    recent = [trip(date=NEW_YEAR_2023 + day * DAY) for day in range(330, 365)]
+    old = trip(pickup_location=2, date=NEW_YEAR_2023 - 55 * DAY)
+    forecast = forecast_daily_demand(enriched([*recent, old]), CUTOFF, days=1)
+    assert 0.001 < forecast.where("pickup_location = '2'").first().forecast_trips < 0.1
+
+
 def test_a_location_seen_only_long_ago_is_forecast_as_quiet(enriched):
     forecast = forecast_daily_demand(enriched([trip(date=0), trip(date=None)]), CUTOFF, days=1)
     assert_rows(forecast, [("1", CUTOFF, 0, 0.0)])
@@ -171,6 +203,49 @@ def test_values_that_do_not_fit_together_score_highest(enriched):
     assert max(rows_of(top))[0] == date(1970, 1, 5)
 
 
+def test_infinite_and_tenfold_pay_among_real_trips_rank_in_the_top_twentieth(spark, data_dir):
+    trips = read_enriched(spark, data_dir)
+    sound = "driver_total_pay BETWEEN 5 AND 50 AND trip_length BETWEEN 1 AND 10"
+    lot = F.when(F.expr(sound), F.pmod(F.hash(*trips.columns), F.lit(1000)))
+    factor = F.when(lot == 0, math.inf).when(lot == 1, math.nan).when(lot == 2, 10).otherwise(1)
+    planted = trips.withColumns({"factor": factor, "driver_total_pay": factor * trips[MEASURES[2]]})
+    scored = pandas_of(anomaly_scores(planted))
+    scored["flagged"] = scored.anomaly_score.rank(pct=True) > 0.95
+    for kind in (~np.isfinite(scored.factor), scored.factor == 10):
+        assert kind.sum() > 20 and scored[kind].flagged.all()
+        assert (scored[kind].main_reason == "driver_total_pay").mean() > 0.8
+
+
+def test_new_routes_are_new_complete_and_often_driven(spark, folder, data_dir):
+    spots = set(pandas_of(read_table(spark, folder, "spots")).id)
+    earlier, later = defaultdict(set), defaultdict(set)
+    for src, dst, _, moment in rows_of(read_table(spark, folder, "spot_trips")):
+        if moment and src != dst and {src, dst} <= spots:
+            (later if moment.date() >= CUTOFF else earlier)[src].add(dst)
+    predicted = pandas_of(models.new_route_prediction(spark, folder))
+    assert set(predicted.src) == earlier.keys()
+    best_first = predicted.sort_values(["score", "dst"], ascending=[False, True])
+    for src, rows in best_first.groupby("src"):
+        candidates = spots - earlier[src] - {src}
+        assert list(rows.prediction_rank) == list(range(1, min(10, len(candidates)) + 1))
+        assert rows.dst.is_unique and set(rows.dst) <= candidates
+        assert list(rows.driven_later) == [dst in later[src] for dst in rows.dst]
+    new = sum(len(later[src] - known) for src, known in earlier.items())
+    assert folder != data_dir or predicted.driven_later.sum() >= 0.4 * new
+
+
+def test_a_partner_of_a_partner_comes_first_whatever_happens_later(spark):
+    def predict(*later):
+        trips = [(*pair, datetime(2023, 5, 1)) for pair in [(1, 2), (3, 2), (4, 5), (6, 5)]]
+        trips += [(*pair, datetime(2024, 1, 1)) for pair in later]
+        edges = table(spark, trips, "src bigint, dst bigint, pickup_at timestamp_ntz")
+        return sorted(rows_of(score_later_routes(PropertyGraph(spark.range(1, 7), edges), CUTOFF)))
+
+    plain = predict()
+    assert [dst for src, _, dst, *_ in plain if src == 1] == [3, 5, 4, 6]
+    assert [row[:-1] for row in predict(*[(1, 6)] * 9)] == [row[:-1] for row in plain]
+
+
 def test_every_odd_trip_gets_a_finite_score(spark, tmp_path):
     extremes = [trip(**dict.fromkeys(MEASURES, value)) for value in ("3e38", "-3e38", "-2e9")]
     folder = write_tables(tmp_path, trips=awkward_trips(200) + extremes, zones=AWKWARD_ZONES)
