@@ -121,7 +121,7 @@ def routes_by_business(trips: DataFrame, businesses: Sequence[str] = BUSINESSES)
     Routes are told apart by name, so zones of one name merge. Other businesses count nowhere, but
     their routes appear. This is a single aggregation, so ``trips`` may be a stream.
     """
-    cells = {f"{_column_name(business)}_count": business for business in businesses}
+    cells = {f"{business_column(business)}_count": business for business in businesses}
     if len(cells.keys() - {"total_count"}) < len(businesses):
         raise ValueError(f"the businesses {list(businesses)} do not give distinct column names")
     route = zone_route_label().alias("route")
@@ -136,6 +136,11 @@ def top_routes_by_business(
     return top_k(routes_by_business(trips, businesses), greatest_first("total_count", "route"), k)
 
 
+def business_column(label: str) -> str:
+    """A business's name as part of a column name."""
+    return "".join(letter if letter.isalnum() else "_" for letter in label.lower())
+
+
 def _monthly_report(trips: DataFrame, figure: Column) -> DataFrame:
     months = tally(trips, "business", "month")
     return months.select(business_month_label().alias("business"), figure).orderBy("business")
@@ -150,7 +155,3 @@ def _busiest_per_month(trips: DataFrame, borough: str, n: int) -> DataFrame:
 def _pickups_by_period(trips: DataFrame) -> DataFrame:
     keys = ("pickup_borough", "time_of_day")
     return tally(trips, *keys).select(*keys, "trip_count")
-
-
-def _column_name(label: str) -> str:
-    return "".join(letter if letter.isalnum() else "_" for letter in label.lower())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics import demand, earnings, routes, waits
+from kerbside.analytics import comparison, demand, earnings, routes, waits
 from kerbside.analytics.enrichment import enrich_trips, with_pickup_seconds
 from kerbside.functions.calendar import dates_as_text
 from kerbside.plans.common import WITH_ENRICHED, read_enriched, read_trips_and_zones
@@ -185,3 +185,24 @@ FROM enriched
 WHERE trip_length > 0 AND isfinite(trip_length) AND isfinite(driver_total_pay)
       AND isfinite(rideshare_profit)
 GROUP BY 1, 2"""
+
+
+def business_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two named businesses' waits, pay and profit on the same routes and periods."""
+    return comparison.like_for_like(read_enriched(spark, data_dir))
+
+
+BUSINESS_LIKE_FOR_LIKE_SQL = f"""{WITH_ENRICHED},
+cells AS (
+  SELECT pickup_borough, measure, count(*) AS trips,
+         sum(count(*)) OVER (PARTITION BY pickup_borough, measure) AS all_trips,
+         avg(value) FILTER (business = 'Uber') AS uber,
+         avg(value) FILTER (business = 'Lyft') AS lyft
+  FROM enriched UNPIVOT (
+    value FOR measure IN (request_to_pickup, driver_total_pay, rideshare_profit))
+  WHERE business IN ('Uber', 'Lyft') AND isfinite(value)
+  GROUP BY pickup_borough, measure, pickup_location, dropoff_location, time_of_day)
+SELECT pickup_borough, measure, count(*) AS matched_cells, sum(trips)::BIGINT AS matched_trips,
+       sum(trips) / any_value(all_trips) AS matched_share,
+       sum(trips * uber) / sum(trips) AS uber_mean, sum(trips * lyft) / sum(trips) AS lyft_mean
+FROM cells WHERE uber + lyft IS NOT NULL GROUP BY 1, 2"""

@@ -32,22 +32,24 @@ def output_store(spark: SparkSession, output: str | None) -> TableStore:
 TRIP_FIELDS_SQL = ", ".join(TRIP_COLUMNS)
 
 _NUMBER = r" *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity) *"
-_MEASURES_SQL = ", ".join(
-    f"CASE WHEN regexp_full_match({name}, '{_NUMBER}') THEN TRY_CAST({name} AS FLOAT) END AS {name}"
-    for name in MEASURES
-)
 _WHOLE_SECONDS = r"TRY_CAST(regexp_extract(date, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS BIGINT)"
 SECONDS_SQL = (
     f"CASE WHEN {_WHOLE_SECONDS} BETWEEN -62135596800 AND 253402300799 THEN {_WHOLE_SECONDS} END"
 )
 
 
+def measure_sql(text: str) -> str:
+    """A text expression read as a measure."""
+    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({text} AS FLOAT) END"
+
+
 def enrichment_sql(source: str) -> str:
     """The common table expressions ``typed`` and ``enriched`` over a relation of raw trips."""
+    measures = ", ".join(f"{measure_sql(name)} AS {name}" for name in MEASURES)
     return f"""
 timed AS (SELECT *, {SECONDS_SQL} AS seconds, make_timestamp(seconds * 1000000) AS moment
           FROM {source}),
-typed AS (SELECT * REPLACE ({_MEASURES_SQL}, strftime(moment, '%Y-%m-%d') AS date),
+typed AS (SELECT * REPLACE ({measures}, strftime(moment, '%Y-%m-%d') AS date),
                  month(moment)::INTEGER AS month, strftime(moment, '%Y-%m') AS year_month
           FROM timed),
 enriched AS (

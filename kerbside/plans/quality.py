@@ -5,14 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics import quality
 from kerbside.analytics.revisions import revisions_by_business
 from kerbside.plans.common import (
+    SECONDS_SQL,
     TRIP_FIELDS_SQL,
     enrichment_sql,
+    measure_sql,
     output_store,
     read_trips_and_zones,
 )
+from kerbside.schema import MEASURES, ROUTE, TRIP_COLUMNS
 from kerbside.session import bulk_load_session
 from kerbside.sources.tables import read_table
-from kerbside.warehouse.quarantine import quarantined_trips, validate_trips
+from kerbside.warehouse.quarantine import (
+    quarantined_trips,
+    repair_record,
+    store_repaired_trips,
+    validate_trips,
+)
 
 
 def trip_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,6 +45,47 @@ SELECT text.*, concat_ws(',',
 FROM typed WHERE faults <> ''"""
 
 
+def trip_repair_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mend misspelt ids, labels, numbers and dates, and store the usable trips as a data folder."""
+    store = output_store(spark, output)
+    store_repaired_trips(store, *read_trips_and_zones(bulk_load_session(spark), data_dir))
+    store.commit()
+    return repair_record(store)
+
+
+def _mended_sql(name: str) -> str:
+    trimmed = f"trim({name}, ' ' || chr(160))"
+    if name in ROUTE:
+        bare = rf"regexp_replace({trimmed}, '^0+|\.0$', '', 'g')"
+        return f"if({name} NOT IN (FROM ids) AND {bare} IN (FROM ids), {bare}, {name})"
+    if name in MEASURES:
+        bare = rf"regexp_replace({trimmed}, '^\$|( mi|s)$', '', 'g')"
+        bare = rf"regexp_replace({bare}, ',([0-9][0-9]?)$', '.\1')"
+        return f"if({measure_sql(name)} IS NULL AND isfinite({measure_sql(bare)}), {bare}, {name})"
+    if name == "date":
+        in_milliseconds = "regexp_full_match(date, '[0-9]{13}')"
+        return f"if({SECONDS_SQL} IS NULL AND {in_milliseconds}, date[:10], date)"
+    return f"""first({name}) OVER (PARTITION BY nfc_normalize(lower({trimmed}))
+                                   ORDER BY {name}_count DESC, {name})"""
+
+
+_MENDED_SQL = ", ".join(f"{name}: {_mended_sql(name)}" for name in TRIP_COLUMNS)
+_CHANGED_SQL = ", ".join(f"if(text.{n} <> raw.{n}, '{n}', NULL)" for n in sorted(TRIP_COLUMNS))
+TRIP_REPAIR_JOB_SQL = f"""WITH
+ids AS (SELECT locationid FROM zones WHERE locationid IS NOT NULL),
+counted AS (
+  SELECT *, trips AS raw, count(*) OVER (PARTITION BY business) AS business_count,
+         count(*) OVER (PARTITION BY time_of_day) AS time_of_day_count
+  FROM trips),
+mended AS (SELECT raw, {{{_MENDED_SQL}}} AS text FROM counted),
+{enrichment_sql("(SELECT text.*, text, raw FROM mended)")}
+SELECT text.*, nullif(concat_ws(',', {_CHANGED_SQL}), '') AS repaired,
+       (business || time_of_day || date IS NOT NULL
+        AND pickup_location IN (FROM ids) AND dropoff_location IN (FROM ids)
+        AND {" AND ".join(f"isfinite({name})" for name in MEASURES)}) IS TRUE AS usable
+FROM typed"""
+
+
 def zone_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location ids that lose or multiply trips in the zone lookups."""
     return quality.zone_match_audit(*read_trips_and_zones(spark, data_dir))

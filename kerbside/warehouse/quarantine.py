@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.analytics.quality import with_faults
+from kerbside.analytics.repair import repair_trips
+from kerbside.schema import TRIP_COLUMNS
 from kerbside.sources.store import TableStore
 
 _TABLE = "checked_trips"
+_BEYOND_REPAIR = "trips_beyond_repair"
 
 
 def validate_trips(store: TableStore, trips: DataFrame, zones: DataFrame) -> None:
@@ -22,3 +25,27 @@ def valid_trips(store: TableStore) -> DataFrame:
 def quarantined_trips(store: TableStore) -> DataFrame:
     """The faulty trips, as unchanged text, with their ``faults``."""
     return store.read(_TABLE, [False])
+
+
+def store_repaired_trips(store: TableStore, trips: DataFrame, zones: DataFrame) -> None:
+    """Mend the trips, and in the same pass set aside those that are still faulty.
+
+    The usable ones become the store's ``trips``. Its ``zones`` are written too, so that its folder
+    can be given to any report as the data folder. Both tables keep each trip's ``originals``.
+    """
+    checked = with_faults(repair_trips(trips, zones), zones)
+    store.replace("trips", checked, partition_by=F.isnull("faults"))
+    store.split_off("trips", False, _BEYOND_REPAIR)
+    store.replace("zones", zones)
+
+
+def trips_beyond_repair(store: TableStore) -> DataFrame:
+    """The trips that were set aside, as far as they could be mended, with their ``faults``."""
+    return store.read(_BEYOND_REPAIR)
+
+
+def repair_record(store: TableStore) -> DataFrame:
+    """Every trip as mended, the names of its ``repaired`` columns, and whether it is ``usable``."""
+    repaired = F.nullif(F.array_join(F.map_keys("originals"), ","), F.lit("")).alias("repaired")
+    trips = store.read("trips").union(trips_beyond_repair(store))
+    return trips.select(*TRIP_COLUMNS, repaired, F.isnull("faults").alias("usable"))
