@@ -1,11 +1,15 @@
 """Small numpy and Arrow helpers for the work inside tasks and for fitting models."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+_BLOCK_BYTES = 2**20
+_GAP = re.compile(rb"\s")
+
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, without a copy, and the bounds between the texts."""
@@ -29,7 +33,16 @@ def in_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(*span) for span in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_blocks(text: bytes) -> Iterator[bytes]:
+    """A text cut between words about every megabyte, so that its words never all fill memory."""
+    start = 0
+    while gap := _GAP.search(text, start + _BLOCK_BYTES):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
+def expand_ranges(starts: np.ndarray | int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every number in the given ranges, after the index of the range that each lies in."""
     owners = np.repeat(np.arange(len(counts)), counts)
     return owners, np.arange(len(owners)) + (starts - np.cumsum(counts) + counts)[owners]

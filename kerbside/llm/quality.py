@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import sigmoid
+from kerbside.llm.arrays import sigmoid, text_blocks
 from kerbside.llm.corpus import spread
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import materialize
@@ -152,21 +152,30 @@ def score_quality(
     return statistics.select(id_column, quality("statistics").alias("score"))
 
 
-def _measure(text: bytes) -> list[float]:
-    words = text.split()
-    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
-    kinds = _BYTE_KINDS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+def _measure(text: bytes) -> np.ndarray:
+    """The untransformed statistics. A repeat counts if it lies in the same block of the text."""
+    parts, wholes = sum(map(_fractions, text_blocks(text))).T
+    return parts / np.maximum(wholes, 1)
+
+
+def _fractions(block: bytes) -> np.ndarray:
+    """The numerator and denominator of each statistic; a plain count has no denominator."""
+    words = block.split()
+    lines = [line for line in map(bytes.strip, block.splitlines()) if line]
+    kinds = _BYTE_KINDS @ np.bincount(np.frombuffer(block, np.uint8), minlength=256)
     pairs = max(len(words) - 1, 0)
-    return [
-        len(words),
-        sum(map(len, words)) / max(len(words), 1),
-        len(words) / max(len(lines), 1),
-        *(kinds / max(len(text), 1)),
-        (len(words) - len(set(words))) / max(len(words), 1),
-        (pairs - len(set(pairwise(words)))) / max(pairs, 1),
-        (len(lines) - len(set(lines))) / max(len(lines), 1),
-        sum(line[-1] not in b".?!\"'" for line in lines) / max(len(lines), 1),
-    ]
+    return np.array(
+        [
+            (len(words), 0),
+            (sum(map(len, words)), len(words)),
+            (len(words), len(lines)),
+            *((count, len(block)) for count in kinds),
+            (len(words) - len(set(words)), len(words)),
+            (pairs - len(set(pairwise(words))), pairs),
+            (len(lines) - len(set(lines)), len(lines)),
+            (sum(line[-1] not in b".?!\"'" for line in lines), len(lines)),
+        ]
+    )
 
 
 def _class_moments(labelled: DataFrame) -> np.ndarray:

@@ -5,7 +5,6 @@ cuts the trie of the distinct ones into subtrees, tasks join each subtree with i
 links that they find are merged into groups.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import repeat
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kerbside.functions.literals import constant
-from kerbside.llm.arrays import least_linked
+from kerbside.llm.arrays import least_linked, text_blocks
 from kerbside.llm.corpus import spread, with_component_ids
 from kerbside.llm.hamming_trie import HammingTrie
 from kerbside.operators.joins import lookup
@@ -25,8 +24,6 @@ from kerbside.operators.ranking import top_n_per_group
 from kerbside.sources.scratch import ScratchTable, materialize
 
 _HASH_SEED = 42
-_BLOCK_BYTES = 2**20
-_GAP = re.compile(rb"\s")
 _SUBTREE = ("mask", "path")
 # The trie is cut just deep enough for subtrees of about this many fingerprints.
 _SUBTREE_ROWS = 128
@@ -186,15 +183,12 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
-    """The shingles of each block of a text, so that a long one is never held as single words."""
-    words, start, is_short = [], 0, True
-    while start < len(text):
-        gap = _GAP.search(text, start + _BLOCK_BYTES)
-        end = gap.start() if gap else len(text)
-        words += text[start:end].lower().split()
+    """The shingles that end in each block of a text."""
+    words, is_short = [], True
+    for block in text_blocks(text):
+        words += block.lower().split()
         if len(words) >= size:
             yield map(b" ".join, zip(*[words[shift:] for shift in range(size)]))
             words, is_short = words[len(words) - size + 1 :], False
-        start = end
     if is_short and words:
         yield iter([b" ".join(words)])
