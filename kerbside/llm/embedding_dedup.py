@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: exactly the pairs above a cosine, by dual traversal of cover trees.
 
 Identical vectors become one point. The points of each label are sorted so that similar ones lie
-close, and cut into tiles of bounded size, each with a cover tree. Spark prunes pairs of tiles by
-their roots' covering radii, and tasks traverse the trees of the pairs that remain.
+close, and cut into tiles of bounded size, each with a cover tree. By their roots' covering
+radii Spark settles the pairs of tiles that are wholly apart or wholly close, such as those of a
+mass of near copies. Tasks traverse the trees of the pairs that remain.
 
 Pruning needs structure. Vectors spread evenly over many dimensions have none, and then the work
 grows with the square of a label's size, though it still divides evenly among tasks.
@@ -31,7 +32,12 @@ from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import number_in_order
 from kerbside.sources.scratch import ScratchTable, checkpoint, materialize
 
-_TILE_SCHEMA = "space binary, tile bigint, centre array<double>, radius double, tree binary"
+_TILE = ["space", "tile"]
+# ``root`` is the point at a tile's ``centre``, and ``rows`` counts its points with their copies.
+_TILE_SCHEMA = (
+    "space binary, tile bigint, root bigint, rows bigint, centre array<double>, radius double,"
+    " tree binary"
+)
 _ORTHANT_AXES = 32
 
 
@@ -58,16 +64,13 @@ def similar_vector_groups(
         raise ValueError("threshold must be a cosine, and tile_rows must be positive")
     chosen = vectors.select(id_column, label_column, vector_column)
     rows = _keyed(chosen.toDF("id", "label", "vector"))
-    points = _distinct_points(rows)
-    tiles = checkpoint(
-        points.selectExpr("space", f"point DIV {tile_rows} AS tile", "point", "copies", "vector")
-        .groupBy("space", "tile")
-        .applyInArrow(_build_tile, _TILE_SCHEMA)
-    )
-    traversed = _tile_pairs(tiles, threshold).mapInArrow(
-        partial(_link_tiles, threshold), "src bigint, dst bigint, near bigint"
-    )
-    with ScratchTable(traversed) as links:
+    points = _distinct_points(rows).withColumn("tile", F.expr(f"point DIV {tile_rows}"))
+    by_tile = points.select(*_TILE, "point", "copies", "vector").groupBy(_TILE)
+    tiles = checkpoint(by_tile.applyInArrow(_build_tile, _TILE_SCHEMA))
+    pairs = _tiles_within_reach(tiles, threshold)
+    wholesale = _link_wholly(pairs.where("wholly_close"), points)
+    traversed = _traverse(pairs.where("NOT wholly_close"), tiles, threshold)
+    with ScratchTable(wholesale.union(traversed)) as links:
         near = links.groupBy(F.col("src").alias("point")).agg(F.sum("near").alias("near"))
         classes = points.join(near, "point", "left").selectExpr(
             "point AS id", "key", "first_member", "copies - 1 + zeroifnull(near) AS n_links"
@@ -114,27 +117,41 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return number_in_order(distinct.withColumn("orthant", orthant), order, "point").drop("orthant")
 
 
-def _tile_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Each ``tree`` alone, and with every ``later`` one of its space whose ball is within reach."""
+def _tiles_within_reach(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Each tile with itself, and with every later ``partner`` of its space whose ball is near."""
     balls = materialize(tiles.drop("tree"))
     last_tiles = balls.groupBy("space").agg(F.max("tile").alias("last"))
-    partners = balls.toDF("space", "partner", "other_centre", "other_radius")
+    partners = balls.toDF("space", "partner", *(f"other_{name}" for name in balls.columns[2:]))
     squares = F.zip_with("centre", "other_centre", lambda one, other: (one - other) ** 2)
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    reach = float(distance(threshold)) + SLACK
-    pairs = (
+    radii, reach = F.col("radius") + F.col("other_radius"), float(distance(threshold))
+    return materialize(
         balls.join(last_tiles, "space")
-        .repartition("space", "tile")
+        .repartition(*_TILE)
         .withColumn("partner", F.explode(F.sequence("tile", "last")))
         .join(partners, ["space", "partner"])
-        .where(apart <= F.col("radius") + F.col("other_radius") + reach)
-        .select("space", "tile", "partner")
+        .where(apart - radii <= reach + SLACK)
+        .withColumn("wholly_close", F.expr("partner > tile") & (apart + radii <= reach - SLACK))
+        .drop("centre", "other_centre")
     )
-    trees = tiles.select("space", "tile", "tree").hint("merge")
+
+
+def _link_wholly(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The links of tiles all of whose points are close, made without moving any vector."""
+    both_ways = "stack(2, tile, other_root, other_rows, partner, root, rows) AS (tile, dst, near)"
+    gains = pairs.selectExpr("space", both_ways).groupBy(_TILE).agg(F.min("dst"), F.sum("near"))
+    members = lookup(points.select(*_TILE, "point"), gains.toDF(*_TILE, "dst", "near"), _TILE)
+    between_roots = pairs.selectExpr("root AS src", "other_root AS dst", "0L AS near")
+    return between_roots.union(members.drop(*_TILE))
+
+
+def _traverse(pairs: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
+    trees = tiles.select(*_TILE, "tree").hint("merge")
     return (
-        pairs.join(trees, ["space", "tile"])
+        pairs.join(trees, _TILE)
         .join(trees.toDF("space", "partner", "later"), ["space", "partner"])
         .selectExpr("tree", "if(partner > tile, later, NULL) AS later")
+        .mapInArrow(partial(_link_tiles, threshold), "src bigint, dst bigint, near bigint")
     )
 
 
@@ -146,9 +163,11 @@ def _build_tile(points: pa.Table) -> pa.Table:
     ids, copies = (points[name].to_numpy()[tree.order] for name in ("point", "copies"))
     stored = BytesIO()
     np.savez(stored, vectors=vectors, ids=ids, copies=copies, **tree._asdict())
-    place = {name: points[name][:1] for name in ("space", "tile")}
-    root = {"centre": [units[tree.order[0]]], "radius": tree.radius[:1]}
-    return pa.table({**place, **root, "tree": [stored.getvalue()]})
+    return pa.table(
+        {name: points[name][:1] for name in _TILE}
+        | {"root": ids[:1], "rows": [copies.sum()], "centre": [units[tree.order[0]]]}
+        | {"radius": tree.radius[:1], "tree": [stored.getvalue()]}
+    )
 
 
 class _Tile:

@@ -1,9 +1,10 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from kerbside.llm import queries
+from kerbside.llm import embedding_dedup, queries
 from kerbside.llm.cover_tree import build_tree, close_nodes, distance, unit_vectors
 from kerbside.llm.embedding_dedup import similar_vector_groups
 from tests.llm.corpora import least_reachable, with_clashing_columns
@@ -58,7 +59,7 @@ def test_a_tight_cluster_is_one_pair_of_nodes():
     assert [len(ours) for ours, _ in close_nodes(tree, points, tree, points, 0.93)] == [1]
 
 
-@pytest.mark.parametrize(("dimensions", "tile_rows"), [(5, 16), (32, 8192)])
+@pytest.mark.parametrize(("dimensions", "tile_rows"), [(5, 4), (32, 100)])
 def test_groups_match_brute_force(spark_at_scale, dimensions, tile_rows):
     vectors = cloud(400, dimensions, seed=3)
     labels = np.arange(400) % 5 // 3
@@ -70,6 +71,16 @@ def test_groups_match_brute_force(spark_at_scale, dimensions, tile_rows):
     assert_rows(similar_vector_groups(frame, tile_rows=tile_rows), expected)
 
 
+def test_a_mass_of_near_copies_is_linked_without_moving_its_trees(spark):
+    vectors = np.random.default_rng(5).normal(0, 0.01, (300, 8)) + np.repeat([[1], [-1]], 150, 0)
+    frame = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    with patch.object(embedding_dedup, "_traverse", wraps=embedding_dedup._traverse) as traverse:
+        groups = similar_vector_groups(frame, tile_rows=10)
+    assert_rows(groups, [(n, 149, n // 150 * 150, n % 150 == 0) for n in range(300)])
+    # Each of 31 tiles meets itself, and the one that straddles both clusters meets the others.
+    assert traverse.call_args.args[0].count() == 31 + 30
+
+
 def test_the_query_matches_its_sql(spark, data_dir, tmp_path):
     rows = [(n, vector, n % 2) for n, vector in enumerate(cloud(200, 16, seed=4).tolist())]
     planted = table(spark, rows, SCHEMA.replace("double", "float"))
