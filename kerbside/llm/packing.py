@@ -76,8 +76,8 @@ def pack_sequences(
     )
 
 
-def piece_index(sequences: DataFrame) -> DataFrame:
-    """One row per piece, saying where it lies, with the CRC-32 of the ids that are found there."""
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece, saying where it lies, with the ``ids`` found there and their CRC-32."""
     ids = F.expr(f"substring(tokens, {TOKEN_BYTES} * offset + 1, {TOKEN_BYTES} * length)")
     return sequences.select("sequence_id", "tokens", F.inline("pieces")).select(
         F.col("id").alias("doc_id"),
@@ -88,6 +88,7 @@ def piece_index(sequences: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "copy",
+        ids.alias("ids"),
     )
 
 

@@ -12,7 +12,7 @@ from kerbside.llm.embedding_dedup import similar_vector_groups
 from kerbside.llm.exact_dedup import exact_duplicate_groups
 from kerbside.llm.language import fit_language_model, identify_languages
 from kerbside.llm.mixing import plan_mix
-from kerbside.llm.packing import pack_sequences, piece_index
+from kerbside.llm.packing import pack_sequences, pieces_of
 from kerbside.llm.quality import document_statistics, fit_quality_model, score_quality
 from kerbside.llm.sharding import write_shards
 from kerbside.llm.simhash import near_duplicate_groups
@@ -131,7 +131,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
-    return piece_index(pack_sequences(docs, tokenizer_file(), capacity=2048, end_id=1))
+    return pieces_of(pack_sequences(docs, tokenizer_file(), capacity=2048, end_id=1)).drop("ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
