@@ -6,14 +6,17 @@ columns they have, and each turns an empty table into an empty result. The opera
 say more about nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm.exact_dedup import drop_exact_duplicates
 from kerbside.llm.mixing import mix_sources
-from kerbside.llm.packing import pack_sequences, piece_index
+from kerbside.llm.packing import pack_sequences, pieces_of
 from kerbside.llm.queries import rotating_weights, tokenizer_file, toxicity_model
 from kerbside.llm.simhash import drop_near_duplicates
 from kerbside.llm.toxicity import drop_toxic
+from kerbside.session import build_session
 from kerbside.sources.scratch import ScratchTable
 from kerbside.sources.tables import read_table
 
@@ -39,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens and list the pieces, repeats by ``copy``."""
-    return piece_index(pack_sequences(docs, tokenizer_file(), capacity=2048, end_id=1))
+    """Pack every row into sequences of 2,048 tokens: one row per piece, with its place and ids."""
+    return pieces_of(pack_sequences(docs, tokenizer_file(), capacity=2048, end_id=1))
 
 
 STAGES = [
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stored = stored.replace_with(result) if stored else ScratchTable(result)
         docs = stored.rows
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
