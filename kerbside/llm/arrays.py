@@ -9,6 +9,7 @@ import pyarrow as pa
 
 _BLOCK_BYTES = 2**20
 _GAP = re.compile(rb"\s")
+_MAX_CHILDREN = 32
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,18 +49,24 @@ def expand_ranges(starts: np.ndarray | int, counts: np.ndarray) -> tuple[np.ndar
     return owners, np.arange(len(owners)) + (starts - np.cumsum(counts) + counts)[owners]
 
 
-def least_linked(size: int, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``size`` items, the least one that chains of links lead to.
+def spanning_forest(size: int, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A parent for each of ``size`` items, in trees that connect just what the links connect.
 
-    Links are merged in as they come, so memory follows the items and not the pairs.
+    Links are merged in as they come, so memory follows the items and not the pairs. A root is its
+    own parent. No item has many children, so none becomes a hot key when the trees are joined.
     """
-    roots, waiting, count = np.arange(size), [], 0
+    roots, waiting, count = np.arange(size), [np.empty((2, 0), np.int64)], 0
     for left, right in links:
-        waiting.append(np.stack([left, right]))
-        count += len(left)
         if count >= size:
             roots, waiting, count = _merge(roots, np.hstack(waiting)), [], 0
-    return _merge(roots, np.hstack(waiting)) if waiting else roots
+        waiting.append(np.stack([left, right]))
+        count += len(left)
+    roots = _merge(roots, np.hstack(waiting))
+
+    by_tree, parents = roots.argsort(stable=True), np.empty_like(roots)
+    first = np.searchsorted(roots[by_tree], roots[by_tree])
+    parents[by_tree] = by_tree[first + (np.arange(size) - first) // _MAX_CHILDREN]
+    return parents
 
 
 def _merge(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:

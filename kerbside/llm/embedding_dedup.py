@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import expand_ranges, least_linked
+from kerbside.llm.arrays import expand_ranges, spanning_forest
 from kerbside.llm.corpus import with_component_ids
 from kerbside.llm.cover_tree import (
     SLACK,
@@ -225,7 +225,7 @@ def _link(tiles: list[_Tile], threshold: float) -> pa.RecordBatch:
             nodes, members = tile.members_of_close_nodes()
             yield tile.tree.start[nodes] + first, members + first
 
-    roots = least_linked(len(ids), edges())
+    parents = spanning_forest(len(ids), edges())
     copies = np.concatenate([tile.copies for tile in tiles])
     near = np.concatenate([tile.near() for tile in tiles]) - copies * counted_itself
-    return pa.record_batch({"src": ids, "dst": ids[roots], "near": near}).filter(near > 0)
+    return pa.record_batch({"src": ids, "dst": ids[parents], "near": near}).filter(near > 0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kerbside.functions.literals import constant
-from kerbside.llm.arrays import least_linked, text_blocks
+from kerbside.llm.arrays import spanning_forest, text_blocks
 from kerbside.llm.corpus import spread, with_component_ids
 from kerbside.llm.hamming_trie import HammingTrie
 from kerbside.operators.joins import lookup
@@ -156,8 +156,8 @@ def _finer_masks(mask: int, size: int, blocks: int) -> list[int]:
 
 def _join_subtrees(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     for keys, starts in _whole_subtrees(batches):
-        roots = keys[least_linked(len(keys), HammingTrie(keys, starts).self_join(budget))]
-        yield pa.record_batch({"src": keys[roots != keys], "dst": roots[roots != keys]})
+        parents = keys[spanning_forest(len(keys), HammingTrie(keys, starts).self_join(budget))]
+        yield pa.record_batch({"src": keys, "dst": parents}).filter(parents != keys)
 
 
 def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
