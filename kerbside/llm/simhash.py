@@ -46,12 +46,16 @@ def near_duplicate_groups(
     """
     printed = fingerprint(text_column, shingle_words).alias("fingerprint")
     rows = materialize(spread(docs, id_column).select(F.col(id_column).alias("member"), printed))
-    distinct = rows.groupBy("fingerprint").agg(F.min("member")).toDF("id", "first_member")
-    with ScratchTable(distinct) as classes:
+    distinct = rows.groupBy("fingerprint").agg(F.min("member"), F.count("*"))
+    with ScratchTable(distinct.toDF("id", "first_member", "members")) as classes:
         links = link_fingerprints(classes.select(F.col("id").alias("fingerprint")), max_distance)
         merged = with_component_ids(classes, links)
-    groups = materialize(merged.select(F.col("id").alias("fingerprint"), "component_id"))
-    return lookup(rows, groups, "fingerprint").withColumnRenamed("member", id_column)
+    # Most documents name their own group, and need no entry.
+    shared = merged.where("members > 1 OR NOT component_id <=> first_member")
+    groups = materialize(shared.select(F.col("id").alias("fingerprint"), "component_id"))
+    named = lookup(rows, groups, "fingerprint", "left")
+    named = named.withColumn("component_id", F.coalesce("component_id", "member"))
+    return named.withColumnRenamed("member", id_column)
 
 
 def drop_near_duplicates(
