@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbside.llm.exact_dedup import exact_duplicate_groups
@@ -36,9 +37,20 @@ def outputs(spark, docs, data_dir):
     return results
 
 
-def test_each_stage_acts_on_all_that_the_last_one_kept(spark, data_dir):
+@pytest.fixture
+def corpus_dir(spark, data_dir, tmp_path):
+    """The stored documents and labels, and a made-up near copy of each long document."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    clean, unique, distinct, mixed, pieces = outputs(spark, docs, data_dir)
+    edits = {"doc_id": F.col("doc_id") + 10**9, "text": F.concat("text", F.lit(" again"))}
+    copies = docs.where("length(text) > 8000").withColumns(edits)
+    docs.union(copies).write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    return str(tmp_path)
+
+
+def test_each_stage_acts_on_all_that_the_last_one_kept(spark, corpus_dir):
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    clean, unique, distinct, mixed, pieces = outputs(spark, docs, corpus_dir)
     toxic, harmless = ids(labels.where("toxic = 1")), ids(labels.where("toxic = 0"))
     assert len(ids(clean) & toxic) < 0.2 * len(toxic)
     assert len(ids(clean) & harmless) > 0.97 * len(harmless)
@@ -48,7 +60,7 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, data_dir):
     assert ids(mixed).keys() < ids(distinct).keys() and max(ids(mixed).values()) in (2, 3)
     assert mixed.subtract(docs).isEmpty()
     assert ids(pieces.where("start = 0")) == ids(mixed)
-    assert_rows(corpus_pipeline.run(spark, data_dir), pieces)
+    assert_rows(corpus_pipeline.run(spark, corpus_dir), pieces)
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCS, []], ids=["odd", "empty"])
