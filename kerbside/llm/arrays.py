@@ -77,9 +77,9 @@ def _merge(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return roots
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
-    result = values * 0.5
+    result = np.multiply(values, 0.5, out=out)
     np.tanh(result, out=result)
     result += 1
     result *= 0.5

@@ -18,8 +18,8 @@ _RESET, _UPDATE, _PROPOSAL = range(3)
 _FIRST_ROWS = _SYMBOLS * np.arange(6).reshape(3, 2, 1)
 _TRAINING_WINDOWS = 96
 _LEARNING_RATE = 0.03
-# So many windows' states fit in a core's cache.
-_WINDOWS_AT_ONCE = 384
+# Enough windows to outweigh the cost of a call to numpy, and few enough for a core's cache.
+_WINDOWS_AT_ONCE = 1024
 
 
 def windows_of(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -48,8 +48,8 @@ class ByteGru:
 
     def label_positions(self, symbols: np.ndarray) -> np.ndarray:
         """Probabilities of shape (position, class, window); zero where there is padding."""
-        states = np.stack([state for state, *_ in self._steps(symbols)])
-        return self._read_out(states) * (symbols != PADDING)[:, None]
+        scores = np.stack([self.outputs @ state.mT for state, *_ in self._steps(symbols)])
+        return self._probabilities(scores) * (symbols != PADDING)[:, None]
 
     def label_texts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text between ``bounds``, the mean probabilities over all of its bytes."""
@@ -80,7 +80,7 @@ class ByteGru:
         states = np.stack(states)
         earlier = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
         real = symbols != PADDING
-        errors = self._read_out(states)
+        errors = self._probabilities(self.outputs @ states.mT)
         errors[:, labels, np.arange(len(labels))] -= 1
         errors *= real[:, None] / real.sum()
         by_direction = np.stack([errors, errors[::-1]], axis=1)
@@ -113,19 +113,22 @@ class ByteGru:
         state = np.zeros((2, symbols.shape[1], table.shape[1]), table.dtype)
         for rows in self._input_rows(symbols):
             fed, carried = table.take(rows, axis=0), state @ self.recurrent
-            fed[:_PROPOSAL] += carried[:_PROPOSAL]
-            gates = sigmoid(fed[:_PROPOSAL])
-            fed[_PROPOSAL] += gates[_RESET] * carried[_PROPOSAL]
-            proposal = np.tanh(fed[_PROPOSAL])
-            state = state + gates[_UPDATE] * (proposal - state)
+            gates, proposal = fed[:_PROPOSAL], fed[_PROPOSAL]
+            gates += carried[:_PROPOSAL]
+            sigmoid(gates, out=gates)
+            change = gates[_RESET] * carried[_PROPOSAL]
+            proposal += change
+            np.subtract(np.tanh(proposal, out=proposal), state, out=change)
+            change *= gates[_UPDATE]
+            state = np.add(state, change, out=change)
             yield state, gates, carried[_PROPOSAL], proposal
 
     def _input_rows(self, symbols: np.ndarray) -> np.ndarray:
         """Which row of input weights each step, gate, direction and window takes."""
         return np.stack([symbols, symbols[::-1]], axis=1)[:, None] + _FIRST_ROWS
 
-    def _read_out(self, states: np.ndarray) -> np.ndarray:
-        scores = self.outputs @ states.mT
+    def _probabilities(self, scores: np.ndarray) -> np.ndarray:
+        """The softmax, at each position, of what both directions have scored on reaching it."""
         logits = scores[:, 0] + scores[::-1, 1] + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
