@@ -21,7 +21,9 @@ from kerbside.sources.filesystem import read_text
 
 TOKEN_BYTES = 4
 _TOKEN_TYPE = f"<u{TOKEN_BYTES}"
-_SLICE_BYTES = 32 * 2**20
+# So much text shares the work on its words, and so much of it is held as ids at a time.
+_SHARED_BYTES = 48 * 2**20
+_SLICE_BYTES = 2**20
 _SPAN = ("id", "copy", "start", "length", "doc_tokens")
 _SPAN_SCHEMA = ", ".join(f"{name} bigint" for name in _SPAN)
 _SEQUENCE_SCHEMA = (
@@ -120,17 +122,23 @@ def _cut_into_pieces(
     for batch in batches:
         tokenizer = tokenizer or BatchTokenizer(definition.value)
         id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(end_id))
-        for part in in_slices(batch["text"], _SLICE_BYTES):
-            docs = batch[part]
-            ids, bounds = tokenizer.encode(docs["text"])
-            ids = np.insert(ids.astype(id_type, copy=False), bounds[1:], end_id)
-            doc_tokens = np.diff(bounds) + 1
-            doc, number = expand_ranges(0, -(-doc_tokens // capacity))
-            start = number * capacity
-            length = np.minimum(doc_tokens[doc] - start, capacity)
-            pieces = cut_bytes(ids, np.cumulative_sum(length, include_initial=True))
-            span = [docs["id"].take(doc), docs["copy"].take(doc), start, length, doc_tokens[doc]]
-            yield pa.record_batch([*span, pieces.cast(pa.binary())], [*_SPAN, "ids"])
+        for share in in_slices(batch["text"], _SHARED_BYTES):
+            parts = [batch[share][part] for part in in_slices(batch["text"][share], _SLICE_BYTES)]
+            for docs, (ids, bounds) in zip(parts, tokenizer.encode([p["text"] for p in parts])):
+                ended = np.insert(ids.astype(id_type, copy=False), bounds[1:], end_id)
+                yield _pieces(docs, ended, np.diff(bounds) + 1, capacity)
+            pa.default_memory_pool().release_unused()
+
+
+def _pieces(
+    docs: pa.RecordBatch, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
+) -> pa.RecordBatch:
+    doc, number = expand_ranges(0, -(-doc_tokens // capacity))
+    start = number * capacity
+    length = np.minimum(doc_tokens[doc] - start, capacity)
+    pieces = cut_bytes(ids, np.cumulative_sum(length, include_initial=True))
+    span = [docs["id"].take(doc), docs["copy"].take(doc), start, length, doc_tokens[doc]]
+    return pa.record_batch([*span, pieces.cast(pa.binary())], [*_SPAN, "ids"])
 
 
 def _pack_group(pieces: pa.Table, capacity: int, pad_id: int) -> pa.Table:

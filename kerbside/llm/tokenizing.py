@@ -1,16 +1,24 @@
 """Token ids for batches of texts, from a ``tokenizers`` file."""
 
 import json
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm.arrays import bytes_of, cut_bytes, in_slices
 
 _CALL_BYTES = 2**14
+_WORDS_PER_RUN = 32
+# Latin and Cyrillic letters, on which all versions of Unicode agree.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+$"
+# A control byte, and how a byte-level vocabulary spells it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\x01", "ā"
 _NOWHERE, _BEFORE, _BETWEEN = range(3)
 # In UTF-8, every white-space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -28,64 +36,90 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._tokenizer.get_vocab()
         self.id_type = np.min_scalar_type(max(vocabulary.values())).newbyteorder("<")
         self._cuts = _safe_cuts(json.loads(definition))
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts end to end, and the bounds between the texts."""
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch of non-null texts, their ids end to end and the bounds between the texts.
+
+        The batches share the work on their words, but only one is spelt out in ids at a time.
+        """
         if self._cuts is None:
-            encoded = [self._ids(text.as_py()) for text in texts]
-            bounds = np.cumsum([0, *map(len, encoded)])
-            return np.concatenate([np.empty(0, self.id_type), *encoded]), bounds
-        content, bounds = bytes_of(texts)
-        cuts = self._cuts_in(content, bounds)
-        stretches = cut_bytes(content, cuts).dictionary_encode()
-        ids, starts = bytes_of(self._encode_each(stretches.dictionary).take(stretches.indices))
-        first_stretches = np.searchsorted(cuts, bounds)
-        return ids.view(self.id_type), starts[first_stretches] // self.id_type.itemsize
-
-    def _cuts_in(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+            yield from map(self._encode_whole, batches)
+            return
+        stretches, firsts = zip(*(self._stretches(*bytes_of(texts)) for texts in batches))
+        stretches = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
+        known = self._encode_each(stretches.dictionary)
+        for first in firsts:
+            ids, starts = bytes_of(known.take(stretches[: first[-1]].indices))
+            yield ids.view(self.id_type), starts[first] // self.id_type.itemsize
+            stretches = stretches[first[-1] :]
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.empty(0, self.id_type), *(self._ids(text.as_py()) for text in texts)]
+        return np.concatenate(encoded), np.cumsum(list(map(len, encoded)))
+
+    def _stretches(self, content: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut at every safe place, and the bounds between the texts among the parts."""
         places = self._cuts[content[:-1], content[1:]]
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = places == _BETWEEN
         is_cut[:-2] |= places == _BEFORE
         is_cut[bounds] = True
-        return np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(is_cut)
+        return cut_bytes(content, cuts).cast(pa.binary()), np.searchsorted(cuts, bounds)
 
     def _encode_each(self, stretches: pa.Array) -> pa.Array:
-        """The ids of each stretch as bytes. The tokens' lengths show where one stretch ends."""
-        words = stretches.cast(pa.large_string())
-        parts = (words[part] for part in in_slices(words, _CALL_BYTES))
-        calls = (part.to_numpy(zero_copy_only=False).tolist() for part in parts)
-        ids = np.concatenate([self._ids(call, is_pretokenized=True) for call in calls])
+        """The ids of each stretch as bytes."""
+        stretches = stretches.cast(pa.large_string())
+        is_word = pc.match_substring_regex(stretches, _ONE_WORD).to_numpy(zero_copy_only=False)
+        others = self._in_calls(partial(self._ids, is_split=True), stretches.filter(~is_word))
+        words = self._in_calls(self._word_ids, stretches.filter(is_word))
+        return pa.concat_arrays([others, words]).take(is_word.argsort(stable=True).argsort())
+
+    def _in_calls(self, encode: Callable[[list[str]], np.ndarray], stretches: pa.Array) -> pa.Array:
+        """Encode many stretches per call. The tokens' lengths show where each stretch ends."""
+        calls = (stretches[part] for part in in_slices(stretches, _CALL_BYTES))
+        ids = np.concatenate([encode(np.asarray(call).tolist()) for call in calls])
         ends = np.cumsum(self._token_bytes[ids])
         return cut_bytes(ids, np.searchsorted(ends, bytes_of(stretches)[1], side="right"))
 
-    def _ids(self, text: str | list[str], is_pretokenized: bool = False) -> np.ndarray:
+    def _ids(self, text: str | list[str], is_split: bool = False) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=is_pretokenized, add_special_tokens=False
+            [text], is_pretokenized=is_split, add_special_tokens=False
         )
         return np.array(encoding.ids, self.id_type)
 
+    def _word_ids(self, words: list[str]) -> np.ndarray:
+        """Skip the splitting, which costs most: a byte that never merges keeps the words apart."""
+        starts = range(0, len(words), _WORDS_PER_RUN)
+        runs = [_SEPARATOR.join(words[start : start + _WORDS_PER_RUN]) for start in starts]
+        encodings = self._unsplit.encode_batch_fast(runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        return ids[ids != self._unsplit.token_to_id(_SEPARATOR_TOKEN)]
+
 
 def _safe_cuts(definition: dict) -> np.ndarray | None:
     """For any two adjacent bytes, where a byte-level BPE always splits; None for other kinds."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     added = [token["content"] for token in definition["added_tokens"]]
     edge_rules = ("single_word", "lstrip", "rstrip")
-    word_marks = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    word_rules = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     if (
         (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
         or definition["normalizer"]
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
-        or any(model.get(mark) for mark in word_marks)
+        or any(model.get(rule) for rule in word_rules)
         or any(token[rule] for token in definition["added_tokens"] for rule in edge_rules)
-        or not all(token.isascii() and " " not in token for token in added)
+        or not all(token.isascii() and not token.isalpha() and " " not in token for token in added)
         or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+        or "".join(model["vocab"]).count(_SEPARATOR_TOKEN) > 1
     ):
         return None
     cuts = np.full((256, 256), _NOWHERE, np.uint8)

@@ -17,7 +17,7 @@ from kerbside.sources.tables import read_table
 from tests.llm.corpora import ODD_DOCS, documents, prose, texts
 from tests.support import rows_of
 
-FRAGMENTS = [*"aZs9'.<| \n\t\r\x1c\x7fé\x85\xa0\u1680\u2003\u3000", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aZs9'.<| \n\t\r\x01\x1cé×я\x85\xa0\u1680\u2003\u3000", "'ll", "  ", "<|endoftext|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join)
 
 
@@ -34,12 +34,13 @@ def ids_of():
 
 
 @settings(max_examples=400, deadline=None)
-@given(batch=st.lists(TRICKY_TEXT, max_size=8))
-def test_batches_get_the_ids_of_single_texts(both_tokenizers, batch):
+@given(batches=st.lists(st.lists(TRICKY_TEXT, max_size=4), min_size=1, max_size=3))
+def test_batches_get_the_ids_of_single_texts(both_tokenizers, batches):
     batched, plain = both_tokenizers
-    ids, bounds = batched.encode(pa.array(["skipped", *batch], pa.string())[1:])
-    found = [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
-    assert found == [plain.encode(text, add_special_tokens=False).ids for text in batch]
+    arrays = [pa.array(["skipped", *batch], pa.string())[1:] for batch in batches]
+    for batch, (ids, bounds) in zip(batches, batched.encode(arrays), strict=True):
+        found = [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
+        assert found == [plain.encode(text, add_special_tokens=False).ids for text in batch]
 
 
 @given(st.lists(st.integers(1, 10)))
