@@ -1,6 +1,6 @@
 """Steps on tables of documents that several operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbside.graph.components import label_components
@@ -8,7 +8,7 @@ from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import number_within_groups
 from kerbside.operators.sizes import input_bytes
 from kerbside.operators.skew import use_all_cores
-from kerbside.session import min_task_rows
+from kerbside.session import min_task_rows, shuffle_partitions
 from kerbside.sources.scratch import materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -31,6 +31,13 @@ def spread(docs: DataFrame, id_column: str) -> DataFrame:
     return use_all_cores(docs, id_column) if input_bytes(docs) < split else docs
 
 
+def deal_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a ``number`` below ``groups``, giving every task an equally long run of numbers."""
+    tasks = min(groups, shuffle_partitions(rows.sparkSession))
+    dealt = rows.withColumn("task", F.expr(f"int(`{number}` * {tasks}L DIV {groups})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", number)
+
+
 def sample_ids(candidates: DataFrame, limit: int, seed: int) -> DataFrame:
     """A stored, repeatable sample of at most ``limit`` rows of a narrow table with an ``id``.
 

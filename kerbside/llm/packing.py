@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import bytes_of, cut_bytes, expand_ranges, in_slices
-from kerbside.llm.corpus import number_copies, spread, whole_text
+from kerbside.llm.corpus import deal_groups, number_copies, spread, whole_text
 from kerbside.llm.tokenizing import BatchTokenizer
 from kerbside.sources.filesystem import read_text
 
@@ -65,17 +65,17 @@ def pack_sequences(
     texts = docs.select(F.col(id_column).cast("bigint"), whole_text(text_column)).toDF("id", "text")
     cut = partial(_cut_into_pieces, definition, capacity, end_id)
 
-    def pack(pieces: pa.Table) -> pa.Table:
-        return _pack_group(pieces, capacity, pad_id)
+    def pack(group: pa.Table) -> pa.Table:
+        return _pack_group(group, capacity, pad_id)
 
-    return (
+    groups = math.ceil(size / group_bytes)
+    pieces = (
         number_copies(spread(texts, "id"), F.xxhash64("text"))
         .mapInArrow(cut, f"{_SPAN_SCHEMA}, ids binary")
         .withColumn("luck", F.xxhash64(F.lit(seed), "id", "copy", "start"))
-        .withColumn("group", F.pmod("luck", F.lit(math.ceil(size / group_bytes))))
-        .groupBy("group")
-        .applyInArrow(pack, _SEQUENCE_SCHEMA)
+        .withColumn("group", F.pmod("luck", F.lit(groups)).cast("int"))
     )
+    return deal_groups(pieces, "group", groups).applyInArrow(pack, _SEQUENCE_SCHEMA)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.llm.corpus import number_copies
+from kerbside.llm.corpus import deal_groups, number_copies
 from kerbside.operators.ranking import sum_before
 from kerbside.operators.sizes import measured_bytes
 from kerbside.operators.skew import hash_bucket
@@ -35,9 +35,11 @@ def write_shards(
 
     ``folder`` must not exist. Rows keep their columns and gain ``slot``, their place in the shard
     from 0, and ``shard``; input columns of those two names are replaced. The shards' row counts
-    are at most one apart. The order depends on the rows, ``seed`` and ``bucket_bytes``, but not on
-    how the input is partitioned. Nulls, empty and long texts are stored as they are. Rows with a
-    repeated or null id are scattered like any others. An empty table gives an empty folder.
+    are at most one apart, and a shard's numbered files hold its rows in order. That order
+    depends on the rows, ``seed`` and ``bucket_bytes``, but not on how the input is partitioned.
+
+    Nulls, empty and long texts are stored as they are. Rows with a repeated or null id are
+    scattered like any others. An empty table gives an empty folder.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
@@ -53,8 +55,8 @@ def write_shards(
         schema = StructType([rows.schema["row"]]).add("slot", "long").add("shard", "integer")
         others = [name for name in docs.columns if name.lower() not in ("slot", "shard")]
         placed = (
-            scattered.groupBy("bucket")
-            .cogroup(starts.groupBy("bucket"))
+            deal_groups(scattered, "bucket", buckets)
+            .cogroup(deal_groups(starts, "bucket", buckets))
             .applyInArrow(shuffle, schema)
             .select(*(F.col("row")[name].alias(name) for name in others), "slot", "shard")
         )

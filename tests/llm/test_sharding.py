@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -44,6 +45,8 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_the_layout(spark, t
         return [doc_id for (doc_id,) in rows_of(placed.orderBy("shard", "slot").select("doc_id"))]
 
     first = order(docs, "first", 1)
+    files = sorted(tmp_path.glob("first/shard=*/*.parquet"))
+    assert [n for file in files for n in pq.ParquetFile(file).read()["doc_id"].to_pylist()] == first
     assert order(docs.repartition(7), "again", 1) == first
     correlations = np.corrcoef([range(1000), first, order(docs, "other", 2), np.roll(first, 1)])
     assert np.abs(correlations - np.eye(4)).max() < 0.12
