@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 
 from kerbside.llm.arrays import bytes_of, cut_bytes, expand_ranges
 
-_STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(4, 9)
 # Lower-cases ASCII letters and turns all ASCII but letters and digits into spaces.
 _FOLD = np.array(
     [ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(128)]
@@ -40,26 +40,23 @@ class Words:
         found = pc.index_in(self._terms, wanted).fill_null(-1).to_numpy()
         return self._term_owners[found >= 0], found[found >= 0]
 
-    def count(self, terms: list[str]) -> np.ndarray:
-        """How often each text holds each of ``terms``."""
-        text, term = self._occurrences(*self.matches(terms))
-        counts = np.bincount(text * len(terms) + term, minlength=len(self.per_text) * len(terms))
-        return counts.reshape(len(self.per_text), len(terms))
+    def count(self, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The indices of each text and each of ``terms`` that it holds, and how often it does."""
+        return self._tally(*self.matches(terms))
 
     def terms_by_text(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """All distinct terms, and the indices of each text and each term that it holds."""
         coded = self._terms.dictionary_encode()
-        text, term = self._occurrences(self._term_owners, coded.indices.to_numpy())
-        pairs = np.sort(text << 32 | term)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+        text, term, _ = self._tally(self._term_owners, coded.indices.to_numpy())
+        return coded.dictionary, text, term
 
-    def _occurrences(self, owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turn pairs of spelling and term into a pair of text and term for each use of a word."""
+    def _tally(self, owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Turn pairs of spelling and term into counted pairs of text and term."""
         counts = np.bincount(owners, minlength=self.spellings)
         starts = np.cumsum(counts) - counts
         word, entry = expand_ranges(starts[self.spelling], counts[self.spelling])
-        return self.text[word], terms[np.argsort(owners, kind="stable")][entry]
+        pairs, uses = np.unique_counts(self.text[word] << 32 | terms[owners.argsort()][entry])
+        return pairs >> 32, pairs & 0xFFFFFFFF, uses
 
 
 def _terms_of(spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -67,7 +64,7 @@ def _terms_of(spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
     letters = pc.utf8_length(words).to_numpy()
     space, nothing = (pa.scalar(text, words.type) for text in (" ", ""))
     owners, terms = [np.arange(len(words))], [pc.binary_join_element_wise(words, space, nothing)]
-    for length in _STEM_LENGTHS:
+    for length in STEM_LENGTHS:
         owners.append(np.flatnonzero(letters >= length))
         terms.append(pc.utf8_slice_codeunits(words.take(owners[-1]), 0, length))
     return np.concatenate(owners), pa.concat_arrays(terms)

@@ -15,20 +15,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import descend, in_slices, sigmoid
 from kerbside.llm.corpus import sample_ids, spread, texts_of, whole_text
-from kerbside.llm.terms import Words
-from kerbside.operators.ranking import top_k
+from kerbside.llm.terms import STEM_LENGTHS, Words
 from kerbside.sources.scratch import ScratchTable
 
-_SLICE_BYTES = 4 * 2**20
+_COUNTS_SCHEMA = "id bigint, confirmed boolean, term bigint, count double"
+_SLICE_BYTES = 2 * 2**20
 # A term is a candidate if it is this many standard errors more common in confirmed documents.
 _MIN_EVIDENCE = 3.0
 # A stem gives way to a longer term that is found in this share of its confirmed documents.
 _SAME_REACH = 0.9
+# A term is a bystander if every confirmed document with it has one of this many times its evidence.
+_OUTWEIGHED = 2
 # Beyond about this many words, a text needs more toxic terms for the same score.
 _SHORT_TEXT_WORDS = 100
 _SPARSITY = 0.002
@@ -53,6 +56,16 @@ class ToxicityModel:
         return sigmoid(self.bias + evidence * _damping(words.per_text))
 
 
+@dataclass(frozen=True)
+class TermCounts:
+    """A sparse matrix with a row for each of so many ``documents``, and a column for each term."""
+
+    documents: int
+    row: np.ndarray
+    column: np.ndarray
+    count: np.ndarray
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -60,7 +73,6 @@ def fit_toxicity_model(
     *,
     max_confirmed: int = 4000,
     max_unlabelled: int = 12000,
-    max_terms: int = 512,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -68,13 +80,13 @@ def fit_toxicity_model(
     """Learn from the documents whose ids ``confirmed`` lists, and from ``docs`` as unlabelled text.
 
     ``prior`` is the share of ``docs`` thought to be toxic. Spark draws at most ``max_confirmed``
-    and ``max_unlabelled`` documents and finds the ``max_terms`` most telling terms in their whole
-    texts; only the counts of those are collected. Rows without an id teach nothing, and a repeated
-    id counts once. Without a confirmed document, the model finds nothing toxic.
+    and ``max_unlabelled`` documents and finds all telling terms in their whole texts; only the
+    counts of those are collected. Rows without an id teach nothing, and a repeated id counts once.
+    Without a confirmed document, the model finds nothing toxic.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie strictly between 0 and 1")
-    texts = docs.select(id_column, text_column).toDF("id", "text")
+    texts = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("id", "text")
     ids = texts.select("id").dropna()
     known = ids.join(confirmed.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
     positives = sample_ids(known.withColumn("confirmed", F.lit(True)), max_confirmed, seed)
@@ -85,13 +97,11 @@ def fit_toxicity_model(
 
     drawn = texts_of(positives.union(unlabelled), texts).withColumn("text", whole_text("text"))
     with ScratchTable(drawn) as sample:
-        terms = _telling_terms(sample, *sizes, max_terms)
-        count = partial(_count_terms, terms)
-        examples = sample.mapInArrow(count, "confirmed boolean, counts binary").toArrow()
-    examples = examples.sort_by([("confirmed", "descending"), ("counts", "ascending")])
-    features = np.frombuffer(b"".join(examples["counts"].to_numpy()), np.float32)
-    features = features.reshape(len(examples), len(terms))
-    weights, bias = minimise_pu_risk(features[: sizes[0]], features[sizes[0] :], prior)
+        terms = _telling_terms(sample, _evidence(sample, *sizes))
+        counts = sample.mapInArrow(partial(_count_terms, terms), _COUNTS_SCHEMA).toArrow()
+    counts = counts.sort_by([("id", "ascending"), ("term", "ascending")])
+    kinds = (counts.filter(pc.field("confirmed") == kind) for kind in (True, False))
+    weights, bias = minimise_pu_risk(*map(_as_matrix, kinds, sizes), len(terms), prior)
     return ToxicityModel({term: w for term, w in zip(terms, weights.tolist()) if w > 0}, bias)
 
 
@@ -114,33 +124,33 @@ def drop_toxic(
 
 
 def minimise_pu_risk(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float
+    positives: TermCounts, unlabelled: TermCounts, terms: int, prior: float
 ) -> tuple[np.ndarray, float]:
     """Sparse non-negative weights and a bias that minimise the non-negative sigmoid risk.
 
     While the estimated risk on clean text is negative, a step only raises that estimate again.
     """
-    weights, bias = np.zeros(positives.shape[1], np.float32), np.zeros(1, np.float32)
-    penalty = _SPARSITY * prior / len(positives) ** 0.5
-
-    def flagged(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score of some documents, and its derivative by each one's log-odds."""
-        scores = sigmoid(rows @ weights + bias)
-        return scores.mean(), scores * (1 - scores) / len(rows)
+    parameters = np.zeros(terms + 1)
+    weights, bias = parameters[:terms], parameters[terms:]
+    penalty = np.append(np.full(terms, _SPARSITY * prior / positives.documents**0.5), 0)
+
+    def mean_score(docs: TermCounts) -> tuple[float, np.ndarray]:
+        """The mean score of some documents, and its gradient."""
+        evidence = np.bincount(docs.row, docs.count * weights[docs.column], docs.documents)
+        scores = sigmoid(evidence + bias)
+        slopes = scores * (1 - scores) / docs.documents
+        at_weights = np.bincount(docs.column, docs.count * slopes[docs.row], terms)
+        return scores.mean(), np.append(at_weights, slopes.sum())
 
     def gradients() -> list[np.ndarray]:
-        (caught, at_caught), (suspected, at_suspected) = flagged(positives), flagged(unlabelled)
+        (caught, at_caught), (suspected, at_suspected) = map(mean_score, (positives, unlabelled))
         # The risk is prior * (1 - caught) on toxic text, and this on clean text.
-        clean_risk = suspected - prior * caught
-        if clean_risk >= 0:
-            at_positives, at_unlabelled = -2 * prior * at_caught, at_suspected
-        else:
-            at_positives, at_unlabelled = prior * at_caught, -at_suspected
-        at_weights = at_positives @ positives + at_unlabelled @ unlabelled + penalty
-        return [at_weights, at_positives.sum() + at_unlabelled.sum()]
+        clean_risk, at_clean_risk = suspected - prior * caught, at_suspected - prior * at_caught
+        at_risk = at_clean_risk - prior * at_caught if clean_risk >= 0 else -at_clean_risk
+        return [at_risk + penalty]
 
     clip = partial(np.maximum, weights, 0, out=weights)
-    descend([weights, bias], gradients, _STEPS, _LEARNING_RATE, clip)
+    descend([parameters], gradients, _STEPS, _LEARNING_RATE, clip)
     return weights, bias.item()
 
 
@@ -153,8 +163,8 @@ def _score(model: ToxicityModel, text_column: str) -> Column:
     return toxicity(whole_text(text_column))
 
 
-def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, limit: int) -> list[str]:
-    """The terms that most surely occur in a greater share of confirmed documents than of others.
+def _evidence(sample: DataFrame, positives: int, unlabelled: int) -> dict[str, float]:
+    """The terms that a greater share of confirmed documents has, and by how many standard errors.
 
     A stem that says little more than a longer term is left out, as it also fits harmless words.
     """
@@ -167,16 +177,31 @@ def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, limit: in
         .groupBy("term")
         .agg(hits.alias("hits"), evidence.alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .collect()
     )
-    best = top_k(candidates, [F.desc("evidence"), F.asc("term")], limit)
-    reach = dict(best.select("term", "hits").collect())
+    reach = {row.term: row.hits for row in candidates}
     needless = {
         term[:length]
         for term, found in reach.items()
-        for length in range(len(term))
-        if found >= _SAME_REACH * reach.get(term[:length], 0)
+        for length in STEM_LENGTHS
+        if length < len(term) and found >= _SAME_REACH * reach.get(term[:length], 0)
     }
-    return [term for term in reach if term not in needless]
+    return {row.term: row.evidence for row in candidates if row.term not in needless}
+
+
+def _telling_terms(sample: DataFrame, evidence: dict[str, float]) -> list[str]:
+    """The candidates that are more than bystanders in at least one confirmed document."""
+    terms, strengths = list(evidence), np.array(list(evidence.values()))
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in _slices(batches):
+            text, term, _ = Words(docs["text"]).count(terms)
+            strongest = np.zeros(len(docs))
+            np.maximum.at(strongest, text, strengths[term])
+            yield pa.record_batch({"term": term[_OUTWEIGHED * strengths[term] >= strongest[text]]})
+
+    nominated = sample.where("confirmed").mapInArrow(nominate, "term bigint").distinct()
+    return sorted(terms[number] for (number,) in nominated.collect())
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,12 +215,18 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _count_terms(terms: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's damped counts of ``terms``, as 32-bit floats."""
+    """The damped count of each of ``terms`` in each document that has it."""
     for docs in _slices(batches):
         words = Words(docs["text"])
-        counts = (words.count(terms) * _damping(words.per_text)[:, None]).astype(np.float32)
-        rows = pa.array([row.tobytes() for row in counts], pa.binary())
-        yield pa.record_batch({"confirmed": docs["confirmed"], "counts": rows})
+        text, term, count = words.count(terms)
+        owners = {name: docs[name].take(text) for name in ("id", "confirmed")}
+        damped = count * _damping(words.per_text)[text]
+        yield pa.record_batch(owners | {"term": term, "count": damped})
+
+
+def _as_matrix(counts: pa.Table, documents: int) -> TermCounts:
+    ids, term, count = (counts[name].to_numpy() for name in ("id", "term", "count"))
+    return TermCounts(documents, np.unique_inverse(ids).inverse_indices, term, count)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
