@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import lookup
+from kerbside.operators.sizes import fits_broadcast
 from kerbside.schema import ROUTE, ZONE_COLUMNS, require_columns
 from kerbside.sources.scratch import materialize
 
@@ -75,7 +76,7 @@ class PropertyGraph:
         ``figures`` are further aggregates, and ``by`` names edge columns that keep edges apart.
         Merging comes first, so the edges are read once and a busy route costs one row from then on.
         """
-        links = merged = materialize(self._merge(*figures, by=by))
+        links = merged = self._for_lookups(self._merge(*figures, by=by))
         for end in ENDS:
             ids = self.vertices.select(F.col("id").alias(end))
             links = lookup(links, ids, end, "left_semi", profile=merged)
@@ -118,7 +119,7 @@ class PropertyGraph:
 
         The condition sees the records ``src`` and ``dst``, and ``edge`` with its ``trip_count``.
         """
-        return self._triplets_of(materialize(self._merge())).where(condition)
+        return self._triplets_of(self._for_lookups(self._merge())).where(condition)
 
     def pairs_where(self, condition: Column | str, attributes: Sequence[str] = AREA) -> DataFrame:
         """``links_where`` as both ids, the source's ``attributes`` and the ``trip_count``."""
@@ -155,6 +156,10 @@ class PropertyGraph:
         trip_count = F.sum(self._trips_per_edge()).alias("trip_count")
         return self.edges.groupBy(*by, *ENDS).agg(trip_count, *figures)
 
+    def _for_lookups(self, merged: DataFrame) -> DataFrame:
+        """Store merged edges if looking up their ends will first search them for hot keys."""
+        return merged if fits_broadcast(self.vertices) else materialize(merged)
+
     def _triplets_of(self, edges: DataFrame) -> DataFrame:
         rows = edges.select(*ENDS, F.struct("*").alias("edge"))
         for end in ENDS:

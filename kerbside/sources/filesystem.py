@@ -37,7 +37,7 @@ def literal_path(path: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a location, under the session's settings."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 
