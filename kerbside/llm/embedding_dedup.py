@@ -3,14 +3,15 @@
 Identical vectors become one point. The points of each label are sorted so that similar ones lie
 close, and cut into tiles of bounded size, each with a cover tree. By their roots' covering
 radii Spark settles the pairs of tiles that are wholly apart or wholly close, such as those of a
-mass of near copies. Tasks traverse the trees of the pairs that remain.
+mass of near copies. Tasks traverse the trees of the pairs that remain, a block of neighbouring
+pairs at a time, so that a tree is shuffled once per block rather than once per partner.
 
 Pruning needs structure. Vectors spread evenly over many dimensions have none, and then the work
 grows with the square of a label's size, though it still divides evenly among tasks.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
 from io import BytesIO
 
 import numpy as np
@@ -33,10 +34,13 @@ from kerbside.operators.ranking import number_in_order
 from kerbside.sources.scratch import ScratchTable, checkpoint, materialize
 
 _TILE = ["space", "tile"]
+# A band is a run of tiles, and a block holds the pairs between two bands.
+_BLOCK = ["space", "band", "other_band"]
+_BAND_BYTES = 32 * 2**20
 # ``root`` is the point at a tile's ``centre``, and ``rows`` counts its points with their copies.
 _TILE_SCHEMA = (
     "space binary, tile bigint, root bigint, rows bigint, centre array<double>, radius double,"
-    " tree binary"
+    " bytes bigint, tree binary"
 )
 _ORTHANT_AXES = 32
 
@@ -146,13 +150,26 @@ def _link_wholly(pairs: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _traverse(pairs: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
-    trees = tiles.select(*_TILE, "tree").hint("merge")
-    return (
-        pairs.join(trees, _TILE)
-        .join(trees.toDF("space", "partner", "later"), ["space", "partner"])
-        .selectExpr("tree", "if(partner > tile, later, NULL) AS later")
-        .mapInArrow(partial(_link_tiles, threshold), "src bigint, dst bigint, near bigint")
-    )
+    def link(block: pa.Table, trees: pa.Table) -> pa.Table:
+        return _link_block(block, trees, threshold)
+
+    blocks = _in_blocks(pairs)
+    trees = materialize(_tiles_of(blocks)).join(tiles.select(*_TILE, "tree").hint("merge"), _TILE)
+    together = blocks.groupBy(_BLOCK).cogroup(trees.groupBy(_BLOCK))
+    return together.applyInArrow(link, "src bigint, dst bigint, near bigint")
+
+
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    """Add the bands of both tiles: as wide as memory allows while every core still gets a block."""
+    count, largest = pairs.agg(F.count("*"), F.max("bytes")).first()
+    per_core = count // pairs.sparkSession.sparkContext.defaultParallelism
+    width = max(min(math.isqrt(per_core), _BAND_BYTES // (largest or 1)), 1)
+    bands = f"tile DIV {width} AS band", f"partner DIV {width} AS other_band"
+    return pairs.selectExpr(*_TILE, "partner", *bands)
+
+
+def _tiles_of(blocks: DataFrame) -> DataFrame:
+    return blocks.select(*_BLOCK, F.explode(F.array("tile", "partner")).alias("tile")).distinct()
 
 
 def _build_tile(points: pa.Table) -> pa.Table:
@@ -166,66 +183,72 @@ def _build_tile(points: pa.Table) -> pa.Table:
     return pa.table(
         {name: points[name][:1] for name in _TILE}
         | {"root": ids[:1], "rows": [copies.sum()], "centre": [units[tree.order[0]]]}
-        | {"radius": tree.radius[:1], "tree": [stored.getvalue()]}
+        | {"radius": tree.radius[:1], "bytes": [stored.tell()], "tree": [stored.getvalue()]}
     )
 
 
 class _Tile:
-    """A stored tile, and what a traversal has found for its points, which are in tree order."""
+    """A stored tile, and what traversals have found for its points, which are in tree order.
+
+    Within a block, its points are numbered from ``first`` on.
+    """
 
-    def __init__(self, stored: bytes):
+    def __init__(self, stored: bytes, first: int):
         arrays = np.load(BytesIO(stored))
+        self.first = first
         self.ids, self.copies = arrays["ids"], arrays["copies"]
         self.points = unit_vectors(arrays["vectors"])
         self.tree = CoverTree(*(arrays[name] for name in CoverTree._fields))
         before = np.cumulative_sum(self.copies, include_initial=True)
         self.rows_under = before[self.tree.stop] - before[self.tree.start]
         self.rows_near = np.zeros_like(self.rows_under)
+        self.counted_itself = np.zeros(len(self.ids), bool)
 
-    def members_of_close_nodes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every node that was found close to another, once with each point under it."""
-        nodes = np.flatnonzero(self.rows_near)
-        start, stop = self.tree.start[nodes], self.tree.stop[nodes]
-        owners, members = expand_ranges(start, stop - start)
-        return nodes[owners], members
+    def meet(self, other: "_Tile", threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Count the rows near the nodes of both tiles, and link the centres of close nodes."""
+        traversal = close_nodes(self.tree, self.points, other.tree, other.points, threshold)
+        for ours, theirs in traversal:
+            same = (ours == theirs) & (self is other)
+            np.add.at(self.rows_near, ours, other.rows_under[theirs])
+            np.add.at(other.rows_near, theirs[~same], self.rows_under[ours[~same]])
+            self.counted_itself[self._members(ours[same])[1]] = True
+            yield self.first + self.tree.start[ours], other.first + other.tree.start[theirs]
 
-    def near(self) -> np.ndarray:
-        """The number of rows found close to each point."""
-        nodes, members = self.members_of_close_nodes()
-        return np.bincount(members, self.rows_near[nodes], len(self.ids)).astype(np.int64)
+    def inner_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Link the centre of every node that was found close to another with its points."""
+        nodes, members = self._members(np.flatnonzero(self.rows_near))
+        return self.first + self.tree.start[nodes], self.first + members
 
+    def near(self) -> np.ndarray:
+        """The number of rows found close to each point, without its own copies."""
+        nodes, members = self._members(np.flatnonzero(self.rows_near))
+        found = np.bincount(members, self.rows_near[nodes], len(self.ids)).astype(np.int64)
+        return found - self.copies * self.counted_itself
 
-def _link_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for trees in zip(*batch.columns):
-            yield _link([_Tile(tree.as_py()) for tree in trees if tree.is_valid], threshold)
+    def _members(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of the nodes, once with each point under it."""
+        start, stop = self.tree.start[nodes], self.tree.stop[nodes]
+        owners, members = expand_ranges(start, stop - start)
+        return nodes[owners], members
 
 
-def _link(tiles: list[_Tile], threshold: float) -> pa.RecordBatch:
-    """Link one tile within itself, or two with each other.
+def _link_block(pairs: pa.Table, trees: pa.Table, threshold: float) -> pa.Table:
+    """Link each ``tile`` of a block with its ``partner``, which may be itself.
 
     Each linked point gives one row, however many partners it has: the number of rows ``near`` it,
-    and an edge to one point of its group.
+    and an edge to one point of its group. Tiles are taken in order, so a rerun gives the same rows.
     """
-    left, right = tiles[0], tiles[-1]
-    ids = np.concatenate([tile.ids for tile in tiles])
-    shift = len(ids) - len(right.ids)
-    counted_itself = np.zeros(len(ids), bool)
-
-    def edges() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        traversal = close_nodes(left.tree, left.points, right.tree, right.points, threshold)
-        for ours, theirs in traversal:
-            same = (ours == theirs) & (left is right)
-            np.add.at(left.rows_near, ours, right.rows_under[theirs])
-            np.add.at(right.rows_near, theirs[~same], left.rows_under[ours[~same]])
-            start, stop = left.tree.start[ours[same]], left.tree.stop[ours[same]]
-            counted_itself[expand_ranges(start, stop - start)[1]] = True
-            yield left.tree.start[ours], right.tree.start[theirs] + shift
-        for tile, first in zip(tiles, (0, shift)):
-            nodes, members = tile.members_of_close_nodes()
-            yield tile.tree.start[nodes] + first, members + first
-
-    parents = spanning_forest(len(ids), edges())
-    copies = np.concatenate([tile.copies for tile in tiles])
-    near = np.concatenate([tile.near() for tile in tiles]) - copies * counted_itself
-    return pa.record_batch({"src": ids, "dst": ids[parents], "near": near}).filter(near > 0)
+    tiles, size, trees = {}, 0, trees.sort_by("tile")
+    for number, tree in zip(trees["tile"].to_pylist(), trees["tree"]):
+        tiles[number] = _Tile(tree.as_py(), first=size)
+        size += len(tiles[number].ids)
+
+    def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tile, partner in zip(pairs["tile"].to_pylist(), pairs["partner"].to_pylist()):
+            yield from tiles[tile].meet(tiles[partner], threshold)
+        yield from (tile.inner_links() for tile in tiles.values())
+
+    parents = spanning_forest(size, links())
+    ids = np.concatenate([tile.ids for tile in tiles.values()])
+    near = np.concatenate([tile.near() for tile in tiles.values()])
+    return pa.table({"src": ids, "dst": ids[parents], "near": near}).filter(near > 0)

@@ -81,6 +81,15 @@ def test_a_mass_of_near_copies_is_linked_without_moving_its_trees(spark):
     assert traverse.call_args.args[0].count() == 31 + 30
 
 
+@pytest.mark.parametrize(("megabytes", "width"), [(8, 4), (100, 1)])
+def test_a_tree_moves_once_per_band_and_a_block_fits_in_memory(spark, megabytes, width):
+    tiles = spark.range(200).selectExpr("0 AS space", "id AS tile", f"{megabytes << 20} AS bytes")
+    pairs = tiles.selectExpr("*", "explode(sequence(tile, 199)) AS partner")
+    moved = embedding_dedup._tiles_of(embedding_dedup._in_blocks(pairs)).toPandas()
+    assert set(moved.groupby("tile").size()) == {200 // width}
+    assert moved.groupby(["band", "other_band"]).size().max() == 2 * width
+
+
 def test_the_query_matches_its_sql(spark, data_dir, tmp_path):
     rows = [(n, vector, n % 2) for n, vector in enumerate(cloud(200, 16, seed=4).tolist())]
     planted = table(spark, rows, SCHEMA.replace("double", "float"))
