@@ -2,8 +2,12 @@
 
 A source's documents are laid along a line, each over a stretch as long as its expected number of
 copies. The line is shifted by one random offset, and a document is taken once for every whole
-number in its stretch. So it gets its expected number rounded up or down, and because the line is
-ordered by size, a source misses its target by less than the size of its largest document.
+number in its stretch. So it gets its source's rate of copies, rounded up or down.
+
+One copy more or less of a book can outweigh all the other documents of a source. Long documents
+therefore come first on the line, and the rate of the short ones makes up for how they fell. Both
+parts are ordered by size, so a source misses its target by less than one short document, unless
+those are too few to make up the difference. Even then it misses by less than its largest one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +21,8 @@ from kerbside.sources.scratch import ScratchTable, materialize
 # Decimals add up exactly, so the stretches meet without gaps however tasks divide the line.
 _EXACT = "decimal(18, 12)"
 _EXACT_SUM = "decimal(30, 12)"
+# A document is long if it has over this many times the mean size in its source.
+_LONG = 2
 
 
 def plan_mix(
@@ -37,7 +43,7 @@ def plan_mix(
     ``max_copies`` times its source's size; the excess goes to the others, again by weight.
 
     Null is a source like any other. A source without a positive weight or without words has the
-    target zero. A null or empty text has size zero and is copied at its source's rate. Rows with
+    target zero. A null or empty text has size zero and is copied like other short ones. Rows with
     a repeated or null id are separate documents, and ties in size are broken by a seeded hash.
     An empty table gives an empty result.
     """
@@ -109,12 +115,49 @@ def _plan(
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")
     with ScratchTable(rows.drop("row")) as sizes:
-        rate = F.zeroifnull(F.try_divide("target", "source_size")).cast(_EXACT)
-        targets = source_targets(sizes, weights, share, max_copies).withColumn("expected", rate)
-        order = ["size", draw(seed, "id", "copy"), "id", "copy"]
-        expected = lookup(sizes, targets, "source", match_nulls=True)
-        line = sum_before(expected, ["source"], order, "expected", "before")
-    start = F.col("before").cast(_EXACT_SUM) + draw(seed, "source").cast(_EXACT)
+        means = sizes.groupBy(F.col("source").alias("named")).agg(F.avg("size").alias("mean"))
+        sources = materialize(
+            source_targets(sizes, weights, share, max_copies)
+            .join(means, F.expr("source <=> named"))
+            .withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
+            .withColumn("origin", draw(seed, "source").cast(_EXACT))
+            .drop("named")
+        )
+        docs = lookup(sizes, sources, "source", match_nulls=True)
+        is_long = F.col("size") > _LONG * F.col("mean")
+        long = materialize(_walk_line(_expect_long(docs.where(is_long)), seed))
+        short = _walk_line(_expect_short(docs.where(~is_long), long, sizes), seed)
+    return long.unionByName(short)
+
+
+def _expect_long(long: DataFrame) -> DataFrame:
+    """Add ``expected``: the source's rate, rounded if the others could not offset a wrong draw."""
+    rate, nearest = F.col("rate"), F.round("rate")
+    decisive = F.col("size") > F.abs(rate - nearest) * F.col("source_size")
+    return long.withColumn("expected", F.when(decisive, nearest).otherwise(rate).cast(_EXACT))
+
+
+def _expect_short(short: DataFrame, long: DataFrame, profile: DataFrame) -> DataFrame:
+    """Add the ``expected`` copies that fill the target, and move ``origin`` past the long ones."""
+    drawn = long.groupBy("source").agg(
+        F.expr("sum(size) AS long_size"),
+        F.expr("sum(size * copies) AS long_taken"),
+        F.expr("sum(expected) AS long_stretch"),
+    )
+    needed = F.expr("try_divide(target - long_taken, source_size - long_size)")
+    expected = F.least(F.greatest(F.coalesce(needed, "rate"), F.floor("rate")), F.ceil("rate"))
+    return (
+        lookup(short, materialize(drawn), "source", "left", match_nulls=True, profile=profile)
+        .withColumn("origin", F.col("origin") + F.zeroifnull("long_stretch"))
+        .select(*short.columns, expected.cast(_EXACT).alias("expected"))
+    )
+
+
+def _walk_line(docs: DataFrame, seed: int) -> DataFrame:
+    """Add ``copies``: the whole numbers in each stretch of a line that starts at ``origin``."""
+    order = ["size", draw(seed, "id", "copy"), "id", "copy"]
+    line = sum_before(docs, ["source"], order, "expected", "before")
+    start = F.col("before").cast(_EXACT_SUM) + F.col("origin")
     crossed = F.floor(start + F.col("expected")) - F.floor(start)
     return line.withColumn("copies", crossed.cast("int"))
 

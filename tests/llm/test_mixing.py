@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -54,6 +55,27 @@ def test_a_source_spread_over_many_tasks_is_one_line(spark, spark_at_scale):
     assert plan(spark, 1, seed=1) == first != plan(spark, 1, seed=2)
 
 
+def sources_of_sizes(spark, sizes, sources):
+    """So many equally weighted sources, each with documents of the given sizes."""
+    cells = enumerate(product(range(sources), sizes))
+    docs = documents(spark, [(n, "a " * size, "en", str(source)) for n, (source, size) in cells])
+    return docs, weights(spark, **{str(source): 1 for source in range(sources)})
+
+
+@pytest.mark.parametrize("share", [0.2, 1.5, 2.9])
+def test_short_documents_make_up_for_long_ones(spark_at_scale, share):
+    sizes = [1500, 400, 400, 0, *range(5, 15), *[10] * 300]
+    plan = plan_mix(*sources_of_sizes(spark_at_scale, sizes, 12), share=share).toPandas()
+    taken = (plan["size"] * plan.copies).groupby(plan.source).sum()
+    assert (taken - share * sum(sizes)).abs().max() < 15
+    assert set(plan.copies) == {math.floor(share), math.ceil(share)}
+
+
+def test_long_and_short_documents_are_equally_likely(spark):
+    plan = plan_mix(*sources_of_sizes(spark, [20, *[2] * 40], 400), share=0.3).toPandas()
+    assert plan.groupby("size").copies.mean().tolist() == pytest.approx([0.3, 0.3], abs=0.06)
+
+
 def test_odd_rows_are_repeated_as_planned(any_spark):
     docs = documents(any_spark, ODD_DOCS)
     wanted = queries.rotating_weights(docs)
