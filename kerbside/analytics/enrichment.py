@@ -10,17 +10,27 @@ from kerbside.operators.joins import lookup
 from kerbside.schema import MEASURES, TRIP_COLUMNS, ZONE_ATTRIBUTES, ZONE_COLUMNS, require_columns
 
 
-def enrich_trips(trips: DataFrame, zones: DataFrame, measure_type: str = "float") -> DataFrame:
+def enrich_trips(
+    trips: DataFrame,
+    zones: DataFrame,
+    measure_type: str = "float",
+    *,
+    history: DataFrame | None = None,
+) -> DataFrame:
     """Every trip with the attributes of both its zones, its UTC day and month, and typed measures.
 
     Ids match as exact text. A trip with an unknown location is dropped, and one whose location is
     listed twice appears twice; ``quality.zone_match_audit`` shows both. An unreadable date or
-    measure becomes null. Further trip columns pass through. ``trips`` may be a stream.
+    measure becomes null. Further trip columns pass through.
+
+    ``trips`` may be a stream. A stream's busiest locations cannot be counted in advance, so if the
+    zones are too many to broadcast, those of the stored trips in ``history`` are divided among
+    tasks. That changes only the plan.
     """
     trips = require_columns(trips, TRIP_COLUMNS, "trips")
-    located = trips
+    located, profile = trips, trips if history is None else history
     for role in ("pickup", "dropoff"):
-        located = lookup(located, zones_as(zones, role), f"{role}_location", profile=trips)
+        located = lookup(located, zones_as(zones, role), f"{role}_location", profile=profile)
     return type_trips(located, measure_type)
 
 

@@ -6,6 +6,7 @@ import re
 import time
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -116,16 +117,16 @@ def _stream(options: argparse.Namespace) -> None:
         return
     schema = TRIP_SCHEMA if options.job in _TRIP_STREAMS else MESSAGE_SCHEMA
     rows, target = landing_stream(spark, landing, schema, options.files), (output, options.interval)
+    enrich = partial(enrich_trips, zones=zones, history=spark.read.schema(schema).parquet(landing))
     match options.job:
         case "trips":
-            running = trips.start_trip_table(enrich_trips(rows, zones), *target)
+            running = trips.start_trip_table(enrich(rows), *target)
         case "totals":
-            running = trips.start_running_totals(enrich_trips(rows, zones), *target)
+            running = trips.start_running_totals(enrich(rows), *target)
         case "leaderboard":
-            running = trips.start_leaderboard(enrich_trips(rows, zones), *target)
+            running = trips.start_leaderboard(enrich(rows), *target)
         case "waits":
-            timed = enrich_trips(with_pickup_seconds(rows), zones)
-            running = trips.start_wait_monitor(timed, *target)
+            running = trips.start_wait_monitor(enrich(with_pickup_seconds(rows)), *target)
         case "corrections":
             running = feed.start_corrected_totals(rows, zones, *target)
         case "lateness":

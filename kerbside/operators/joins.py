@@ -28,7 +28,7 @@ def lookup(
     each hot key of ``facts`` divided among several tasks. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``. The dimension is read once more to check its size, so it should
     be a stored table. ``profile`` is a table with the same hot keys as ``facts`` that is cheaper to
-    read, such as the one from which ``facts`` was derived.
+    read, such as the one from which ``facts`` was derived. A stream is divided only with one.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup cannot be a {how} join")

@@ -58,7 +58,7 @@ def stream_sliding_wait(spark: SparkSession, data_dir: str, output: str | None =
     """Keep demand and mean wait per pickup borough over the last hour, every fifteen minutes."""
     folder = output_folder(spark, output)
     raw = _replay(spark, data_dir, "trips", TRIP_SCHEMA, folder)
-    timed = enrich_trips(with_pickup_seconds(raw), read_table(spark, data_dir, "zones"))
+    timed = _enrich(with_pickup_seconds(raw), data_dir)
     trips.start_wait_monitor(timed, folder).awaitTermination()
     return trips.wait_windows(spark, folder)
 
@@ -126,5 +126,9 @@ def _replay(spark: SparkSession, data_dir: str, table: str, schema: str, folder:
 
 
 def _enriched_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    raw = _replay(spark, data_dir, "trips", TRIP_SCHEMA, folder)
-    return enrich_trips(raw, read_table(spark, data_dir, "zones"))
+    return _enrich(_replay(spark, data_dir, "trips", TRIP_SCHEMA, folder), data_dir)
+
+
+def _enrich(stream: DataFrame, data_dir: str) -> DataFrame:
+    stored, zones = (read_table(stream.sparkSession, data_dir, name) for name in ("trips", "zones"))
+    return enrich_trips(stream, zones, history=stored)

@@ -22,10 +22,13 @@ from tests.support import (
     DAY,
     HEADER,
     NEW_YEAR_2023,
+    ZONE_SCHEMA,
+    ZONES,
     arrow_table,
     assert_matches_sql,
     assert_rows,
     rows_of,
+    table,
     trip,
 )
 
@@ -231,3 +234,19 @@ def test_a_resumed_replay_takes_in_the_files_added_since(spark, land, output, tm
         land(TRIP_SCHEMA, trip(), days_old=days_old)
     assert sum(batch_sizes()) == 4
     assert batch_sizes() == []
+
+
+def test_a_busy_location_is_divided_when_the_zones_cannot_be_broadcast(
+    spark_at_scale, land, tmp_path, output
+):
+    for _ in range(12):
+        land(TRIP_SCHEMA, *[trip()] * 10)
+    spark = derive_session(spark_at_scale, {"spark.sql.files.minPartitionNum": "12"})
+    landing = str(tmp_path / "landing")
+    stream, zones = landing_stream(spark, landing, TRIP_SCHEMA), table(spark, ZONES, ZONE_SCHEMA)
+    enriched = enrich_trips(stream, zones, history=spark.read.parquet(landing))
+    placed = enriched.selectExpr("pickup_zone", "dropoff_zone", "spark_partition_id() AS task")
+    trips.start_trip_table(placed, output).awaitTermination()
+    stored = trips.trip_table(spark, output)
+    assert_rows(stored.drop("task"), [("Docks", "Heights")] * 120)
+    assert max(rows for _, rows in rows_of(stored.groupBy("task").count())) <= 80
