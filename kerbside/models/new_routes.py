@@ -3,11 +3,15 @@
 Spots lie in overlapping neighbourhoods, so a new destination is usually a partner of a partner. A
 candidate's score is the chance that a short random walk along earlier trips, in either direction,
 ends there, plus a little for being a popular destination at all.
+
+Every tie counts, but listing all walks through a hub would pair each of its partners with every
+other. So the likeliest walks come first, and set a bar that a source's best candidates are sure to
+reach. The others are then followed only to the spots that an upper bound leaves within reach of it.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.calendar import timestamp_seconds, utc_day
@@ -20,6 +24,8 @@ from kerbside.sources.scratch import materialize
 _ONE_STEP_WEIGHT = 0.1
 _JUMP_WEIGHT = 0.3
 _PLACES_PER_ROW = 1000
+# Keeps a bound above the sum that it stands for, in whatever order either was added up.
+_BOUND_MARGIN = 1 + 1e-13
 
 
 def predict_new_routes(
@@ -28,41 +34,40 @@ def predict_new_routes(
     """For each ``src`` of the history, the ``k`` likeliest spots that it has no trip to yet.
 
     ``history`` has one row per directed pair, with its ``trip_count``. The result has ``src``,
-    ``prediction_rank``, ``dst`` and ``score``. A walk leaves a spot towards one of its
-    ``partners`` busiest partners: a hub's many occasional ones say little about each other, and
-    following them all would pair every spot with every other.
+    ``prediction_rank``, ``dst`` and ``score``. The walks to each spot's ``partners`` likeliest
+    partners are followed first; that number decides how the work is divided, never the result.
     """
-    steps = _walk_steps(history, partners)
-    onward = steps.toDF("dst", "end", "next_chance")
-    walks = lookup(steps, onward, "dst").selectExpr("src", "end", "chance * next_chance")
-    walks = walks.union(steps.select(*ENDS, _ONE_STEP_WEIGHT * F.col("chance")))
-
     popular = _popularity(history, spot_ids)
-    # So many of the most popular spots are sure to include the k best that no walk reaches.
-    needed = history.groupBy("src").agg((F.count("*") + k + 1).alias("places"))
-    places = (
-        needed.selectExpr("*", f"explode(sequence(1L, places, {_PLACES_PER_ROW})) AS first")
-        .repartition("src", "first")
-        .selectExpr("src", f"explode(sequence(first, least(first + {_PLACES_PER_ROW}, places)))")
+    jump_of = popular.select("dst", "jump")
+    sources = materialize(history.groupBy("src").agg(F.count("*").alias("routes")))
+    steps = _walk_steps(history)
+    first = steps.withColumnRenamed("dst", "via")
+    onward = lookup(steps, jump_of, "dst").select(*ENDS, "chance", "jump")
+    onward = materialize(onward.toDF("via", "dst", "next_chance", "jump"))
+    leading, rest = _split_onward_steps(onward, partners)
+
+    # A walk is put off only at a spot with more partners than its source, so no source has many.
+    extents = rest.groupBy("via").agg(F.count("*").alias("size"), F.max("next_chance").alias("top"))
+    unfinished = materialize(lookup(first, materialize(extents), "via"))
+    put_off = unfinished.where("size > partners")
+    walks = (
+        _walk_on(first, leading, ["via"])
+        .union(_walk_on(unfinished.where("size <= partners"), rest, ["via"]))
+        .union(steps.select(*ENDS, _ONE_STEP_WEIGHT * F.col("chance")))
     )
-    jumps = lookup(places.toDF("src", "place"), popular, "place").select(*ENDS, F.lit(0.0))
-
-    candidates = (
-        walks.union(jumps)
-        .toDF(*ENDS, "chance")
-        .where("src != dst")
-        .groupBy(*ENDS)
-        .agg(F.sum("chance").alias("chance"))
-        .join(history, list(ENDS), "left_anti")
-    )
-    # Rounding hides the order of a sum, which would otherwise decide ties.
-    score = F.round(F.col("chance") + _JUMP_WEIGHT * F.col("share"), 12).alias("score")
-    scored = lookup(candidates, popular, "dst", profile=steps.select("dst").union(jumps[["dst"]]))
-    best_first = greatest_first("score", "dst")
-    best = top_n_per_group(scored.select(*ENDS, score), ["src"], best_first, k)
-    rank = F.row_number().over(Window.partitionBy("src").orderBy(*best_first))
-    ranked = best.join(needed, "src", "left_semi")
-    return ranked.select("src", rank.alias("prediction_rank"), "dst", "score")
+    jumps = _jumps(sources, popular, k)
+    chance = F.sum("chance").alias("chance")
+    reached = _not_driven(walks.union(jumps).groupBy(*ENDS).agg(chance), history)
+    destinations = steps.select("dst").union(jumps.select("dst"))
+    reached = materialize(lookup(reached, jump_of, "dst", profile=destinations))
+
+    contenders = materialize(_not_driven(_contenders(reached, sources, put_off, rest, k), history))
+    routes = lookup(contenders.select(*ENDS), put_off, "src")
+    remaining = _walk_on(routes, rest, ["via", "dst"], profile=rest)
+    whole = contenders.unionByName(remaining, allowMissingColumns=True).groupBy(*ENDS)
+    best = _best(whole.agg(chance, F.max("jump").alias("jump")), k)
+    rank = F.row_number().over(Window.partitionBy("src").orderBy(*greatest_first("score", "dst")))
+    return best.select("src", rank.alias("prediction_rank"), "dst", "score")
 
 
 def score_later_routes(graph: PropertyGraph, cutoff: date) -> DataFrame:
@@ -75,17 +80,94 @@ def score_later_routes(graph: PropertyGraph, cutoff: date) -> DataFrame:
     return outcomes.select(*predicted.columns, F.isnotnull("later").alias("driven_later"))
 
 
-def _walk_steps(history: DataFrame, partners: int) -> DataFrame:
-    """The ``chance`` of each step from ``src`` to ``dst``, in proportion to their trips."""
+def _walk_steps(history: DataFrame) -> DataFrame:
+    """The ``chance`` of each step from ``src`` to one of its ``partners``, by their trips."""
     ties = both_directions(history).groupBy(*ENDS).agg(F.sum("trip_count").alias("trips"))
-    ties = ties.withColumn("luck", F.xxhash64(*ENDS))
-    busiest = top_n_per_group(ties, ["src"], greatest_first("trips", "luck"), partners)
-    chance = F.col("trips") / F.sum("trips").over(Window.partitionBy("src"))
-    return materialize(busiest.select(*ENDS, chance.alias("chance")))
+    ties = materialize(ties)
+    totals = ties.groupBy("src").agg(F.sum("trips").alias("total"), F.count("*").alias("partners"))
+    steps = lookup(ties, materialize(totals), "src")
+    return materialize(steps.selectExpr(*ENDS, "trips / total AS chance", "partners"))
+
+
+def _split_onward_steps(onward: DataFrame, partners: int) -> tuple[DataFrame, DataFrame]:
+    """Each spot's likeliest steps, and the rest in a ``band`` of similar chance and popularity."""
+    likeliest_first = greatest_first(F.col("next_chance") + F.col("jump"), "dst")
+    leading = materialize(top_n_per_group(onward, ["via"], likeliest_first, partners))
+    band = F.xxhash64(*(F.floor(2 * F.log2(name)) for name in ("next_chance", "jump")))
+    rest = onward.join(leading, ["via", "dst"], "left_anti").withColumn("band", band)
+    return leading, materialize(rest)
+
+
+def _walk_on(
+    first: DataFrame, onward: DataFrame, on: list[str], profile: DataFrame | None = None
+) -> DataFrame:
+    """The ends and the ``chance`` of each walk of two steps."""
+    walks = lookup(first, onward.select("via", "dst", "next_chance"), on, profile=profile)
+    return walks.selectExpr(*ENDS, "chance * next_chance AS chance")
+
+
+def _jumps(sources: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """So many of the most popular spots as are sure to include the k best that no walk reaches."""
+    places = (
+        sources.select("src", (F.col("routes") + k + 1).alias("places"))
+        .selectExpr("*", f"explode(sequence(1L, places, {_PLACES_PER_ROW})) AS first")
+        .repartition("src", "first")
+        .selectExpr("src", f"explode(sequence(first, least(first + {_PLACES_PER_ROW}, places)))")
+    )
+    jumps = lookup(places.toDF("src", "place"), popular, "place")
+    return jumps.select(*ENDS, F.lit(0.0).alias("chance"))
+
+
+def _contenders(
+    reached: DataFrame, sources: DataFrame, put_off: DataFrame, rest: DataFrame, k: int
+) -> DataFrame:
+    """All routes that may be among the ``k`` best, with their ``jump`` and ``chance`` so far.
+
+    The walks put off add at most ``gain`` to a spot. One that only they reach gets at most their
+    ``weight`` times its likeliest last step, which rules out most bands of a hub unread.
+    """
+    last = F.min(F.struct("score", F.bitwise_not("dst"), "dst")).alias("bar")
+    bars = _best(reached, k).groupBy("src").agg(last).join(sources, "src", "left_semi")
+    open_ends = put_off.groupBy("src").agg(
+        F.sum("chance").alias("weight"), F.sum(F.col("chance") * F.col("top")).alias("gain")
+    )
+    bars = materialize(bars.join(open_ends, "src", "left"))
+    near = lookup(reached, bars, "src").where(_may_place(F.col("chance") + F.zeroifnull("gain")))
+
+    greatest = (F.max(name).alias(name) for name in ("next_chance", "jump"))
+    bands = materialize(rest.groupBy("via", "band").agg(*greatest, F.min("dst").alias("dst")))
+    within_reach = _may_place(F.col("weight") * F.col("next_chance"))
+    searches = lookup(put_off.select("src", "via"), bars, "src")
+    opened = lookup(searches, bands, "via", profile=put_off).where(within_reach)
+    opened = materialize(opened.select("src", "via", "band", "weight", "bar"))
+    far = lookup(opened, rest, ["via", "band"]).where(within_reach)
+    found = near.select(*ENDS, "jump", "chance").union(far.select(*ENDS, "jump", F.lit(0.0)))
+    return found.groupBy(*ENDS).agg(*(F.max(name).alias(name) for name in ("jump", "chance")))
+
+
+def _may_place(greatest_chance: Column) -> Column:
+    """Whether ``dst``, with such a chance, would rank no lower than its source's ``bar``."""
+    score, bar = _score(greatest_chance * _BOUND_MARGIN), F.col("bar")
+    return (score > bar["score"]) | ((score == bar["score"]) & (F.col("dst") <= bar["dst"]))
+
+
+def _score(chance: Column) -> Column:
+    # Rounding hides the order of a sum, which would otherwise decide ties.
+    return F.round(chance + F.col("jump"), 12)
+
+
+def _best(routes: DataFrame, k: int) -> DataFrame:
+    scored = routes.select(*ENDS, _score(F.col("chance")).alias("score"))
+    return top_n_per_group(scored, ["src"], greatest_first("score", "dst"), k)
+
+
+def _not_driven(routes: DataFrame, history: DataFrame) -> DataFrame:
+    return routes.where("src != dst").join(history, list(ENDS), "left_anti")
 
 
 def _popularity(history: DataFrame, spot_ids: DataFrame) -> DataFrame:
-    """Every spot as ``dst``, with its ``share`` of all routes and its ``place`` by that."""
+    """Every spot as ``dst``, with the ``jump`` and ``place`` that its share of all routes earns."""
     origins = spot_ids.toDF("dst").join(history.groupBy("dst").count(), "dst", "left")
-    shares = origins.select("dst", (F.zeroifnull("count") / max(history.count(), 1)).alias("share"))
-    return number_in_order(shares, greatest_first("share", "dst"), "place")
+    share = F.zeroifnull("count") / max(history.count(), 1)
+    jumps = origins.select("dst", (_JUMP_WEIGHT * share).alias("jump"))
+    return number_in_order(jumps, greatest_first("jump", "dst"), "place")

@@ -16,7 +16,7 @@ from kerbside.models.clusters import cluster_profiles
 from kerbside.models.convergence import ConvergenceWarning
 from kerbside.models.forecast import forecast_daily_demand
 from kerbside.models.loss import score_later_losses
-from kerbside.models.new_routes import score_later_routes
+from kerbside.models.new_routes import predict_new_routes, score_later_routes
 from kerbside.models.pay import fit_pay_lines
 from kerbside.models.wait import score_later_waits
 from kerbside.plans import models
@@ -246,6 +246,38 @@ def test_a_partner_of_a_partner_comes_first_whatever_happens_later(spark):
     assert [row[:-1] for row in predict(*[(1, 6)] * 9)] == [row[:-1] for row in plain]
 
 
+def routes_from_all_walks(history, size):
+    trips = np.zeros((size, size))
+    for (src, dst), count in history.items():
+        trips[src, dst] = count
+    ties = trips + trips.T
+    step = ties / np.maximum(ties.sum(axis=1, keepdims=True), 1)
+    scores = (step @ step + 0.1 * step + 0.3 * (trips > 0).sum(axis=0) / len(history)).round(12)
+    for src in {src for src, _ in history}:
+        new = [dst for dst in range(size) if dst != src and not trips[src, dst]]
+        for rank, dst in enumerate(sorted(new, key=lambda dst: -scores[src, dst])[:10], 1):
+            yield src, rank, dst, float(scores[src, dst])
+
+
+def test_new_routes_count_every_partner_of_a_hub(any_spark):
+    draw = random.Random(3)
+    history = {tuple(draw.sample(range(150), 2)): draw.randint(1, 3) for _ in range(200)}
+    for hub in range(3):
+        for spot in draw.sample(range(3, 150), 100):
+            history[draw.choice([(hub, spot), (spot, hub)])] = draw.randint(1, 4)
+    # All partners of this hub tie.
+    history |= {(spot, 150): 1 for spot in range(151, 200)}
+    # Spot 203 is the last partner of both hubs, yet likelier for spot 200 than all the others.
+    for hub, others in {201: range(210, 240), 202: range(240, 270)}.items():
+        history |= {(200, hub): 3, (hub, 203): 2} | {(hub, spot): 3 for spot in others}
+
+    rows = [(*pair, count) for pair, count in history.items()]
+    links = table(any_spark, rows, "src bigint, dst bigint, trip_count bigint")
+    predicted = rows_of(predict_new_routes(links, any_spark.range(280)))
+    assert min(row for row in predicted if row[0] == 200 and row[2] > 200)[2] == 203
+    assert_rows(predicted, routes_from_all_walks(history, 280))
+
+
 def test_every_odd_trip_gets_a_finite_score(spark, tmp_path):
     extremes = [trip(**dict.fromkeys(MEASURES, value)) for value in ("3e38", "-3e38", "-2e9")]
     folder = write_tables(tmp_path, trips=awkward_trips(200) + extremes, zones=AWKWARD_ZONES)
