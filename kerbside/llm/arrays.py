@@ -34,10 +34,10 @@ def in_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(*span) for span in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def text_blocks(text: bytes) -> Iterator[bytes]:
-    """A text cut between words about every megabyte, so that its words never all fill memory."""
+def text_blocks(text: bytes, gaps: re.Pattern[bytes] = _GAP) -> Iterator[bytes]:
+    """A text cut at ``gaps`` about every megabyte, so that its words never all fill memory."""
     start = 0
-    while gap := _GAP.search(text, start + _BLOCK_BYTES):
+    while gap := gaps.search(text, start + _BLOCK_BYTES):
         yield text[start : gap.start()]
         start = gap.start()
     yield text[start:]

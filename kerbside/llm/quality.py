@@ -5,15 +5,16 @@ That suits the task, since good text is all alike while junk strays from it in m
 The covariances are shrunk as in Friedman, "Regularized Discriminant Analysis", 1989.
 """
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from kerbside.llm.arrays import sigmoid, text_blocks
 from kerbside.llm.corpus import spread
@@ -45,6 +46,9 @@ _BYTE_KINDS = np.array(
     ],
     np.float64,
 )
+_LINE_BREAK = re.compile(rb"[\r\n]")
+# Odd, so that the hash of a pair loses nothing of either word's and depends on their order.
+_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIN_VARIANCE = 1e-6
 
 
@@ -152,30 +156,58 @@ def score_quality(
     return statistics.select(id_column, quality("statistics").alias("score"))
 
 
+class _Tally:
+    """The items of one text, which are added block by block and kept only as 64-bit hashes."""
+
+    def __init__(self):
+        self.count = 0
+        self._blocks: list[np.ndarray] = []
+
+    def add(self, hashes: np.ndarray) -> None:
+        self.count += len(hashes)
+        self._blocks.append(_distinct(hashes))
+
+    def repeats(self) -> int:
+        """How many items equal an earlier one, however far back it lies."""
+        blocks = self._blocks
+        return self.count - len(_distinct(np.concatenate(blocks)) if blocks[1:] else blocks[0])
+
+
 def _measure(text: bytes) -> np.ndarray:
-    """The untransformed statistics. A repeat counts if it lies in the same block of the text."""
-    parts, wholes = sum(map(_fractions, text_blocks(text))).T
+    """The untransformed statistics, which do not depend on where the text is cut into blocks."""
+    words, pairs, lines = _Tally(), _Tally(), _Tally()
+    kinds, word_bytes, unfinished = np.zeros(len(_BYTE_KINDS)), 0, 0
+    chain = _hashes([])
+    for block in text_blocks(text):
+        kinds += _BYTE_KINDS @ np.bincount(np.frombuffer(block, np.uint8), minlength=256)
+        found = block.split()
+        word_bytes += sum(map(len, found))
+        words.add(hashes := _hashes(found))
+        chain = np.concatenate([chain[-1:], hashes])
+        pairs.add(chain[:-1] * _PAIR_FACTOR + chain[1:])
+    for block in text_blocks(text, _LINE_BREAK):
+        found = [line for line in map(bytes.strip, block.splitlines()) if line]
+        unfinished += sum(line[-1] not in b".?!\"'" for line in found)
+        lines.add(_hashes(found))
+    fractions = [
+        (words.count, 1),
+        (word_bytes, words.count),
+        (words.count, lines.count),
+        *((count, len(text)) for count in kinds),
+        *((tally.repeats(), tally.count) for tally in (words, pairs, lines)),
+        (unfinished, lines.count),
+    ]
+    parts, wholes = np.array(fractions).T
     return parts / np.maximum(wholes, 1)
 
 
-def _fractions(block: bytes) -> np.ndarray:
-    """The numerator and denominator of each statistic; a plain count has no denominator."""
-    words = block.split()
-    lines = [line for line in map(bytes.strip, block.splitlines()) if line]
-    kinds = _BYTE_KINDS @ np.bincount(np.frombuffer(block, np.uint8), minlength=256)
-    pairs = max(len(words) - 1, 0)
-    return np.array(
-        [
-            (len(words), 0),
-            (sum(map(len, words)), len(words)),
-            (len(words), len(lines)),
-            *((count, len(block)) for count in kinds),
-            (len(words) - len(set(words)), len(words)),
-            (pairs - len(set(pairwise(words))), pairs),
-            (len(lines) - len(set(lines)), len(lines)),
-            (sum(line[-1] not in b".?!\"'" for line in lines), len(lines)),
-        ]
-    )
+def _hashes(items: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
 def _class_moments(labelled: DataFrame) -> np.ndarray:

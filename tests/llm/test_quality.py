@@ -23,6 +23,18 @@ def test_statistics_by_hand(spark):
     assert found[1] == [0] * SIZE
 
 
+@pytest.mark.parametrize("line_words", [10, 150_000])
+def test_repeats_count_even_over_a_megabyte_apart(spark, line_words):
+    # Made up for the test: 1.3 MB of distinct words, pasted three times.
+    size = 150_000
+    words = [f"w{number:06}." for number in range(size)]
+    lines = [" ".join(words[start : start + line_words]) for start in range(0, size, line_words)]
+    ((_, found),) = rows_of(quality.document_statistics(texts(spark, ["\n".join(lines * 3)])))
+    assert np.expm1(found[:3]) == pytest.approx([3 * size, 8, line_words], rel=1e-9)
+    shares = [2 / 3, 1 - size / (3 * size - 1), 2 / 3, 0]
+    assert np.sin(found[-4:]) ** 2 == pytest.approx(shares, rel=1e-9)
+
+
 def test_classes_that_differ_only_in_spread_get_the_textbook_posterior(spark):
     random = np.random.default_rng(0)
     poor, good = random.normal(0, 2, (300, SIZE)), random.normal(0, 1, (500, SIZE))
