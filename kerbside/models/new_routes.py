@@ -7,9 +7,14 @@ ends there, plus a little for being a popular destination at all.
 Every tie counts, but listing all walks through a hub would pair each of its partners with every
 other. So the likeliest walks come first, and set a bar that a source's best candidates are sure to
 reach. The others are then followed only to the spots that an upper bound leaves within reach of it.
+
+Walks far outnumber ties. They are shuffled once, to their source, as lists of whole numbers, and
+only the routes that may still be among its best leave the task that adds them up.
 """
 
+import math
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +23,8 @@ from kerbside.functions.calendar import timestamp_seconds, utc_day
 from kerbside.graph.property_graph import ENDS, PropertyGraph, both_directions
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import greatest_first, number_in_order, top_n_per_group
-from kerbside.sources.scratch import materialize
+from kerbside.session import derive_session, min_task_rows
+from kerbside.sources.scratch import ScratchTable, materialize
 
 # What one step and a jump to a popular spot weigh, against a walk of two steps.
 _ONE_STEP_WEIGHT = 0.1
@@ -26,6 +32,15 @@ _JUMP_WEIGHT = 0.3
 _PLACES_PER_ROW = 1000
 # Keeps a bound above the sum that it stands for, in whatever order either was added up.
 _BOUND_MARGIN = 1 + 1e-13
+# Sums that lie further apart than this cannot round to the same score.
+_ROUNDING_GAP = 2e-12
+_PARTNERS_PER_PART = 5000
+_STEPS_PER_TASK = 100_000
+# A step grows many times over when it is joined to a list, so a task must start with few of them.
+_WALK_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+# A list of walks holds these arrays. Each walk's chance is ``chance * trips / total``.
+_LISTED = ("dst", "trips", "origins")
+_WALKS = ("src", "parts", "driven", "chance", "total", *_LISTED)
 
 
 def predict_new_routes(
@@ -37,37 +52,34 @@ def predict_new_routes(
     ``prediction_rank``, ``dst`` and ``score``. The walks to each spot's ``partners`` likeliest
     partners are followed first; that number decides how the work is divided, never the result.
     """
+    spark = history.sparkSession
+    jump = _JUMP_WEIGHT * (F.col("origins") / max(history.count(), 1))
     popular = _popularity(history, spot_ids)
-    jump_of = popular.select("dst", "jump")
-    sources = materialize(history.groupBy("src").agg(F.count("*").alias("routes")))
-    steps = _walk_steps(history)
-    first = steps.withColumnRenamed("dst", "via")
-    onward = lookup(steps, jump_of, "dst").select(*ENDS, "chance", "jump")
-    onward = materialize(onward.toDF("via", "dst", "next_chance", "jump"))
-    leading, rest = _split_onward_steps(onward, partners)
+    sources, steps = _walk_steps(history, popular)
+    first = steps.where("is_source").withColumn("chance", F.col("trips") / F.col("total"))
+    first = first.drop("trips", "total", "origins")
+    leading, rest = _split_onward_steps(steps, jump, partners)
 
     # A walk is put off only at a spot with more partners than its source, so no source has many.
-    extents = rest.groupBy("via").agg(F.count("*").alias("size"), F.max("next_chance").alias("top"))
-    unfinished = materialize(lookup(first, materialize(extents), "via"))
-    put_off = unfinished.where("size > partners")
-    walks = (
-        _walk_on(first, leading, ["via"])
-        .union(_walk_on(unfinished.where("size <= partners"), rest, ["via"]))
-        .union(steps.select(*ENDS, _ONE_STEP_WEIGHT * F.col("chance")))
-    )
-    jumps = _jumps(sources, popular, k)
-    chance = F.sum("chance").alias("chance")
-    reached = _not_driven(walks.union(jumps).groupBy(*ENDS).agg(chance), history)
-    destinations = steps.select("dst").union(jumps.select("dst"))
-    reached = materialize(lookup(reached, jump_of, "dst", profile=destinations))
-
-    contenders = materialize(_not_driven(_contenders(reached, sources, put_off, rest, k), history))
-    routes = lookup(contenders.select(*ENDS), put_off, "src")
-    remaining = _walk_on(routes, rest, ["via", "dst"], profile=rest)
-    whole = contenders.unionByName(remaining, allowMissingColumns=True).groupBy(*ENDS)
-    best = _best(whole.agg(chance, F.max("jump").alias("jump")), k)
+    size = F.col("via_partners") - partners
+    put_off = materialize(first.where(size > F.col("partners")).select("src", "via", "chance"))
+    walks = [
+        _walk_on(first, leading),
+        _walk_on(first.where(size.between(1, F.col("partners"))), _in_short_lists(rest)),
+        _single_steps(first),
+        _jumps(sources, popular, k),
+    ]
+    sources = _with_open_ends(sources, put_off, rest)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(steps.count() / _STEPS_PER_TASK))
+    reached = _reached(walks, sources, tasks).withColumn("jump", jump)
+    near = ScratchTable(_near_routes(reached, k)).read(spark)
+    far = materialize(_not_driven(_far_routes(near, sources, put_off, rest, k), history))
+
+    found = near.select(*ENDS, "jump", "chance").union(far.select(*ENDS, "jump", F.lit(0.0)))
+    scored = _scored(_with_remaining_walks(found, put_off, rest))
     rank = F.row_number().over(Window.partitionBy("src").orderBy(*greatest_first("score", "dst")))
-    return best.select("src", rank.alias("prediction_rank"), "dst", "score")
+    ranked = scored.select("src", rank.alias("prediction_rank"), "dst", "score")
+    return ranked.where(F.col("prediction_rank") <= k)
 
 
 def score_later_routes(graph: PropertyGraph, cutoff: date) -> DataFrame:
@@ -80,59 +92,165 @@ def score_later_routes(graph: PropertyGraph, cutoff: date) -> DataFrame:
     return outcomes.select(*predicted.columns, F.isnotnull("later").alias("driven_later"))
 
 
-def _walk_steps(history: DataFrame) -> DataFrame:
-    """The ``chance`` of each step from ``src`` to one of its ``partners``, by their trips."""
-    ties = both_directions(history).groupBy(*ENDS).agg(F.sum("trip_count").alias("trips"))
+def _walk_steps(history: DataFrame, popular: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sources, and each step from ``src`` to a partner ``via`` with the counts of both ends.
+
+    The destinations of a source with very many partners are divided into several ``parts``.
+    """
+    spark = history.sparkSession
+    ties = both_directions(history).groupBy("src", F.col("dst").alias("via"))
+    ties = ties.agg(F.sum("trip_count").alias("trips"), F.max("forward").alias("driven"))
     ties = materialize(ties)
-    totals = ties.groupBy("src").agg(F.sum("trips").alias("total"), F.count("*").alias("partners"))
-    steps = lookup(ties, materialize(totals), "src")
-    return materialize(steps.selectExpr(*ENDS, "trips / total AS chance", "partners"))
+    spots = ties.groupBy("src").agg(
+        F.sum("trips").alias("total"),
+        F.count("*").alias("partners"),
+        F.count_if("driven").alias("routes"),
+    )
+    spots = materialize(spots.join(popular.selectExpr("dst AS src", "origins"), "src", "left"))
+    counts = ("total", "partners", "origins")
+    steps = lookup(ties, spots.selectExpr("src", *counts, "routes > 0 AS is_source"), "src")
+    middles = spots.selectExpr("src AS via", *(f"{name} AS via_{name}" for name in counts))
+    steps = ScratchTable(lookup(steps, middles, "via", profile=ties))
+    steps = steps.read(derive_session(spark, _WALK_SETTINGS))
+    parts = F.ceil(F.col("partners") / min(_PARTNERS_PER_PART, min_task_rows(spark)))
+    return spots.where("routes > 0").withColumn("parts", parts), steps.withColumn("parts", parts)
+
+
+def _split_onward_steps(
+    steps: DataFrame, jump: Column, partners: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each spot's likeliest steps as a list, and the rest in a ``band`` of similar ones."""
+    middle = ("via", "via_total", "via_partners")
+    next_chance = F.col("trips") / F.col("via_total")
+    onward = steps.where("origins IS NOT NULL").selectExpr(*middle, "src AS dst", *_LISTED[1:])
+    position = F.struct((-(next_chance + jump)).alias("unlikeliness"), "dst")
+    leading = top_n_per_group(onward, ["via"], greatest_first(next_chance + jump, "dst"), partners)
+    leading = _listed(leading, middle, F.max(position).alias("last"))
+
+    has_more = F.col("via_partners") > partners
+    ends = leading.where(has_more).select("via", "last")
+    rest = lookup(onward.where(has_more), ends, "via", "left")
+    rest = rest.where(F.isnull("last") | (position > F.col("last"))).drop("last")
+    rest = rest.withColumns({"next_chance": next_chance, "jump": jump})
+    band = F.xxhash64(*(F.floor(2 * F.log2(name)) for name in ("next_chance", "jump")))
+    return leading, materialize(rest.withColumn("band", band))
 
 
-def _split_onward_steps(onward: DataFrame, partners: int) -> tuple[DataFrame, DataFrame]:
-    """Each spot's likeliest steps, and the rest in a ``band`` of similar chance and popularity."""
-    likeliest_first = greatest_first(F.col("next_chance") + F.col("jump"), "dst")
-    leading = materialize(top_n_per_group(onward, ["via"], likeliest_first, partners))
-    band = F.xxhash64(*(F.floor(2 * F.log2(name)) for name in ("next_chance", "jump")))
-    rest = onward.join(leading, ["via", "dst"], "left_anti").withColumn("band", band)
-    return leading, materialize(rest)
+def _listed(steps: DataFrame, keys: tuple[str, ...], *figures: Column) -> DataFrame:
+    """One stored row per key, with its steps as arrays, the most popular destination first."""
+    step = F.struct("origins", F.bitwise_not("dst"), "dst", "trips")
+    in_order = F.sort_array(F.collect_list(step), asc=False)
+    lists = steps.groupBy(*keys).agg(in_order.alias("steps"), *figures)
+    arrays = {name: F.col("steps")[name] for name in _LISTED}
+    return materialize(lists.withColumns(arrays).drop("steps"))
 
 
-def _walk_on(
-    first: DataFrame, onward: DataFrame, on: list[str], profile: DataFrame | None = None
-) -> DataFrame:
-    """The ends and the ``chance`` of each walk of two steps."""
-    walks = lookup(first, onward.select("via", "dst", "next_chance"), on, profile=profile)
-    return walks.selectExpr(*ENDS, "chance * next_chance AS chance")
+def _in_short_lists(rest: DataFrame) -> DataFrame:
+    page = F.pmod(F.xxhash64("dst"), F.ceil(F.col("via_partners") / _PLACES_PER_ROW))
+    return _listed(rest.withColumn("page", page), ("via", "via_total", "page"))
+
+
+def _walk_on(first: DataFrame, lists: DataFrame) -> DataFrame:
+    """The walks of two steps, as one list per first step."""
+    lists = lists.selectExpr("via", "via_total AS total", *_LISTED)
+    return lookup(first, lists, "via").withColumn("driven", F.lit(False))
+
+
+def _single_steps(first: DataFrame) -> DataFrame:
+    """The walks of one step, which also tell the routes that are ``driven`` already."""
+    return first.withColumns(
+        {
+            "chance": _ONE_STEP_WEIGHT * F.col("chance"),
+            "total": F.lit(1),
+            "dst": F.array("via"),
+            "trips": F.array(F.lit(1)),
+            "origins": F.array("via_origins"),
+        }
+    )
 
 
 def _jumps(sources: DataFrame, popular: DataFrame, k: int) -> DataFrame:
     """So many of the most popular spots as are sure to include the k best that no walk reaches."""
-    places = (
-        sources.select("src", (F.col("routes") + k + 1).alias("places"))
-        .selectExpr("*", f"explode(sequence(1L, places, {_PLACES_PER_ROW})) AS first")
-        .repartition("src", "first")
-        .selectExpr("src", f"explode(sequence(first, least(first + {_PLACES_PER_ROW}, places)))")
+    sources = sources.select("src", "parts", (F.col("routes") + k + 1).alias("places"))
+    (most,) = sources.agg(F.max("places")).first()
+    pages = popular.where(F.col("place") <= (most or 0)).selectExpr(
+        "*", "0L AS trips", f"place - (place - 1) % {_PLACES_PER_ROW} AS first"
+    )
+    wanted = sources.selectExpr("*", f"explode(sequence(1L, places, {_PLACES_PER_ROW})) AS first")
+    length = F.expr(f"int(least(places - first + 1, {_PLACES_PER_ROW}))")
+    return (
+        lookup(wanted, _listed(pages, ("first",)), "first")
+        .withColumns({name: F.slice(name, 1, length) for name in _LISTED})
+        .selectExpr("*", "false AS driven", "0D AS chance", "1L AS total")
     )
-    jumps = lookup(places.toDF("src", "place"), popular, "place")
-    return jumps.select(*ENDS, F.lit(0.0).alias("chance"))
 
 
-def _contenders(
-    reached: DataFrame, sources: DataFrame, put_off: DataFrame, rest: DataFrame, k: int
+def _with_open_ends(sources: DataFrame, put_off: DataFrame, rest: DataFrame) -> DataFrame:
+    """Add the ``weight`` of the walks put off, and the most that one spot can ``gain`` by them."""
+    tops = materialize(rest.groupBy("via").agg(F.max("next_chance").alias("top")))
+    figures = map(F.expr, ("sum(chance) AS weight", "sum(chance * top) AS gain"))
+    open_ends = lookup(put_off, tops, "via").groupBy("src").agg(*figures)
+    return materialize(sources.select("src", "parts").join(open_ends, "src", "left"))
+
+
+def _reached(walks: list[DataFrame], sources: DataFrame, tasks: int) -> DataFrame:
+    """The new routes that lists of walks lead to, partitioned by ``src`` and ``part``."""
+    lists = (
+        reduce(DataFrame.union, (kind.select(*_WALKS) for kind in walks))
+        .selectExpr("*", "if(parts = 1, size(dst), 1) AS length")
+        .selectExpr("*", "explode(sequence(1, size(dst), length)) AS start")
+        .withColumns({name: F.slice(name, F.col("start"), F.col("length")) for name in _LISTED})
+        .withColumn("part", F.expr("pmod(xxhash64(dst[0]), parts)"))
+        .repartition(tasks, "src", "part")
+    )
+    singles = lists.select("*", F.posexplode("dst").alias("index", "end"))
+    routes = singles.groupBy("src", "part", F.col("end").alias("dst")).agg(
+        F.expr("sum(chance * (trips[index] / total)) AS chance"),
+        F.expr("max(origins[index]) AS origins"),
+        F.max("driven").alias("driven"),
+    )
+    gains = sources.selectExpr("src", "parts", "gain", "explode(sequence(0L, parts - 1)) AS part")
+    gains = gains.repartition(tasks, "src", "part").hint("shuffle_hash")
+    new = routes.where("NOT driven AND src != dst AND origins IS NOT NULL")
+    return new.join(gains, ["src", "part"])
+
+
+def _near_routes(reached: DataFrame, k: int) -> DataFrame:
+    """The ``k`` routes that lead each part so far, and those that a ``gain`` may put among them."""
+    part = Window.partitionBy("src", "part")
+    so_far = part.orderBy(*greatest_first("unrounded", "dst"))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    greatest_chance = F.col("chance") + F.zeroifnull("gain")
+    last = F.min(F.when(F.col("leads"), _standing(_score(F.col("chance")))))
+    return (
+        reached.withColumn("unrounded", F.col("chance") + F.col("jump"))
+        .withColumns(
+            {
+                "leads": F.row_number().over(so_far) <= k,
+                "least": F.nth_value("unrounded", max(k, 1)).over(so_far),
+            }
+        )
+        .where(F.col("leads") | _comes_close(greatest_chance, F.col("least")))
+        .withColumn("bar", last.over(part))
+        .where(_may_place(greatest_chance))
+        .select(*ENDS, "jump", "chance", "leads", "parts")
+    )
+
+
+def _far_routes(
+    near: DataFrame, sources: DataFrame, put_off: DataFrame, rest: DataFrame, k: int
 ) -> DataFrame:
-    """All routes that may be among the ``k`` best, with their ``jump`` and ``chance`` so far.
+    """The routes that may be among the ``k`` best by the walks put off alone, with their ``jump``.
 
-    The walks put off add at most ``gain`` to a spot. One that only they reach gets at most their
-    ``weight`` times its likeliest last step, which rules out most bands of a hub unread.
+    Such a route gets at most the ``weight`` of those walks times its likeliest last step, which
+    rules out most bands of a hub unread.
     """
-    last = F.min(F.struct("score", F.bitwise_not("dst"), "dst")).alias("bar")
-    bars = _best(reached, k).groupBy("src").agg(last).join(sources, "src", "left_semi")
-    open_ends = put_off.groupBy("src").agg(
-        F.sum("chance").alias("weight"), F.sum(F.col("chance") * F.col("top")).alias("gain")
-    )
-    bars = materialize(bars.join(open_ends, "src", "left"))
-    near = lookup(reached, bars, "src").where(_may_place(F.col("chance") + F.zeroifnull("gain")))
+    leaders = near.where("leads")
+    divided = _scored(leaders.where("parts > 1"))
+    best = top_n_per_group(divided, ["src"], greatest_first("score", "dst"), k)
+    best = best.union(_scored(leaders.where("parts = 1")))
+    bars = best.groupBy("src").agg(F.min(_standing(F.col("score"))).alias("bar"))
+    bars = materialize(bars.join(sources.select("src", "weight").dropna(), "src"))
 
     greatest = (F.max(name).alias(name) for name in ("next_chance", "jump"))
     bands = materialize(rest.groupBy("via", "band").agg(*greatest, F.min("dst").alias("dst")))
@@ -140,15 +258,39 @@ def _contenders(
     searches = lookup(put_off.select("src", "via"), bars, "src")
     opened = lookup(searches, bands, "via", profile=put_off).where(within_reach)
     opened = materialize(opened.select("src", "via", "band", "weight", "bar"))
-    far = lookup(opened, rest, ["via", "band"]).where(within_reach)
-    found = near.select(*ENDS, "jump", "chance").union(far.select(*ENDS, "jump", F.lit(0.0)))
-    return found.groupBy(*ENDS).agg(*(F.max(name).alias(name) for name in ("jump", "chance")))
+    members = rest.select("via", "band", "dst", "next_chance", "jump")
+    far = lookup(opened, members, ["via", "band"]).where(within_reach)
+    return far.groupBy(*ENDS).agg(F.max("jump").alias("jump"))
+
+
+def _with_remaining_walks(found: DataFrame, put_off: DataFrame, rest: DataFrame) -> DataFrame:
+    """Each route once, with its whole ``chance``, partitioned by ``src``."""
+    routes = lookup(found.select(*ENDS), put_off, "src")
+    last_steps = rest.select("via", "dst", "next_chance")
+    walks = lookup(routes, last_steps, ["via", "dst"], profile=rest)
+    walks = walks.selectExpr(*ENDS, "via", "chance * next_chance AS chance")
+    shares = found.unionByName(walks, allowMissingColumns=True).repartition("src")
+    jump = F.max("jump").alias("jump")
+    # A route may have been found both near and far.
+    once = shares.groupBy(*ENDS, "via").agg(F.max("chance").alias("chance"), jump)
+    return once.groupBy(*ENDS).agg(F.sum("chance").alias("chance"), jump)
 
 
 def _may_place(greatest_chance: Column) -> Column:
     """Whether ``dst``, with such a chance, would rank no lower than its source's ``bar``."""
     score, bar = _score(greatest_chance * _BOUND_MARGIN), F.col("bar")
-    return (score > bar["score"]) | ((score == bar["score"]) & (F.col("dst") <= bar["dst"]))
+    places = (score > bar["score"]) | ((score == bar["score"]) & (F.col("dst") <= bar["dst"]))
+    return _comes_close(greatest_chance, bar["score"]) & places
+
+
+def _comes_close(chance: Column, score: Column) -> Column:
+    """False only where a chance cannot reach ``score``. This spares most routes the rounding."""
+    return chance + F.col("jump") + _ROUNDING_GAP >= score
+
+
+def _standing(score: Column) -> Column:
+    """A value that is greater for the better route."""
+    return F.struct(score.alias("score"), F.bitwise_not("dst").alias("precedence"), "dst")
 
 
 def _score(chance: Column) -> Column:
@@ -156,9 +298,8 @@ def _score(chance: Column) -> Column:
     return F.round(chance + F.col("jump"), 12)
 
 
-def _best(routes: DataFrame, k: int) -> DataFrame:
-    scored = routes.select(*ENDS, _score(F.col("chance")).alias("score"))
-    return top_n_per_group(scored, ["src"], greatest_first("score", "dst"), k)
+def _scored(routes: DataFrame) -> DataFrame:
+    return routes.select(*ENDS, _score(F.col("chance")).alias("score"))
 
 
 def _not_driven(routes: DataFrame, history: DataFrame) -> DataFrame:
@@ -166,8 +307,7 @@ def _not_driven(routes: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _popularity(history: DataFrame, spot_ids: DataFrame) -> DataFrame:
-    """Every spot as ``dst``, with the ``jump`` and ``place`` that its share of all routes earns."""
-    origins = spot_ids.toDF("dst").join(history.groupBy("dst").count(), "dst", "left")
-    share = F.zeroifnull("count") / max(history.count(), 1)
-    jumps = origins.select("dst", (_JUMP_WEIGHT * share).alias("jump"))
-    return number_in_order(jumps, greatest_first("jump", "dst"), "place")
+    """Every spot as ``dst``, with the number of its ``origins`` and the ``place`` they earn it."""
+    routes = spot_ids.toDF("dst").join(history.groupBy("dst").count(), "dst", "left")
+    origins = routes.select("dst", F.zeroifnull("count").alias("origins"))
+    return number_in_order(origins, greatest_first("origins", "dst"), "place")

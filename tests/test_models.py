@@ -4,9 +4,11 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.sql import functions as F
 
 from kerbside.analytics.enrichment import enrich_trips
@@ -23,6 +25,7 @@ from kerbside.plans import models
 from kerbside.plans.common import read_enriched
 from kerbside.plans.reports import enriched_trips
 from kerbside.schema import MEASURES, TRIP_SCHEMA
+from kerbside.sources.scratch import shared_folder
 from kerbside.sources.tables import read_table
 from tests.awkward_tables import AWKWARD_ZONES, awkward_trips, write_tables
 from tests.support import DAY, NEW_YEAR_2023, assert_rows, rows_of, table, trip
@@ -278,6 +281,18 @@ def test_new_routes_count_every_partner_of_a_hub(any_spark):
     assert_rows(predicted, routes_from_all_walks(history, 280))
 
 
+def test_new_routes_that_cannot_place_are_never_stored(spark):
+    draw = random.Random(5)
+    history = {tuple(draw.sample(range(400), 2)): draw.randint(1, 5) for _ in range(2400)}
+    rows = [(*pair, count) for pair, count in history.items()]
+    links = table(spark, rows, "src bigint, dst bigint, trip_count bigint")
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("table-*"))
+    assert_rows(predict_new_routes(links, spark.range(400)), routes_from_all_walks(history, 400))
+    stored = [dataset(path).count_rows() for path in set(scratch.glob("table-*")) - before]
+    assert max(stored) <= 3 * len(history)
+
+
 def test_every_odd_trip_gets_a_finite_score(spark, tmp_path):
     extremes = [trip(**dict.fromkeys(MEASURES, value)) for value in ("3e38", "-3e38", "-2e9")]
     folder = write_tables(tmp_path, trips=awkward_trips(200) + extremes, zones=AWKWARD_ZONES)
