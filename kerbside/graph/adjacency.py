@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import HotKeys
@@ -14,7 +14,10 @@ from kerbside.sources.scratch import ScratchTable
 
 # Steps are chained into one job, and the lineage is cut, this many at a time.
 STEPS_PER_JOB = 7
+_FULL_TASK_EDGES = 1_000_000
 _MAX_TASK_EDGES = 4_000_000
+# A cluster that is still starting its executors reports fewer cores than a loop will get.
+_MIN_CORES = 8
 _LOOP_SETTINGS = {
     # Adaptive execution would merge partitions and so break their alignment with the edges.
     "spark.sql.adaptive.enabled": "false",
@@ -76,10 +79,9 @@ def open_adjacency(edges: DataFrame, scope: Sequence[str] = ()) -> Iterator[Adja
     table = ScratchTable(_with_own_edges(edges, scope))
     with table:
         size = table.rows.count()
-        shares = math.ceil(size / min_task_rows(spark))
-        tasks = max(min(shuffle_partitions(spark), shares + 1), math.ceil(size / _MAX_TASK_EDGES))
+        tasks = _loop_tasks(spark, size)
         rows = table.read(derive_session(spark, {SHUFFLE_PARTITIONS: str(tasks), **_LOOP_SETTINGS}))
-        hubs = HotKeys.find(rows, [*scope, "src"], tasks) if shares > 1 else None
+        hubs = HotKeys.find(rows, [*scope, "src"], tasks) if size > min_task_rows(spark) else None
         with closing(Adjacency(rows, scope, hubs)) as adjacency:
             yield adjacency
 
@@ -112,6 +114,19 @@ def iterate(
         state = stored.rows
 
 
+def _loop_tasks(spark: SparkSession, edges: int) -> int:
+    """The tasks of a step: one per core, and further waves of them only once those are full.
+
+    Every task of every step reports to the driver, and can combine only its own messages. Many
+    small tasks therefore load both the driver and the shuffle.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+    waves = math.ceil(edges / (cores * _FULL_TASK_EDGES))
+    shares = math.ceil(edges / min_task_rows(spark))
+    useful = min(shuffle_partitions(spark), shares + 1, cores * waves)
+    return max(useful, math.ceil(edges / _MAX_TASK_EDGES), 1)
+
+
 def _with_own_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ends = edges.selectExpr(*scope, "explode(array(src, dst)) AS src").distinct()
     own = ends.selectExpr("*", "src AS dst", "true AS own")

@@ -11,6 +11,7 @@ from kerbside.graph.paths import shortest_paths
 from kerbside.graph.property_graph import PropertyGraph
 from kerbside.graph.triangles import triangle_counts
 from kerbside.plans import spot_graph
+from kerbside.session import MIN_TASK_ROWS, SHUFFLE_PARTITIONS, derive_session, shuffle_partitions
 from kerbside.sources.scratch import shared_folder
 from kerbside.sources.tables import read_table
 from tests.awkward_tables import SPOT_SCHEMA, SPOT_TRIP_SCHEMA, awkward_spot_graph, write_tables
@@ -168,6 +169,28 @@ def test_a_step_is_one_shuffle_over_cached_edges(spark):
     assert plan.count("InMemoryRelation") == plan.count("Exchange") - 3 == 4
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        spot_graph.spot_pagerank,
+    ],
+)
+def test_steps_take_one_wave_of_tasks_however_wide_the_session(spark, tmp_path, monkeypatch, query):
+    wave = max(spark.sparkContext.defaultParallelism, 8)
+    wide = derive_session(spark, {SHUFFLE_PARTITIONS: str(3 * wave), MIN_TASK_ROWS: "10"})
+    spots = [(spot, "A", "Z", "Core") for spot in range(20 * wave)]
+    trips = [(spot // 4, spot, 1.0, None) for spot in range(1, 20 * wave)]
+    widths, spread = set(), Adjacency.spread
+
+    def spread_and_note(adjacency, state):
+        widths.add(shuffle_partitions(adjacency.spark))
+        return spread(adjacency, state)
+
+    monkeypatch.setattr(Adjacency, "spread", spread_and_note)
+    assert_as_by_hand(query, wide, write_tables(tmp_path, spots=spots, spot_trips=trips))
+    assert widths == {wave}
+
+
 def test_a_hub_is_shared_among_tasks(spark_at_scale):
     with open_adjacency(spark_at_scale.range(1, 5001).selectExpr("0L AS src", "id AS dst")) as star:
         sent = star.spread(star.vertices()).where("NOT own")
