@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.analytics.enrichment import pickup_seconds, zones_as
 from kerbside.functions.parsing import is_finite, read_measure
+from kerbside.operators.grouping import repeated_rows
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import greatest_first
 from kerbside.schema import MEASURES, ROUTE, TRIP_COLUMNS, ZONE_COLUMNS, require_columns
@@ -60,12 +61,8 @@ def zone_match_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """The trips that occur more than once with exactly the same text, and their ``copies``."""
-    return (
-        require_columns(trips, TRIP_COLUMNS, "trips")
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    fields = require_columns(trips, TRIP_COLUMNS, "trips").select(*TRIP_COLUMNS)
+    return repeated_rows(fields, "copies")
 
 
 def spelling_variants(trips: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Several groupings of one table from a single scan."""
+"""Grouping one table in several ways from a single scan, or by keys that hardly ever repeat."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import HotKeys
 from kerbside.sources.scratch import materialize
 
+_ROWS_PER_TASK = 500_000
+
 
 def aggregate_sets(
     frame: DataFrame, key_sets: Mapping[str, Sequence[str]], figures: Sequence[Column]
@@ -23,3 +27,26 @@ def aggregate_sets(
         return stored.where(F.col("_set") == number).drop("_set", *absent)
 
     return {name: rows_of(keys) for name, keys in key_sets.items()}
+
+
+def repeated_rows(frame: DataFrame, name: str, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
+    """Each row that occurs more than once, with the number of its copies as the column ``name``.
+
+    Grouping before the shuffle would hold nearly a whole decompressed file split in memory, and
+    save next to nothing. So the rows are first dealt to as many tasks as their number calls for.
+    """
+    keys = frame.columns
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(frame.count() / rows_per_task))
+    repeated = F.col(name) > 1
+
+    def counted(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartition(tasks, *rows.columns)
+        return dealt.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+    hot = HotKeys.find(frame, keys, tasks)
+    if not hot:
+        return counted(frame).where(repeated)
+    shards = counted(frame.withColumn("_shard", hot.one_shard(keys, F.spark_partition_id())))
+    candidates = shards.where(repeated | hot.is_divided(keys))
+    return candidates.groupBy(*keys).agg(F.sum(name).alias(name)).where(repeated)

@@ -61,6 +61,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.shards)
 
+    def is_divided(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key has several shards."""
+        return self._shard_count(keys) > 1
+
     def one_shard(self, keys: Sequence[str], salt: Column) -> Column:
         """The shard of a row on the skewed side. ``salt`` must not change when a task is rerun."""
         return F.pmod(salt, self._shard_count(keys)).cast("int")
