@@ -174,6 +174,7 @@ def test_a_step_is_one_shuffle_over_cached_edges(spark):
     [
         spot_graph.spot_pagerank,
         spot_graph.shortest_miles_from_hub,
+        spot_graph.spot_personalized_pagerank,
     ],
 )
 def test_steps_take_one_wave_of_tasks_however_wide_the_session(spark, tmp_path, monkeypatch, query):
