@@ -27,12 +27,8 @@ def label_propagation(graph: PropertyGraph, steps: int = 5) -> DataFrame:
         labels = iterate(start, step, steps=steps).read(ties.sparkSession)
 
     sized = lookup(labels, labels.groupBy("label").count(), "label")
-    return (
-        graph.vertex_ids()
-        .join(sized, "id", "left")
-        .select(
-            "id",
-            F.coalesce("label", "id").alias("community"),
-            F.coalesce("count", F.lit(1)).alias("community_size"),
-        )
+    return graph.per_vertex(sized).select(
+        "id",
+        F.coalesce("label", "id").alias("community"),
+        F.coalesce("count", F.lit(1)).alias("community_size"),
     )

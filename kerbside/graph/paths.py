@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -54,7 +54,7 @@ def shortest_paths(
         while not _has_settled(known := _relax(edges, known)):
             edges = reduce(DataFrame.union, islice(shortcuts, _LEVELS_PER_LAYOUT), edges)
     reached = known.read(graph.vertices.sparkSession).selectExpr("id", "miles", "int(hops) AS hops")
-    return graph.vertex_ids().join(reached, "id", "left")
+    return graph.per_vertex(reached)
 
 
 def _has_settled(known: ScratchTable) -> bool:
@@ -116,10 +116,12 @@ def _shortcut_levels(edges: DataFrame) -> Iterator[ScratchTable]:
         with ScratchTable(in_chain.selectExpr("id AS via")) as middles:
             if middles.isEmpty():
                 return
-            into = lookup(level.toDF("src", "via", "length", "legs"), middles, "via")
-            onward = lookup(level.toDF("via", "dst", "next_length", "next_legs"), middles, "via")
+            # Most vertices may lie in chains, and every level would send them through the driver.
+            at_middles = partial(lookup, dimension=middles, on="via", broadcast=False)
+            into = at_middles(level.toDF("src", "via", "length", "legs"))
+            onward = at_middles(level.toDF("via", "dst", "next_length", "next_legs"))
             spans = ScratchTable(
-                into.join(onward, "via")
+                into.join(onward.hint("merge"), "via")
                 .where("src != dst")
                 .groupBy(*ENDS)
                 .agg(F.expr("min(length + next_length)"), F.expr("min(legs + next_legs)"))

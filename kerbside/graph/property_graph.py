@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import lookup
-from kerbside.operators.sizes import fits_broadcast
+from kerbside.operators.sizes import fits_broadcast, is_tiny
 from kerbside.schema import ROUTE, ZONE_COLUMNS, require_columns
 from kerbside.sources.scratch import materialize
 
@@ -70,16 +70,28 @@ class PropertyGraph:
         """The distinct ids that are not null."""
         return self.vertices.select("id").dropna().distinct()
 
+    def per_vertex(self, *tables: DataFrame) -> DataFrame:
+        """Every vertex's ``id`` with its row of each table, or with nulls where it has none.
+
+        Such tables compress so well that Spark, left to choose, would broadcast millions of rows.
+        """
+        rows = self.vertex_ids()
+        for values in tables:
+            rows = rows.join(values.hint("merge"), "id", "left")
+        return rows
+
     def links(self, *figures: Column, by: Sequence[str] = ()) -> DataFrame:
         """Parallel edges merged: one row per directed pair of vertices, with its ``trip_count``.
 
         ``figures`` are further aggregates, and ``by`` names edge columns that keep edges apart.
         Merging comes first, so the edges are read once and a busy route costs one row from then on.
         """
-        links = merged = self._for_lookups(self._merge(*figures, by=by))
-        for end in ENDS:
-            ids = self.vertices.select(F.col("id").alias(end))
-            links = lookup(links, ids, end, "left_semi", profile=merged)
+        ids, merged = self.vertices.select("id"), self._merge(*figures, by=by)
+        few = is_tiny(ids)
+        links = merged = merged if few else materialize(merged)
+        # Looking up sources last leaves each one's links together, ready to be grouped by source.
+        for end in reversed(ENDS):
+            links = lookup(links, ids.toDF(end), end, "left_semi", profile=merged, broadcast=few)
         return links
 
     def ties(self) -> DataFrame:
@@ -147,7 +159,7 @@ class PropertyGraph:
                 F.count_if(~leaving).alias("origins"),
             )
         )
-        return self.vertex_ids().join(counts, "id", "left").fillna(0)
+        return self.per_vertex(counts).fillna(0)
 
     def _trips_per_edge(self) -> Column:
         return F.col(self.weight) if self.weight else F.lit(1)

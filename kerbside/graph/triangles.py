@@ -22,9 +22,7 @@ def triangle_counts(graph: PropertyGraph) -> DataFrame:
     neighbours = F.col("neighbours").cast("double")
     clustering = F.try_divide("triangles", neighbours * (neighbours - 1) / 2)
     return (
-        graph.vertex_ids()
-        .join(degrees, "id", "left")
-        .join(_count_corners(_point_upwards(edges, degrees)), "id", "left")
+        graph.per_vertex(degrees, _count_corners(_point_upwards(edges, degrees)))
         .withColumn("clustering", clustering)
         .fillna(0)
     )

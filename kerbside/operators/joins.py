@@ -21,6 +21,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     profile: DataFrame | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join on equally named keys, keeping the columns of ``facts`` first and in their order.
 
@@ -29,6 +30,7 @@ def lookup(
     ``left_semi`` or ``left_anti``. The dimension is read once more to check its size, so it should
     be a stored table. ``profile`` is a table with the same hot keys as ``facts`` that is cheaper to
     read, such as the one from which ``facts`` was derived. A stream is divided only with one.
+    A caller that has checked the size itself says with ``broadcast`` whether it is small enough.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -44,7 +46,9 @@ def lookup(
     equals = "<=>" if match_nulls else "="
     matching = " AND ".join(f"`{key}` {equals} `{mirror}`" for key, mirror in zip(keys, mirrors))
 
-    if fits_broadcast(dimension):
+    if broadcast is None:
+        broadcast = fits_broadcast(dimension)
+    if broadcast:
         if len(keys) > 1 or not isinstance(kinds[0], IntegralType):
             # A table keyed by one number is probed several times faster than any other. The exact
             # comparison stays, wrapped so that Spark does not make it part of the key.

@@ -17,6 +17,7 @@ from kerbside.session import broadcast_bytes
 _COMPRESSION_MARGIN = 1000
 # The size of a few columns is only guessed from that of the files, and may be this far too high.
 _PRUNING_MARGIN = 16
+_TINY_BYTES = 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -42,7 +43,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     File sizes understate compressed columns, so a table is measured unless it is plainly tiny, or
     is read whole from files that are plainly too large.
     """
-    limit = broadcast_bytes(frame.sparkSession)
+    return _is_within(frame, broadcast_bytes(frame.sparkSession))
+
+
+def is_tiny(frame: DataFrame) -> bool:
+    """A stricter ``fits_broadcast``, for a table of narrow rows that grows with the input.
+
+    The driver builds a broadcast's hash table, where a 16-byte row takes about five times that.
+    """
+    return _is_within(frame, min(broadcast_bytes(frame.sparkSession), _TINY_BYTES))
+
+
+def _is_within(frame: DataFrame, limit: int) -> bool:
     if limit <= 0:
         return False
     estimate = estimated_bytes(frame)

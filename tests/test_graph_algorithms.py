@@ -12,7 +12,7 @@ from kerbside.graph.property_graph import PropertyGraph
 from kerbside.graph.triangles import triangle_counts
 from kerbside.plans import spot_graph
 from kerbside.session import MIN_TASK_ROWS, SHUFFLE_PARTITIONS, derive_session, shuffle_partitions
-from kerbside.sources.scratch import shared_folder
+from kerbside.sources.scratch import ScratchTable, shared_folder
 from kerbside.sources.tables import read_table
 from tests.awkward_tables import SPOT_SCHEMA, SPOT_TRIP_SCHEMA, awkward_spot_graph, write_tables
 from tests.graph_by_hand import SmallGraph
@@ -53,6 +53,21 @@ def steps_taken(monkeypatch):
     return taken
 
 
+@pytest.fixture
+def plans_stored(monkeypatch):
+    """Grows by the plan of each intermediate table, as adaptive execution leaves it."""
+    plans, store = [], ScratchTable.__init__
+
+    def run_and_store(scratch, frame):
+        if frame.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            frame.toArrow()
+        plans.append(physical_plan(frame))
+        store(scratch, frame)
+
+    monkeypatch.setattr(ScratchTable, "__init__", run_and_store)
+    return plans
+
+
 @each_algorithm
 def test_city_graph(spark, data_dir, query):
     assert_as_by_hand(query, spark, data_dir)
@@ -193,6 +208,22 @@ def test_steps_take_one_wave_of_tasks_however_wide_the_session(spark, tmp_path,
     assert widths == {wave}
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        spot_graph.shortest_miles_from_hub,
+    ],
+)
+def test_no_table_of_many_vertices_is_broadcast(spark, tmp_path, plans_stored, query):
+    spots = [(spot, "A", "Z", "Core") for spot in range(70_000)]
+    two_way_pairs = [(spot, spot ^ 1) for spot in range(70_000)]
+    chain_from_hub = pairwise(range(0, 64, 2))
+    trips = [(*pair, 1.0, None) for pair in (*two_way_pairs, *chain_from_hub)]
+    with ScratchTable(query(spark, write_tables(tmp_path, spots=spots, spot_trips=trips))) as rows:
+        assert_rows(rows, BY_HAND[query](SmallGraph(spots, trips)))
+    assert sum("BroadcastExchange" in plan for plan in plans_stored) == 0
+
+
 def test_a_hub_is_shared_among_tasks(spark_at_scale):
     with open_adjacency(spark_at_scale.range(1, 5001).selectExpr("0L AS src", "id AS dst")) as star:
         sent = star.spread(star.vertices()).where("NOT own")
