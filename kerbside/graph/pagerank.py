@@ -11,6 +11,7 @@ from kerbside.graph.paths import VertexId, choose_source
 from kerbside.graph.property_graph import PropertyGraph
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import greatest_first, top_k
+from kerbside.operators.sizes import is_tiny
 from kerbside.sources.scratch import materialize
 
 # The chance that a wanderer starts afresh, and the gain at or below which a vertex stops sending.
@@ -25,11 +26,10 @@ def pagerank(graph: PropertyGraph, reset: float = RESET, threshold: float = THRE
     gain, divided among its edges, provided that the gain exceeds ``threshold``. Dead ends pass
     nothing on. The threshold is part of the definition: a smaller one gives other ranks.
     """
-    ids = graph.vertex_ids()
     gains = _gains(graph.links(), [], reset, threshold)
     (gained,) = gains.agg(F.sum("gain")).first()
-    scale = _scale(ids.count(), gained or 0.0, reset)
-    return ids.join(gains, "id", "left").select("id", _rank(reset, F.lit(scale)))
+    scale = _scale(graph.vertex_ids().count(), gained or 0.0, reset)
+    return graph.per_vertex(gains).select("id", _rank(reset, F.lit(scale)))
 
 
 def pagerank_by_period(
@@ -71,7 +71,8 @@ def personalized_pagerank(
     ids = graph.vertex_ids()
     links = materialize(graph.links())
     home = F.lit(choose_source(graph, links, source)).cast(links.schema["dst"].dataType)
-    dead_ends = ids.toDF("src").join(links.select("src").distinct(), "src", "left_anti")
+    senders = links.select("src").distinct()
+    dead_ends = ids.toDF("src").join(senders.hint("merge"), "src", "left_anti")
     returns = dead_ends.withColumns({"dst": home, "share": F.lit(1 - reset)})
     # The scores add up to 1, so what all vertices hand back is always exactly `reset`.
     restart = F.when(F.col("id") == home, reset).otherwise(0.0)
@@ -85,7 +86,7 @@ def personalized_pagerank(
 
         start = adjacency.vertices().where(F.col("id") == home).withColumn("score", F.lit(1.0))
         scores = iterate(start, step, steps=steps).read(ids.sparkSession)
-    return ids.join(scores, "id", "left").fillna({"score": 0.0})
+    return graph.per_vertex(scores).fillna({"score": 0.0})
 
 
 def _gains(links: DataFrame, scope: Sequence[str], reset: float, threshold: float) -> DataFrame:
@@ -114,7 +115,8 @@ def _shares(links: DataFrame, scope: Sequence[str], reset: float) -> DataFrame:
     sender = [*scope, "src"]
     leaving = links.groupBy(*sender).agg(F.sum("trip_count").alias("leaving"))
     share = (1 - reset) * F.col("trip_count") / F.col("leaving")
-    return lookup(links, leaving, sender).select(*sender, "dst", share.alias("share"))
+    counted = lookup(links, leaving, sender, broadcast=is_tiny(leaving))
+    return counted.select(*sender, "dst", share.alias("share"))
 
 
 def _scale(vertex_count: int, gained: float, reset: float) -> float:
